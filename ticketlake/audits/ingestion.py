@@ -44,7 +44,7 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     """
 
     def shapes(records: DataFrame) -> DataFrame:
-        return records.withColumn("leaves", leaf_paths(F.col("record"))).drop("record")
+        return records.withColumn("leaves", F.expr(leaf_paths("record"))).drop("record")
 
     records = PageScan(pages, RecordReader(schemas.TEXT, shapes)).records()
     return (

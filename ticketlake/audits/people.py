@@ -26,7 +26,7 @@ def lookup_gaps(bronze: DataFrame, people: DataFrame) -> DataFrame:
             entry.nome_pessoa_apoio name,
             IF(array_position(entries.id_pessoa_apoio, entry.id_pessoa_apoio) = i + 1, 'supporter', NULL) role)))"""
     by_name = (
-        bronze.withColumn("entries", distinct_supporters(F.col("apoio")))
+        bronze.withColumn("entries", F.expr(distinct_supporters()))
         .selectExpr(f"inline({mentions})")
         .where("id_pessoa IS NOT NULL")
         .groupBy("id_pessoa", "name")
@@ -45,7 +45,7 @@ def second_accounts(people: DataFrame) -> DataFrame:
     The search runs on distinct names. Ids come in only afterwards, so the only pairs ever formed among
     the bearers of one name are rows of the result.
     """
-    named = people.select("id_pessoa", F.trim(fold(F.col("nome_oficial"))).alias("name"))
+    named = people.selectExpr("id_pessoa", f"trim({fold('nome_oficial')}) AS name")
     bearers = materialize(named.where("id_pessoa IS NOT NULL AND name != ''").distinct())
     names = bearers.groupBy("name").count()
     shared = names.where("count > 1").selectExpr("name AS text_a", "name AS text_b", "0 AS edit_distance")

@@ -7,7 +7,7 @@ which reaches Spark in a single call per column.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketlake.functions.columns import quote
+from ticketlake.functions.columns import Sql, quote
 
 _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
@@ -49,9 +49,9 @@ def wall_clock(name: str, other_format: str | None = None) -> Column:
     return F.coalesce(iso, F.when(readable, F.to_timestamp_ntz(text, pattern)))
 
 
-def strict_integer(text: Column) -> Column:
+def strict_integer(text: Sql) -> Sql:
     """Signed digits as a BIGINT; null for any other text and beyond 64 bits."""
-    return F.regexp_substr(text, F.lit(_INTEGER)).try_cast("bigint")
+    return f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS BIGINT), NULL)"
 
 
 def plain_decimal_text(number: Column) -> Column:

@@ -1,21 +1,30 @@
-"""Helpers for building column expressions."""
+"""Helpers for composing SQL expressions.
 
-from collections.abc import Callable
+Expressions that are long, or repeated over many columns, are built as SQL text. Lambdas read better
+there, and the text reaches the JVM in one call where ``Column`` objects take several per operator.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+# The text of a Spark SQL expression. A plain column name is one.
+Sql = str
 
-def quote(name: str) -> str:
-    """A column name as a SQL identifier."""
+
+def quote(name: str) -> Sql:
+    """A column or field name as an identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def sql_string(value: str) -> str:
-    """A Python string as a SQL literal."""
+def sql_string(value: str) -> Sql:
+    """A Python string as a literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, evaluating a costly ``value`` once however often ``body`` mentions it."""
-    return F.transform(F.array(value), body)[0]
+def sql_schema(kind: T.DataType) -> Sql:
+    """A type as the literal that ``from_json`` takes."""
+    return sql_string(kind.json())
+
+
+def let(name: str, value: Sql, body: Sql) -> Sql:
+    """``body`` with ``name`` standing for ``value``, which is evaluated once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -4,11 +4,9 @@ Legacy text is what Python prints for a list: strings may be single-quoted, and
 spelled ``True``, ``False`` and ``None``.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketlake.functions.columns import bind
+from ticketlake.functions.columns import Sql, let, quote, sql_schema, sql_string
 
 # Python's constants and their JSON spelling.
 _CONSTANTS = {"True": "true", "False": "false", "None": "null"}
@@ -20,28 +18,22 @@ _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _ESCAPED_SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 
 
-def parse_whole(text: Column, kind: T.DataType, single_quotes: bool = False) -> Column:
+def parse_whole(text: Sql, kind: T.DataType, single_quotes: bool = False) -> Sql:
     """The value of type ``kind`` if ``text`` is exactly one such JSON value, else null.
 
     ``from_json`` alone is too forgiving: it ignores whatever follows the first value and takes a lone
     object for a list. Inside an envelope that must be read to its end, it does neither.
     """
-    envelope = T.StructType().add("values", T.ArrayType(kind)).add("sealed", "boolean").add("flaw", "string")
-    options = {
-        "allowSingleQuotes": str(single_quotes),
-        "allowNonNumericNumbers": "false",
-        "columnNameOfCorruptRecord": "flaw",
-    }
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"sealed":true}'))
+    envelope = T.StructType().add("items", T.ArrayType(kind)).add("sealed", "boolean").add("flaw", "string")
+    options = f"""map('allowSingleQuotes', '{single_quotes}', 'allowNonNumericNumbers', 'false',
+                      'columnNameOfCorruptRecord', 'flaw')"""
+    wrapped = f"""concat('{{"items":[', {text}, '],"sealed":true}}')"""
+    intact = "_envelope.sealed AND _envelope.flaw IS NULL AND size(_envelope.items) = 1"
+    parsed = f"from_json({wrapped}, {sql_schema(envelope)}, {options})"
+    return let("_envelope", parsed, f"IF({intact}, _envelope.items[0], NULL)")
 
-    def unwrap(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["sealed"] & parsed["flaw"].isNull() & (F.size(values) == 1), values[0])
 
-    return bind(F.from_json(wrapped, envelope, options), unwrap)
-
-
-def parse_objects(text: Column, element: T.DataType, field: str | None = None, single_quotes: bool = False) -> Column:
+def parse_objects(text: Sql, element: T.DataType, field: str | None = None, single_quotes: bool = False) -> Sql:
     """The JSON array in ``text``, or under its top-level ``field``, with one entry per element.
 
     ``element`` is a struct, a map, or text for the elements' own JSON. The result is null unless the
@@ -49,106 +41,80 @@ def parse_objects(text: Column, element: T.DataType, field: str | None = None, s
     its neighbours alone; only such arrays are read element by element.
     """
 
-    def array_of(kind: T.DataType) -> Column:
+    def array_of(kind: T.DataType) -> Sql:
         if field is None:
             return parse_whole(text, T.ArrayType(kind), single_quotes)
-        return parse_whole(text, T.StructType().add(field, T.ArrayType(kind)), single_quotes)[field]
-
-    def one_by_one(typed: Column) -> Column:
-        def read(item: Column, index: Column) -> Column:
-            is_string = F.schema_of_variant(F.get(typed, index)).eqNullSafe("STRING")
-            return F.when(~is_string, F.from_json(item, element))
-
-        return F.transform(array_of(T.StringType()), read)
+        holder = T.StructType().add(field, T.ArrayType(kind))
+        return f"{parse_whole(text, holder, single_quotes)}.{quote(field)}"
 
     if element == T.StringType():
         return array_of(element)
-    return F.coalesce(array_of(element), bind(array_of(T.VariantType()), one_by_one))
+    # As text, a string that holds an object looks like the object itself; as a variant it does not.
+    read = f"IF(schema_of_variant(get(_typed, _at)) = 'STRING', NULL, from_json(_item, {sql_schema(element)}))"
+    each = f"transform({array_of(T.StringType())}, (_item, _at) -> {read})"
+    return f"coalesce({array_of(element)}, {let('_typed', array_of(T.VariantType()), each)})"
 
 
-def parse_legacy_objects(text: Column, element: T.StructType) -> Column:
+def parse_legacy_objects(text: Sql, element: T.StructType) -> Sql:
     """Like :func:`parse_objects`, for text that may be JSON or legacy."""
-    return parse_objects(respell_constants(text), element, single_quotes=True)
+    parsed = let("_json", respell_constants(text), parse_objects("_json", element, single_quotes=True))
+    return f"CASE WHEN {text} = '[]' THEN array() WHEN {text} != '' THEN {parsed} END"
 
 
-def respell_constants(text: Column) -> Column:
+def respell_constants(text: Sql) -> Sql:
     """Spell ``True``, ``False`` and ``None`` as JSON does, wherever they stand outside quotes."""
     respelled = text
     for python, json in _CONSTANTS.items():
         # Each match resumes where the last one ended and steps over whole strings.
-        skipped = rf"""(?:[^'"{python[0]}]++|{_DOUBLE_QUOTED}|{_SINGLE_QUOTED})*+"""
-        respelled = F.regexp_replace(respelled, rf"\G({skipped}){python}", f"$1{json}")
-    return F.when(text.rlike("|".join(_CONSTANTS)), respelled).otherwise(text)
+        pattern = rf"""\G((?:[^'"{python[0]}]++|{_DOUBLE_QUOTED}|{_SINGLE_QUOTED})*+){python}"""
+        respelled = f"regexp_replace({respelled}, {sql_string(pattern)}, '$1{json}')"
+    mentioned = " OR ".join(f"contains({text}, '{python}')" for python in _CONSTANTS)
+    return f"IF({mentioned}, {respelled}, {text})"
 
 
-def is_json_array(text: Column) -> Column:
+def is_json_array(text: Sql) -> Sql:
     """Whether the text is a strictly valid JSON array."""
-    return parse_whole(text, T.ArrayType(T.StringType())).isNotNull()
+    return f"isnotnull({parse_whole(text, T.ArrayType(T.StringType()))})"
 
 
-def legacy_to_json(text: Column) -> Column:
+def legacy_to_json(text: Sql) -> Sql:
     """A legacy array as compact JSON with the same fields, order and strings; null for other text."""
     compact = parse_whole(respell_constants(text), T.StringType(), single_quotes=True)
-    return F.when(text.rlike(r"^\s*\["), bind(compact, unescape_supplementary))
+    return rf"IF({text} RLIKE r'^\s*\[', {let('_compact', compact, unescape_supplementary('_compact'))}, NULL)"
 
 
-def replace_literally(text: Column) -> Column:
+def replace_literally(text: Sql) -> Sql:
     """Legacy text after blind replacements, which break on apostrophes and ``None`` and alter strings."""
     for old, new in _LITERAL_REPLACEMENTS.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
+        text = f"replace({text}, {sql_string(old)}, {sql_string(new)})"
     return text
 
 
-def unescape_supplementary(json: Column) -> Column:
+def unescape_supplementary(json: Sql) -> Sql:
     """Write emoji and other supplementary characters plainly; Spark escapes them when it copies JSON."""
+    pieces = rf"regexp_extract_all({json}, r'{_ESCAPED_SURROGATE_PAIR}|\\.?|[^\\]+', 0)"
+    plain = r"IF(startswith(_piece, r'\uD'), decode(unhex(replace(_piece, r'\u', '')), 'UTF-16BE'), _piece)"
+    return rf"IF(contains({json}, r'\uD'), array_join(transform({pieces}, _piece -> {plain}), ''), {json})"
 
-    def plain(piece: Column) -> Column:
-        character = F.decode(F.unhex(F.translate(piece, "\\u", "")), "UTF-16BE")
-        return F.when(piece.startswith("\\uD"), character).otherwise(piece)
 
-    pieces = F.regexp_extract_all(json, F.lit(rf"{_ESCAPED_SURROGATE_PAIR}|\\.?|[^\\]+"), 0)
-    return F.when(json.contains("\\uD"), F.array_join(F.transform(pieces, plain), "")).otherwise(json)
+def leaf_paths(json_object: Sql, separator: str = "_") -> Sql:
+    """The leaves of a compact JSON object, at any depth, as ``(path, is_null)`` structs.
 
-
-def leaf_paths(json_object: Column, separator: str = "_") -> Column:
-    """The distinct leaves of a compact JSON object, at any depth, as ``(path, is_null)`` structs.
-
-    Scalars, lists and nulls are leaves; an empty object has none. Each step opens one level of nesting.
+    Scalars, lists and nulls are leaves; an empty object has none. Of leaves that share a path, such as
+    ``a_b`` and ``a.b``, the later one counts.
     """
-    fields_type = "array<struct<path:string,value:string,is_object:boolean>>"
-
-    def fields(parent: Column, prefix: Column) -> Column:
-        def describe(entry: Column) -> Column:
-            # A string that merely looks like an object stands quoted in its parent, so it is not found.
-            value = entry["value"]
-            is_object = value.startswith("{") & parent.contains(F.concat(F.lit('":'), value))
-            return F.struct(F.concat(prefix, entry["key"]), value, is_object.eqNullSafe(True))
-
-        entries = F.map_entries(F.from_json(parent, "map<string,string>"))
-        return F.transform(entries, describe).cast(fields_type)
-
-    def opened(field: Column) -> Column:
-        children = fields(field["value"], F.concat(field["path"], F.lit(separator)))
-        return F.when(field["is_object"], children).otherwise(F.array(field))
-
-    def descend(found: Column, _: Column) -> Column:
-        nested = F.array_contains(found["is_object"], True)
-        return F.when(nested, F.flatten(F.transform(found, opened))).otherwise(found)
-
-    def leaf(field: Column) -> Column:
-        return F.struct(field["path"].alias("path"), field["value"].isNull().alias("is_null"))
-
-    depth_bound = F.regexp_count(json_object, F.lit(r"\{"))
-    leaves = F.aggregate(F.array_repeat(F.lit(0), depth_bound), fields(json_object, F.lit("")), descend)
-    return bind(F.transform(leaves, leaf), _last_per_path)
-
-
-def _last_per_path(leaves: Column) -> Column:
-    """Of leaves that share a path, such as ``a_b`` and ``a.b``, keep the later one."""
-    paths = leaves["path"]
-
-    def is_last(leaf: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(paths, index + 2, F.size(leaves)), leaf["path"])
 
-    all_distinct = F.size(F.array_distinct(paths)) == F.size(leaves)
-    return F.when(all_distinct, leaves).otherwise(F.filter(leaves, is_last))
+    def members(parent: Sql, prefix: Sql) -> Sql:
+        # A string that merely looks like an object stands quoted in its parent, so it is not found there.
+        is_object = f"""startswith(_member.value, '{{') AND contains({parent}, '":' || _member.value)"""
+        member = f"struct({prefix} || _member.key AS path, _member.value AS value, ({is_object}) IS TRUE AS nested)"
+        return f"transform(map_entries(from_json({parent}, 'map<string,string>')), _member -> {member})"
+
+    children = members("_field.value", f"_field.path || {sql_string(separator)}")
+    one_level_down = f"flatten(transform(_fields, _field -> IF(_field.nested, {children}, array(_field))))"
+    depth_bound = f"length({json_object}) - length(replace({json_object}, '{{', ''))"
+    leaves = f"""aggregate(array_repeat(0, {depth_bound}), {members(json_object, "''")},
+                           (_fields, _level) -> IF(array_contains(_fields.nested, true), {one_level_down}, _fields))"""
+    is_last = "NOT array_contains(slice(_leaves.path, _at + 2, size(_leaves)), _leaf.path)"
+    distinct = f"IF(size(array_distinct(_leaves.path)) = size(_leaves), _leaves, filter(_leaves, (_leaf, _at) -> {is_last}))"
+    return let("_leaves", leaves, f"transform({distinct}, _leaf -> struct(_leaf.path, _leaf.value IS NULL AS is_null))")

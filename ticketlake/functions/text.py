@@ -3,8 +3,7 @@
 import functools
 import unicodedata
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from ticketlake.functions.columns import Sql, sql_string
 
 # No character beyond this one has a canonical decomposition.
 _LAST_COMPOSED = 0x2FA1D
@@ -23,18 +22,18 @@ def _base_letters() -> tuple[str, str]:
     return "".join(composed), "".join(bases)
 
 
-def fold(text: Column) -> Column:
+def fold(text: Sql) -> Sql:
     """The text in lower case and without accents, whether these are precomposed or combining marks."""
-    unaccented = F.regexp_replace(F.translate(text, *_base_letters()), r"\p{M}+", "")
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.lower(F.when(is_ascii, text).otherwise(unaccented))
+    composed, bases = map(sql_string, _base_letters())
+    unaccented = rf"regexp_replace(translate({text}, {composed}, {bases}), r'\p{{M}}+', '')"
+    return f"lower(IF(octet_length({text}) = length({text}), {text}, {unaccented}))"
 
 
-def words(text: Column) -> Column:
+def words(text: Sql) -> Sql:
     """The runs of a-z and 0-9 in the folded text, in order; none for null text."""
-    return F.regexp_extract_all(fold(F.coalesce(text, F.lit(""))), F.lit("[a-z0-9]+"), 0)
+    return f"coalesce(regexp_extract_all({fold(text)}, '[a-z0-9]+', 0), array())"
 
 
-def word_set(text: Column) -> Column:
-    """The distinct words of the text, sorted, so that equal sets are equal arrays."""
-    return F.sort_array(F.array_distinct(words(text)))
+def hashed_word_set(text: Sql) -> Sql:
+    """The text's distinct words as sorted 64-bit hashes, so that equal sets are equal arrays."""
+    return f"sort_array(array_distinct(transform({words(text)}, _word -> xxhash64(_word))))"

@@ -41,11 +41,11 @@ def salted_join(
     The salt is a hash of the fact, so a task that is run again sends each row to the same place.
     """
     if is_hot is None:
-        return facts.join(dimension, list(keys), how)
+        return facts.join(dimension.hint("merge"), list(keys), how)
     parts = F.when(is_hot, split_count(facts.sparkSession)).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts).cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(

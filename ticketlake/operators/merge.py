@@ -52,10 +52,11 @@ def last_arrivals(target: DataFrame, batch: DataFrame, keys: Sequence[str], orde
     The batch's nulls overwrite. Columns that it lacks keep the target's value, or are null for a new
     key; the target is read only if there are such columns.
     """
-    return _completed(latest_per_key(batch, keys, order_by), target, batch, keys)
+    return completed(latest_per_key(batch, keys, order_by), target, batch, keys)
 
 
-def _completed(rows: DataFrame, target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def completed(rows: DataFrame, target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Some ``rows`` of a batch as whole rows of the target, which fills in the columns they lack."""
     lacking = [name for name in target.columns if name not in batch.columns]
     if lacking:
         rows = rows.join(narrow_to_keys(target, batch, keys).select(*keys, *lacking), list(keys), "left")
@@ -63,19 +64,19 @@ def _completed(rows: DataFrame, target: DataFrame, batch: DataFrame, keys: Seque
 
 
 def newest_versions(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str, order_by: Sequence[str] = ()
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str], tie_break: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows that ``batch`` writes when the greatest ``version`` wins, null being the oldest.
+    """Each key's batch row with the greatest ``version`` columns, unless the target's are greater still.
 
-    Ties within the batch go by ``order_by``; a tie with the target goes to the batch.
+    Null is older than any value. Ties within the batch go by ``tie_break``.
     """
-    stored = narrow_to_keys(target, batch, keys).where(F.col(version).isNotNull())
-    winners = (
-        latest_per_key(batch, keys, [version, *order_by])
-        .join(stored.select(*keys, F.col(version).alias("_stored")), list(keys), "left")
-        .where(F.col("_stored").isNull() | (F.col(version) >= F.col("_stored")))
+    stored = narrow_to_keys(target, batch, keys).select(*keys, _packed(version).alias("_stored"))
+    return (
+        latest_per_key(batch, keys, [*version, *tie_break])
+        .join(stored, list(keys), "left")
+        .where(F.isnull("_stored") | (_packed(version) >= F.col("_stored")))
+        .drop("_stored")
     )
-    return _completed(winners, target, batch, keys)
 
 
 def sparse_changes(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ticketlake import schemas
 from ticketlake.functions import labels
 from ticketlake.functions.coerce import strict_integer
-from ticketlake.functions.columns import bind
+from ticketlake.functions.columns import let
 from ticketlake.helpdesk import STATUS_LABELS, SYSTEM_ACCOUNTS, UNKNOWN_STATUS_LABEL
 from ticketlake.operators.constraints import exceeds_lengths
 from ticketlake.operators.filters import exclude_ids, exclude_ids_keep_null
@@ -74,22 +74,18 @@ def explode_supporters(bronze: DataFrame, form: SupporterFormat = SupporterForma
     ``shares_key`` marks entries whose fact key another entry has too: one id under several names, or
     several entries with id 0 or no id.
     """
-
-    def key_part(supporter_id: Column) -> Column:
-        return F.coalesce(supporter_id, F.lit(0))
-
-    def repeats(ordered: Column) -> Column:
-        return F.filter(ordered, lambda part, index: part == F.get(ordered, index - 1))
-
-    key_parts = F.sort_array(F.transform(F.col("_entries.id_pessoa_apoio"), key_part))
-    shares_key = F.array_contains("_repeated", key_part(F.col("id_pessoa_apoio"))).eqNullSafe(True)
+    key_parts = "sort_array(transform(_entries.id_pessoa_apoio, id -> coalesce(id, 0)))"
+    repeated = let("parts", key_parts, "filter(parts, (part, at) -> part = get(parts, at - 1))")
+    shares_key = "array_contains(_repeated, coalesce(id_pessoa_apoio, 0)) IS TRUE"
     return (
-        bronze.withColumn("_entries", distinct_supporters(F.col("apoio"), form))
-        .withColumn("_repeated", bind(key_parts, repeats))
-        .selectExpr("*", "(_entries IS NULL AND apoio != '') IS TRUE AS unreadable_list")
-        .selectExpr("*", "inline_outer(_entries)")
-        .withColumn("shares_key", shares_key)
-        .drop("_entries", "_repeated")
+        bronze.selectExpr("*", f"{distinct_supporters(form)} AS _entries")
+        .selectExpr(
+            "*",
+            f"IF(size(_entries) > 1, {repeated}, NULL) AS _repeated",
+            "(_entries IS NULL AND apoio != '') IS TRUE AS unreadable_list",
+        )
+        .selectExpr("* EXCEPT (_entries)", "inline_outer(_entries)")
+        .selectExpr("* EXCEPT (_repeated)", f"{shares_key} AS shares_key")
     )
 
 
@@ -110,7 +106,7 @@ def project_fact(entries: DataFrame, *carried: str) -> DataFrame:
     derived = {
         schemas.FACT_KEY: labels.surrogate_key(F.col(schemas.TICKET_KEY), F.col("id_pessoa_apoio")),
         "data_referencia": labels.reference_date([F.col("resolvido"), F.col("aberto")], UNKNOWN_DATE),
-        "assunto_id": strict_integer(F.col("assunto_id")),
+        "assunto_id": F.expr(strict_integer("assunto_id")),
         "situacao_nome": labels.decode_status(F.col("situacao"), STATUS_LABELS, UNKNOWN_STATUS_LABEL),
         "nome_apoio": F.col("nome_pessoa_apoio"),
         "departamento_solicitante_nome": no_department,

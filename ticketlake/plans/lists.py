@@ -6,14 +6,14 @@ inside its row. Nothing here shuffles.
 
 import dataclasses
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ticketlake import schemas
 from ticketlake.functions import json_text
 from ticketlake.functions.coerce import strict_integer
-from ticketlake.functions.columns import bind
+from ticketlake.functions.columns import Sql, let, quote
 from ticketlake.functions.text import fold
+from ticketlake.schemas import TICKET_KEY
 from ticketlake.warehouse import Warehouse
 
 _NAMED = schemas.struct(id=schemas.TEXT, nome=schemas.TEXT)
@@ -32,90 +32,68 @@ class SupporterFormat:
     collated: bool = False
 
 
-def supporter_entries(text: Column, form: SupporterFormat = SupporterFormat()) -> Column:
-    """Every element of a list as ``(id_pessoa_apoio, nome_pessoa_apoio)``; null if it is unreadable."""
+def supporter_entries(form: SupporterFormat = SupporterFormat()) -> Sql:
+    """Every element of ``apoio`` as ``(id_pessoa_apoio, nome_pessoa_apoio)``; null if it is unreadable."""
     element = schemas.struct(**{form.person_key: _NAMED})
     if form.literal_repair:
-        elements = json_text.parse_objects(json_text.replace_literally(text), element)
+        elements = json_text.parse_objects(json_text.replace_literally("apoio"), element)
     else:
-        elements = json_text.parse_legacy_objects(text, element)
+        elements = json_text.parse_legacy_objects("apoio", element)
+    person = f"element.{quote(form.person_key)}"
+    entry = f"struct({strict_integer(f'{person}.id')} AS id_pessoa_apoio, {person}.nome AS nome_pessoa_apoio)"
+    return f"transform({elements}, element -> {entry})"
 
-    def entry(item: Column) -> Column:
-        person = item[form.person_key]
-        return F.struct(strict_integer(person["id"]).alias("id_pessoa_apoio"), person["nome"].alias("nome_pessoa_apoio"))
 
-    return F.transform(elements, entry)
+def distinct_supporters(form: SupporterFormat = SupporterFormat()) -> Sql:
+    """The distinct entries of ``apoio``.
 
-
-def distinct_supporters(text: Column, form: SupporterFormat = SupporterFormat()) -> Column:
-    """The distinct entries of a list. Collated entries also say how many spellings they stand for."""
-    entries = F.array_distinct(supporter_entries(text, form))
-    return _merge_spellings(entries) if form.collated else entries
-
-
-def _merge_spellings(entries: Column) -> Column:
-    """One entry per id and folded name, under the smallest of its spellings."""
-
-    def keyed(entry: Column) -> Column:
-        name = entry["nome_pessoa_apoio"]
-        person = F.struct(entry["id_pessoa_apoio"].alias("id"), fold(F.rtrim(name)).alias("folded"))
-        return F.struct(person.alias("person"), name.alias("name"))
-
-    def merge(spellings: Column) -> Column:
-        def of_person(person: Column) -> Column:
-            names = F.filter(spellings, lambda spelling: spelling["person"] == person)["name"]
-            return F.struct(
-                person["id"].alias("id_pessoa_apoio"),
-                F.array_min(names).alias("nome_pessoa_apoio"),
-                F.size(names).cast("long").alias("n_spellings"),
-            )
-
-        return F.transform(F.array_distinct(spellings["person"]), of_person)
-
-    return bind(F.transform(entries, keyed), merge)
+    Collated, there is one per id and folded name, under the smallest of its ``n_spellings``.
+    """
+    entries = f"array_distinct({supporter_entries(form)})"
+    if not form.collated:
+        return entries
+    person = f"struct(entry.id_pessoa_apoio AS id, {fold('rtrim(entry.nome_pessoa_apoio)')} AS folded)"
+    spellings = f"transform({entries}, entry -> struct({person} AS person, entry.nome_pessoa_apoio AS name))"
+    merged = let(
+        "names",
+        "filter(spellings, spelling -> spelling.person = person).name",
+        "struct(person.id AS id_pessoa_apoio, array_min(names) AS nome_pessoa_apoio, BIGINT(size(names)) AS n_spellings)",
+    )
+    return let("spellings", spellings, f"transform(array_distinct(spellings.person), person -> {merged})")
 
 
 def ticket_supporters(bronze: DataFrame, form: SupporterFormat = SupporterFormat()) -> DataFrame:
     """One row per ticket and distinct supporter entry; a ticket without any gets one row of nulls."""
-    return bronze.select(schemas.TICKET_KEY, F.inline_outer(distinct_supporters(F.col("apoio"), form)))
-
+    entries = bronze.selectExpr(TICKET_KEY, f"inline_outer({distinct_supporters(form)})")
+    return entries.fillna(1, ["n_spellings"]) if form.collated else entries
 
-def distinct_tags(text: Column) -> Column:
-    """The first element for each tag id of a list, as ``(tag_id, tag_name, pos)``."""
 
-    def tag(item: Column, index: Column) -> Column:
-        return F.struct(strict_integer(item["id"]).alias("tag_id"), item["nome"].alias("tag_name"), index.alias("pos"))
-
-    def first_mentions(tags: Column) -> Column:
-        return F.filter(tags, lambda item: F.array_position(tags["tag_id"], item["tag_id"]) == item["pos"] + 1)
-
-    return bind(F.transform(json_text.parse_legacy_objects(text, _NAMED), tag), first_mentions)
+def distinct_tags() -> Sql:
+    """The first element for each tag id in ``etiqueta``, as ``(tag_id, tag_name, pos)``."""
+    tag = f"struct({strict_integer('element.id')} AS tag_id, element.nome AS tag_name, pos AS pos)"
+    tags = f"transform({json_text.parse_legacy_objects('etiqueta', _NAMED)}, (element, pos) -> {tag})"
+    return let("tags", tags, "filter(tags, tag -> array_position(tags.tag_id, tag.tag_id) = tag.pos + 1)")
 
 
 def ticket_tags(bronze: DataFrame) -> DataFrame:
     """The bridge from tickets to their tags. Tickets without a readable tag give no row."""
-    return bronze.select(schemas.TICKET_KEY, F.inline(distinct_tags(F.col("etiqueta"))))
+    return bronze.selectExpr(TICKET_KEY, f"inline({distinct_tags()})")
 
 
 def repair_supporter_text(bronze: DataFrame) -> DataFrame:
     """Each ticket's ``list_format``, its list as real JSON, and what blind replacements make of it."""
-    text = F.col("apoio")
-    is_absent = text.isNull() | (text == "")
-    list_format = (
-        F.when(is_absent, "absent")
-        .when(F.col("is_json"), "json")
-        .when(F.col("apoio_json").isNotNull(), "legacy")
-        .otherwise("unreadable")
-    )
     return (
-        bronze.withColumn("is_json", json_text.is_json_array(text))
-        .withColumn("apoio_json", F.when(F.col("is_json"), text).otherwise(json_text.legacy_to_json(text)))
-        .select(
-            schemas.TICKET_KEY,
-            list_format.alias("list_format"),
+        bronze.selectExpr("*", f"{json_text.is_json_array('apoio')} AS is_json")
+        .selectExpr("*", f"IF(is_json, apoio, {json_text.legacy_to_json('apoio')}) AS apoio_json")
+        .selectExpr(
+            TICKET_KEY,
+            """CASE WHEN apoio IS NULL OR apoio = '' THEN 'absent'
+                    WHEN is_json THEN 'json'
+                    WHEN apoio_json IS NOT NULL THEN 'legacy'
+                    ELSE 'unreadable' END AS list_format""",
             "apoio_json",
-            json_text.replace_literally(text).alias("literal_text"),
-            F.when(list_format == "unreadable", text).alias("unreadable_text"),
+            f"{json_text.replace_literally('apoio')} AS literal_text",
+            "IF(apoio_json IS NULL, nullif(apoio, ''), NULL) AS unreadable_text",
         )
     )
 
@@ -123,6 +101,6 @@ def repair_supporter_text(bronze: DataFrame) -> DataFrame:
 def migrate_supporter_text(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the repaired lists, and in ``unreadable_lists`` the original text of those beyond repair."""
     repaired = warehouse.store("supporter_lists", repair_supporter_text(bronze))
-    unreadable = repaired.where("list_format = 'unreadable'")
-    warehouse.store("unreadable_lists", unreadable.selectExpr(schemas.TICKET_KEY, "unreadable_text AS apoio"))
+    unreadable = repaired.where("unreadable_text IS NOT NULL").selectExpr(TICKET_KEY, "unreadable_text AS apoio")
+    warehouse.store("unreadable_lists", unreadable)
     return repaired.drop("unreadable_text")

@@ -13,10 +13,11 @@ from ticketlake import schemas
 from ticketlake.functions.coerce import whole_number
 from ticketlake.operators.merge import latest_per_key
 from ticketlake.plans import bronze, extract, fact, lists, silver, staging, sync, upserts
+from ticketlake.plans.folder import warehouse_with_bronze, warehouse_with_silver
 from ticketlake.plans.history import History
 from ticketlake.sinks.jdbc import embedded_database
 from ticketlake.sources.pages import RECORD_KEY, PageScan
-from ticketlake.sources.tables import load, load_all, table_path
+from ticketlake.sources.tables import load, load_all
 from ticketlake.warehouse import Warehouse
 
 IN_PROGRESS_FILTERS = MappingProxyType({"situacao": 4, "limit": 5})
@@ -24,25 +25,6 @@ IN_PROGRESS_FILTERS = MappingProxyType({"situacao": 4, "limit": 5})
 MISSPELLED_PERSON_KEY = "pessapoiooa"
 
 
-def warehouse_with_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose bronze table starts as the folder's ``bronze_tickets``."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.bronze(initial=table_path(data_dir, "bronze_tickets"))
-    return warehouse
-
-
-def warehouse_with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose silver table is built from the folder's tickets and people."""
-    warehouse = Warehouse.scratch(spark)
-    silver.refresh_silver(*load_all(spark, data_dir, "bronze_tickets", "people"), warehouse)
-    return warehouse
-
-
-def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver's rows as a plan that stores nothing, for reports to prune to the columns they need."""
-    return fact.silver_rows(*load_all(spark, data_dir, "bronze_tickets", "people"))
-
-
 def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that each sync's scan accepts, with their arrival order."""
     records = extract.land_records(load(spark, data_dir, "ticket_pages"), Warehouse.scratch(spark))

@@ -11,7 +11,7 @@ from ticketlake.functions import coerce, labels
 from ticketlake.operators import filters, normalize
 from ticketlake.operators.joins import lookup
 from ticketlake.plans import fact, lists, staging
-from ticketlake.plans.queries import silver_rows, warehouse_with_bronze
+from ticketlake.plans.folder import silver_rows, warehouse_with_bronze
 from ticketlake.schemas import FACT_KEY, TICKET_KEY
 from ticketlake.sources.pages import PageScan
 from ticketlake.sources.records import TICKETS
@@ -88,13 +88,13 @@ def normalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and name in every element of every supporter list, by position."""
-    entries = F.posexplode(lists.supporter_entries(F.col("apoio")))
+    entries = F.posexplode(F.expr(lists.supporter_entries()))
     return load(spark, data_dir, "bronze_tickets").select(TICKET_KEY, entries).select(TICKET_KEY, "pos", "col.*")
 
 
 def explode_json_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticket once per supporter element, repeats included, or once if it has none."""
-    entries = F.inline_outer(lists.supporter_entries(F.col("apoio")))
+    entries = F.inline_outer(F.expr(lists.supporter_entries()))
     return load(spark, data_dir, "bronze_tickets").select(TICKET_KEY, entries)
 
 
@@ -151,9 +151,8 @@ def decode_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver's columns for every entry that is not excluded, and why it is withheld, if it is."""
-    assessed = fact.assess(*load_all(spark, data_dir, "bronze_tickets", "people"))
-    return assessed.select(*schemas.SILVER.names, "n_candidates", "withheld_for")
+    """Silver's 18 columns as they are computed, before anything is stored."""
+    return silver_rows(spark, data_dir)
 
 
 def canonical_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ticketlake import schemas
 from ticketlake.functions.clock import DAY, interval, moment
 from ticketlake.operators.constraints import ConstraintError, conform
 from ticketlake.operators.joins import lookup_join
-from ticketlake.operators.merge import last_arrivals, latest_per_key, newest_versions
+from ticketlake.operators.merge import completed, last_arrivals, latest_per_key, newest_versions
 from ticketlake.operators.normalize import normalize_missing
 from ticketlake.scratch import materialize
 from ticketlake.sinks.jdbc import Database
@@ -59,11 +59,12 @@ def upsert_deliveries(
     if strict and set_aside:
         raise ConstraintError(f"{set_aside} deliveries have no {schemas.TICKET_KEY}; bronze was left as it is")
 
+    stored, batch = bronze.read(), keyed(batch)
     if newest_wins:
-        rows = newest_versions(bronze.read(), keyed(batch), _KEYS, "ultimaalteracao", ["arrival_id"])
+        winners = newest_versions(stored, batch, _KEYS, ["ultimaalteracao"], tie_break=["arrival_id"])
     else:
-        rows = last_arrivals(bronze.read(), keyed(batch), _KEYS, ["arrival_id"])
-    return UpsertReport(bronze.merge(rows), set_aside)
+        winners = latest_per_key(batch, _KEYS, ["arrival_id"])
+    return UpsertReport(bronze.merge(completed(winners, stored, batch, _KEYS)), set_aside)
 
 
 def deliver_to_database(deliveries: DataFrame, database: Database, table: str, warehouse: Warehouse) -> int:

@@ -9,7 +9,7 @@ from ticketlake.functions.clock import moment, slot
 from ticketlake.helpdesk import DEFAULT_AS_OF, finish_time, is_open
 from ticketlake.operators.ordered import OrderedGroups, sum_before
 from ticketlake.schemas import TICKET_KEY
-from ticketlake.scratch import checkpoint
+from ticketlake.scratch import materialize_with
 
 
 def daily_backlog(bronze: DataFrame) -> DataFrame:
@@ -21,11 +21,13 @@ def daily_backlog(bronze: DataFrame) -> DataFrame:
     events = _openings_and_finishes(spans.withColumn("finish", F.expr("IF(finish < aberto, aberto, finish)")))
     day = ["departamento_id", "backlog_date"]
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_opened", "n_finished")]
-    busy_days = checkpoint(events.withColumn("backlog_date", F.col("at").cast("date")).groupBy(*day).agg(*totals))
-
-    all_dates = busy_days.agg(F.sequence(F.min("backlog_date"), F.max("backlog_date"))).scalar()
-    departments = busy_days.select("departamento_id").distinct().withColumn("dates", all_dates)
-    calendar = departments.select("departamento_id", F.explode_outer("dates").alias("backlog_date"))
+    busy_days, span = materialize_with(
+        events.withColumn("backlog_date", F.col("at").cast("date")).groupBy(*day).agg(*totals),
+        "coalesce(unix_date(min(backlog_date)), 0) AS first",
+        "coalesce(unix_date(max(backlog_date)), 0) AS last",
+    )
+    dates = f"sequence(date_from_unix_date({span['first']}), date_from_unix_date({span['last']}))"
+    calendar = busy_days.select("departamento_id").distinct().selectExpr("*", f"explode({dates}) AS backlog_date")
     to_date = Window.partitionBy("departamento_id").orderBy("backlog_date")
     return (
         busy_days.unionByName(calendar, allowMissingColumns=True)

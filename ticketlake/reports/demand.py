@@ -92,7 +92,7 @@ def active_requesters(sketches: DataFrame, days: int = 30) -> DataFrame:
 
 def tag_pairs(bronze: DataFrame) -> DataFrame:
     """The tags used together. ``lift`` is how many times more often than if they were independent."""
-    tagged = bronze.select(F.sort_array(distinct_tags(F.col("etiqueta"))["tag_id"]).alias("tags"))
+    tagged = bronze.selectExpr(f"sort_array({distinct_tags()}.tag_id) AS tags")
     tag_sets = materialize(tagged.groupBy("tags").agg(F.count("*").alias("n_tickets"))).where("size(tags) > 0")
     usage = tag_sets.select(F.explode("tags").alias("tag"), "n_tickets").groupBy("tag").sum("n_tickets")
     pairs = co_occurrences(tag_sets, "tags", n_tickets=F.sum)

@@ -1,21 +1,30 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import contextlib
+import contextvars
 import tempfile
 import uuid
+from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.sinks.files import Files
+
+_temporary_folders: contextvars.ContextVar[list[str]] = contextvars.ContextVar("temporary_folders")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ticketlake-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketlake-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -23,21 +32,38 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_counted(df: DataFrame, folder: str) -> int:
-    """Write ``df`` to a new Parquet folder and return its row count, taken during the write."""
-    written = Observation()
-    df.observe(written, F.count("*").alias("rows")).write.parquet(folder)
-    return written.get["rows"]
+def observed(df: DataFrame, *aggregates: str) -> tuple[DataFrame, Observation]:
+    """``df`` with named SQL aggregates that its first action computes in passing."""
+    observation = Observation()
+    return df.observe(observation, *map(F.expr, aggregates)), observation
+
 
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once into Parquet, and read it back in its own session or the given one.
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into Parquet. Later plans can prune its columns and know its true size."""
-    folder = scratch_folder(df.sparkSession, "step")
+    This cuts the lineage, and later plans can prune the result's columns and know its true size.
+    """
+    spark = spark or df.sparkSession
+    folder = scratch_folder(spark, "step")
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    _temporary_folders.get([]).append(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def materialize_with(df: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, with the values of named SQL aggregates at no extra pass."""
+    watched, observation = observed(df, *aggregates)
+    return materialize(watched), observation.get
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint; lighter than Parquet inside a loop."""
-    scratch_root(df.sparkSession)
-    return df.checkpoint()
+@contextlib.contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """On exit, remove the folders that :func:`materialize` created inside the block, and only those."""
+    created: list[str] = []
+    token = _temporary_folders.set(created)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in created:
+            Files(spark, folder).remove(folder)

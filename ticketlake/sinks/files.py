@@ -9,7 +9,7 @@ class Files:
     """Small metadata operations on the file system of ``root``. Table data never passes through here."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(self._configuration)
 
@@ -31,6 +31,9 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._configuration).getContentSummary(location).getLength()
 
+    def remove(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ticketlake import schemas
 from ticketlake.operators.constraints import ConstraintError, key_violations
 from ticketlake.operators.merge import without_keys
-from ticketlake.scratch import write_counted
+from ticketlake.scratch import observed
 from ticketlake.sinks.files import Files
 
 _MAX_PENDING_MERGES = 16
@@ -89,7 +89,7 @@ class Table:
         if not version.changes:
             return rows
         changes = self._net_changes(version)
-        written = changes.where("NOT _deleted").select(*rows.columns)
+        written = changes.where("NOT _deleted").drop("_deleted", "_merge")
         return without_keys(rows, changes, version.keys).unionByName(written) if version.rows else written
 
     def replace(self, df: DataFrame, check_keys: bool = False, **notes: Any) -> int:
@@ -173,7 +173,9 @@ class Table:
 
     def _write(self, df: DataFrame) -> tuple[str, int]:
         folder = self._new_folder()
-        return folder, write_counted(df, folder)
+        counted, written = observed(df, "count(*) AS rows")
+        counted.write.parquet(folder)
+        return folder, written.get["rows"]
 
     def _new_folder(self) -> str:
         return f"{self.path}/data-{uuid.uuid4().hex}"

@@ -16,4 +16,9 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The self-contained SQL for a query."""
-    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1])})", _FILES[name].read_text("utf-8"))
+    return expand(_FILES[name].read_text("utf-8"))
+
+
+def expand(sql: str) -> str:
+    """Put each statement that ``sql`` names in its place."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda named: f"(\n{statement(named[1])})", sql)
