@@ -3,8 +3,9 @@ import json
 import pytest
 
 from tests.odd_tables import write_tables
-from tests.support import page, rows
-from ticketlake import cli
+from tests.support import frame, page, rows
+from ticketlake import cli, schemas
+from ticketlake.sinks.jdbc import embedded_database
 from ticketlake.sources.tables import table_path
 
 
@@ -42,3 +43,25 @@ def test_query_writes_its_result_and_overwrites_nothing(spark, data, tmp_path):
     assert cli.main(query) == 0
     assert cli.main(query) == 1
     assert rows(spark.read.parquet(str(tmp_path / "result"))) == [(3, 5, 20)]
+
+
+def test_tables_go_from_a_database_through_silver_and_back(spark, warehouse, tmp_path):
+    tickets = frame(spark, schemas.BRONZE, [{"id_chamado": 3, "solicitante_id": 5, "responsavel_id": 20}])
+    staff = frame(spark, "staff_id int, nome_oficial string, departamento_nome string", [(20, "Bruno Lima", "TI")])
+    script = tmp_path / "per_department.sql"
+    script.write_text("SELECT departamento_responsavel_nome, count(*) AS n FROM silver GROUP BY ALL")
+
+    with embedded_database(spark) as database:
+        for table, df in {"tickets": tickets, "staff": staff}.items():
+            database.create_if_absent(table, df.schema, df.columns[0])
+            database.replace(table, df, df.columns[0])
+        for command in (
+            ["import", "bronze", "--url", database.url, "--table", "tickets"],
+            ["import", "people", "--url", database.url, "--table", "staff", "--id-column", "staff_id"],
+            ["silver", "--people", warehouse.path("people"), "--strict"],
+            ["publish", "--url", database.url, "--table", "fact"],
+            ["derive", "per_department", "--sql", str(script)],
+        ):
+            assert cli.main([*command, "--warehouse", warehouse.root]) == 0
+        assert rows(database.read("fact", schemas.SILVER, "id_chamado")) == rows(warehouse.read("silver"))
+    assert rows(warehouse.read("per_department")) == [("TI", 1)]

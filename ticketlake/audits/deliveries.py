@@ -16,15 +16,18 @@ from ticketlake.schemas import TICKET_KEY
 
 FEED_KEYS = (TICKET_KEY, "solicitante_id", "responsavel_id", "unidade_id")
 
+_MERGE_TASKS = 512
+
 
 def upsert_stats(bronze: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per day of receipt, what the deliveries do if applied one at a time in arrival order.
 
     ``affected_rows`` counts as MariaDB does: 1 per insert, 2 per update, 0 per unchanged row. Rows are
-    compared by SHA-256 digest, so 32 bytes are shuffled in place of each whole ticket.
+    compared by a 128-bit digest, so 16 bytes are shuffled in place of each whole ticket.
     """
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*schemas.BRONZE.names), exact_times), 256))
+    # xxhash64 skips nulls, so which columns are null is hashed too.
+    content = ", ".join(f"{name}, {name} IS NULL" for name in schemas.BRONZE.names)
+    digest = F.expr(f"struct(xxhash64(1, {content}), xxhash64(2, {content}))")
     dated = deliveries.withColumn("load_date", F.col("received_at").cast("date"))
     compared = _in_arrival_order(
         bronze.withColumn("digest", digest),
@@ -69,15 +72,21 @@ def busiest_keys(deliveries: DataFrame, columns: Sequence[str] = FEED_KEYS, shar
     """The ids that flood the feed: all on ``share`` of the rows or more, and none on under half that.
 
     One pass fills a fixed-size frequent-items sketch per column, sized to err by well under a quarter
-    of the share, and the cut is made between the two bounds.
+    of the share, and the cut is made between the two bounds. The tasks' sketches are merged in two
+    levels, so that no one task receives them all.
     """
     reported, counters = int(2 / share) + 1, int(32 / share)
+    partial = deliveries.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
+        F.expr("count(*) AS n_rows"),
+        *[F.expr(f"approx_top_k_accumulate({quote(name)}, {counters})").alias(name) for name in columns],
+    )
+    frequent = "approx_top_k_estimate(approx_top_k_combine({}, {}), {})"
     sketches = ", ".join(
-        f"struct({sql_string(name)} column_name, approx_top_k({quote(name)}, {reported}, {counters}) frequent)"
+        f"struct({sql_string(name)} column_name, {frequent.format(quote(name), counters, reported)} frequent)"
         for name in columns
     )
     return (
-        deliveries.selectExpr("count(*) AS n_rows", f"array({sketches}) AS sketches")
+        partial.selectExpr("sum(n_rows) AS n_rows", f"array({sketches}) AS sketches")
         .selectExpr("n_rows", "inline(sketches)")
         .selectExpr("n_rows", "column_name", "inline(frequent) AS (key_value, estimated_rows)")
         .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= F.col("n_rows") * 0.75 * share))

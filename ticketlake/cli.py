@@ -8,6 +8,7 @@ import logging
 import os
 import time
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,12 +117,33 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Upsert typed deliveries into a bronze table in a relational database."""
-    properties = {name: os.environ[variable] for name, variable in options.property_from}
-    database = Database(spark, options.url, properties)
-    deliveries = spark.read.parquet(options.deliveries)
+    deliveries, database = spark.read.parquet(options.deliveries), _database(spark, options)
     return {"rows_set_aside": upserts.deliver_to_database(deliveries, database, options.table, _warehouse(spark, options))}
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Replace a table in a relational database by the warehouse's silver."""
+    database = _database(spark, options)
+    database.create_if_absent(options.table, schemas.SILVER, schemas.FACT_KEY)
+    database.replace(options.table, _warehouse(spark, options).read("silver"), schemas.FACT_KEY)
+    return {"table": options.table}
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Copy bronze or the people dimension from a relational database into the warehouse."""
+    schema = {"bronze": schemas.BRONZE, "people": schemas.PEOPLE}[options.name]
+    id_column = options.id_column or schema.names[0]
+    stored = _database(spark, options).read(options.table, schemas.struct(schema[1:], **{id_column: schemas.LONG}), id_column)
+    table = _warehouse(spark, options).table(options.name, schema, schema.names[:1])
+    return {"rows": table.replace(stored.withColumnRenamed(id_column, schema.names[0]))}
+
+
+def _derive(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Rebuild a warehouse table from a file with one Spark SQL query over other tables."""
+    query = Path(options.sql).read_text("utf-8")
+    return {"rows": _warehouse(spark, options).derive(options.name, query, options.sources).count()}
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Keep a table current from the Parquet files that land in a folder."""
     job, schema = _STREAMS[options.name]
@@ -167,6 +189,10 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    return Database(spark, options.url, {name: os.environ[variable] for name, variable in options.property_from})
+
+
 def _people(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.people is None:
         raise ValueError("this job needs --people")
@@ -183,7 +209,7 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    target, tagged, paged, fact, typed = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    target, tagged, paged, fact, typed, relational = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     target.add_argument("--warehouse", required=True, help="folder of the tables to write")
     target.add_argument("--initial-bronze", help="Parquet data that bronze starts with, if it does not exist yet")
     tagged.add_argument("--source-tag", default=SOURCE_TAG)
@@ -196,6 +222,16 @@ def _parser() -> argparse.ArgumentParser:
     fact.add_argument("--collated", action="store_true", help="ignore case and accents in supporter names")
     fact.add_argument("--strict", action="store_true", help="fail if any row would be withheld")
     typed.add_argument("--deliveries", required=True, help="typed rows with arrival_id and received_at")
+    relational.add_argument("--url", required=True, help="JDBC URL, without credentials")
+    relational.add_argument("--table", required=True)
+    relational.add_argument(
+        "--property-from",
+        type=_name_and_value,
+        action="append",
+        default=[],
+        metavar="PROPERTY=VARIABLE",
+        help="take a connection property, such as the password, from an environment variable",
+    )
 
     parser = argparse.ArgumentParser(prog="ticketlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -223,10 +259,17 @@ def _parser() -> argparse.ArgumentParser:
     argument("--newest-wins", action="store_true", help="go by change time and not by arrival")
     argument("--strict", action="store_true", help="fail if a delivery has no ticket id")
 
-    argument = command("deliver", _deliver, target, typed)
-    argument("--url", required=True, help="JDBC URL, without credentials")
-    argument("--table", required=True)
-    argument("--property-from", type=_name_and_value, action="append", default=[], metavar="PROPERTY=VARIABLE")
+    command("deliver", _deliver, target, typed, relational)
+    command("publish", _publish, target, relational)
+
+    argument = command("import", _import, target, relational)
+    argument("name", choices=["bronze", "people"])
+    argument("--id-column", help="the database's name for the ticket or person id, if it differs")
+
+    argument = command("derive", _derive, target)
+    argument("name")
+    argument("--sql", required=True, metavar="FILE")
+    argument("--sources", nargs="+", default=["bronze", "silver"], metavar="TABLE")
 
     argument = command("stream", _stream, target)
     argument("name", choices=_STREAMS)

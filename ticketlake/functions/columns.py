@@ -4,6 +4,8 @@ Expressions that are long, or repeated over many columns, are built as SQL text.
 there, and the text reaches the JVM in one call where ``Column`` objects take several per operator.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import types as T
 
 # The text of a Spark SQL expression. A plain column name is one.
@@ -25,6 +27,11 @@ def sql_schema(kind: T.DataType) -> Sql:
     return sql_string(kind.json())
 
 
+def projection(columns: Iterable[str], derived: Mapping[str, Sql]) -> list[Sql]:
+    """A select list for ``columns``, of which the ``derived`` ones are computed and the others copied."""
+    return [f"{derived[name]} AS {quote(name)}" if name in derived else quote(name) for name in columns]
+
+
 def let(name: str, value: Sql, body: Sql) -> Sql:
     """``body`` with ``name`` standing for ``value``, which is evaluated once however often it is used."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -4,6 +4,8 @@ Legacy text is what Python prints for a list: strings may be single-quoted, and
 spelled ``True``, ``False`` and ``None``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 from ticketlake.functions.columns import Sql, let, quote, sql_schema, sql_string
@@ -61,6 +63,25 @@ def parse_legacy_objects(text: Sql, element: T.StructType) -> Sql:
     return f"CASE WHEN {text} = '[]' THEN array() WHEN {text} != '' THEN {parsed} END"
 
 
+def members_by_name(members: Sql, names: Sequence[str]) -> Sql:
+    """The ``texts`` that a map holds under lower-case ``names``, and a bit for each that is ``present``.
+
+    Keys match in any case, and the last of equal ones counts. A map with just these keys in this order,
+    as nearly every record has them, needs no search.
+    """
+    joined, listed = sql_string(",".join(names)), ", ".join(map(sql_string, names))
+    is_regular = f"size(_members) = {len(names)} AND lower(array_join(map_keys(_members), ',')) = {joined}"
+    regular = f"struct(map_values(_members) AS texts, {2 ** len(names) - 1}L AS present)"
+    from_the_end = let(
+        "_keys",
+        "reverse(transform(map_keys(_members), _key -> lower(_key)))",
+        f"transform(array({listed}), _name -> INT(array_position(_keys, _name)))",
+    )
+    found = """struct(transform(_places, _place -> get(map_values(_members), size(_members) - _place)) AS texts,
+                      aggregate(reverse(_places), 0L, (_bits, _place) -> 2 * _bits + IF(_place > 0, 1, 0)) AS present)"""
+    return let("_members", members, f"IF({is_regular}, {regular}, {let('_places', from_the_end, found)})")
+
+
 def respell_constants(text: Sql) -> Sql:
     """Spell ``True``, ``False`` and ``None`` as JSON does, wherever they stand outside quotes."""
     respelled = text

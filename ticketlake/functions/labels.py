@@ -3,35 +3,35 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from ticketlake.functions.columns import Sql, sql_string
 
 
-def surrogate_key(parent: Column, part: Column) -> Column:
+def surrogate_key(parent: Sql, part: Sql) -> Sql:
     """``<parent>-<part>``, with 0 for a missing part. A null parent gives a null key."""
-    return F.concat(parent.cast("string"), F.lit("-"), F.coalesce(part.cast("string"), F.lit("0")))
+    return f"STRING({parent}) || '-' || STRING(coalesce({part}, 0))"
 
 
-def reference_date(times: Sequence[Column], default: date) -> Column:
+def reference_date(times: Sequence[Sql], default: date) -> Sql:
     """The day of the first time that is known, else ``default``."""
-    return F.coalesce(*[time.cast("date") for time in times], F.lit(default.isoformat()).cast("date"))
+    return f"coalesce({', '.join(f'DATE({time})' for time in times)}, DATE'{default}')"
 
 
-def decode_status(code: Column, labels: Mapping[int, str], default: str) -> Column:
+def decode_status(code: Sql, labels: Mapping[int, str], default: str) -> Sql:
     """The label of a code; ``default`` for null and for codes without one."""
-    return F.coalesce(*[F.when(code == known, label) for known, label in labels.items()], F.lit(default))
+    entries = ", ".join(f"{known}, {sql_string(label)}" for known, label in labels.items())
+    return f"decode({code}, {entries}, {sql_string(default)})"
 
 
-def canonical_name(official: Column, given: Column) -> Column:
+def canonical_name(official: Sql, given: Sql) -> Sql:
     """The official name, else the one given on the record; null if there is neither."""
-    return F.coalesce(official, given)
+    return f"coalesce({official}, {given})"
 
 
-def default_label(value: Column, default: str) -> Column:
+def default_label(value: Sql, default: str) -> Sql:
     """The value, else ``default``."""
-    return F.coalesce(value, F.lit(default))
+    return f"coalesce({value}, {sql_string(default)})"
 
 
-def guarded_fallback(guard: Column, values: Sequence[Column], default: str) -> Column:
-    """The first known value, else ``default``; but null where there is no ``guard`` to describe."""
-    return F.when(guard.isNotNull(), F.coalesce(*values, F.lit(default)))
+def guarded_fallback(guard: Sql, value: Sql, default: str) -> Sql:
+    """The value, else ``default``; but null where there is no ``guard`` to describe."""
+    return f"IF({guard} IS NOT NULL, {default_label(value, default)}, NULL)"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlake.functions.coerce import plain_decimal_text
-from ticketlake.functions.columns import quote, sql_string
+from ticketlake.functions.columns import Sql, quote, sql_string
 
 VIOLATIONS = T.ArrayType(
     T.StructType().add("column_name", "string").add("violation", "string").add("found", "long")
@@ -42,10 +42,10 @@ def violations(source: T.StructType, target: T.StructType, keys: Sequence[str],
     return F.expr(f"IF({any_broken}, array_compact(array({details})), NULL)").cast(VIOLATIONS)
 
 
-def exceeds_lengths(limits: Mapping[str, int]) -> Column:
+def exceeds_lengths(limits: Mapping[str, int]) -> Sql:
     """Whether any of the named columns has more characters than its limit; never null."""
     overlong = " OR ".join(f"length({quote(name)}) > {limit}" for name, limit in limits.items())
-    return F.expr(f"({overlong}) IS TRUE")
+    return f"({overlong}) IS TRUE"
 
 
 def conform(df: DataFrame, target: T.StructType, carry: Collection[str] = ()) -> DataFrame:

@@ -1,11 +1,13 @@
 """Joins of a large table to a dimension that may itself be large, on keys that may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.operators.skew import find_hot_keys, fits_broadcast, split_count
+from ticketlake.operators.skew import find_hot_keys, find_hot_keys_of_each, fits_broadcast, split_count
+
+_BLOOM_WORDS = 1 << 20
 
 
 def lookup_join(
@@ -50,19 +52,29 @@ def salted_join(
 
 def lookup(
     facts: DataFrame,
-    key: str,
+    roles: Mapping[str, str],
     dimension: DataFrame,
     dimension_key: str,
-    prefix: str,
     spread_by: Sequence[str],
-    key_source: DataFrame | None = None,
+    key_source: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
-    """Add a dimension's columns as ``<prefix><column>``, so that it can be joined in several roles.
+    """:func:`lookup_join` to one dimension in several ``roles``, each with its key column in the facts.
 
-    Facts without a match are kept; several matches give several rows.
+    The dimension's columns are added as ``<role>_<column>``. Facts without a match are kept, and
+    several matches give several rows.
     """
-    names = [key if name == dimension_key else prefix + name for name in dimension.columns]
-    return lookup_join(facts, dimension.toDF(*names), [key], spread_by, key_source=key_source)
+    sides = {
+        key: dimension.toDF(*[key if name == dimension_key else f"{role}_{name}" for name in dimension.columns])
+        for role, key in roles.items()
+    }
+    if fits_broadcast(dimension):
+        for key, side in sides.items():
+            facts = facts.join(F.broadcast(side), key, "left")
+        return facts
+    hot_keys = find_hot_keys_of_each(key_source() if key_source else facts, [[key] for key in sides])
+    for (key, side), is_hot in zip(sides.items(), hot_keys):
+        facts = salted_join(facts, side, [key], spread_by, is_hot)
+    return facts
 
 
 def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,3 +85,15 @@ def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     """
     wanted = batch.select(*keys)
     return table.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else table
+
+
+def bloom_semi_join(df: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
+    """At least the rows of ``df`` whose 64-bit ``hashed`` column occurs in ``wanted``, without a shuffle.
+
+    The Bloom filter is a table of at most 2**20 words, so it is safe to broadcast whatever is wanted.
+    Beyond some ten million hashes it merely lets more rows through.
+    """
+    word = f"shiftright({hashed}, 12) & {_BLOOM_WORDS - 1} AS _word"
+    bits = f"(shiftleft(1L, INT({hashed} & 63)) | shiftleft(1L, INT(shiftright({hashed}, 6) & 63)))"
+    bloom = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return df.selectExpr("*", word).join(F.broadcast(bloom), "_word").where(f"_bits & {bits} = {bits}").drop("_word", "_bits")

@@ -7,16 +7,16 @@ floods the batch costs no more than any other.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketlake.functions.columns import quote, sql_string
+from ticketlake.functions.columns import Sql, quote, sql_string
 from ticketlake.operators.joins import narrow_to_keys
 
 
-def _packed(columns: Sequence[str]) -> Column:
-    return F.expr(f"struct({', '.join(map(quote, columns))})")
+def _packed(columns: Sequence[str]) -> Sql:
+    return f"struct({', '.join(map(quote, columns))})"
 
 
 def _value_columns(df: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -25,8 +25,8 @@ def _value_columns(df: DataFrame, keys: Sequence[str]) -> list[str]:
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's row that is last by ``order_by``, whole. Nulls sort first."""
-    latest = F.max_by(_packed(_value_columns(df, keys)), _packed(order_by))
-    return df.groupBy(*keys).agg(latest.alias("_row")).select(*keys, "_row.*")
+    latest = f"max_by({_packed(_value_columns(df, keys))}, {_packed(order_by)})"
+    return df.groupBy(*keys).agg(F.expr(f"{latest} AS _row")).select(*keys, "_row.*")
 
 
 def without_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,7 +60,7 @@ def completed(rows: DataFrame, target: DataFrame, batch: DataFrame, keys: Sequen
     lacking = [name for name in target.columns if name not in batch.columns]
     if lacking:
         rows = rows.join(narrow_to_keys(target, batch, keys).select(*keys, *lacking), list(keys), "left")
-    return rows.select(*target.columns)
+    return rows.selectExpr(*map(quote, target.columns))
 
 
 def newest_versions(
@@ -70,45 +70,45 @@ def newest_versions(
 
     Null is older than any value. Ties within the batch go by ``tie_break``.
     """
-    stored = narrow_to_keys(target, batch, keys).select(*keys, _packed(version).alias("_stored"))
+    stored = narrow_to_keys(target, batch, keys).selectExpr(*map(quote, keys), f"{_packed(version)} AS _stored")
     return (
         latest_per_key(batch, keys, [*version, *tie_break])
         .join(stored, list(keys), "left")
-        .where(F.isnull("_stored") | (_packed(version) >= F.col("_stored")))
+        .where(f"_stored IS NULL OR {_packed(version)} >= _stored")
         .drop("_stored")
     )
 
 
 def sparse_changes(
-    target: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    writes: Mapping[str, str],
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str], mask: str, bits: Mapping[str, int]
 ) -> DataFrame:
     """The rows that change when each batch row writes only some columns, with an ``is_new`` flag.
 
-    ``writes`` gives for each column the SQL condition under which a row writes it. The outcome is that
-    of applying the rows one at a time: a column takes the value of the last row that writes it.
+    A row writes a column named in ``bits`` only if that bit is set in its ``mask``, and all the others
+    in any case. The outcome is that of applying the rows one at a time. Per key, it is enough to keep
+    the last row that writes everything, and for each column the last of the other rows to write it.
     """
     values = _value_columns(target, keys)
-    last_writes = [
-        f"max(IF({condition}, struct({', '.join(map(quote, order_by))}, {quote(name)} AS _value), NULL))"
-        f" AS {quote(name)}"
-        for name, condition in writes.items()
-    ]
+    order, all_bits = _packed(order_by), sum(bits.values())
+    is_whole = f"{mask} & {all_bits} = {all_bits}"
 
-    def merged(name: str) -> str:
-        old, new = f"_old.{quote(name)}", f"_written.{quote(name)}"
-        return f"IF({new} IS NULL, {old}, {new}._value) AS {quote(name)}" if name in writes else old
+    def last_cell(name: str) -> Sql:
+        writes = f"{mask} & {bits[name]} != 0" if name in bits else "true"
+        return f"max(IF(NOT {is_whole} AND {writes}, struct({order} AS at, {quote(name)} AS value), NULL)) AS {quote(name)}"
 
+    def merged(name: str) -> Sql:
+        cell = f"_cells.{quote(name)}"
+        return f"IF({cell} IS NULL OR {cell}.at < _whole.at, _base.{quote(name)}, {cell}.value) AS {quote(name)}"
+
+    stored = narrow_to_keys(target, batch, keys).selectExpr(*map(quote, keys), f"{_packed(values)} AS _old")
+    last_whole = f"max(IF({is_whole}, struct({order} AS at, {_packed(values)} AS row), NULL))"
+    changed = f"filter(array(struct({', '.join(map(merged, values))})), _new -> NOT _new <=> _old)"
     return (
         batch.groupBy(*keys)
-        .agg(F.expr(f"struct({', '.join(last_writes)}) AS _written"))
-        .join(narrow_to_keys(target, batch, keys).select(*keys, _packed(values).alias("_old")), list(keys), "left")
-        .withColumn("_new", F.expr(f"struct({', '.join(map(merged, values))})"))
-        .where("NOT _new <=> _old")
-        .select(*keys, "_new.*", F.col("_old").isNull().alias("is_new"))
+        .agg(F.expr(f"{last_whole} AS _whole"), F.expr(f"struct({', '.join(map(last_cell, values))}) AS _cells"))
+        .join(stored, list(keys), "left")
+        .selectExpr("*", "coalesce(_whole.row, _old) AS _base")
+        .selectExpr(*map(quote, keys), f"inline({changed})", "_old IS NULL AS is_new")
     )
 
 
@@ -117,8 +117,8 @@ def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     values = _value_columns(old, keys)
     change_type = F.expr("CASE WHEN _old IS NULL THEN 'insert' WHEN _new IS NULL THEN 'delete' ELSE 'update' END")
     return (
-        old.select(*keys, _packed(values).alias("_old"))
-        .join(new.select(*keys, _packed(values).alias("_new")), list(keys), "full")
+        old.selectExpr(*map(quote, keys), f"{_packed(values)} AS _old")
+        .join(new.selectExpr(*map(quote, keys), f"{_packed(values)} AS _new"), list(keys), "full")
         .where("NOT _old <=> _new")
         .withColumn("_row", F.coalesce("_new", "_old"))
         .select(change_type.alias("change_type"), *keys, "_row.*")
@@ -140,9 +140,9 @@ def column_changes(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
     insert = change(key, "insert", "STRING(NULL)", f"STRING({quote(key)})")
     changes = f"IF(_old IS NULL, array({insert}), array_compact(array({', '.join(map(update, values))})))"
-    stored = narrow_to_keys(target, rows, [key]).select(key, _packed(values).alias("_old"))
+    stored = narrow_to_keys(target, rows, [key]).selectExpr(quote(key), f"{_packed(values)} AS _old")
     return (
-        rows.select(key, _packed(values).alias("_new"))
+        rows.selectExpr(quote(key), f"{_packed(values)} AS _new")
         .join(stored, key, "left")
         .selectExpr(quote(key), f"inline({changes})")
     )

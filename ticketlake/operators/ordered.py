@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticketlake.operators.skew import find_hot_keys, split_count
+from ticketlake.operators.skew import find_hot_keys, planning_sample, split_count
 
 
 class Running(NamedTuple):
@@ -76,27 +76,27 @@ class OrderedGroups:
         self._keys = list(keys)
         self._position = position.cast("double")
         self._is_hot = find_hot_keys(df, keys)
-        self._fences = [] if self._is_hot is None else self._find_fences(df.where(self._is_hot))
+        self._fences = [] if self._is_hot is None else self._find_fences(planning_sample(df).where(self._is_hot))
 
     def scan(self, df: DataFrame, order: Sequence[str], **running: Running) -> DataFrame:
-        """Add the named running values. ``order`` must tell the rows of a key apart."""
+        """Add the named running values. ``order`` must tell the rows of a key apart.
+
+        The result may have a ``_slice`` column too, which spares a further scan of it the shuffle.
+        """
         if not self._fences:
             whole_key = Window.partitionBy(*self._keys).orderBy(*order)
             return df.withColumns({name: run.over(run.value, whole_key) for name, run in running.items()})
 
+        sliced = df if "_slice" in df.columns else self._with_slice(df)
         # Bounded: one row per hot key and slice, and there are at most split_count of each.
-        others = F.broadcast(self._other_slices(df.where(self._is_hot), order, running))
+        others = F.broadcast(self._other_slices(sliced.where(self._is_hot), order, running))
         inside = Window.partitionBy(*self._keys, "_slice").orderBy(*order)
-        outside = {name: F.col(f"_others.{name}") for name in running}
         return (
-            self._with_slice(df)
-            .withColumns({name: run.over(run.value, inside) for name, run in running.items()})
+            sliced.withColumns({name: run.over(run.value, inside) for name, run in running.items()})
             .withColumn("_key", F.struct(*self._keys))
             .join(others, ["_key", "_slice"], "left")
-            .select(
-                *df.columns,
-                *[run.add_other_slices(F.col(name), outside[name]).alias(name) for name, run in running.items()],
-            )
+            .withColumns({name: run.add_other_slices(F.col(name), F.col(f"_others.{name}")) for name, run in running.items()})
+            .drop("_key", "_others")
         )
 
     def _find_fences(self, hot_rows: DataFrame) -> list[float]:
@@ -108,15 +108,14 @@ class OrderedGroups:
     def _with_slice(self, df: DataFrame) -> DataFrame:
         placed = df.withColumn("_position", F.when(self._is_hot, self._position).otherwise(-math.inf))
         slicer = Bucketizer(splits=[-math.inf, *self._fences, math.inf], inputCol="_position", outputCol="_slice")
-        return slicer.transform(placed).select(*df.columns, F.col("_slice").cast("int"))
+        return slicer.transform(placed).selectExpr("* EXCEPT (_position, _slice)", "INT(_slice) AS _slice")
 
     def _other_slices(self, hot_rows: DataFrame, order: Sequence[str], running: dict[str, Running]) -> DataFrame:
         summaries = [run.summarize_slice(run.value, F.struct(*order)).alias(name) for name, run in running.items()]
         across = Window.partitionBy(*self._keys).orderBy("_slice")
         carried = [run.over(F.col(name), across).alias(name) for name, run in running.items()]
         return (
-            self._with_slice(hot_rows)
-            .groupBy(*self._keys, "_slice")
+            hot_rows.groupBy(*self._keys, "_slice")
             .agg(*summaries)
             .select(F.struct(*self._keys).alias("_key"), "_slice", F.struct(*carried).alias("_others"))
         )

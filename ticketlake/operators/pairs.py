@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.functions.columns import quote
+
 _MEMBERS_PER_STRIP = 16
 
 
@@ -37,21 +39,19 @@ def co_occurrences(df: DataFrame, members: str, **measures: Callable[[str], Colu
 def one_edit_pairs(df: DataFrame, column: str) -> DataFrame:
     """All pairs ``(text_a, text_b)``, in that order, of distinct texts that are exactly one edit apart.
 
-    Each text is reduced to patterns with one gap: in place of each character, and between characters.
-    Two texts share a pattern exactly if one edit separates them, and they can differ only in what fills
-    the gap. So no group is larger than the alphabet, and nothing is compared in vain.
+    Each text is filed under itself and under what is left when any one character is dropped. Texts one
+    edit apart meet in a file, and a file holds only texts within one edit of its name. So no file grows
+    with the table, and a common beginning or ending draws no comparisons.
     """
-    pattern = "xxhash64(_at, concat(left(text, _at), substring(text, _at + 1 + _width)))"
-    patterns = (
-        df.select(F.col(column).alias("text"))
-        .selectExpr("text", "explode(sequence(0, length(text))) AS _at")
-        .selectExpr("text", "_at", "explode(IF(_at < length(text), array(0, 1), array(0))) AS _width")
-        .selectExpr("text", f"{pattern} AS _pattern")
+    shortened = "IF(_at = 0, text, overlay(text PLACING '' FROM _at FOR 1))"
+    files = (
+        df.selectExpr(f"{quote(column)} AS text", f"explode(sequence(0, length({quote(column)}))) AS _at")
+        .selectExpr("text", f"xxhash64({shortened}) AS _file")
         .hint("merge")
     )
     return (
-        patterns.withColumnRenamed("text", "text_a")
-        .join(patterns.withColumnRenamed("text", "text_b"), "_pattern")
+        files.withColumnRenamed("text", "text_a")
+        .join(files.withColumnRenamed("text", "text_b"), "_file")
         .where("text_a < text_b AND levenshtein(text_a, text_b, 1) = 1")
         .select("text_a", "text_b")
         .distinct()

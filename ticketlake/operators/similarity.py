@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import Sql
-from ticketlake.operators.joins import lookup_join, salted_join
+from ticketlake.operators.joins import bloom_semi_join, lookup_join, salted_join
 from ticketlake.operators.skew import find_hot_keys, use_all_cores
 from ticketlake.scratch import materialize, materialize_with
 
@@ -43,19 +43,16 @@ def most_similar(queries: DataFrame, corpus: DataFrame, k: int, threshold: Fract
     filed = _subsets(use_all_cores(sets.where(f"size(words) BETWEEN 1 AND {limit}")), threshold, limit)
     probes = filed.where("is_query").selectExpr("subset", "id AS set_id", "shared", "size(words) - shared AS extra")
     members = filed.where("NOT is_query").selectExpr("subset", "id AS match", "size(words) AS match_size")
-    smallest = _first_per(members, ["subset"], ["match_size", "match"], k)
+    smallest = _first_per(bloom_semi_join(members, probes, "subset"), ["subset"], ["match_size", "match"], k)
     # Found under a smaller subset than the two share, a match is underrated; but then k others are as good.
     matches = _shuffle_join(probes, smallest, ["subset"], ["set_id"]).selectExpr(
         "set_id", "match", "shared / (match_size + extra) AS similarity"
     )
     if smallest_long:
         eligible = materialize(_rarest_words_first(sets.where(_reaches("size(words)", str(smallest_long), threshold))))
-        pairs = _prefix_matches(eligible.where(f"size(words) > {limit}"), eligible, threshold, [])
-        matches = matches.union(
-            pairs.where("a.is_query != b.is_query").selectExpr(
-                "IF(a.is_query, a.id, b.id)", "IF(a.is_query, b.id, a.id)", "similarity"
-            )
-        )
+        seeking_other_side = eligible.where(f"size(words) > {limit}").selectExpr("id", "words", "NOT is_query AS is_query")
+        pairs = _prefix_matches(seeking_other_side, eligible, threshold, ["is_query"])
+        matches = matches.union(pairs.selectExpr("IF(b.is_query, b.id, a.id)", "IF(b.is_query, a.id, b.id)", "similarity"))
     rated = matches.groupBy("set_id", "match").agg(F.expr("max(similarity) AS similarity"))
     best = materialize(_first_per(rated, ["set_id"], [F.desc("similarity"), "match"], k))
     return lookup_join(queries, best, ["set_id"], ["id"], "inner").select("id", "match", "similarity")
@@ -82,32 +79,39 @@ def near_duplicate_links(items: DataFrame, block: Sequence[str], reach: int, thr
 
     crowded, found = materialize_with(sets.groupBy(*period).count().where(f"count > {_CROWDED_PERIOD}"), "count(*) AS n")
     sets = lookup_join(sets, crowded, period, ["id"]).withColumn("filed", F.expr(f"count > 0 AND size(words) <= {limit}"))
-    compared = _prefix_matches(_with_adjacent_periods(sets.where("filed IS NOT TRUE")), sets, threshold, period)
+    unfiled = sets.where("filed IS NOT TRUE").withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
+    compared = _prefix_matches(unfiled, sets, threshold, period)
     close = f"a.earliest - b.latest <= {reach} AND b.earliest - a.latest <= {reach}"
     links = links.union(compared.where(f"(a.id < b.id OR b.filed) AND {close}").select("a.id", "b.id"))
     if found["n"]:
-        anchored = _anchor_pairs(_subsets(sets.where("filed"), threshold, limit), period, threshold)
-        links = links.union(anchored.where(close).select("a.id", "b.id").distinct())
+        links = links.union(_anchor_links(_subsets(sets.where("filed"), threshold, limit), block, reach, threshold))
     return links.where("a != b")
 
 
-def _anchor_pairs(filed: DataFrame, period: Sequence[str], threshold: Fraction) -> DataFrame:
-    """Each filed set with the earliest and the latest similar set of each size, file and nearby period.
+def _anchor_links(filed: DataFrame, block: Sequence[str], reach: int, threshold: Fraction) -> DataFrame:
+    """Link each filed set to those anchors of its files that are near duplicates of it.
 
-    If two sets are near duplicates, each is one of the other's anchor too, and so are the two anchors.
+    Among the sets of one size in one file and period, the latest is the anchor for the next period and
+    the earliest for the others. If two sets are near duplicates, then each is also one of the other's
+    anchor, and the anchors are linked in turn.
     """
-    members = filed.selectExpr(*period, "subset", "shared", "id", "size(words) AS size", "struct(id, earliest, latest) AS a")
+    file = [*block, "subset"]
+    members = filed.selectExpr(*file, "period", "shared", "id", "size(words) AS size", "earliest", "latest")
+    ends = ["min(earliest) first_at", "min_by(id, earliest) first", "max(latest) last_at", "max_by(id, latest) last"]
+    offers = "stack(3, period - 1, first, first_at, period, first, first_at, period + 1, last, last_at)"
     anchors = (
-        members.groupBy(*period, "subset", F.col("size").alias("anchor_size"))
-        .agg(F.expr("array_distinct(array(min_by(a, (a.earliest, id)), max_by(a, (a.latest, id)))) AS ends"))
-        .selectExpr(*period, "subset", "anchor_size", "explode(ends) AS b")
+        members.groupBy(*file, "period", "size")
+        .agg(*map(F.expr, ends))
+        .selectExpr(*file, "size AS anchor_size", f"{offers} AS (offered_to, anchor, anchor_at)")
+        .withColumnRenamed("offered_to", "period")
+    )
+    return (
+        _shuffle_join(members, anchors, [*file, "period"], ["id"])
+        .where(_reaches("shared", "size + anchor_size - shared", threshold))
+        .where(f"anchor_at BETWEEN earliest - {reach} AND latest + {reach}")
+        .select("id", "anchor")
+        .distinct()
     )
-    pairs = _shuffle_join(members, _with_adjacent_periods(anchors), [*period, "subset"], ["id"])
-    return pairs.where(_reaches("shared", "size + anchor_size - shared", threshold))
-
-
-def _with_adjacent_periods(df: DataFrame) -> DataFrame:
-    return df.withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
 
 
 def _reaches(part: Sql, whole: Sql, threshold: Fraction) -> Sql:
@@ -128,7 +132,9 @@ def _short_size_limit(sizes: Mapping[str, int | None], threshold: Fraction) -> t
 
 def _subsets(sets: DataFrame, threshold: Fraction, limit: int) -> DataFrame:
     """Each set once per subset that a similar set could share: its hash, and its size as ``shared``."""
-    chosen = " ^ ".join(f"IF(_mask & {1 << at} != 0, words[{at}], 0L)" for at in range(limit))
+    chosen = " ^ ".join(f"IF(_mask & {1 << at} = 0, 0L, get(words, {at}))" for at in range(limit))
+    # A nullable key would be computed again for a join's null check, and outgrow what the JIT compiles.
+    chosen = f"coalesce({chosen}, 0L)"
     return (
         sets.selectExpr("*", "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS _mask")
         .where(_reaches("bit_count(_mask)", "size(words)", threshold))
@@ -145,16 +151,19 @@ def _prefix_matches(few: DataFrame, many: DataFrame, threshold: Fraction, on: Se
 
     def by_early_word(sets: DataFrame, side: str) -> DataFrame:
         spare = f"size(words) * {threshold.denominator - threshold.numerator} DIV {threshold.denominator}"
-        early = f"explode(slice(words, 1, INT({spare}) + 1)) AS word"
+        early = f"posexplode(slice(words, 1, INT({spare}) + 1)) AS (at_{side}, word)"
         return sets.selectExpr(*on, f"id AS id_{side}", f"struct(*) AS {side}", early)
 
-    shared = "size(array_intersect(a.words, b.words))"
-    combined = f"size(a.words) + size(b.words) - {shared}"
-    comparable = _reaches("least(size(a.words), size(b.words))", "greatest(size(a.words), size(b.words))", threshold)
+    def similar(shared: Sql) -> Sql:
+        return _reaches(shared, f"size(a.words) + size(b.words) - {shared}", threshold)
+
+    could_be = similar("least(size(a.words) - at_a, size(b.words) - at_b)")
+    is_first = "NOT arrays_overlap(slice(a.words, 1, at_a), slice(b.words, 1, at_b))"
+    common = "size(array_intersect(a.words, b.words))"
     return (
         _shuffle_join(by_early_word(many, "b"), by_early_word(few, "a"), [*on, "word"], ["id_b"])
-        .where(f"{comparable} AND {_reaches(shared, combined, threshold)} AND get(array_intersect(a.words, b.words), 0) = word")
-        .selectExpr("a", "b", f"{shared} / ({combined}) AS similarity")
+        .where(f"IF({could_be} AND {is_first}, {similar(common)}, false)")
+        .selectExpr("a", "b", f"{common} / (size(a.words) + size(b.words) - {common}) AS similarity")
     )
 
 

@@ -8,11 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.functions.columns import quote
+
 # Session setting: inputs estimated below this many bytes are too small to have a key worth splitting.
 MIN_BYTES_SETTING = "spark.ticketlake.skew.minBytes"
 _DEFAULT_MIN_BYTES = 1 << 20
 _MIN_PARTS, _MAX_PARTS = 32, 512
 _SKETCH_COUNTERS_PER_PART = 16
+_SAMPLE_BYTES = 8 << 20
+# Estimates can be far too high. At this rate, a key with enough rows to matter still shows.
+_MIN_SAMPLE_FRACTION = 1e-5
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -30,20 +35,34 @@ def split_count(spark: SparkSession) -> int:
     return min(max(4 * spark.sparkContext.defaultParallelism, _MIN_PARTS), _MAX_PARTS)
 
 
+def planning_sample(df: DataFrame) -> DataFrame:
+    """Enough rows of ``df`` to see how its keys are distributed. It never feeds a result.
+
+    The sample keeps the sketches, which one task has to merge, from growing with the table.
+    """
+    fraction = max(_SAMPLE_BYTES / max(estimated_bytes(df), 1), _MIN_SAMPLE_FRACTION)
+    return df.sample(fraction, seed=0) if fraction < 1 else df
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the keys, null included, that hold more rows than one part should; else None.
+    """A predicate for the keys, null included, that hold more rows than one part should; else None."""
+    return find_hot_keys_of_each(df, [keys])[0]
+
+
+def find_hot_keys_of_each(df: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column | None]:
+    """:func:`find_hot_keys` for several keys in one pass.
 
-    One pass feeds a frequent-items sketch, so at most :func:`split_count` hashes are fetched.
+    Each feeds a frequent-items sketch, from which at most :func:`split_count` hashes are fetched.
     """
     spark = df.sparkSession
     if estimated_bytes(df) < int(spark.conf.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES))):
-        return None
+        return [None] * len(key_sets)
     parts = split_count(spark)
-    key_hash = F.xxhash64(*keys)
-    sketch = F.expr(f"approx_top_k(key_hash, {parts}, {parts * _SKETCH_COUNTERS_PER_PART})")
-    frequent, rows = df.select(key_hash.alias("key_hash")).agg(sketch, F.count("*")).first()
-    hot = [item for item, count in frequent if count * parts > rows]
-    return key_hash.isin(hot) if hot else None
+    hashes = [f"xxhash64({', '.join(map(quote, keys))})" for keys in key_sets]
+    sketches = [f"approx_top_k({key_hash}, {parts}, {parts * _SKETCH_COUNTERS_PER_PART})" for key_hash in hashes]
+    rows, *frequent = planning_sample(df).selectExpr("count(*)", *sketches).first()
+    hot = [", ".join(f"{item}L" for item, count in items if count * parts > rows) for items in frequent]
+    return [F.expr(f"{key_hash} IN ({items})") if items else None for key_hash, items in zip(hashes, hot)]
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:

@@ -7,20 +7,22 @@ row without a shuffle of the fact, and without ever multiplying it.
 """
 
 import dataclasses
-import math
+from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake import schemas
 from ticketlake.functions import labels
 from ticketlake.functions.coerce import strict_integer
-from ticketlake.functions.columns import let
+from ticketlake.functions.columns import let, projection
 from ticketlake.helpdesk import STATUS_LABELS, SYSTEM_ACCOUNTS, UNKNOWN_STATUS_LABEL
 from ticketlake.operators.constraints import exceeds_lengths
 from ticketlake.operators.filters import exclude_ids, exclude_ids_keep_null
 from ticketlake.operators.joins import lookup, lookup_join
+from ticketlake.operators.skew import planning_sample
 from ticketlake.plans.lists import SupporterFormat, distinct_supporters
 
 # What silver shows where neither the dimension nor the ticket has a value.
@@ -34,8 +36,8 @@ _LABEL_WIDTH = 255
 MAX_LENGTHS = {
     field.name: _LABEL_WIDTH for field in schemas.SILVER if field.dataType == schemas.TEXT and field.name != "titulo"
 } | {"tipo_origem": 100}
+_IS_OVERLONG = exceeds_lengths(MAX_LENGTHS)
 
-ROLE_KEYS = {"requester": "solicitante_id", "assignee": "responsavel_id", "supporter": "id_pessoa_apoio"}
 BRONZE_COLUMNS_USED = [
     name for name in schemas.BRONZE.names if name in (*schemas.SILVER.names, "apoio", "aberto", "resolvido")
 ]
@@ -43,6 +45,21 @@ BRONZE_COLUMNS_USED = [
 _MAX_ROWS_LISTED_PER_PERSON = 8
 
 
+class Role(NamedTuple):
+    """The silver columns that describe one of a row's persons."""
+
+    key: str
+    name: str
+    department: str
+
+
+ROLES = {
+    "requester": Role("solicitante_id", "solicitante_nome", "departamento_solicitante_nome"),
+    "assignee": Role("responsavel_id", "responsavel_nome", "departamento_responsavel_nome"),
+    "supporter": Role("id_pessoa_apoio", "nome_apoio", "departamento_apoio_nome"),
+}
+
+
 @dataclasses.dataclass(frozen=True)
 class SilverRules:
     """Whose rows are left out, and how supporter lists are read."""
@@ -62,10 +79,10 @@ def assess(bronze: DataFrame, people: DataFrame, rules: SilverRules = SilverRule
     ``withheld_for`` is ``repeated_key``, ``too_long`` or null. ``n_candidates`` is the number of ways
     to match the row's persons; where a person is ambiguous, the row keeps the ticket's own values.
     """
-    carried = ["shares_key", "unreadable_list"]
-    facts = project_fact(included_entries(bronze, rules), *carried)
-    withheld_for = F.when(F.expr("shares_key OR n_candidates > 1"), "repeated_key").when(is_overlong(), "too_long")
-    return describe_people(facts, _one_row_per_person(people)).withColumn("withheld_for", withheld_for).drop("shares_key")
+    facts = project_fact(included_entries(bronze, rules), "shares_key", "unreadable_list")
+    described = describe_people(facts, _one_row_per_person(people), lambda: included_entries(planning_sample(bronze), rules))
+    verdict = f"CASE WHEN shares_key OR n_candidates > 1 THEN 'repeated_key' WHEN {_IS_OVERLONG} THEN 'too_long' END"
+    return described.selectExpr("* EXCEPT (shares_key)", f"{verdict} AS withheld_for")
 
 
 def explode_supporters(bronze: DataFrame, form: SupporterFormat = SupporterFormat()) -> DataFrame:
@@ -102,67 +119,44 @@ def included_entries(bronze: DataFrame, rules: SilverRules = SilverRules()) -> D
 
 def project_fact(entries: DataFrame, *carried: str) -> DataFrame:
     """Silver's columns as the ticket alone gives them: its own names, and no departments yet."""
-    no_department = F.lit(None).cast("string")
     derived = {
-        schemas.FACT_KEY: labels.surrogate_key(F.col(schemas.TICKET_KEY), F.col("id_pessoa_apoio")),
-        "data_referencia": labels.reference_date([F.col("resolvido"), F.col("aberto")], UNKNOWN_DATE),
-        "assunto_id": F.expr(strict_integer("assunto_id")),
-        "situacao_nome": labels.decode_status(F.col("situacao"), STATUS_LABELS, UNKNOWN_STATUS_LABEL),
-        "nome_apoio": F.col("nome_pessoa_apoio"),
-        "departamento_solicitante_nome": no_department,
-        "departamento_responsavel_nome": no_department,
-        "departamento_apoio_nome": no_department,
+        schemas.FACT_KEY: labels.surrogate_key(schemas.TICKET_KEY, "id_pessoa_apoio"),
+        "data_referencia": labels.reference_date(["resolvido", "aberto"], UNKNOWN_DATE),
+        "assunto_id": strict_integer("assunto_id"),
+        "situacao_nome": labels.decode_status("situacao", STATUS_LABELS, UNKNOWN_STATUS_LABEL),
+        "nome_apoio": "nome_pessoa_apoio",
+        **{role.department: "STRING(NULL)" for role in ROLES.values()},
     }
-    return entries.withColumns(derived).selectExpr(*schemas.SILVER.names, *carried)
+    return entries.selectExpr(*projection([*schemas.SILVER.names, *carried], derived))
 
 
-def describe_people(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+def describe_people(
+    facts: DataFrame, dimension: DataFrame, key_source: Callable[[], DataFrame] | None = None
+) -> DataFrame:
     """Look up the three roles and prefer the dimension's names and departments to those on the row.
 
     A dimension row stands for ``n_rows`` people rows, and a result row for ``n_candidates`` candidates.
     """
-    joined = facts
-    for role, key in ROLE_KEYS.items():
-        joined = lookup(joined, key, dimension, "id_pessoa", f"{role}_", [schemas.TICKET_KEY], key_source=facts)
-
-    def name(role: str, own: str) -> Column:
-        return labels.canonical_name(F.col(f"{role}_nome_oficial"), F.col(own))
-
-    def department(role: str, own: str) -> Column:
-        return F.coalesce(f"{role}_departamento_nome", own)
-
-    def of_supporter(value: Column, default: str) -> Column:
-        return labels.guarded_fallback(F.col("id_pessoa_apoio"), [value], default)
-
-    described = {
-        "solicitante_nome": name("requester", "solicitante_nome"),
-        "responsavel_nome": name("assignee", "responsavel_nome"),
-        "nome_apoio": of_supporter(name("supporter", "nome_apoio"), UNKNOWN_SUPPORTER_NAME),
-        "departamento_solicitante_nome": labels.default_label(
-            department("requester", "departamento_solicitante_nome"), UNKNOWN_DEPARTMENT
-        ),
-        "departamento_responsavel_nome": labels.default_label(
-            department("assignee", "departamento_responsavel_nome"), UNKNOWN_DEPARTMENT
-        ),
-        "departamento_apoio_nome": of_supporter(
-            department("supporter", "departamento_apoio_nome"), UNKNOWN_SUPPORTER_DEPARTMENT
-        ),
-        "n_candidates": math.prod(F.expr(f"coalesce({role}_n_rows, 1)") for role in ROLE_KEYS),
-    }
-    return joined.withColumns(described).selectExpr(*facts.columns, "n_candidates")
-
-
-def is_overlong() -> Column:
-    """Whether a fact row has text that is too long for its column."""
-    return exceeds_lengths(MAX_LENGTHS)
+    described = {"n_candidates": " * ".join(f"coalesce({name}_n_rows, 1)" for name in ROLES)}
+    for name, role in ROLES.items():
+        person = labels.canonical_name(f"{name}_nome_oficial", role.name)
+        department = labels.canonical_name(f"{name}_departamento_nome", role.department)
+        if name == "supporter":
+            described[role.name] = labels.guarded_fallback(role.key, person, UNKNOWN_SUPPORTER_NAME)
+            described[role.department] = labels.guarded_fallback(role.key, department, UNKNOWN_SUPPORTER_DEPARTMENT)
+        else:
+            described[role.name] = person
+            described[role.department] = labels.default_label(department, UNKNOWN_DEPARTMENT)
+    keys = {name: role.key for name, role in ROLES.items()}
+    joined = lookup(facts, keys, dimension, "id_pessoa", [schemas.TICKET_KEY], key_source)
+    return joined.selectExpr(*projection([*facts.columns, "n_candidates"], described))
 
 
 def withheld_candidates(withheld: DataFrame, people: DataFrame) -> DataFrame:
     """Every candidate behind the withheld rows of :func:`assess`, with all its ``reasons``."""
-    repeated_key = F.when(F.col("withheld_for") == "repeated_key", "repeated_key")
-    reasons = F.array_compact(F.array(repeated_key, F.when(is_overlong(), "too_long")))
+    reasons = f"array_compact(array(nullif(withheld_for, 'too_long'), IF({_IS_OVERLONG}, 'too_long', NULL)))"
     facts = withheld.selectExpr(*schemas.SILVER.names, "withheld_for")
-    return describe_people(facts, _ambiguous_people(people)).withColumn("reasons", reasons).drop("withheld_for")
+    return describe_people(facts, _ambiguous_people(people)).selectExpr("* EXCEPT (withheld_for)", f"{reasons} AS reasons")
 
 
 def _one_row_per_person(people: DataFrame) -> DataFrame:

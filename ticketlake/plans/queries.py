@@ -104,7 +104,7 @@ def jdbc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     with embedded_database(spark) as database:
         database.create_if_absent("bronze", schemas.BRONZE, schemas.TICKET_KEY)
-        database.upsert("bronze", tickets, schemas.TICKET_KEY)
+        database.replace("bronze", tickets, schemas.TICKET_KEY)
         upserts.deliver_to_database(updates, database, "bronze", warehouse)
         return warehouse.store("bronze", database.read("bronze", schemas.BRONZE, schemas.TICKET_KEY))
 

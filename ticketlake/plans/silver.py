@@ -3,14 +3,13 @@
 import dataclasses
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ticketlake import schemas
 from ticketlake.operators.constraints import ConstraintError
 from ticketlake.operators.merge import row_changes
 from ticketlake.plans.fact import SilverRules, assess, withheld_candidates
-from ticketlake.scratch import materialize
+from ticketlake.scratch import materialize, observed
 from ticketlake.sinks.table import Table
 from ticketlake.warehouse import Warehouse
 
@@ -51,17 +50,16 @@ def refresh_silver(
     With ``strict``, one such candidate refuses the refresh, as a primary key would.
     """
     silver = warehouse.silver()
-    built, set_aside = Observation(), Observation()
-    assessed = assess(bronze, people, rules).observe(
-        built,
-        F.expr("count_if(withheld_for IS NULL) AS valid_rows"),
-        F.expr("count_if(unreadable_list) AS unreadable_lists"),
+    assessed, built = observed(
+        assess(bronze, people, rules),
+        "count_if(withheld_for IS NULL) AS valid_rows",
+        "count_if(unreadable_list) AS unreadable_lists",
     )
     folders, withheld = silver.stage(assessed.drop("unreadable_list", "n_candidates"), "withheld_for")
-    candidates = withheld_candidates(withheld, people).observe(
-        set_aside,
-        F.expr("coalesce(sum(n_candidates), 0) AS withheld_rows"),
-        F.expr("coalesce(sum(IF(array_contains(reasons, 'too_long'), n_candidates, 0)), 0) AS overlong_rows"),
+    candidates, set_aside = observed(
+        withheld_candidates(withheld, people),
+        "coalesce(sum(n_candidates), 0) AS withheld_rows",
+        "coalesce(sum(IF(array_contains(reasons, 'too_long'), n_candidates, 0)), 0) AS overlong_rows",
     )
     _quarantine(warehouse, candidates).replace(candidates)
 

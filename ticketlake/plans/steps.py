@@ -135,19 +135,19 @@ def lookup_supporter(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact key of every supporter entry."""
     entries = lists.ticket_supporters(load(spark, data_dir, "bronze_tickets"))
-    return entries.withColumn(FACT_KEY, labels.surrogate_key(F.col(TICKET_KEY), F.col("id_pessoa_apoio")))
+    return entries.selectExpr("*", f"{labels.surrogate_key(TICKET_KEY, 'id_pessoa_apoio')} AS {FACT_KEY}")
 
 
 def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date under which silver reports each ticket."""
-    day = labels.reference_date([F.col("resolvido"), F.col("aberto")], fact.UNKNOWN_DATE)
-    return load(spark, data_dir, "bronze_tickets").select(TICKET_KEY, day.alias("data_referencia"))
+    day = labels.reference_date(["resolvido", "aberto"], fact.UNKNOWN_DATE)
+    return load(spark, data_dir, "bronze_tickets").selectExpr(TICKET_KEY, f"{day} AS data_referencia")
 
 
 def decode_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's status code and its label."""
-    label = labels.decode_status(F.col("situacao"), helpdesk.STATUS_LABELS, helpdesk.UNKNOWN_STATUS_LABEL)
-    return load(spark, data_dir, "bronze_tickets").select(TICKET_KEY, "situacao", label.alias("situacao_nome"))
+    label = labels.decode_status("situacao", helpdesk.STATUS_LABELS, helpdesk.UNKNOWN_STATUS_LABEL)
+    return load(spark, data_dir, "bronze_tickets").selectExpr(TICKET_KEY, "situacao", f"{label} AS situacao_nome")
 
 
 def project_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,5 +172,5 @@ def guarded_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_person(rows: DataFrame, people: DataFrame, role: str) -> DataFrame:
-    key = fact.ROLE_KEYS[role]
-    return lookup(rows.select(TICKET_KEY, key), key, people, "id_pessoa", f"{role}_", [TICKET_KEY])
+    key = fact.ROLES[role].key
+    return lookup(rows.select(TICKET_KEY, key), {role: key}, people, "id_pessoa", [TICKET_KEY])

@@ -15,6 +15,9 @@ from ticketlake.scratch import materialize
 
 PERCENTILES = (50, 90, 99)
 
+# Each reading task leaves one sketch per group, and one task merges them.
+_MAX_SKETCHES_PER_GROUP = 10_000
+
 
 def deadline_compliance(bronze: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Tickets by what became of their deadline, per department and opening month.
@@ -57,12 +60,13 @@ def first_response_percentiles(bronze: DataFrame, percentiles: Sequence[int] = P
     )
 
 
-def resolution_quantiles(bronze: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1000) -> DataFrame:
+def resolution_quantiles(bronze: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 500) -> DataFrame:
     """Percentiles of the seconds until resolution, per unit and overall, to a rank of 1 in ``accuracy``."""
     seconds = elapsed(F.col("aberto"), F.col("resolvido"))
     quantiles = F.percentile_approx(seconds, [p / 100 for p in percentiles], accuracy)
     return (
         bronze.where("resolvido >= aberto")
+        .coalesce(_MAX_SKETCHES_PER_GROUP)
         .rollup("unidade_id")
         .agg((F.grouping_id() == 1).alias("is_total"), F.count("*").alias("n_tickets"), quantiles.alias("q"))
         .selectExpr("is_total", "unidade_id", "n_tickets", *[f"q[{i}] AS p{p}_seconds" for i, p in enumerate(percentiles)])

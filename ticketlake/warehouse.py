@@ -46,6 +46,12 @@ class Warehouse:
         table.replace(df)
         return table.read()
 
+    def derive(self, name: str, query: str, sources: Sequence[str] = ("bronze", "silver")) -> DataFrame:
+        """Store the result of a Spark SQL query, which reads the ``sources`` tables under their names."""
+        for source in sources:
+            self.read(source).createOrReplaceTempView(source)
+        return self.store(name, self.spark.sql(query))
+
     def set_aside(self, name: str, rows: DataFrame, keys: Sequence[str]) -> int:
         """Add rows to a quarantine and count them. Being merged by key, a rerun does not double them."""
         return self.table(name, rows.schema, keys).merge(rows)
