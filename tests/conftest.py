@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
-from ticketlake.operators.skew import MIN_BYTES_SETTING
+from ticketlake.operators.skew import MIN_ROWS_SETTING
 from ticketlake.session import build_session
 from ticketlake.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ def large_spark(spark):
     """A session that treats every table as large: it broadcasts no dimension and splits hot keys."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(MIN_BYTES_SETTING, "0")
+    session.conf.set(MIN_ROWS_SETTING, "0")
     return session
 
 

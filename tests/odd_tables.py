@@ -13,7 +13,14 @@ from ticketlake.sources.tables import INPUT_SCHEMAS, table_path
 
 # Midnight of 2018-11-04 did not exist in São Paulo.
 _EPOCHS = [datetime(2018, 11, 3, 23), datetime(2024, 6, 28), *[datetime(2024, 12, 29)] * 3, datetime(2025, 1, 31)]
-_STEPS = [timedelta(0), timedelta(minutes=30), timedelta(hours=4), timedelta(hours=24), timedelta(hours=72), timedelta(days=7)]
+_STEPS = [
+    timedelta(0),
+    timedelta(minutes=30),
+    timedelta(hours=4),
+    timedelta(hours=24),
+    timedelta(hours=72),
+    timedelta(days=7),
+]
 _PERSONS = [7, 7, 7, 7, 7, 7, 0, 1, 41, *range(10, 19), 2**40]
 _NAMES = ["Ana", "ana ", "ÁNA", "Ána", " Ana", "Ane", "Anna", "D'Avila", "Plantão: True, None", "", "Zé 😀", "x" * 256]
 _WORDS = ["erro", "ERRO", "impressão", "impressao", "caixa", "rede", "loja", "senha", "nota"]
@@ -85,7 +92,9 @@ class OddTables(random.Random):
 
     def _list_text(self, items: list) -> str | None:
         items = items + self.choice([[], [], [], [5], ["text"], [{"pessoa": 3}], [{}]])
-        return self._maybe(json.dumps(items), json.dumps(items, ensure_ascii=False), repr(items), self.choice(_BROKEN_LISTS))
+        return self._maybe(
+            json.dumps(items), json.dumps(items, ensure_ascii=False), repr(items), self.choice(_BROKEN_LISTS)
+        )
 
     def _ticket(self, ticket: int | None = None) -> dict:
         epoch = self.choice(_EPOCHS)
@@ -124,7 +133,9 @@ class OddTables(random.Random):
         filters, flawless = self.choice([None, "situacao=4", "situacao=5"]), self.random() < 0.7
 
         def sent() -> dict:
-            record = self._record(flawless) | self.choice([{}, {}, {"canal": {"a": {"b": None}, "c": {}}}, {"unidade": {"id": 2.0}}])
+            record = self._record(flawless) | self.choice(
+                [{}, {}, {"canal": {"a": {"b": None}, "c": {}}}, {"unidade": {"id": 2.0}}]
+            )
             return {_JSON_NAMES.get(name, name): value for name, value in record.items() if name not in absent}
 
         length = 40 if sync_id == 0 else self.randrange(1, 5)

@@ -42,7 +42,9 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def page(sync_id: int, page_no: int, body: list | str | None, http_status: int | None = 200, filters: str | None = None) -> dict:
+def page(
+    sync_id: int, page_no: int, body: list | str | None, http_status: int | None = 200, filters: str | None = None
+) -> dict:
     """A landed response; a list stands for the records of a well-formed page."""
     text = json.dumps({"data": body}) if isinstance(body, list) else body
     return dict(sync_id=sync_id, page_no=page_no, fetched_at=NOON, filters=filters, http_status=http_status, body=text)

@@ -24,7 +24,11 @@ def test_syncs_apply_in_order_and_survive_a_stop(spark, warehouse, monkeypatch):
     stored = [{"id_chamado": ticket, "titulo": "old", "situacao": 1, "responsavel_id": 9} for ticket in (1, 2, 3)]
     warehouse.bronze().replace(frame(spark, schemas.BRONZE, stored))
     pages = [
-        *[page(10, 0, [{"id": 1, "titulo": "first"}, {"id": 2}]), page(10, 1, [{"id": "1.0", "titulo": "last"}]), page(10, 2, [])],
+        *[
+            page(10, 0, [{"id": 1, "titulo": "first"}, {"id": 2}]),
+            page(10, 1, [{"id": "1.0", "titulo": "last"}]),
+            page(10, 2, []),
+        ],
         *[page(20, 0, [{"id": 3, "titulo": "refused"}, {"id": "draft"}]), page(20, 1, [])],
         page(30, 0, [{"id": 1, "responsavel": None}, {"id": 4, "situacao": 4}]),
         page(40, 0, []),
@@ -42,7 +46,10 @@ def test_syncs_apply_in_order_and_survive_a_stop(spark, warehouse, monkeypatch):
     assert rows(warehouse.bronze().read(), "id_chamado", "titulo", "situacao", "responsavel_id") == expected
     assert (report.syncs, report.syncs_refused, report.syncs_cut_short) == (4, 1, 1)
     assert (report.pages, report.tickets, report.rows_sent, report.affected_rows) == (4, 7, 5, 0)
-    assert rows(warehouse.read("refused_syncs"), "pos", "reason.violations[0].violation") == [(0, "null_key"), (1, "null_key")]
+    assert rows(warehouse.read("refused_syncs"), "pos", "reason.violations[0].violation") == [
+        (0, "null_key"),
+        (1, "null_key"),
+    ]
     assert rows(warehouse.read("sync_log"), "outcome") == [("complete",), ("cut_short",), ("empty",), ("refused",)]
     assert bronze.sync_bronze(landed, warehouse).syncs == 0
 

@@ -21,7 +21,8 @@ def data(tmp_path) -> str:
 
 def test_sync_reports_both_layers_and_a_failed_run_leaves_silver_alone(warehouse, data, capsys):
     sync = ["sync", "--warehouse", warehouse.root, "--exclude", "5"]
-    for option, table in {"--pages": "ticket_pages", "--people": "people", "--initial-bronze": "bronze_tickets"}.items():
+    inputs = {"--pages": "ticket_pages", "--people": "people", "--initial-bronze": "bronze_tickets"}
+    for option, table in inputs.items():
         sync += [option, table_path(data, table)]
 
     assert cli.main([*sync, "--on-error", "fail"]) == 1
@@ -30,7 +31,7 @@ def test_sync_reports_both_layers_and_a_failed_run_leaves_silver_alone(warehouse
     assert cli.main(sync) == 0
     report = json.loads(capsys.readouterr().out)
     assert (report["bronze_rows"], report["silver_rows"]) == (3, 2)
-    assert [report["bronze"][name] for name in ("inserted", "updated", "affected_rows", "syncs_cut_short")] == [1, 1, 3, 1]
+    assert report["bronze"].items() >= {"inserted": 1, "updated": 1, "affected_rows": 3, "syncs_cut_short": 1}.items()
     assert rows(warehouse.read("silver"), "id_fato_chamado") == [("1-30",), ("2-30",)]
 
 

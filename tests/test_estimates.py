@@ -13,9 +13,15 @@ from ticketlake.reports import demand, service_levels
 
 def test_active_requesters_are_within_five_percent(spark):
     draw = random.Random(1)
-    visits = [(draw.choice(["3", None]), draw.choice([0, 1, 29, 30, 31, 90]), draw.randrange(9000)) for _ in range(20_000)]
+    visits = [
+        (draw.choice(["3", None]), draw.choice([0, 1, 29, 30, 31, 90]), draw.randrange(9000)) for _ in range(20_000)
+    ]
     tickets = [(department, NOON + timedelta(day), person) for department, day, person in visits]
-    df = frame(spark, "departamento_id string, aberto timestamp_ntz, solicitante_id long", [*tickets, ("3", None, 1), ("3", NOON, None)])
+    df = frame(
+        spark,
+        "departamento_id string, aberto timestamp_ntz, solicitante_id long",
+        [*tickets, ("3", None, 1), ("3", NOON, None)],
+    )
 
     found = rows(demand.active_requesters(demand.daily_requester_sketches(df)))
     assert len(found) == 12
@@ -48,7 +54,11 @@ def test_busiest_keys_miss_no_heavy_key_and_report_no_light_one(spark):
     heavy = {1: 15_000, 2: 500, 3: 249, None: 5000}
     tickets = [*Counter(heavy).elements(), *range(10, 10 + total - sum(heavy.values()))]
     random.Random(3).shuffle(tickets)
-    df = frame(spark, ", ".join(f"{name} long" for name in FEED_KEYS), [(ticket, at, None, 1) for at, ticket in enumerate(tickets)])
+    df = frame(
+        spark,
+        ", ".join(f"{name} long" for name in FEED_KEYS),
+        [(ticket, at, None, 1) for at, ticket in enumerate(tickets)],
+    )
 
     found = {(column, key): estimate for column, key, estimate in rows(busiest_keys(df))}
     exact = {("id_chamado", 1): 15_000, ("id_chamado", 2): 500, ("unidade_id", 1): total}

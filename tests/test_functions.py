@@ -25,7 +25,21 @@ def check(spark, expression, cases: dict, kind="string") -> None:
 def test_whole_numbers_are_read_exactly_and_never_rounded(spark):
     readable = {"3": 3, " -3 ": -3, "+3.000": 3, "1e3": 1000, "990e-1": 99, "007": 7, "0e99999999": 0, ".5E1": 5}
     limits = {"9223372036854775807.0": 2**63 - 1, "-9223372036854775808": -(2**63), "9223372036854775808": None}
-    junk = ["3.5", "3." + "0" * 40 + "1", "1e-30", "1e19", "1e-999999999", "", " ", "NaN", "3\n", "\t3", "0x1", "٣", None]
+    junk = [
+        "3.5",
+        "3." + "0" * 40 + "1",
+        "1e-30",
+        "1e19",
+        "1e-999999999",
+        "",
+        " ",
+        "NaN",
+        "3\n",
+        "\t3",
+        "0x1",
+        "٣",
+        None,
+    ]
     check(spark, coerce.whole_number("apoio"), readable | limits | dict.fromkeys(junk))
 
 
@@ -44,7 +58,17 @@ def test_times_keep_their_wall_clock(spark):
         "2024-03-10": datetime(2024, 3, 10),
         "2018-11-04T00:30:00": datetime(2018, 11, 4, 0, 30),
     }
-    junk = ["", "x", "2023-02-29", "2024-03-10T24:00:00", "2024-03-10T23:30", "2024-3-1", "0000-01-01", "10/03/2024", None]
+    junk = [
+        "",
+        "x",
+        "2023-02-29",
+        "2024-03-10T24:00:00",
+        "2024-03-10T23:30",
+        "2024-3-1",
+        "0000-01-01",
+        "10/03/2024",
+        None,
+    ]
     check(spark, coerce.wall_clock("apoio"), readable | dict.fromkeys(junk))
     check(spark, coerce.wall_clock("apoio", "dd/MM/yyyy"), {"10/03/2024": datetime(2024, 3, 10), "x": None, **readable})
 
@@ -55,7 +79,10 @@ def test_doubles_become_plain_text(spark):
 
 
 def test_hours_are_cut_on_the_wall_clock(spark):
-    skipped_hour = {datetime(2018, 11, 4, 0, 59, 59, 999999): datetime(2018, 11, 4), datetime(1900, 1, 1, 5, 1): datetime(1900, 1, 1, 5)}
+    skipped_hour = {
+        datetime(2018, 11, 4, 0, 59, 59, 999999): datetime(2018, 11, 4),
+        datetime(1900, 1, 1, 5, 1): datetime(1900, 1, 1, 5),
+    }
     check(spark, clock.floor_time(F.col("apoio"), clock.HOUR), skipped_hour, "timestamp_ntz")
 
 
@@ -81,7 +108,8 @@ def test_literal_repair_breaks_where_blind_replacement_does(spark):
     check(spark, supporter_entries(SupporterFormat(literal_repair=True)), cases)
 
 
-_TRICKY = st.lists(st.sampled_from(["'", '"', "\\", "\\uD83D", "True", ": None", "é", "😀", "\n", "]"]), max_size=4).map("".join)
+_PIECES = ["'", '"', "\\", "\\uD83D", "True", ": None", "é", "😀", "\n", "]"]
+_TRICKY = st.lists(st.sampled_from(_PIECES), max_size=4).map("".join)
 _VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | _TRICKY,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_TRICKY, inner, max_size=3),

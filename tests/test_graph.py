@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tests.support import duck, frame, rows
+from tests.support import differences, duck, frame, rows
 from ticketlake.operators import graph, similarity
 from ticketlake.reports import queries
 from ticketlake.statements import statement
@@ -32,11 +32,20 @@ def word_sets(draw: random.Random, count: int) -> list[list[int]]:
     return [sorted(hash((word, 1)) for word in draw.sample(range(12 if size < 8 else 22), size)) for size in sizes]
 
 
-def test_components_of_a_chain_a_hub_and_odd_edges(spark):
-    edges = [*itertools.pairwise(range(-5, 25)), *[(100, spoke) for spoke in range(101, 160)], (201, 200), (200, 201), (7, 7)]
+@pytest.mark.parametrize("edges_per_piece", [8, 1000])
+def test_components_of_a_chain_a_hub_and_odd_edges(spark, edges_per_piece):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    edges = [
+        *itertools.pairwise(range(-5, 25)),
+        *[(100, spoke) for spoke in range(101, 160)],
+        (201, 200),
+        (200, 201),
+        (7, 7),
+    ]
     expected = components_of(edges)
     sizes = Counter(expected.values())
-    found = graph.connected_components(frame(spark, "a long, b long", edges))
+    found = graph.connected_components(frame(spark, "a long, b long", edges), edges_per_piece)
     assert rows(found) == sorted((node, component, sizes[component]) for node, component in expected.items())
 
 
@@ -70,9 +79,10 @@ def test_communities_are_dense_and_named_by_their_smallest_member(spark, data_di
     assert inner / totals.total() - sum((total / totals.total()) ** 2 for total in totals.values()) > 0.6
 
 
-def test_most_similar_equals_an_exhaustive_search(spark):
+@pytest.mark.parametrize("corpus_size", [20, 200], ids=["few matches", "many matches"])
+def test_most_similar_equals_an_exhaustive_search(spark, corpus_size):
     draw = random.Random(5)
-    asked, known = word_sets(draw, 80), word_sets(draw, 200)
+    asked, known = word_sets(draw, 80), word_sets(draw, corpus_size)
     found = similarity.most_similar(
         *[frame(spark, "id long, words array<long>", enumerate(sets)) for sets in (asked, known)], 3, Fraction(1, 2)
     )
@@ -84,6 +94,19 @@ def test_most_similar_equals_an_exhaustive_search(spark):
         assert sorted(value for q, _, value in matches if q == query) == [value for value in best if value >= 0.5]
 
 
+def test_similar_resolved_tickets_are_the_best_of_all_pairs(spark, data_dir):
+    all_pairs = """
+        WITH titles AS (
+            SELECT *, regexp_extract_all(lower(strip_accents(titulo)), '[a-z0-9]+') AS words
+            FROM bronze_tickets WHERE len(words) > 0)
+        SELECT a.id_chamado, len(list_intersect(a.words, b.words)) / list_unique(a.words || b.words) AS similarity
+        FROM titles a, titles b
+        WHERE a.situacao IN (1, 4, 5, 6) AND b.situacao IN (2, 3) AND similarity >= 0.5
+        QUALIFY row_number() OVER (PARTITION BY a.id_chamado ORDER BY similarity DESC) <= 3"""
+    found = queries.similar_resolved_tickets(spark, data_dir)
+    assert differences(found.drop("solved_ticket"), all_pairs, data_dir) == {}
+
+
 def test_near_duplicate_links_connect_what_all_pairs_would(spark):
     draw = random.Random(6)
     # Block 0 has two crowded periods and sparse ones around them; block 1 is sparse throughout.
@@ -98,4 +121,5 @@ def test_near_duplicate_links_connect_what_all_pairs_would(spark):
         for a, b in itertools.combinations(items, 2)
         if a[1] == b[1] and abs(a[2] - b[2]) <= 100 and jaccard(a[3], b[3]) >= threshold
     ]
-    assert components_of(rows(similarity.near_duplicate_links(df, ["block"], 100, threshold))) == components_of(all_pairs)
+    links = similarity.near_duplicate_links(df, ["block"], 100, threshold)
+    assert components_of(rows(links)) == components_of(all_pairs)

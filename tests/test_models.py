@@ -57,7 +57,9 @@ def test_resolution_time_beats_the_median(spark, data_dir):
 @pytest.mark.parametrize("opened, predicted", [(None, None), (EARLY, "80")], ids=["no training row", "no word"])
 def test_subject_with_nothing_to_learn(spark, tmp_path, opened, predicted):
     tickets = frame(spark, schemas.BRONZE, [{"id_chamado": 1, "assunto_id": "80", "aberto": opened}])
-    assert rows(predictors.predict_subject(tickets, str(tmp_path / "model"))) == [(1, opened is not None, "80", predicted)]
+    assert rows(predictors.predict_subject(tickets, str(tmp_path / "model"))) == [
+        (1, opened is not None, "80", predicted)
+    ]
 
 
 def test_risk_with_a_single_outcome(spark, tmp_path):
@@ -105,7 +107,13 @@ def test_forecast_beats_a_flat_one(spark, data_root):
 
 
 def test_topics_separate_planted_themes(spark):
-    titles = [("Impressora sem papel", "1")] * 6 + [("SENHA bloqueada", str(n)) for n in range(4)] + [(None, "1"), ("de raro", "1")]
+    titles = [("Impressora sem papel", "1")] * 6 + [("SENHA bloqueada", str(n)) for n in range(4)] + [
+        (None, "1"),
+        ("de raro", "1"),
+    ]
     tickets = frame(spark, "id_chamado long, titulo string, assunto_id string", [(n, *t) for n, t in enumerate(titles)])
-    found = rows(topics.title_topics(tickets, topics=2), "id_chamado", "topic_words", "topic_tickets", "main_subject_share")
-    assert [row[1:] for row in found] == [("impressora papel", 6, 1.0)] * 6 + [("bloqueada senha", 4, 0.25)] * 4 + [(None,) * 3] * 2
+    found = rows(
+        topics.title_topics(tickets, topics=2), "id_chamado", "topic_words", "topic_tickets", "main_subject_share"
+    )
+    printer, password, no_theme = ("impressora papel", 6, 1.0), ("bloqueada senha", 4, 0.25), (None, None, None)
+    assert [row[1:] for row in found] == [printer] * 6 + [password] * 4 + [no_theme] * 2

@@ -17,7 +17,9 @@ TARGET = "id long, title string, status long"
 
 def test_sliced_scan_equals_a_walk_through_each_key(large_spark):
     draw = random.Random(3)
-    records = [(draw.choice([1, 1, None, draw.randrange(200)]), at, draw.choice([None, None, at % 17])) for at in range(600)]
+    records = [
+        (draw.choice([1, 1, None, draw.randrange(200)]), at, draw.choice([None, None, at % 17])) for at in range(600)
+    ]
     df = frame(large_spark, "key long, at long, value long", records)
     value = F.col("value")
     scanned = ordered.OrderedGroups(df, ["key"], F.col("at")).scan(
@@ -81,7 +83,9 @@ def test_conform_refuses_unknown_columns_and_adds_none(spark):
 
 
 def test_violations_start_just_beyond_the_limits(spark):
-    df = frame(spark, "id long, code long, title string", [(1, 2**31 - 1, "éé"), (None, -(2**31) - 1, "ééx"), (2, None, None)])
+    df = frame(
+        spark, "id long, code long, title string", [(1, 2**31 - 1, "éé"), (None, -(2**31) - 1, "ééx"), (2, None, None)]
+    )
     found = constraints.violations(df.schema, T.StructType.fromDDL("id long, code int, title string"), ["id"], 4)
     broken = [("id", "null_key", None), ("code", "overflow", -(2**31) - 1), ("title", "too_long", 5)]
     assert [row[0] for row in df.select(found).collect()] == [None, broken, None]
@@ -93,7 +97,9 @@ def test_repeated_and_null_keys_are_violations(spark):
 
 
 def test_flattening_reaches_any_depth_and_skips_absent_columns(spark):
-    df = frame(spark, "a struct<b: struct<`c.d`: string>>, list array<int>", [({"b": {"c.d": "3.0"}}, [1]), (None, None)])
+    df = frame(
+        spark, "a struct<b: struct<`c.d`: string>>, list array<int>", [({"b": {"c.d": "3.0"}}, [1]), (None, None)]
+    )
     flat = normalize.coerce_integers(normalize.flatten_structs(df), ["a_b_c.d", "absent"])
     assert flat.columns == ["a_b_c.d", "list"]
     assert rows(flat) == [(None, None), (3, [1])]

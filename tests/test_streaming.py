@@ -72,7 +72,9 @@ def odd_runs(request, spark, tmp_path_factory):
     selected = [item.callspec.params["name"] for item in request.session.items if "odd_runs" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=4) as pool:
         return data_dir, {
-            name: pool.submit(run_with_a_stop, spark, name, tables[JOBS[name][1]], data_dir, tmp_path_factory.mktemp(name))
+            name: pool.submit(
+                run_with_a_stop, spark, name, tables[JOBS[name][1]], data_dir, tmp_path_factory.mktemp(name)
+            )
             for name in selected
         }
 
@@ -84,7 +86,8 @@ def test_restart_neither_loses_nor_doubles_rows(odd_runs, name):
     assert differences(warehouse.read(JOBS[name][3]), statement(name), data_dir) == {}
     if name in SIDE_TABLES:
         table, columns, sql = SIDE_TABLES[name]
-        assert differences(warehouse.read(table).select(columns.split(", ")), expand(sql.format(columns)), data_dir) == {}
+        stored = warehouse.read(table).select(columns.split(", "))
+        assert differences(stored, expand(sql.format(columns)), data_dir) == {}
 
 
 def test_alert_fires_without_a_new_delivery_and_is_withdrawn_by_a_late_one(spark, warehouse, tmp_path):
@@ -103,5 +106,6 @@ def test_alert_fires_without_a_new_delivery_and_is_withdrawn_by_a_late_one(spark
 
 def test_replay_gives_every_row_once_in_several_batches(spark, warehouse):
     batches = []
-    start(replay(spark.range(0, 10, 1, 1)), lambda batch, _: batches.append(rows(batch)), warehouse, "test").awaitTermination()
+    stream = replay(spark.range(10, numPartitions=1))
+    start(stream, lambda batch, _: batches.append(rows(batch)), warehouse, "test").awaitTermination()
     assert len(batches) == 3 and sorted(sum(batches, [])) == [(number,) for number in range(10)]

@@ -51,7 +51,11 @@ def stale_arrivals(bronze: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The deliveries older than a version already known. Those that are ``is_last`` stay in bronze."""
     changed, newest = F.col("ultimaalteracao"), F.col("newest_known")
     compared = _in_arrival_order(
-        bronze, deliveries, ["ultimaalteracao"], newest_known=max_before(changed), successor=next_value(F.col(TICKET_KEY))
+        bronze,
+        deliveries,
+        ["ultimaalteracao"],
+        newest_known=max_before(changed),
+        successor=next_value(F.col(TICKET_KEY)),
     )
     return compared.where(changed < newest).select(
         "arrival_id",
@@ -94,7 +98,9 @@ def busiest_keys(deliveries: DataFrame, columns: Sequence[str] = FEED_KEYS, shar
     )
 
 
-def _in_arrival_order(bronze: DataFrame, deliveries: DataFrame, columns: Sequence[str], **running: Running) -> DataFrame:
+def _in_arrival_order(
+    bronze: DataFrame, deliveries: DataFrame, columns: Sequence[str], **running: Running
+) -> DataFrame:
     """The keyed deliveries, with running values over each ticket's bronze row and its deliveries."""
     rows = stored_then_delivered(bronze, keyed(deliveries), columns)
     tickets = OrderedGroups(rows, [TICKET_KEY], F.coalesce("arrival_id", F.lit(-(2**63))))

@@ -118,7 +118,9 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> dict:
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Upsert typed deliveries into a bronze table in a relational database."""
     deliveries, database = spark.read.parquet(options.deliveries), _database(spark, options)
-    return {"rows_set_aside": upserts.deliver_to_database(deliveries, database, options.table, _warehouse(spark, options))}
+    return {
+        "rows_set_aside": upserts.deliver_to_database(deliveries, database, options.table, _warehouse(spark, options))
+    }
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -133,7 +135,9 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Copy bronze or the people dimension from a relational database into the warehouse."""
     schema = {"bronze": schemas.BRONZE, "people": schemas.PEOPLE}[options.name]
     id_column = options.id_column or schema.names[0]
-    stored = _database(spark, options).read(options.table, schemas.struct(schema[1:], **{id_column: schemas.LONG}), id_column)
+    stored = _database(spark, options).read(
+        options.table, schemas.struct(schema[1:], **{id_column: schemas.LONG}), id_column
+    )
     table = _warehouse(spark, options).table(options.name, schema, schema.names[:1])
     return {"rows": table.replace(stored.withColumnRenamed(id_column, schema.names[0]))}
 
@@ -200,7 +204,9 @@ def _people(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _rules(options: argparse.Namespace) -> SilverRules:
-    return SilverRules(tuple(options.exclude), SupporterFormat(options.person_key, options.literal_repair, options.collated))
+    return SilverRules(
+        tuple(options.exclude), SupporterFormat(options.person_key, options.literal_repair, options.collated)
+    )
 
 
 def _name_and_value(text: str) -> tuple[str, str]:
@@ -216,7 +222,9 @@ def _parser() -> argparse.ArgumentParser:
     paged.add_argument("--pages", required=True, help="landed responses of the ticket service")
     paged.add_argument("--on-error", choices=["truncate", "fail"], default="truncate", help="for a sync cut short")
     fact.add_argument("--people", required=True, help="the people dimension")
-    fact.add_argument("--exclude", type=int, nargs="*", default=SYSTEM_ACCOUNTS, metavar="ID", help="persons to leave out")
+    fact.add_argument(
+        "--exclude", type=int, nargs="*", default=SYSTEM_ACCOUNTS, metavar="ID", help="persons to leave out"
+    )
     fact.add_argument("--person-key", default=SupporterFormat.person_key, help="field of a supporter entry")
     fact.add_argument("--literal-repair", action="store_true", help="read legacy lists through blind replacements")
     fact.add_argument("--collated", action="store_true", help="ignore case and accents in supporter names")

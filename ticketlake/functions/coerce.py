@@ -7,7 +7,7 @@ which reaches Spark in a single call per column.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketlake.functions.columns import Sql, quote
+from ticketlake.functions.columns import Sql, let, quote
 
 _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
@@ -16,21 +16,19 @@ _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\
 
 
 def whole_number(name: str) -> Column:
-    """The BIGINT that decimal text stands for (``' 3 '``, ``3.0``, ``1e3``), or null. Never rounds.
+    """The BIGINT that decimal text stands for exactly (``' 3 '``, ``3.0``, ``1e3``), or null.
 
-    A decimal cast rounds, so its result is kept only if it has the text's significant digits.
+    A decimal cast gives the nearest integer, which is kept only if it has the text's significant digits.
+    That rare path is a lambda, which keeps the generated code of a wide row small enough for the JIT.
     """
     text = quote(name)
-    significant = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
-    nearest = f"try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)"
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS BIGINT)
-                 WHEN {text} NOT RLIKE r'{_DECIMAL}' THEN NULL
-                 WHEN {significant} = '' THEN 0
-                 WHEN {text} RLIKE r'{_VAST_EXPONENT}' THEN NULL
-                 WHEN {significant} = btrim(CAST({nearest} AS STRING), '-0') THEN {nearest}
-            END"""
-    )
+    significant = "btrim(regexp_replace(_text, '[eE].*|[^0-9]', ''), '0')"
+    nearest = "try_cast(try_cast(_text AS DECIMAL(38, 0)) AS BIGINT)"
+    decimal = f"""CASE WHEN _text NOT RLIKE r'{_DECIMAL}' THEN NULL
+                       WHEN {significant} = '' THEN 0
+                       WHEN _text RLIKE r'{_VAST_EXPONENT}' THEN NULL
+                       WHEN {significant} = btrim(STRING({nearest}), '-0') THEN {nearest} END"""
+    return F.expr(f"IF({text} NOT RLIKE r'{_INTEGER}', {let('_text', text, decimal)}, try_cast({text} AS BIGINT))")
 
 
 def wall_clock(name: str, other_format: str | None = None) -> Column:

@@ -77,8 +77,9 @@ def members_by_name(members: Sql, names: Sequence[str]) -> Sql:
         "reverse(transform(map_keys(_members), _key -> lower(_key)))",
         f"transform(array({listed}), _name -> INT(array_position(_keys, _name)))",
     )
-    found = """struct(transform(_places, _place -> get(map_values(_members), size(_members) - _place)) AS texts,
-                      aggregate(reverse(_places), 0L, (_bits, _place) -> 2 * _bits + IF(_place > 0, 1, 0)) AS present)"""
+    texts = "transform(_places, _place -> get(map_values(_members), size(_members) - _place))"
+    present = "aggregate(reverse(_places), 0L, (_bits, _place) -> 2 * _bits + IF(_place > 0, 1, 0))"
+    found = f"struct({texts} AS texts, {present} AS present)"
     return let("_members", members, f"IF({is_regular}, {regular}, {let('_places', from_the_end, found)})")
 
 
@@ -137,5 +138,6 @@ def leaf_paths(json_object: Sql, separator: str = "_") -> Sql:
     leaves = f"""aggregate(array_repeat(0, {depth_bound}), {members(json_object, "''")},
                            (_fields, _level) -> IF(array_contains(_fields.nested, true), {one_level_down}, _fields))"""
     is_last = "NOT array_contains(slice(_leaves.path, _at + 2, size(_leaves)), _leaf.path)"
-    distinct = f"IF(size(array_distinct(_leaves.path)) = size(_leaves), _leaves, filter(_leaves, (_leaf, _at) -> {is_last}))"
+    all_distinct = "size(array_distinct(_leaves.path)) = size(_leaves)"
+    distinct = f"IF({all_distinct}, _leaves, filter(_leaves, (_leaf, _at) -> {is_last}))"
     return let("_leaves", leaves, f"transform({distinct}, _leaf -> struct(_leaf.path, _leaf.value IS NULL AS is_null))")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.functions.columns import Sql
 from ticketlake.scratch import materialize_with
 
 DEFAULT_START = date(2024, 12, 1)
@@ -27,16 +28,18 @@ def forecast_daily_volume(
         "coalesce(min(day), 0) AS first_day",
     )
     decay, history = 0.5 ** (1 / half_life_weeks), max(-found["first_day"], 1)
-    weighted = [f"sum(IF(day < 0 AND pmod(day, 7) = {weekday}, count * pow({decay}D, (-day - 1) DIV 7), 0))" for weekday in range(7)]
-    weeks = [(history + weekday) // 7 for weekday in range(7)]
-    # A weekday that the history is too short to contain gets the plain daily mean.
-    means = [
-        f"{total} / {(1 - decay**seen) / (1 - decay)}D" if seen else f"sum(IF(day < 0, count, 0)) / {history}"
-        for total, seen in zip(weighted, weeks)
-    ]
+
+    def mean_of(weekday: int) -> Sql:
+        weeks = (history + weekday) // 7
+        if weeks == 0:
+            # The history is too short to contain this weekday.
+            return f"sum(IF(day < 0, count, 0)) / {history}"
+        weighted = f"sum(IF(day < 0 AND pmod(day, 7) = {weekday}, count * pow({decay}D, (-day - 1) DIV 7), 0))"
+        return f"{weighted} / {sum(decay**week for week in range(weeks))}D"
+
     departments = daily.groupBy("departamento_id").agg(
         F.expr("min(day) < 0 AS has_history"),
-        F.expr(f"array({', '.join(means)}) AS by_weekday"),
+        F.expr(f"array({', '.join(map(mean_of, range(7)))}) AS by_weekday"),
         F.expr("map_from_entries(collect_list(IF(day >= 0, struct(day, count), NULL))) AS actual"),
     )
     return (

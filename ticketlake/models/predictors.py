@@ -28,6 +28,8 @@ DEFAULT_TRAIN_UNTIL = datetime(2024, 7, 1)
 # The size of a model does not grow with the data.
 _MAX_FEATURES = 1 << 15
 _MAX_LOG_HOURS = 20
+_CLASS_TOKEN_WEIGHT = 3
+_PRIOR_TICKETS = 25
 
 
 @dataclasses.dataclass(frozen=True)
@@ -64,30 +66,37 @@ class Predictor:
         return scored.select(*examples.drop("tokens").columns, self.read_output().alias(self.output))
 
 
+def _title_tokens() -> Sql:
+    return f"array_distinct({words('titulo')})"
+
+
+def _comment_tokens() -> Sql:
+    return f"array_distinct({words('avaliacaoobservacao')})"
+
+
 def _opening_tokens() -> Sql:
-    """The title's words, and one token for each fact that is known at opening time."""
-    allowed_hours = "greatest(BIGINT(resolverestipulado - aberto) / 3600, 0)"
-    facts = {
-        "type": "tipo",
-        "requester": "solicitante_id",
-        "unit": "unidade_id",
-        "department": "departamento_id",
-        "subject": "assunto_id",
-        "weekday": "weekday(DATE(aberto))",
-        "hour": "hour(aberto)",
-        "allowed": f"round(2 * log2(1 + {allowed_hours}))",
-    }
-    tokens = ", ".join(f"concat_ws('=', '#{name}', {value})" for name, value in facts.items())
-    return f"array_union({words('titulo')}, array({tokens}))"
+    """The title's words, and a token for each fact that is known at opening time.
+
+    The few classifying facts are repeated, so that the penalty shrinks them less than the many words,
+    people and units, most of which are noise.
+    """
+
+    def tokens(**facts: Sql) -> Sql:
+        return "array(" + ", ".join(f"concat_ws('=', '#{name}', {value})" for name, value in facts.items()) + ")"
+
+    allowance = "floor(2 * log2(1 + greatest(BIGINT(resolverestipulado - aberto) / 3600, 0)))"
+    classes = tokens(type="tipo", department="departamento_id", subject="assunto_id", allowance=allowance)
+    context = tokens(requester="solicitante_id", unit="unidade_id", day="weekday(DATE(aberto))", hour="hour(aberto)")
+    return f"concat({_title_tokens()}, {context}, flatten(array_repeat({classes}, {_CLASS_TOKEN_WEIGHT})))"
 
 
 def _hashed(*stages) -> Pipeline:
     return Pipeline(stages=[HashingTF(inputCol="tokens", outputCol="features", numFeatures=_MAX_FEATURES), *stages])
 
 
-def _penalty(rows: int, prior_rows: float) -> dict:
-    """Shrink each weight as if ``prior_rows`` tickets spoke against it, which silences rare tokens."""
-    return {"regParam": prior_rows / rows, "standardization": False, "maxIter": 30, "tol": 1e-4}
+def _penalty(rows: int) -> dict:
+    """Shrink each weight as if a fixed number of tickets spoke against it, which silences rare tokens."""
+    return {"regParam": _PRIOR_TICKETS / rows, "standardization": False, "maxIter": 20, "tol": 1e-4}
 
 
 def _fit_category(training: DataFrame, rows: int) -> PipelineModel:
@@ -95,23 +104,31 @@ def _fit_category(training: DataFrame, rows: int) -> PipelineModel:
     training = training.withColumn("tokens", F.expr("array_append(tokens, '#')"))
     stages = [
         StringIndexer(inputCol="answer", outputCol="label"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_FEATURES, minDF=min(1 + rows // 400, 10)),
+        CountVectorizer(
+            inputCol="tokens", outputCol="features", vocabSize=_MAX_FEATURES, minDF=min(1 + rows // 400, 10)
+        ),
         NaiveBayes(smoothing=0.3),
     ]
     indexer, vocabulary, bayes = Pipeline(stages=stages).fit(training).stages
-    return PipelineModel([vocabulary, bayes, IndexToString(inputCol="prediction", outputCol="category", labels=indexer.labels)])
+    return PipelineModel(
+        [vocabulary, bayes, IndexToString(inputCol="prediction", outputCol="category", labels=indexer.labels)]
+    )
 
 
 def _fit_risk(training: DataFrame, rows: int) -> PipelineModel:
-    regression = LogisticRegression(family="binomial", **_penalty(rows, prior_rows=10))
+    regression = LogisticRegression(family="binomial", **_penalty(rows))
     return _hashed(regression).fit(training.withColumn("label", F.expr("DOUBLE(answer)")))
 
 
 def _fit_log_hours(training: DataFrame, rows: int) -> PipelineModel:
-    regression = LinearRegression(solver="l-bfgs", **_penalty(rows, prior_rows=10))
+    regression = LinearRegression(solver="l-bfgs", **_penalty(rows))
     return _hashed(regression).fit(training.withColumn("label", F.log1p("answer")))
 
 
+def _category() -> Column:
+    return F.col("category")
+
+
 def _risk() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
@@ -120,12 +137,10 @@ def _hours() -> Column:
     return F.expr(f"expm1(least(greatest(prediction, 0), {_MAX_LOG_HOURS}))")
 
 
-SUBJECT = Predictor(
-    "predicted_assunto_id", lambda: f"array_distinct({words('titulo')})", _fit_category, lambda: F.col("category"), "STRING(NULL)"
-)
+SUBJECT = Predictor("predicted_assunto_id", _title_tokens, _fit_category, _category, "STRING(NULL)")
 DEADLINE_BREACH = Predictor("risk", _opening_tokens, _fit_risk, _risk, "0.5D")
 RESOLUTION_TIME = Predictor("predicted_hours", _opening_tokens, _fit_log_hours, _hours, "0D")
-LOW_RATING = Predictor("risk", lambda: f"array_distinct({words('avaliacaoobservacao')})", _fit_risk, _risk, "0.5D")
+LOW_RATING = Predictor("risk", _comment_tokens, _fit_risk, _risk, "0.5D")
 
 
 def predict_subject(bronze: DataFrame, model_path: str, train_until: datetime = DEFAULT_TRAIN_UNTIL) -> DataFrame:
@@ -143,7 +158,9 @@ def predict_deadline_breach(
     return DEADLINE_BREACH.train_and_score(_split(tickets, "breached", train_until), "breached", model_path)
 
 
-def predict_resolution_time(bronze: DataFrame, model_path: str, train_until: datetime = DEFAULT_TRAIN_UNTIL) -> DataFrame:
+def predict_resolution_time(
+    bronze: DataFrame, model_path: str, train_until: datetime = DEFAULT_TRAIN_UNTIL
+) -> DataFrame:
     """The hours a ticket will take, fitted on a log scale so that a few slow tickets do not dominate."""
     microseconds = elapsed(F.col("aberto"), F.col("resolvido"), MICROSECOND)
     hours = F.when(F.expr("resolvido >= aberto"), microseconds / (HOUR / MICROSECOND))
@@ -158,4 +175,6 @@ def predict_low_rating(bronze: DataFrame, model_path: str, train_until: datetime
 
 
 def _split(tickets: DataFrame, label: str, train_until: datetime) -> DataFrame:
-    return tickets.withColumn("is_train", ((F.col("aberto") < moment(train_until)) & F.isnotnull(label)).eqNullSafe(True))
+    return tickets.withColumn(
+        "is_train", ((F.col("aberto") < moment(train_until)) & F.isnotnull(label)).eqNullSafe(True)
+    )

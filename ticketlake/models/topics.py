@@ -1,34 +1,37 @@
 """Recurring themes in ticket titles, found without looking at the subject catalogue."""
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import sql_string
 from ticketlake.functions.text import words
 from ticketlake.schemas import TICKET_KEY
-from ticketlake.scratch import materialize
+from ticketlake.scratch import materialize, materialize_with
 
 _MAX_VOCABULARY = 1 << 13
 _MIN_TITLES_PER_WORD = 3
+_MAX_SHARE_PER_WORD = 0.05
+_MIN_TITLES_FOR_BOILERPLATE = 50
 _WORDS_PER_TOPIC = 5
 
 
-def title_topics(bronze: DataFrame, topics: int = 24, seed: int = 7) -> DataFrame:
-    """Each ticket's theme, with the theme's typical words, by k-means on the titles' TF-IDF vectors.
+def title_topics(bronze: DataFrame, topics: int = 64, seed: int = 7) -> DataFrame:
+    """Each ticket's theme, with the theme's typical words, by spherical k-means on the titles' words.
 
     ``main_subject_share`` is the part of a theme's tickets under its most common subject. A low share
     marks a problem that cuts across the catalogue. Titles without a recurring word have no theme.
     """
     stop_words = words(sql_string(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
     tokens = f"array_except(filter({words('titulo')}, word -> word RLIKE '[a-z]{{3}}'), {stop_words})"
-    titles = materialize(bronze.selectExpr(TICKET_KEY, "assunto_id", f"{tokens} AS tokens"))
-    vocabulary = _recurring_words(titles)
+    titles, found = materialize_with(bronze.selectExpr(TICKET_KEY, "assunto_id", f"{tokens} tokens"), "count(*) AS n")
+    vocabulary = _recurring_words(titles, max(_MAX_SHARE_PER_WORD * found["n"], _MIN_TITLES_FOR_BOILERPLATE))
     has_theme = F.expr(f"exists(tokens, word -> word IN ({', '.join(map(sql_string, ['', *vocabulary]))}))")
-    themed = titles.where(~has_theme).selectExpr(TICKET_KEY, "assunto_id", "INT(NULL) AS topic", "STRING(NULL) AS topic_words")
+    themed = titles.where(~has_theme).selectExpr(
+        TICKET_KEY, "assunto_id", "INT(NULL) AS topic", "STRING(NULL) AS topic_words"
+    )
     if vocabulary:
         themed = materialize(themed.union(_cluster(titles.where(has_theme), vocabulary, topics, seed)))
 
@@ -43,24 +46,20 @@ def title_topics(bronze: DataFrame, topics: int = 24, seed: int = 7) -> DataFram
     return described.select(TICKET_KEY, "topic", "topic_words", "topic_tickets", "main_subject_share")
 
 
-def _recurring_words(titles: DataFrame) -> list[str]:
-    """The model's vocabulary: the most frequent words, in an order that is the same on every run."""
+def _recurring_words(titles: DataFrame, max_titles: float) -> list[str]:
+    """The model's vocabulary: the most frequent words, short of boilerplate such as "urgent"."""
     counts = titles.select(F.explode("tokens").alias("word")).groupBy("word").count()
-    frequent = counts.where(f"count >= {_MIN_TITLES_PER_WORD}").orderBy(F.desc("count"), "word")
-    return [row.word for row in frequent.take(_MAX_VOCABULARY)]
+    recurring = counts.where(F.col("count").between(_MIN_TITLES_PER_WORD, max_titles))
+    return [row.word for row in recurring.orderBy(F.desc("count"), "word").take(_MAX_VOCABULARY)]
 
 
 def _cluster(titles: DataFrame, vocabulary: list[str], topics: int, seed: int) -> DataFrame:
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="counts"),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=seed, maxIter=10, predictionCol="topic"),
-    ]
-    model = Pipeline(stages=stages).fit(titles)
-    typical = [
-        " ".join(vocabulary[at] for at in np.argsort(-centre, kind="stable")[:_WORDS_PER_TOPIC] if centre[at] > 0)
-        for centre in model.stages[-1].clusterCenters()
-    ]
-    topic_words = F.get(F.split(F.lit(",".join(typical)), ","), "topic")
-    return model.transform(titles).select(TICKET_KEY, "assunto_id", "topic", topic_words)
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(titles)
+    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=8, seed=seed, predictionCol="topic").fit(vectors)
+
+    def typical_words(centre: np.ndarray) -> str:
+        heaviest = np.argsort(-centre, kind="stable")[:_WORDS_PER_TOPIC]
+        return " ".join(vocabulary[at] for at in heaviest if centre[at] >= centre.max() / 5)
+
+    topic_words = ", ".join(sql_string(typical_words(centre)) for centre in model.clusterCenters())
+    return model.transform(vectors).selectExpr(TICKET_KEY, "assunto_id", "topic", f"elt(topic + 1, {topic_words})")

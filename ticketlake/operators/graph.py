@@ -5,36 +5,37 @@ Hubs are aggregated inside each task and salted in the joins.
 """
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.operators.joins import lookup_join, salted_join
+from ticketlake.operators.joins import lookup, lookup_join, salted_join
 from ticketlake.operators.skew import find_hot_keys
 from ticketlake.scratch import materialize, materialize_with
 
 _ITERATIONS_PER_PLAN = 10
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_piece: int = 1 << 20) -> DataFrame:
     """Each node on an edge ``(a, b)`` with its ``component``, named by its smallest node, and its size.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its neighbour with
-    the smallest hash. The graph shrinks by a constant factor per step, even along a long chain.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020), sped up inside the tasks: every node merges
+    into the node with the smallest hash that any one piece of the edges connects it to. Each step
+    shrinks the graph by at least a constant factor, even along a long chain.
     """
     merges: list[DataFrame] = []
     for step in itertools.count():
-        edges, totals = materialize_with(edges, "count(*) AS edges")
+        edges, totals = materialize_with(edges.hint("rebalance", "a"), "count(*) AS edges")
         if merges and not totals["edges"]:
             break
-        choices = edges.selectExpr(
-            "explode(array(a, b)) AS node", f"IF(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS choice"
-        )
-        leaders = materialize(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({step}, choice)) AS leader")))
+        choices = _local_leaders(edges, step, edges_per_piece).groupBy("node")
+        leaders = materialize(choices.agg(F.expr(f"min_by(leader, xxhash64({step}, leader)) AS leader")))
         merges.append(leaders)
-        renamed = lookup_join(edges, leaders.toDF("a", "leader_a"), ["a"], ["b"])
-        renamed = lookup_join(renamed, leaders.toDF("b", "leader_b"), ["b"], ["a"], key_source=edges)
-        ends = ["least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b"]
+        renamed = lookup(edges, {"a": "a", "b": "b"}, leaders, "node", spread_by=["a", "b"])
+        ends = ["least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b"]
         edges = renamed.selectExpr(*ends).where("a != b").distinct()
 
     labels = merges.pop()
@@ -46,6 +47,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup_join(labels, components, ["leader"], ["node"]).drop("leader")
 
 
+def _local_leaders(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFrame:
+    """For each bounded piece of the edges, its nodes and the connected node with the smallest hash."""
+
+    def contract(piece: pa.Table) -> pa.RecordBatch:
+        a, b, a_hash, b_hash = (column.to_numpy() for column in piece.columns)
+        _, first_seen, ends = np.unique(np.concatenate([a_hash, b_hash]), return_index=True, return_inverse=True)
+        nodes, leader = np.concatenate([a, b])[first_seen], np.arange(len(first_seen))
+        left, right = np.split(ends, 2)
+        while (left != right).any():
+            np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
+            while (leader[leader] != leader).any():
+                leader = leader[leader]
+            left, right = leader[left], leader[right]
+        return pa.record_batch({"node": nodes, "leader": nodes[leader]})
+
+    def contract_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece, size = [], 0
+        for batch in batches:
+            piece.append(batch)
+            size += batch.num_rows
+            if size >= edges_per_piece:
+                yield contract(pa.Table.from_batches(piece))
+                piece, size = [], 0
+        if piece:
+            yield contract(pa.Table.from_batches(piece))
+
+    # On one BIGINT, xxhash64 is a bijection, so a hash stands for exactly one node.
+    hashed = edges.selectExpr(
+        "BIGINT(a)", "BIGINT(b)", *[f"xxhash64({seed}, BIGINT({end})) {end}_hash" for end in "ab"]
+    )
+    return hashed.mapInArrow(contract_pieces, "node long, leader long")
+
+
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of each ``node`` on an edge ``(source, target, weight)``, from a uniform start.
 
@@ -64,10 +98,10 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     pool, even_share = f"{totals['unused_id']}L", f"{1 / max(totals['nodes'], 1)}D"
     uniform = f"IF(node = {pool}, {totals['sinks']}, 1) * {even_share}"
 
-    weighted = lookup_join(edges, nodes.toDF("source", "source_outgoing"), ["source"], ["target"])
-    weighted = lookup_join(weighted, nodes.toDF("target", "outgoing"), ["target"], ["source"], key_source=edges)
-    real = weighted.selectExpr(
-        "source", f"explode(IF(outgoing = 0, array(target, {pool}), array(target))) AS node", "weight / source_outgoing AS share"
+    real = lookup(edges, {"source": "source", "target": "target"}, nodes, "node", ["source", "target"]).selectExpr(
+        "source",
+        f"explode(IF(target_outgoing = 0, array(target, {pool}), array(target))) AS node",
+        "weight / source_outgoing AS share",
     )
     everyone = nodes.select("node").union(edges.sparkSession.range(1).selectExpr(pool))
     links = materialize(real.union(everyone.selectExpr(pool, "node", uniform)))
@@ -112,7 +146,8 @@ def modularity_communities(edges: DataFrame, passes: int = 4) -> DataFrame:
             .groupBy("node", "strength", "community")
             .agg(F.expr("sum(weight) AS weight"), F.expr("any(node = neighbour) AS is_own"))
         )
-        chosen = lookup_join(ties, strengths, ["community"], ["node"], key_source=members).groupBy("node", "strength").agg(best)
+        rated = lookup_join(ties, strengths, ["community"], ["node"], key_source=members)
+        chosen = rated.groupBy("node", "strength").agg(best)
         move = "best.community" if number else f"IF({uphill}, best.community, node)"
         members = materialize(chosen.selectExpr("node", "strength", f"{move} AS community"))
     names = members.groupBy("community").agg(F.expr("min(node) AS smallest"))

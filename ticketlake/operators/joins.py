@@ -96,4 +96,5 @@ def bloom_semi_join(df: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
     word = f"shiftright({hashed}, 12) & {_BLOOM_WORDS - 1} AS _word"
     bits = f"(shiftleft(1L, INT({hashed} & 63)) | shiftleft(1L, INT(shiftright({hashed}, 6) & 63)))"
     bloom = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return df.selectExpr("*", word).join(F.broadcast(bloom), "_word").where(f"_bits & {bits} = {bits}").drop("_word", "_bits")
+    probed = df.selectExpr("*", word).join(F.broadcast(bloom), "_word")
+    return probed.where(f"_bits & {bits} = {bits}").drop("_word", "_bits")

@@ -80,7 +80,12 @@ def newest_versions(
 
 
 def sparse_changes(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str], mask: str, bits: Mapping[str, int]
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    mask: str,
+    bits: Mapping[str, int],
 ) -> DataFrame:
     """The rows that change when each batch row writes only some columns, with an ``is_new`` flag.
 
@@ -94,7 +99,8 @@ def sparse_changes(
 
     def last_cell(name: str) -> Sql:
         writes = f"{mask} & {bits[name]} != 0" if name in bits else "true"
-        return f"max(IF(NOT {is_whole} AND {writes}, struct({order} AS at, {quote(name)} AS value), NULL)) AS {quote(name)}"
+        cell = f"struct({order} AS at, {quote(name)} AS value)"
+        return f"max(IF(NOT {is_whole} AND {writes}, {cell}, NULL)) AS {quote(name)}"
 
     def merged(name: str) -> Sql:
         cell = f"_cells.{quote(name)}"

@@ -95,7 +95,9 @@ class OrderedGroups:
             sliced.withColumns({name: run.over(run.value, inside) for name, run in running.items()})
             .withColumn("_key", F.struct(*self._keys))
             .join(others, ["_key", "_slice"], "left")
-            .withColumns({name: run.add_other_slices(F.col(name), F.col(f"_others.{name}")) for name, run in running.items()})
+            .withColumns(
+                {name: run.add_other_slices(F.col(name), F.col(f"_others.{name}")) for name, run in running.items()}
+            )
             .drop("_key", "_others")
         )
 

@@ -45,14 +45,20 @@ def most_similar(queries: DataFrame, corpus: DataFrame, k: int, threshold: Fract
     members = filed.where("NOT is_query").selectExpr("subset", "id AS match", "size(words) AS match_size")
     smallest = _first_per(bloom_semi_join(members, probes, "subset"), ["subset"], ["match_size", "match"], k)
     # Found under a smaller subset than the two share, a match is underrated; but then k others are as good.
-    matches = _shuffle_join(probes, smallest, ["subset"], ["set_id"]).selectExpr(
-        "set_id", "match", "shared / (match_size + extra) AS similarity"
+    matches = (
+        _shuffle_join(probes, smallest, ["subset"], ["set_id"])
+        .where(_reaches("shared", "match_size + extra", threshold))
+        .selectExpr("set_id", "match", "shared / (match_size + extra) AS similarity")
     )
     if smallest_long:
         eligible = materialize(_rarest_words_first(sets.where(_reaches("size(words)", str(smallest_long), threshold))))
-        seeking_other_side = eligible.where(f"size(words) > {limit}").selectExpr("id", "words", "NOT is_query AS is_query")
+        seeking_other_side = eligible.where(f"size(words) > {limit}").selectExpr(
+            "id", "words", "NOT is_query AS is_query"
+        )
         pairs = _prefix_matches(seeking_other_side, eligible, threshold, ["is_query"])
-        matches = matches.union(pairs.selectExpr("IF(b.is_query, b.id, a.id)", "IF(b.is_query, a.id, b.id)", "similarity"))
+        matches = matches.union(
+            pairs.selectExpr("IF(b.is_query, b.id, a.id)", "IF(b.is_query, a.id, b.id)", "similarity")
+        )
     rated = matches.groupBy("set_id", "match").agg(F.expr("max(similarity) AS similarity"))
     best = materialize(_first_per(rated, ["set_id"], [F.desc("similarity"), "match"], k))
     return lookup_join(queries, best, ["set_id"], ["id"], "inner").select("id", "match", "similarity")
@@ -69,7 +75,10 @@ def near_duplicate_links(items: DataFrame, block: Sequence[str], reach: int, thr
     items = materialize(items.withColumn("period", F.expr(f"time DIV {reach}"))).where("size(words) > 0")
     sets, sizes = materialize_with(
         items.groupBy(*period, "words").agg(
-            F.expr("min(id) AS id"), F.expr("count(*) AS n"), F.expr("min(time) AS earliest"), F.expr("max(time) AS latest")
+            F.expr("min(id) AS id"),
+            F.expr("count(*) AS n"),
+            F.expr("min(time) AS earliest"),
+            F.expr("max(time) AS latest"),
         ),
         *_SIZE_COUNTS,
     )
@@ -77,8 +86,12 @@ def near_duplicate_links(items: DataFrame, block: Sequence[str], reach: int, thr
     repeated = sets.where("n > 1").selectExpr(*period, "words", "id AS a")
     links = lookup_join(items, repeated, [*period, "words"], ["id"], "inner").selectExpr("a", "id AS b")
 
-    crowded, found = materialize_with(sets.groupBy(*period).count().where(f"count > {_CROWDED_PERIOD}"), "count(*) AS n")
-    sets = lookup_join(sets, crowded, period, ["id"]).withColumn("filed", F.expr(f"count > 0 AND size(words) <= {limit}"))
+    crowded, found = materialize_with(
+        sets.groupBy(*period).count().where(f"count > {_CROWDED_PERIOD}"), "count(*) AS n"
+    )
+    sets = lookup_join(sets, crowded, period, ["id"]).withColumn(
+        "filed", F.expr(f"count > 0 AND size(words) <= {limit}")
+    )
     unfiled = sets.where("filed IS NOT TRUE").withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
     compared = _prefix_matches(unfiled, sets, threshold, period)
     close = f"a.earliest - b.latest <= {reach} AND b.earliest - a.latest <= {reach}"

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import quote
 
-# Session setting: inputs estimated below this many bytes are too small to have a key worth splitting.
-MIN_BYTES_SETTING = "spark.ticketlake.skew.minBytes"
-_DEFAULT_MIN_BYTES = 1 << 20
+# Session setting: a key with fewer rows than this is never worth splitting.
+MIN_ROWS_SETTING = "spark.ticketlake.skew.minRows"
+_DEFAULT_MIN_ROWS = 10_000
+_BYTES_PER_NARROW_ROW = 16
 _MIN_PARTS, _MAX_PARTS = 32, 512
 _SKETCH_COUNTERS_PER_PART = 16
 _SAMPLE_BYTES = 8 << 20
@@ -40,10 +41,14 @@ def planning_sample(df: DataFrame) -> DataFrame:
 
     The sample keeps the sketches, which one task has to merge, from growing with the table.
     """
-    fraction = max(_SAMPLE_BYTES / max(estimated_bytes(df), 1), _MIN_SAMPLE_FRACTION)
+    fraction = _sample_fraction(estimated_bytes(df))
     return df.sample(fraction, seed=0) if fraction < 1 else df
 
 
+def _sample_fraction(size: int) -> float:
+    return max(_SAMPLE_BYTES / max(size, _SAMPLE_BYTES), _MIN_SAMPLE_FRACTION)
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the keys, null included, that hold more rows than one part should; else None."""
     return find_hot_keys_of_each(df, [keys])[0]
@@ -54,14 +59,15 @@ def find_hot_keys_of_each(df: DataFrame, key_sets: Sequence[Sequence[str]]) -> l
 
     Each feeds a frequent-items sketch, from which at most :func:`split_count` hashes are fetched.
     """
-    spark = df.sparkSession
-    if estimated_bytes(df) < int(spark.conf.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES))):
+    min_rows, size = int(df.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))), estimated_bytes(df)
+    if size < min_rows * _BYTES_PER_NARROW_ROW:
         return [None] * len(key_sets)
-    parts = split_count(spark)
+    parts = split_count(df.sparkSession)
     hashes = [f"xxhash64({', '.join(map(quote, keys))})" for keys in key_sets]
     sketches = [f"approx_top_k({key_hash}, {parts}, {parts * _SKETCH_COUNTERS_PER_PART})" for key_hash in hashes]
     rows, *frequent = planning_sample(df).selectExpr("count(*)", *sketches).first()
-    hot = [", ".join(f"{item}L" for item, count in items if count * parts > rows) for items in frequent]
+    limit = max(rows / parts, min_rows * _sample_fraction(size))
+    hot = [", ".join(f"{item}L" for item, count in items if count > limit) for items in frequent]
     return [F.expr(f"{key_hash} IN ({items})") if items else None for key_hash, items in zip(hashes, hot)]
 
 

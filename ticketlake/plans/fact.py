@@ -80,7 +80,9 @@ def assess(bronze: DataFrame, people: DataFrame, rules: SilverRules = SilverRule
     to match the row's persons; where a person is ambiguous, the row keeps the ticket's own values.
     """
     facts = project_fact(included_entries(bronze, rules), "shares_key", "unreadable_list")
-    described = describe_people(facts, _one_row_per_person(people), lambda: included_entries(planning_sample(bronze), rules))
+    described = describe_people(
+        facts, _one_row_per_person(people), lambda: included_entries(planning_sample(bronze), rules)
+    )
     verdict = f"CASE WHEN shares_key OR n_candidates > 1 THEN 'repeated_key' WHEN {_IS_OVERLONG} THEN 'too_long' END"
     return described.selectExpr("* EXCEPT (shares_key)", f"{verdict} AS withheld_for")
 
@@ -156,7 +158,9 @@ def withheld_candidates(withheld: DataFrame, people: DataFrame) -> DataFrame:
     """Every candidate behind the withheld rows of :func:`assess`, with all its ``reasons``."""
     reasons = f"array_compact(array(nullif(withheld_for, 'too_long'), IF({_IS_OVERLONG}, 'too_long', NULL)))"
     facts = withheld.selectExpr(*schemas.SILVER.names, "withheld_for")
-    return describe_people(facts, _ambiguous_people(people)).selectExpr("* EXCEPT (withheld_for)", f"{reasons} AS reasons")
+    return describe_people(facts, _ambiguous_people(people)).selectExpr(
+        "* EXCEPT (withheld_for)", f"{reasons} AS reasons"
+    )
 
 
 def _one_row_per_person(people: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def distinct_supporters(form: SupporterFormat = SupporterFormat()) -> Sql:
     merged = let(
         "names",
         "filter(spellings, spelling -> spelling.person = person).name",
-        "struct(person.id AS id_pessoa_apoio, array_min(names) AS nome_pessoa_apoio, BIGINT(size(names)) AS n_spellings)",
+        """struct(person.id AS id_pessoa_apoio, array_min(names) AS nome_pessoa_apoio,
+                  BIGINT(size(names)) AS n_spellings)""",
     )
     return let("spellings", spellings, f"transform(array_distinct(spellings.person), person -> {merged})")
 

@@ -15,7 +15,7 @@ from ticketlake.plans.folder import silver_rows, warehouse_with_bronze
 from ticketlake.schemas import FACT_KEY, TICKET_KEY
 from ticketlake.sources.pages import PageScan
 from ticketlake.sources.records import TICKETS
-from ticketlake.sources.tables import load, load_all, read_path, table_path
+from ticketlake.sources.tables import load, read_path, table_path
 from ticketlake.warehouse import Warehouse
 
 

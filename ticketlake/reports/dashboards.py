@@ -48,11 +48,14 @@ def department_status_rollup(silver: DataFrame) -> DataFrame:
 def person_workload(silver: DataFrame) -> DataFrame:
     """Each person's tickets per month and role. A ticket's workers split one ``work_share`` evenly."""
     ref_month = month_start(F.col("data_referencia")).alias("ref_month")
-    tickets = per_ticket(silver, "solicitante_id", "responsavel_id", ref_month).withColumn("share", 1 / F.size(workers()))
+    tickets = per_ticket(silver, "solicitante_id", "responsavel_id", ref_month).withColumn(
+        "share", 1 / F.size(workers())
+    )
     parts = """concat(
         array(struct(solicitante_id id_pessoa, 'requested' role, 0D share),
               struct(responsavel_id id_pessoa, 'assigned' role, share)),
-        transform(supporters, id -> struct(id id_pessoa, 'supported' role, IF(id = responsavel_id, 0D, share) share)))"""
+        transform(supporters, id -> struct(
+            id id_pessoa, 'supported' role, IF(id = responsavel_id, 0D, share) share)))"""
     per_role = [F.expr(f"count_if(role = '{role}') AS n_{role}") for role in ("requested", "assigned", "supported")]
     return (
         tickets.selectExpr("ref_month", f"inline({parts})")

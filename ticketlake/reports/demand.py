@@ -100,4 +100,6 @@ def tag_pairs(bronze: DataFrame) -> DataFrame:
     with_usage = lookup_join(with_usage, usage.toDF("second", "n_second"), ["second"], ["first"], key_source=pairs)
     all_tagged = tag_sets.agg(F.sum("n_tickets").cast("double")).scalar()
     lift = F.col("n_tickets") * all_tagged / (F.col("n_first").cast("double") * F.col("n_second"))
-    return with_usage.select(F.col("first").alias("tag_a"), F.col("second").alias("tag_b"), "n_tickets", lift.alias("lift"))
+    return with_usage.select(
+        F.col("first").alias("tag_a"), F.col("second").alias("tag_b"), "n_tickets", lift.alias("lift")
+    )

@@ -11,7 +11,9 @@ from ticketlake.reports.dashboards import per_ticket, workers
 def collaboration_pairs(silver: DataFrame) -> DataFrame:
     """Every two workers with tickets in common: how many, and from when to when."""
     teams = per_ticket(silver, "responsavel_id", "data_referencia").withColumn("workers", workers())
-    dated = teams.selectExpr("workers", "1L AS shared_tickets", "data_referencia first_date", "data_referencia last_date")
+    dated = teams.selectExpr(
+        "workers", "1L AS shared_tickets", "data_referencia first_date", "data_referencia last_date"
+    )
     pairs = co_occurrences(dated, "workers", shared_tickets=F.sum, first_date=F.min, last_date=F.max)
     return pairs.withColumnsRenamed({"first": "id_a", "second": "id_b"})
 

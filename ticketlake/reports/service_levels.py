@@ -69,11 +69,15 @@ def resolution_quantiles(bronze: DataFrame, percentiles: Sequence[int] = PERCENT
         .coalesce(_MAX_SKETCHES_PER_GROUP)
         .rollup("unidade_id")
         .agg((F.grouping_id() == 1).alias("is_total"), F.count("*").alias("n_tickets"), quantiles.alias("q"))
-        .selectExpr("is_total", "unidade_id", "n_tickets", *[f"q[{i}] AS p{p}_seconds" for i, p in enumerate(percentiles)])
+        .selectExpr(
+            "is_total", "unidade_id", "n_tickets", *[f"q[{i}] AS p{p}_seconds" for i, p in enumerate(percentiles)]
+        )
     )
 
 
-def business_hours_resolution(bronze: DataFrame, opens: timedelta = 8 * HOUR, closes: timedelta = 18 * HOUR) -> DataFrame:
+def business_hours_resolution(
+    bronze: DataFrame, opens: timedelta = 8 * HOUR, closes: timedelta = 18 * HOUR
+) -> DataFrame:
     """Each resolved ticket's time to resolution, in all and within office hours from Monday to Friday."""
     opened, resolved = F.col("aberto"), F.col("resolvido")
     return bronze.where(resolved >= opened).select(

@@ -14,7 +14,9 @@ from ticketlake.operators.similarity import most_similar, near_duplicate_links
 from ticketlake.schemas import TICKET_KEY
 
 
-def duplicate_clusters(bronze: DataFrame, within: timedelta = 72 * HOUR, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
+def duplicate_clusters(
+    bronze: DataFrame, within: timedelta = 72 * HOUR, threshold: Fraction = Fraction(7, 10)
+) -> DataFrame:
     """The tickets that report one incident: chains of near-equal titles in a unit and subject, close in time."""
     block = ["unidade_id", "assunto_id"]
     tickets = _with_words(bronze.dropna(subset=[*block, "aberto"]))

@@ -153,7 +153,9 @@ class Table:
             self._advance({}, changes=[folder])
 
     def _net_changes(self, version: Version) -> DataFrame:
-        changes = self._scan(version.changes, schemas.struct(self.schema, _deleted=T.BooleanType(), _merge=schemas.LONG))
+        changes = self._scan(
+            version.changes, schemas.struct(self.schema, _deleted=T.BooleanType(), _merge=schemas.LONG)
+        )
         if len(version.changes) == 1:
             return changes
         newest_first = Window.partitionBy(*version.keys).orderBy(F.desc("_merge"))

@@ -60,7 +60,9 @@ def count_hourly(
     return start(counts, lambda batch, _: table.merge(batch), warehouse, "hourly", every)
 
 
-def maintain_board(updates: DataFrame, bronze: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def maintain_board(
+    updates: DataFrame, bronze: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep ``open_board``: the open tickets per assignee and status, by each ticket's latest change.
 
     A minimum cannot be taken back when its ticket leaves a group, so the board is summed up anew from
@@ -71,7 +73,9 @@ def maintain_board(updates: DataFrame, bronze: DataFrame, warehouse: Warehouse,
 
     def publish_board() -> None:
         groups = states.read().where(is_open()).groupBy("responsavel_id", "situacao")
-        warehouse.store("open_board", groups.agg(F.expr("count(*) AS n_tickets"), F.expr("min(aberto) AS oldest_opened")))
+        warehouse.store(
+            "open_board", groups.agg(F.expr("count(*) AS n_tickets"), F.expr("min(aberto) AS oldest_opened"))
+        )
 
     def handle(batch: DataFrame, _: int) -> None:
         states.merge(newest_versions(states.read(), batch, [TICKET_KEY], ["ultimaalteracao", "arrival_id"]))
@@ -121,7 +125,9 @@ def maintain_sessions(
         reopened = lookup_join(sessions.read(), touched, ["responsavel_id"], ["session_start"], "inner").where(
             (F.expr("since - session_end") <= interval(gap)) & (F.expr("session_start - until") <= interval(gap))
         )
-        stretch = span(touched.union(reopened.select("responsavel_id", "session_start", "session_end")), "since", "until")
+        stretch = span(
+            touched.union(reopened.select("responsavel_id", "session_start", "session_end")), "since", "until"
+        )
         logged = lookup_join(log.read(), materialize(stretch), ["responsavel_id"], SESSION_COLUMNS, "inner")
         rebuilt = find_sessions(logged.where("ultimaalteracao BETWEEN since AND until").select(*SESSION_COLUMNS), gap)
         sessions.merge(rebuilt, deleted=reopened)

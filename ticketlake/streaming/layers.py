@@ -40,9 +40,8 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
 
         touched = arrived.where(f"batch_id = {batch_id}").select("sync_id").distinct()
         copies = arrived.drop("records").withColumn("seniority", F.expr("-batch_id"))
-        distinct = latest_per_key(
-            lookup_join(copies, touched, ["sync_id"], ["copy_id"], "left_semi"), paging.PAGE_KEY, ["seniority", "copy_id"]
-        )
+        copies = lookup_join(copies, touched, ["sync_id"], ["copy_id"], "left_semi")
+        distinct = latest_per_key(copies, paging.PAGE_KEY, ["seniority", "copy_id"])
         is_due = f"accepted AND greatest(batch_id, earlier_pages_batch) = {batch_id}"
         judged, due = materialize_with(
             paging.judge_pages(distinct, earlier_pages_batch=max_before(F.expr("IF(page_no >= 0, batch_id, NULL)"))),
@@ -75,7 +74,9 @@ def upsert_bronze(
     Records that bronze cannot hold go to ``rejected_records`` and overwrite nothing.
     """
     bronze = warehouse.bronze()
-    applied = warehouse.table("applied_arrivals", schemas.struct(id_chamado=schemas.LONG, arrival_id=schemas.LONG), [TICKET_KEY])
+    applied = warehouse.table(
+        "applied_arrivals", schemas.struct(id_chamado=schemas.LONG, arrival_id=schemas.LONG), [TICKET_KEY]
+    )
 
     def handle(batch: DataFrame, _: int) -> None:
         staging.quarantine_violations(batch, warehouse)
