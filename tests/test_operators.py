@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tests.support import frame, in_order, plan_of, rows
 from ticketlake.operators import constraints, filters, merge, normalize, ordered, pairs
-from ticketlake.operators.joins import lookup_join
+from ticketlake.operators.joins import lookup_join, narrow_to_keys
 
 TARGET = "id long, title string, status long"
 
@@ -37,8 +37,8 @@ def test_sliced_scan_equals_a_walk_through_each_key(large_spark):
         later = [a for k, a, _ in records if k == key and a > at]
         last = earlier[-1] if earlier else None
         expected.append((key, at, own, last, max(earlier, default=None), sum(earlier), min(later, default=None)))
-    assert rows(scanned) == in_order(expected)
-    assert "_slice" in plan_of(scanned)
+    assert rows(scanned.drop("_slice")) == in_order(expected)
+    assert max(rows(scanned.groupBy("key", "_slice").count(), "count")) < (len(records) / 20,)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
@@ -69,6 +69,12 @@ def test_upsert_equals_applying_the_rows_one_by_one(spark, deliveries, columns):
     assert rows(result) == in_order((key, *values.values()) for key, values in stored.items())
 
 
+def test_batch_beyond_the_broadcast_limit_still_narrows_the_table(large_spark):
+    table, batch = large_spark.range(-5000, 5000), large_spark.range(-100, 100, 2)
+    kept = set(rows(narrow_to_keys(table, batch, ["id"])))
+    assert set(rows(batch)) <= kept and len(kept) < 110
+
+
 def test_batch_is_reduced_before_its_shuffle(spark):
     batch = spark.range(100).selectExpr("id % 3 AS key", "id AS arrival")
     plan = plan_of(merge.latest_per_key(batch, ["key"], ["arrival"]))

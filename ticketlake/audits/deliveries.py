@@ -1,5 +1,6 @@
 """What a batch of typed deliveries does to bronze. None of these changes a table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from ticketlake.schemas import TICKET_KEY
 
 FEED_KEYS = (TICKET_KEY, "solicitante_id", "responsavel_id", "unidade_id")
 
-_MERGE_TASKS = 512
+_PORTIONS = 512
 
 
 def upsert_stats(bronze: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -75,26 +76,21 @@ def change_feed(bronze: DataFrame, deliveries: DataFrame) -> DataFrame:
 def busiest_keys(deliveries: DataFrame, columns: Sequence[str] = FEED_KEYS, share: float = 0.01) -> DataFrame:
     """The ids that flood the feed: all on ``share`` of the rows or more, and none on under half that.
 
-    One pass fills a fixed-size frequent-items sketch per column, sized to err by well under a quarter
-    of the share, and the cut is made between the two bounds. The tasks' sketches are merged in two
-    levels, so that no one task receives them all.
+    One pass fills frequent-items sketches, one per column for each of a fixed number of portions of the
+    feed, and their leading counts are added up. What the sketches and the cut to leading counts lose
+    stays under a quarter of the share, and the line is drawn midway between the two bounds.
     """
-    reported, counters = int(2 / share) + 1, int(32 / share)
-    partial = deliveries.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
-        F.expr("count(*) AS n_rows"),
-        *[F.expr(f"approx_top_k_accumulate({quote(name)}, {counters})").alias(name) for name in columns],
-    )
-    frequent = "approx_top_k_estimate(approx_top_k_combine({}, {}), {})"
-    sketches = ", ".join(
-        f"struct({sql_string(name)} column_name, {frequent.format(quote(name), counters, reported)} frequent)"
-        for name in columns
-    )
+    leading, counters = math.ceil(8 / share), math.ceil(32 / share)
+    sketches = ", ".join(f"{sql_string(name)}, approx_top_k({quote(name)}, {leading}, {counters})" for name in columns)
+    all_rows = deliveries.agg(F.count("*")).scalar()
     return (
-        partial.selectExpr("sum(n_rows) AS n_rows", f"array({sketches}) AS sketches")
-        .selectExpr("n_rows", "inline(sketches)")
-        .selectExpr("n_rows", "column_name", "inline(frequent) AS (key_value, estimated_rows)")
-        .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= F.col("n_rows") * 0.75 * share))
-        .drop("n_rows")
+        deliveries.groupBy(F.spark_partition_id() % _PORTIONS)
+        .agg(F.expr(f"map({sketches}) AS sketches"))
+        .selectExpr("explode_outer(sketches) AS (column_name, frequent)")
+        .selectExpr("column_name", "inline(frequent) AS (key_value, rows)")
+        .groupBy("column_name", "key_value")
+        .agg(F.sum("rows").alias("estimated_rows"))
+        .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= all_rows * 0.75 * share))
     )
 
 

@@ -25,6 +25,7 @@ from ticketlake.reports import queries as report_queries
 from ticketlake.scratch import temporary_steps
 from ticketlake.session import build_session
 from ticketlake.sinks.jdbc import Database
+from ticketlake.sinks.table import Table
 from ticketlake.sources.service import TicketService, encode_filters, token_from_environment
 from ticketlake.sources.tables import read_path
 from ticketlake.streaming import activity, layers
@@ -168,6 +169,13 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"output": options.output}
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Rewrite a warehouse table that many small loads have added to as one folder."""
+    table = Table(spark, _warehouse(spark, options).path(options.name))
+    table.compact()
+    return {"folders": table.version().rows}
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Run a report, audit, model or job on a data folder, and write its result to a new folder."""
     named_queries()[options.name](spark, options.data).write.parquet(options.output)
@@ -286,6 +294,8 @@ def _parser() -> argparse.ArgumentParser:
     argument("--every", help="such as '1 minute'; without it the job ends once it has caught up")
     argument("--files-per-batch", type=int)
 
+    command("compact", _compact, target)("name")
+
     argument = command("export", _export, target)
     argument("name")
     argument("--output", required=True)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.functions.columns import Sql, quote
 from ticketlake.operators.skew import find_hot_keys, find_hot_keys_of_each, fits_broadcast, split_count
 
 _BLOOM_WORDS = 1 << 20
@@ -80,15 +81,17 @@ def lookup(
 def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those rows of ``table`` that ``batch`` has keys for, ahead of a join of the two.
 
-    The keys of a small batch filter the table as it is scanned, which spares it the shuffle. A batch
-    too large to broadcast leaves the table whole.
+    The table is filtered as it is scanned, which spares the rest of it the join's shuffle: exactly if
+    the batch's keys are few enough to broadcast, and otherwise through a Bloom filter.
     """
     wanted = batch.select(*keys)
-    return table.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else table
+    if fits_broadcast(wanted):
+        return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    return bloom_semi_join(table, wanted, f"xxhash64({', '.join(map(quote, keys))})")
 
 
-def bloom_semi_join(df: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
-    """At least the rows of ``df`` whose 64-bit ``hashed`` column occurs in ``wanted``, without a shuffle.
+def bloom_semi_join(df: DataFrame, wanted: DataFrame, hashed: Sql) -> DataFrame:
+    """At least the rows of ``df`` whose 64-bit hash occurs in ``wanted``, without a shuffle of ``df``.
 
     The Bloom filter is a table of at most 2**20 words, so it is safe to broadcast whatever is wanted.
     Beyond some ten million hashes it merely lets more rows through.

@@ -16,6 +16,7 @@ _DEFAULT_MIN_ROWS = 10_000
 _BYTES_PER_NARROW_ROW = 16
 _MIN_PARTS, _MAX_PARTS = 32, 512
 _SKETCH_COUNTERS_PER_PART = 16
+_MIN_BYTES_PER_TASK, _SMALL_BYTES_PER_CORE = 64 << 10, 2 << 20
 _SAMPLE_BYTES = 8 << 20
 # Estimates can be far too high. At this rate, a key with enough rows to matter still shows.
 _MIN_SAMPLE_FRACTION = 1e-5
@@ -59,6 +60,7 @@ def find_hot_keys_of_each(df: DataFrame, key_sets: Sequence[Sequence[str]]) -> l
 
     Each feeds a frequent-items sketch, from which at most :func:`split_count` hashes are fetched.
     """
+    df = df.selectExpr(*{quote(key) for keys in key_sets for key in keys})
     min_rows, size = int(df.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))), estimated_bytes(df)
     if size < min_rows * _BYTES_PER_NARROW_ROW:
         return [None] * len(key_sets)
@@ -72,9 +74,12 @@ def find_hot_keys_of_each(df: DataFrame, key_sets: Sequence[Sequence[str]]) -> l
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores ahead of costly per-row work, if its files give fewer splits.
+    """Spread a small scan over all cores, ahead of costly work per row.
 
-    Well-compressed JSON text fills few splits. Inputs of any real size are left as they are.
+    Spark reads a few megabytes in one task, however much JSON they unpack to. Larger inputs have enough
+    splits, and are left as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+    size = estimated_bytes(df)
+    tasks = min(size // _MIN_BYTES_PER_TASK, cores)
+    return df.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else df

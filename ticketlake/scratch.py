@@ -50,10 +50,12 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def materialize_with(df: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(
+    df: DataFrame, *aggregates: str, spark: SparkSession | None = None
+) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, with the values of named SQL aggregates at no extra pass."""
     watched, observation = observed(df, *aggregates)
-    return materialize(watched), observation.get
+    return materialize(watched, spark), observation.get
 
 
 @contextlib.contextmanager

@@ -14,7 +14,7 @@ from ticketlake.operators.merge import newest_versions, overlay
 from ticketlake.operators.ordered import OrderedGroups, last_before
 from ticketlake.plans.upserts import keyed
 from ticketlake.schemas import TICKET_KEY
-from ticketlake.scratch import materialize, observed
+from ticketlake.scratch import materialize, materialize_with
 from ticketlake.streaming.runtime import append_once, first_sightings, start
 from ticketlake.warehouse import Warehouse
 
@@ -71,15 +71,11 @@ def maintain_board(
     deliveries = keyed(updates).select(*BOARD_COLUMNS)
     states = warehouse.table("ticket_states", deliveries.schema, [TICKET_KEY])
 
-    def publish_board() -> None:
-        groups = states.read().where(is_open()).groupBy("responsavel_id", "situacao")
-        warehouse.store(
-            "open_board", groups.agg(F.expr("count(*) AS n_tickets"), F.expr("min(aberto) AS oldest_opened"))
-        )
-
     def handle(batch: DataFrame, _: int) -> None:
         states.merge(newest_versions(states.read(), batch, [TICKET_KEY], ["ultimaalteracao", "arrival_id"]))
-        publish_board()
+        groups = states.read().where(is_open()).groupBy("responsavel_id", "situacao")
+        board = groups.agg(F.expr("count(*) AS n_tickets"), F.expr("min(aberto) AS oldest_opened"))
+        warehouse.store("open_board", board)
 
     if states.is_new():
         states.replace(bronze.withColumn("arrival_id", F.lit(None).cast("long")).select(*BOARD_COLUMNS))
@@ -125,10 +121,10 @@ def maintain_sessions(
         reopened = lookup_join(sessions.read(), touched, ["responsavel_id"], ["session_start"], "inner").where(
             (F.expr("since - session_end") <= interval(gap)) & (F.expr("session_start - until") <= interval(gap))
         )
-        stretch = span(
-            touched.union(reopened.select("responsavel_id", "session_start", "session_end")), "since", "until"
-        )
-        logged = lookup_join(log.read(), materialize(stretch), ["responsavel_id"], SESSION_COLUMNS, "inner")
+        spans = touched.union(reopened.select("responsavel_id", "session_start", "session_end"))
+        stretches, earliest = materialize_with(span(spans, "since", "until"), "min(since) AS since")
+        recent = log.read().where(F.col("ultimaalteracao") >= moment(earliest["since"]))
+        logged = lookup_join(recent, stretches, ["responsavel_id"], SESSION_COLUMNS, "inner")
         rebuilt = find_sessions(logged.where("ultimaalteracao BETWEEN since AND until").select(*SESSION_COLUMNS), gap)
         sessions.merge(rebuilt, deleted=reopened)
 
@@ -153,10 +149,10 @@ def raise_alerts(
     pending = warehouse.table("pending_alerts", _ALERTS)
 
     def handle(batch: DataFrame, _: int) -> None:
-        watched, latest = observed(batch, "max(received_at) AS received_at")
-        changed = keyed(materialize(watched, warehouse.spark))
+        delivered, latest = materialize_with(batch, "max(received_at) AS received_at", spark=warehouse.spark)
+        changed = keyed(delivered)
         previous = datetime.fromisoformat(pending.version().notes.get("clock", datetime.min.isoformat()))
-        clock = max(previous, latest.get["received_at"] or previous)
+        clock = max(previous, latest["received_at"] or previous)
 
         unanswered = overlay(pending.read(), changed, [TICKET_KEY]).where("answered_at IS NULL OR answered_at > due_at")
         is_due = F.col("due_at") < moment(clock)

@@ -44,7 +44,9 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
         distinct = latest_per_key(copies, paging.PAGE_KEY, ["seniority", "copy_id"])
         is_due = f"accepted AND greatest(batch_id, earlier_pages_batch) = {batch_id}"
         judged, due = materialize_with(
-            paging.judge_pages(distinct, earlier_pages_batch=max_before(F.expr("IF(page_no >= 0, batch_id, NULL)"))),
+            paging.judge_pages(
+                distinct, copies, earlier_pages_batch=max_before(F.expr("IF(page_no >= 0, batch_id, NULL)"))
+            ),
             f"coalesce(min(IF({is_due}, batch_id, NULL)), {batch_id}) AS oldest_batch",
         )
 

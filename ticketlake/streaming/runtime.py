@@ -19,6 +19,8 @@ from ticketlake.scratch import scratch_folder, temporary_steps
 from ticketlake.sinks.table import Table
 from ticketlake.warehouse import Warehouse
 
+_MIN_ROWS_PER_FILE = 10_000
+
 
 def watch(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """The stream of the Parquet files that land in a folder."""
@@ -29,13 +31,16 @@ def watch(spark: SparkSession, folder: str, schema: T.StructType, files_per_batc
 def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, for backfilling a streaming job.
 
-    A batch is made of whole files, so the rows are first copied into enough of them.
+    A batch is made of whole files, so the rows are first copied into enough of them to keep the cores
+    busy in each batch.
     """
-    spark = table.sparkSession
+    spark, rows_per_batch = table.sparkSession, table.count() / batches
+    tasks = min(max(rows_per_batch // _MIN_ROWS_PER_FILE, 1), spark.sparkContext.defaultParallelism)
     folder = scratch_folder(spark, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
+    table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch(spark, folder, table.schema, max(files // batches, 1))
+    files_per_batch = 1 if files <= batches + 1 else math.ceil(files / batches)
+    return watch(spark, folder, table.schema, files_per_batch)
 
 
 def start(
