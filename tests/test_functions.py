@@ -75,7 +75,7 @@ def test_times_keep_their_wall_clock(spark):
 
 def test_doubles_become_plain_text(spark):
     cases = {4.0: "4", 4.5: "4.5", -0.0: "0", 1e21: "1" + "0" * 21, 1e-7: "0.0000001", float("inf"): None, None: None}
-    check(spark, coerce.plain_decimal_text(F.col("apoio")), cases, "double")
+    check(spark, coerce.plain_decimal_text("apoio"), cases, "double")
 
 
 def test_hours_are_cut_on_the_wall_clock(spark):

@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tests.support import differences, duck, frame, rows
+from tests.support import differences, duck, frame, plan_of, rows
 from ticketlake.operators import graph, similarity
 from ticketlake.reports import queries
 from ticketlake.statements import statement
@@ -121,5 +121,6 @@ def test_near_duplicate_links_connect_what_all_pairs_would(spark):
         for a, b in itertools.combinations(items, 2)
         if a[1] == b[1] and abs(a[2] - b[2]) <= 100 and jaccard(a[3], b[3]) >= threshold
     ]
-    links = similarity.near_duplicate_links(df, ["block"], 100, threshold)
+    links = similarity.near_duplicate_links(df, ["block"], 100, threshold, min_crowd=64)
+    assert "anchor" in plan_of(links)
     assert components_of(rows(links)) == components_of(all_pairs)

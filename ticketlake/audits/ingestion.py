@@ -19,7 +19,7 @@ def coercion_failures(raw: DataFrame) -> DataFrame:
     """
     conversions = {name: whole_number for name in INTEGER_COLUMNS} | {name: wall_clock for name in TIME_COLUMNS}
     flat = rename_if_present(flatten_structs(raw), KEY_RENAME)
-    converted = flat.withColumns({f"_{name}": convert(name) for name, convert in conversions.items()})
+    converted = flat.selectExpr("*", *[f"{convert(name)} AS _{name}" for name, convert in conversions.items()])
     outcomes = ", ".join(
         f"struct('{name}' column_name, {name} IS NULL missing, IF(_{name} IS NULL, {name}, NULL) lost)"
         for name in conversions

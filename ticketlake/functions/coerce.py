@@ -1,13 +1,6 @@
-"""Lenient conversions of raw text: a value that cannot be read becomes null and never fails a job.
+"""Lenient conversions of raw text: a value that cannot be read becomes null and never fails a job."""
 
-The conversions that run on many columns of one table take the column's name and are written as SQL,
-which reaches Spark in a single call per column.
-"""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from ticketlake.functions.columns import Sql, let, quote
+from ticketlake.functions.columns import Sql, let, sql_string
 
 _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
@@ -15,46 +8,42 @@ _VAST_EXPONENT = r"[eE][+-]?0*+\d{6}"
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?\z"
 
 
-def whole_number(name: str) -> Column:
+def whole_number(text: Sql) -> Sql:
     """The BIGINT that decimal text stands for exactly (``' 3 '``, ``3.0``, ``1e3``), or null.
 
     A decimal cast gives the nearest integer, which is kept only if it has the text's significant digits.
     That rare path is a lambda, which keeps the generated code of a wide row small enough for the JIT.
     """
-    text = quote(name)
     significant = "btrim(regexp_replace(_text, '[eE].*|[^0-9]', ''), '0')"
     nearest = "try_cast(try_cast(_text AS DECIMAL(38, 0)) AS BIGINT)"
     decimal = f"""CASE WHEN _text NOT RLIKE r'{_DECIMAL}' THEN NULL
                        WHEN {significant} = '' THEN 0
                        WHEN _text RLIKE r'{_VAST_EXPONENT}' THEN NULL
                        WHEN {significant} = btrim(STRING({nearest}), '-0') THEN {nearest} END"""
-    return F.expr(f"IF({text} NOT RLIKE r'{_INTEGER}', {let('_text', text, decimal)}, try_cast({text} AS BIGINT))")
+    return f"IF({text} NOT RLIKE r'{_INTEGER}', {let('_text', text, decimal)}, try_cast({text} AS BIGINT))"
+
+
+def strict_integer(text: Sql) -> Sql:
+    """Signed digits as a BIGINT; null for any other text and beyond 64 bits."""
+    return f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS BIGINT), NULL)"
 
 
-def wall_clock(name: str, other_format: str | None = None) -> Column:
+def wall_clock(text: Sql, other_format: str | None = None) -> Sql:
     """ISO 8601 text as the TIMESTAMP_NTZ that its writer saw on the clock, or null.
 
     The offset and the fraction of a second are cut off, so ``23:30:00.9-03:00`` stays 23:30:00 of
     the same day in every session time zone. ``other_format`` is a Spark datetime pattern to try on
     values that are not ISO 8601.
     """
-    text = quote(name)
-    iso = F.expr(f"IF({text} RLIKE r'{_ISO_TIME}', try_cast(left({text}, 19) AS TIMESTAMP_NTZ), NULL)")
+    iso = f"IF({text} RLIKE r'{_ISO_TIME}', try_cast(left({text}, 19) AS TIMESTAMP_NTZ), NULL)"
     if other_format is None:
         return iso
-    pattern = F.lit(other_format)
-    readable = F.try_to_timestamp(text, pattern).isNotNull()
-    return F.coalesce(iso, F.when(readable, F.to_timestamp_ntz(text, pattern)))
-
-
-def strict_integer(text: Sql) -> Sql:
-    """Signed digits as a BIGINT; null for any other text and beyond 64 bits."""
-    return f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS BIGINT), NULL)"
+    arguments = f"{text}, {sql_string(other_format)}"
+    return f"coalesce({iso}, IF(try_to_timestamp({arguments}) IS NULL, NULL, to_timestamp_ntz({arguments})))"
 
 
-def plain_decimal_text(number: Column) -> Column:
+def plain_decimal_text(number: Sql) -> Sql:
     """A DOUBLE as its shortest text without an exponent (``4``, ``4.5``); null unless it is finite."""
-    every_fraction_digit = F.lit("0." + "#" * 340)
-    without_negative_zero = number + 0.0
-    text = F.call_function("format_number", without_negative_zero, every_fraction_digit)
-    return F.when(F.abs(number) < float("inf"), text)
+    every_fraction_digit = "'0.' || repeat('#', 340)"
+    without_negative_zero = f"{number} + 0"
+    return f"IF(abs({number}) < DOUBLE('inf'), format_number({without_negative_zero}, {every_fraction_digit}), NULL)"

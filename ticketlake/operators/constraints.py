@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlake.functions.coerce import plain_decimal_text
-from ticketlake.functions.columns import Sql, quote, sql_string
+from ticketlake.functions.columns import Sql, projection, quote, sql_string
 
 VIOLATIONS = T.ArrayType(
     T.StructType().add("column_name", "string").add("violation", "string").add("found", "long")
@@ -58,16 +58,15 @@ def conform(df: DataFrame, target: T.StructType, carry: Collection[str] = ()) ->
     if unknown:
         raise ConstraintError(f"the target table has no column {', '.join(unknown)}")
 
-    def converted(field: T.StructField) -> Column | str:
-        kind = df.schema[field.name].dataType
-        if kind == field.dataType:
-            return quote(field.name)
-        column = F.col(quote(field.name))
-        if (kind, field.dataType) == (T.DoubleType(), T.StringType()):
-            return plain_decimal_text(column).alias(field.name)
-        return column.cast(field.dataType)
+    def converted(name: str) -> Sql:
+        source, wanted = df.schema[name].dataType, target[name].dataType
+        if (source, wanted) == (T.DoubleType(), T.StringType()):
+            return plain_decimal_text(quote(name))
+        return f"CAST({quote(name)} AS {wanted.simpleString()})"
 
-    return df.select(*carry, *[converted(field) for field in target if field.name in df.columns])
+    present = [name for name in target.names if name in df.columns]
+    casts = {name: converted(name) for name in present if df.schema[name].dataType != target[name].dataType}
+    return df.selectExpr(*projection([*carry, *present], casts))
 
 
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlake.functions.coerce import wall_clock, whole_number
-from ticketlake.functions.columns import quote
+from ticketlake.functions.columns import projection, quote
 
 
 def schema_leaves(schema: T.StructType) -> Iterator[tuple[str, ...]]:
@@ -33,12 +33,12 @@ def rename_if_present(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 def coerce_timestamps(df: DataFrame, columns: Iterable[str], other_format: str | None = None) -> DataFrame:
     """Read text columns as wall-clock times; what cannot be read becomes null."""
-    return df.withColumns({name: wall_clock(name, other_format) for name in columns if name in df.columns})
+    return df.selectExpr(*projection(df.columns, {name: wall_clock(quote(name), other_format) for name in columns}))
 
 
 def coerce_integers(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Read text columns as 64-bit integers; what is not a whole number becomes null."""
-    return df.withColumns({name: whole_number(name) for name in columns if name in df.columns})
+    return df.selectExpr(*projection(df.columns, {name: whole_number(quote(name)) for name in columns}))
 
 
 def nested_to_text(df: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from ticketlake.scratch import materialize, materialize_with
 
 _MAX_SHORT_SIZE = 16
 _MEAN_SUBSETS_BUDGET = 256
-_CROWDED_PERIOD = 64
 _SIZE_COUNTS = [
     *[f"count_if(size(words) = {size}) AS size_{size}" for size in range(1, _MAX_SHORT_SIZE + 1)],
     f"min(IF(size(words) > {_MAX_SHORT_SIZE}, size(words), NULL)) AS next_size",
@@ -40,67 +39,71 @@ def most_similar(queries: DataFrame, corpus: DataFrame, k: int, threshold: Fract
     sets, sizes = materialize_with(asked.union(known), *_SIZE_COUNTS)
     limit, smallest_long = _short_size_limit(sizes, threshold)
 
-    filed = _subsets(use_all_cores(sets.where(f"size(words) BETWEEN 1 AND {limit}")), threshold, limit)
-    probes = filed.where("is_query").selectExpr("subset", "id AS set_id", "shared", "size(words) - shared AS extra")
-    members = filed.where("NOT is_query").selectExpr("subset", "id AS match", "size(words) AS match_size")
-    smallest = _first_per(bloom_semi_join(members, probes, "subset"), ["subset"], ["match_size", "match"], k)
-    # Found under a smaller subset than the two share, a match is underrated; but then k others are as good.
-    matches = (
-        _shuffle_join(probes, smallest, ["subset"], ["set_id"])
-        .where(_reaches("shared", "match_size + extra", threshold))
-        .selectExpr("set_id", "match", "shared / (match_size + extra) AS similarity")
-    )
+    matches = _matches_of_short_sets(sets, limit, k, threshold)
     if smallest_long:
-        eligible = materialize(_rarest_words_first(sets.where(_reaches("size(words)", str(smallest_long), threshold))))
-        seeking_other_side = eligible.where(f"size(words) > {limit}").selectExpr(
-            "id", "words", "NOT is_query AS is_query"
-        )
-        pairs = _prefix_matches(seeking_other_side, eligible, threshold, ["is_query"])
-        matches = matches.union(
-            pairs.selectExpr("IF(b.is_query, b.id, a.id)", "IF(b.is_query, a.id, b.id)", "similarity")
-        )
+        matches = matches.union(_matches_of_long_sets(sets, smallest_long, threshold))
     rated = matches.groupBy("set_id", "match").agg(F.expr("max(similarity) AS similarity"))
     best = materialize(_first_per(rated, ["set_id"], [F.desc("similarity"), "match"], k))
     return lookup_join(queries, best, ["set_id"], ["id"], "inner").select("id", "match", "similarity")
 
 
-def near_duplicate_links(items: DataFrame, block: Sequence[str], reach: int, threshold: Fraction) -> DataFrame:
+def near_duplicate_links(
+    items: DataFrame, block: Sequence[str], reach: int, threshold: Fraction, min_crowd: int = 256
+) -> DataFrame:
     """Edges ``(a, b)`` that connect the same items ``(id, time, words)`` as all near-duplicate pairs would.
 
     Near duplicates share their ``block`` columns, lie at most ``reach`` apart in their non-negative
     ``time``, and are at least ``threshold`` similar. Time is cut into periods of that length, so links
     run within a period or to the next. Equal sets in one period are all linked and act as one item.
+    A set is filed only where its period is so crowded that comparing it directly would cost more.
     """
     period = [*block, "period"]
-    items = materialize(items.withColumn("period", F.expr(f"time DIV {reach}"))).where("size(words) > 0")
-    sets, sizes = materialize_with(
-        items.groupBy(*period, "words").agg(
-            F.expr("min(id) AS id"),
-            F.expr("count(*) AS n"),
-            F.expr("min(time) AS earliest"),
-            F.expr("max(time) AS latest"),
-        ),
-        *_SIZE_COUNTS,
-    )
-    limit, _ = _short_size_limit(sizes, threshold)
+    items = materialize(items.selectExpr("*", f"time DIV {reach} AS period")).where("size(words) > 0")
+    spans = ["min(id) AS id", "count(*) AS n", "min(time) AS earliest", "max(time) AS latest"]
+    sets = materialize(items.groupBy(*period, "words").agg(*map(F.expr, spans)))
     repeated = sets.where("n > 1").selectExpr(*period, "words", "id AS a")
     links = lookup_join(items, repeated, [*period, "words"], ["id"], "inner").selectExpr("a", "id AS b")
 
-    crowded, found = materialize_with(
-        sets.groupBy(*period).count().where(f"count > {_CROWDED_PERIOD}"), "count(*) AS n"
-    )
-    sets = lookup_join(sets, crowded, period, ["id"]).withColumn(
-        "filed", F.expr(f"count > 0 AND size(words) <= {limit}")
-    )
+    crowds = sets.groupBy(*period).agg(F.expr("count(*) AS crowd")).where(f"crowd > {min_crowd}")
+    crowds, found = materialize_with(crowds, "count(*) AS crowds")
+    costs = ", ".join(str(_subset_count(size, threshold)) for size in range(_MAX_SHORT_SIZE + 1))
+    sets = lookup_join(sets, crowds, period, ["id"]).selectExpr("*", f"crowd > get(array({costs}), size(words)) filed")
+
     unfiled = sets.where("filed IS NOT TRUE").withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
     compared = _prefix_matches(unfiled, sets, threshold, period)
     close = f"a.earliest - b.latest <= {reach} AND b.earliest - a.latest <= {reach}"
     links = links.union(compared.where(f"(a.id < b.id OR b.filed) AND {close}").select("a.id", "b.id"))
-    if found["n"]:
-        links = links.union(_anchor_links(_subsets(sets.where("filed"), threshold, limit), block, reach, threshold))
+    if found["crowds"]:
+        links = links.union(_anchor_links(_subsets(sets.where("filed"), threshold), block, reach, threshold))
     return links.where("a != b")
 
 
+def _matches_of_short_sets(sets: DataFrame, max_size: int, k: int, threshold: Fraction) -> DataFrame:
+    """Each query with the ``k`` smallest corpus sets of each of its files, which are the most similar.
+
+    A match found under less than all the words that the two share is underrated. But it is missing from
+    the file of all those words only if ``k`` others there are at least as good.
+    """
+    filed = _subsets(use_all_cores(sets.where(f"size(words) BETWEEN 1 AND {max_size}")), threshold)
+    probes = filed.where("is_query").selectExpr("subset", "id AS set_id", "shared", "size(words) - shared AS extra")
+    members = filed.where("NOT is_query").selectExpr("subset", "id AS match", "size(words) AS match_size")
+    smallest = _first_per(bloom_semi_join(members, probes, "subset"), ["subset"], ["match_size", "match"], k)
+    return (
+        _shuffle_join(probes, smallest, ["subset"], ["set_id"])
+        .where(_reaches("shared", "match_size + extra", threshold))
+        .selectExpr("set_id", "match", "shared / (match_size + extra) AS similarity")
+    )
+
+
+def _matches_of_long_sets(sets: DataFrame, min_size: int, threshold: Fraction) -> DataFrame:
+    """All matches in which the query or the corpus set has ``min_size`` words or more."""
+    eligible = materialize(_rarest_words_first(sets.where(_reaches("size(words)", str(min_size), threshold))))
+    long_sets = eligible.where(f"size(words) >= {min_size}")
+    seeking_other_side = long_sets.withColumn("is_query", F.expr("NOT is_query"))
+    pairs = _prefix_matches(seeking_other_side, eligible, threshold, ["is_query"])
+    return pairs.selectExpr("IF(b.is_query, b.id, a.id) AS set_id", "IF(b.is_query, a.id, b.id) AS match", "similarity")
+
+
 def _anchor_links(filed: DataFrame, block: Sequence[str], reach: int, threshold: Fraction) -> DataFrame:
     """Link each filed set to those anchors of its files that are near duplicates of it.
 
@@ -132,20 +135,28 @@ def _reaches(part: Sql, whole: Sql, threshold: Fraction) -> Sql:
     return f"({part}) * {threshold.denominator} >= ({whole}) * {threshold.numerator}"
 
 
+def _subset_count(size: int, threshold: Fraction) -> int:
+    return sum(math.comb(size, kept) for kept in range(math.ceil(threshold * size), size + 1))
+
+
 def _short_size_limit(sizes: Mapping[str, int | None], threshold: Fraction) -> tuple[int, int | None]:
-    """The largest set size that filing can afford on average, and the smallest size found beyond it."""
+    """The largest set size to file, and the smallest size found beyond it.
+
+    A size is filed while the mean number of subsets stays in budget, or if it has more sets than
+    subsets, so that comparing those sets with each other would be dearer still.
+    """
     counts = {size: sizes[f"size_{size}"] for size in range(1, _MAX_SHORT_SIZE + 1)}
     budget = _MEAN_SUBSETS_BUDGET * sum(counts.values())
     for size, count in counts.items():
-        budget -= count * sum(math.comb(size, kept) for kept in range(math.ceil(threshold * size), size + 1))
-        if budget < 0:
+        budget -= count * _subset_count(size, threshold)
+        if budget < 0 < count < _subset_count(size, threshold):
             return size - 1, size
     return _MAX_SHORT_SIZE, sizes["next_size"]
 
 
-def _subsets(sets: DataFrame, threshold: Fraction, limit: int) -> DataFrame:
+def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set once per subset that a similar set could share: its hash, and its size as ``shared``."""
-    chosen = " ^ ".join(f"IF(_mask & {1 << at} = 0, 0L, get(words, {at}))" for at in range(limit))
+    chosen = " ^ ".join(f"IF(_mask & {1 << at} = 0, 0L, get(words, {at}))" for at in range(_MAX_SHORT_SIZE))
     # A nullable key would be computed again for a join's null check, and outgrow what the JIT compiles.
     chosen = f"coalesce({chosen}, 0L)"
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ticketlake import schemas
 from ticketlake.functions.coerce import whole_number
 from ticketlake.operators.merge import latest_per_key
-from ticketlake.plans import bronze, extract, fact, lists, silver, staging, sync, upserts
+from ticketlake.plans import bronze, dimensions, extract, fact, lists, silver, staging, sync, upserts
 from ticketlake.plans.folder import warehouse_with_bronze, warehouse_with_silver
 from ticketlake.plans.history import History
 from ticketlake.sinks.jdbc import embedded_database
@@ -28,7 +28,7 @@ MISSPELLED_PERSON_KEY = "pessapoiooa"
 def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that each sync's scan accepts, with their arrival order."""
     records = extract.land_records(load(spark, data_dir, "ticket_pages"), Warehouse.scratch(spark))
-    return records.select(*RECORD_KEY, whole_number("id").alias(schemas.TICKET_KEY), "titulo", "ultimaalteracao")
+    return records.selectExpr(*RECORD_KEY, f"{whole_number('id')} AS id_chamado", "titulo", "ultimaalteracao")
 
 
 def paged_scan_filtered(
@@ -72,6 +72,16 @@ def bronze_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.bronze().read()
 
 
+def refused_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The syncs that the bronze job refuses, each with the first record and column to blame."""
+    return bronze.refusals(load(spark, data_dir, "ticket_pages"))
+
+
+def sync_column_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each loaded sync leaves unwritten because none of its records has them."""
+    return bronze.column_gaps(load(spark, data_dir, "ticket_pages"))
+
+
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the ticket updates, each ticket's last arrival winning."""
     warehouse = warehouse_with_bronze(spark, data_dir)
@@ -114,6 +124,12 @@ def silver_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_with_silver(spark, data_dir).silver().read()
 
 
+def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates that the silver job withholds, with their reasons."""
+    withheld = warehouse_with_silver(spark, data_dir).read("silver_quarantine")
+    return withheld.withColumn("reasons", F.array_join("reasons", ","))
+
+
 def silver_fact_literal_path(spark: SparkSession, data_dir: str, person_key: str = MISSPELLED_PERSON_KEY) -> DataFrame:
     """Silver with supporters read under another field, to compare with a table being migrated."""
     rules = fact.SilverRules(supporters=lists.SupporterFormat(person_key))
@@ -173,6 +189,12 @@ def ticket_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).store("ticket_tags", lists.ticket_tags(load(spark, data_dir, "bronze_tickets")))
 
 
+def ticket_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of units, departments and subjects under their current names."""
+    members = dimensions.ticket_dimensions(load(spark, data_dir, "bronze_tickets"))
+    return Warehouse.scratch(spark).store("ticket_dimensions", members)
+
+
 def ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history table: the periods of each ticket's status and assignee."""
     history = History(*load_all(spark, data_dir, "bronze_tickets", "ticket_updates"))

@@ -1,13 +1,7 @@
 -- Works cell by cell: the last record whose sync supplies a column decides it, else the stored row.
 WITH staged AS {{staged_records}},
 loaded AS (SELECT * FROM staged WHERE sync_id NOT IN (SELECT arrival_id[1] FROM {{staging_violations}})),
-fields AS (SELECT sync_id, record, unnest(json_keys(record)) AS field FROM loaded),
-supplied AS (
-    SELECT DISTINCT sync_id, lower(unnest(['id_chamado', 'tipo_origem', field] || CASE json_type(record, '$."' || field || '"')
-        WHEN 'NULL' THEN [field || '_id', field || '_nome']
-        ELSE list_transform(json_keys(record, '$."' || field || '"'), lambda member: field || '_' || member) END)) AS name
-    FROM fields
-),
+supplied AS {{supplied_fields}},
 cells AS (
     SELECT id_chamado, name, to_json(loaded) -> name AS content, [1] || arrival_id AS arrival
     FROM loaded JOIN supplied USING (sync_id)

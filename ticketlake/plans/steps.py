@@ -67,7 +67,7 @@ def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw opening time beside the wall-clock time that is stored for it."""
     raw = load(spark, data_dir, "raw_tickets")
-    return raw.select("arrival_id", F.col("aberto").alias("as_sent"), coerce.wall_clock("aberto").alias("aberto"))
+    return raw.selectExpr("arrival_id", "aberto AS as_sent", f"{coerce.wall_clock('aberto')} AS aberto")
 
 
 def nested_to_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ class Version:
 
 
 class Table:
-    """The table stored under ``path``. Writes take ``notes``, which are published with their rows."""
+    """The table stored under ``path``. The ``notes`` of a write are published together with its rows."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -88,9 +88,10 @@ class Table:
         rows = self._scan(version.rows, self.schema)
         if not version.changes:
             return rows
-        changes = self._net_changes(version)
-        written = changes.where("NOT _deleted").drop("_deleted", "_merge")
-        return without_keys(rows, changes, version.keys).unionByName(written) if version.rows else written
+        written = self._net_changes(version).where("NOT _deleted").drop("_deleted", "_merge")
+        if not version.rows:
+            return written
+        return without_keys(rows, self._changes(version), version.keys).unionByName(written)
 
     def replace(self, df: DataFrame, check_keys: bool = False, **notes: Any) -> int:
         """Replace all rows and return their number. With ``check_keys``, a bad key refuses the write."""
@@ -103,11 +104,11 @@ class Table:
     def append(self, df: DataFrame, **notes: Any) -> int:
         """Add rows whose keys, if the table has any, are new to it. Returns their number."""
         folder, count = self._write(self._fitted(df))
-        if count or notes:
-            self._advance(notes, rows=self.version().rows + [folder] * bool(count))
+        if count:
+            self._advance(notes, rows=[*self.version().rows, folder])
         return count
 
-    def merge(self, rows: DataFrame, deleted: DataFrame | None = None, **notes: Any) -> int:
+    def merge(self, rows: DataFrame, deleted: DataFrame | None = None) -> int:
         """Drop the rows under the keys of ``rows`` and of ``deleted``, then add ``rows``.
 
         Only the change is written, so the cost follows the batch and not the table. Merging the same
@@ -119,8 +120,8 @@ class Table:
             change = change.unionByName(gone, allowMissingColumns=True)
         self._fold_changes()
         folder, count = self._write(change.withColumn("_merge", F.lit(self.version().number).cast("long")))
-        if count or notes:
-            self._advance(notes, changes=self.version().changes + [folder] * bool(count))
+        if count:
+            self._advance({}, changes=[*self.version().changes, folder])
         return count
 
     def stage(self, df: DataFrame, reason: str) -> tuple[list[str], DataFrame]:
@@ -152,10 +153,11 @@ class Table:
             folder, _ = self._write(self._net_changes(version))
             self._advance({}, changes=[folder])
 
+    def _changes(self, version: Version) -> DataFrame:
+        return self._scan(version.changes, schemas.struct(self.schema, _deleted=T.BooleanType(), _merge=schemas.LONG))
+
     def _net_changes(self, version: Version) -> DataFrame:
-        changes = self._scan(
-            version.changes, schemas.struct(self.schema, _deleted=T.BooleanType(), _merge=schemas.LONG)
-        )
+        changes = self._changes(version)
         if len(version.changes) == 1:
             return changes
         newest_first = Window.partitionBy(*version.keys).orderBy(F.desc("_merge"))

@@ -7,8 +7,9 @@ No job sets a watermark, because deliveries come days late and all of them must
 grows with the keys seen; on a cluster, use the RocksDB state store.
 """
 
+import contextlib
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from ticketlake.sinks.table import Table
 from ticketlake.warehouse import Warehouse
 
 _MIN_ROWS_PER_FILE = 10_000
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def watch(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -61,7 +63,8 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", warehouse.path(f"_checkpoints/{name}")).start()
+    with _state_partitions_fit_for(stream.sparkSession):
+        return timed.option("checkpointLocation", warehouse.path(f"_checkpoints/{name}")).start()
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -86,3 +89,20 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where("_is_first")
         .drop("_is_first")
     )
+
+
+@contextlib.contextmanager
+def _state_partitions_fit_for(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, start a query with at most one state partition per core.
+
+    State partitions are not coalesced as shuffles are, and each writes its own files in every batch.
+    """
+    configured, context = spark.conf.get(_PARTITIONS_SETTING), spark.sparkContext
+    if not context.master.startswith("local") or int(configured) <= context.defaultParallelism:
+        yield
+        return
+    spark.conf.set(_PARTITIONS_SETTING, context.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, configured)
