@@ -69,10 +69,13 @@ def test_upsert_equals_applying_the_rows_one_by_one(spark, deliveries, columns):
     assert rows(result) == in_order((key, *values.values()) for key, values in stored.items())
 
 
-def test_batch_beyond_the_broadcast_limit_still_narrows_the_table(large_spark):
-    table, batch = large_spark.range(-5000, 5000), large_spark.range(-100, 100, 2)
-    kept = set(rows(narrow_to_keys(table, batch, ["id"])))
-    assert set(rows(batch)) <= kept and len(kept) < 110
+def test_batch_beyond_the_broadcast_limit_still_narrows_the_table(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    table, batch = spark.range(-5000, 5000), spark.range(-600, 600, 2)
+    narrowed = narrow_to_keys(table, batch, ["id"])
+    assert "bit_or" in plan_of(narrowed)
+    assert set(rows(batch)) <= set(rows(narrowed)) and narrowed.count() < 800
 
 
 def test_batch_is_reduced_before_its_shuffle(spark):

@@ -104,8 +104,11 @@ def test_alert_fires_without_a_new_delivery_and_is_withdrawn_by_a_late_one(spark
     assert alerts_after(delivery(3, 5, primeirainteracao=NOON + 4 * HOUR)) == []
 
 
-def test_replay_gives_every_row_once_in_several_batches(spark, warehouse):
+@pytest.mark.parametrize("files", [1, 5])
+def test_replay_gives_every_row_once_in_several_batches(spark, warehouse, tmp_path, files):
     batches = []
-    stream = replay(spark.range(10, numPartitions=1))
+    table, path = spark.range(10, numPartitions=files), str(tmp_path / "table")
+    table.write.parquet(path)
+    stream = replay(spark, path, table.schema)
     start(stream, lambda batch, _: batches.append(rows(batch)), warehouse, "test").awaitTermination()
     assert len(batches) == 3 and sorted(sum(batches, [])) == [(number,) for number in range(10)]

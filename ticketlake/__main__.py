@@ -1,5 +1,8 @@
+"""``python -m ticketlake``."""
+
 import sys
 
 from ticketlake.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

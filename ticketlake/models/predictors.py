@@ -55,6 +55,7 @@ class Predictor:
             return examples.selectExpr(*columns, f"{self.untrained} AS {self.output}")
         model = self.fit(examples.where("is_train").selectExpr("tokens", f"{label} AS answer"), found["training_rows"])
         model.save(model_path)
+        # The stored copy is used: the fitted one drags its training summary, and the session, into tasks.
         return self._apply(model_path, examples)
 
     def score(self, tickets: DataFrame, model_path: str) -> DataFrame:
@@ -102,17 +103,15 @@ def _penalty(rows: int) -> dict:
 def _fit_category(training: DataFrame, rows: int) -> PipelineModel:
     # The constant token keeps the vocabulary from ever being empty.
     training = training.withColumn("tokens", F.expr("array_append(tokens, '#')"))
+    min_titles_per_word = min(1 + rows // 400, 10)
     stages = [
         StringIndexer(inputCol="answer", outputCol="label"),
-        CountVectorizer(
-            inputCol="tokens", outputCol="features", vocabSize=_MAX_FEATURES, minDF=min(1 + rows // 400, 10)
-        ),
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_FEATURES, minDF=min_titles_per_word),
         NaiveBayes(smoothing=0.3),
     ]
     indexer, vocabulary, bayes = Pipeline(stages=stages).fit(training).stages
-    return PipelineModel(
-        [vocabulary, bayes, IndexToString(inputCol="prediction", outputCol="category", labels=indexer.labels)]
-    )
+    names = IndexToString(inputCol="prediction", outputCol="category", labels=indexer.labels)
+    return PipelineModel([vocabulary, bayes, names])
 
 
 def _fit_risk(training: DataFrame, rows: int) -> PipelineModel:

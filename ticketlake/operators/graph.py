@@ -1,4 +1,4 @@
-"""Graph algorithms as joins and aggregations over edge tables with integer nodes.
+"""Graph algorithms as joins and aggregations over edge tables with BIGINT nodes.
 
 Each step is written to the shared folder, so a lost executor costs one step and not the whole run.
 Hubs are aggregated inside each task and salted in the joins.
@@ -16,7 +16,7 @@ from ticketlake.operators.joins import lookup, lookup_join, salted_join
 from ticketlake.operators.skew import find_hot_keys
 from ticketlake.scratch import materialize, materialize_with
 
-_ITERATIONS_PER_PLAN = 10
+_ITERATIONS_PER_PLAN = 4
 
 
 def connected_components(edges: DataFrame, edges_per_piece: int = 1 << 20) -> DataFrame:
@@ -74,9 +74,7 @@ def _local_leaders(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFra
             yield contract(pa.Table.from_batches(piece))
 
     # On one BIGINT, xxhash64 is a bijection, so a hash stands for exactly one node.
-    hashed = edges.selectExpr(
-        "BIGINT(a)", "BIGINT(b)", *[f"xxhash64({seed}, BIGINT({end})) {end}_hash" for end in "ab"]
-    )
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_hash", f"xxhash64({seed}, b) AS b_hash")
     return hashed.mapInArrow(contract_pieces, "node long, leader long")
 
 
@@ -110,7 +108,9 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     scores = everyone.selectExpr("node", f"{uniform} AS score")
     received = F.expr(f"{1 - damping}D * {uniform} + {damping}D * sum(share * score) AS score")
     for iteration in range(1, iterations + 1):
-        passed = salted_join(links, scores.toDF("source", "score"), ["source"], ["node"], is_hot, "inner")
+        # A merge join reuses the partitioning that the scores already have, and one shuffle of the links.
+        senders = scores.toDF("source", "score").hint("merge")
+        passed = salted_join(links, senders, ["source"], ["node"], is_hot, "inner")
         scores = passed.groupBy("node").agg(received)
         if iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import Sql, quote
-from ticketlake.operators.skew import find_hot_keys, find_hot_keys_of_each, fits_broadcast, split_count
+from ticketlake.operators.skew import broadcast_limit, find_hot_keys, find_hot_keys_of_each, fits_broadcast, split_count
 
-_BLOOM_WORDS = 1 << 20
+_MAX_BLOOM_WORDS = 1 << 22
+_BYTES_PER_BLOOM_ROW = 16
 
 
 def lookup_join(
@@ -39,16 +40,16 @@ def salted_join(
     is_hot: Column | None,
     how: str = "left",
 ) -> DataFrame:
-    """A shuffle join (inner, left, semi or anti) that copies the dimension rows of hot keys only.
+    """A join (inner, left, semi or anti) that copies the dimension rows of hot keys only.
 
     The salt is a hash of the fact, so a task that is run again sends each row to the same place.
     """
     if is_hot is None:
-        return facts.join(dimension.hint("merge"), list(keys), how)
+        return facts.join(dimension, list(keys), how)
     parts = F.when(is_hot, split_count(facts.sparkSession)).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts).cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -93,10 +94,13 @@ def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
 def bloom_semi_join(df: DataFrame, wanted: DataFrame, hashed: Sql) -> DataFrame:
     """At least the rows of ``df`` whose 64-bit hash occurs in ``wanted``, without a shuffle of ``df``.
 
-    The Bloom filter is a table of at most 2**20 words, so it is safe to broadcast whatever is wanted.
-    Beyond some ten million hashes it merely lets more rows through.
+    The Bloom filter is a table of 64-bit words whose number is fixed by the broadcast limit. The more
+    is wanted, the more rows it lets through, but it never grows.
     """
-    word = f"shiftright({hashed}, 12) & {_BLOOM_WORDS - 1} AS _word"
+    words = min(broadcast_limit(df.sparkSession) // _BYTES_PER_BLOOM_ROW, _MAX_BLOOM_WORDS)
+    if words <= 0:
+        return df
+    word = f"shiftrightunsigned({hashed}, 12) % {words} AS _word"
     bits = f"(shiftleft(1L, INT({hashed} & 63)) | shiftleft(1L, INT(shiftright({hashed}, 6) & 63)))"
     bloom = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
     probed = df.selectExpr("*", word).join(F.broadcast(bloom), "_word")

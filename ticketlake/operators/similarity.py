@@ -207,4 +207,4 @@ def _first_per(df: DataFrame, keys: Sequence[str], order: Sequence, k: int) -> D
 
 def _shuffle_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """An inner join that never broadcasts, because size estimates ignore how far a row explodes."""
-    return salted_join(many, few, keys, spread_by, find_hot_keys(many, keys), "inner")
+    return salted_join(many, few.hint("merge"), keys, spread_by, find_hot_keys(many, keys), "inner")

@@ -27,9 +27,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it is switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether ``df`` is within the broadcast limit. Not for exploded rows, which the estimate ignores."""
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
 def split_count(spark: SparkSession) -> int:
@@ -60,7 +65,7 @@ def find_hot_keys_of_each(df: DataFrame, key_sets: Sequence[Sequence[str]]) -> l
 
     Each feeds a frequent-items sketch, from which at most :func:`split_count` hashes are fetched.
     """
-    df = df.selectExpr(*{quote(key) for keys in key_sets for key in keys})
+    df = df.selectExpr(*sorted({quote(key) for keys in key_sets for key in keys}))
     min_rows, size = int(df.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))), estimated_bytes(df)
     if size < min_rows * _BYTES_PER_NARROW_ROW:
         return [None] * len(key_sets)

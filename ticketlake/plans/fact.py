@@ -21,9 +21,10 @@ from ticketlake.functions.columns import let, projection
 from ticketlake.helpdesk import STATUS_LABELS, SYSTEM_ACCOUNTS, UNKNOWN_STATUS_LABEL
 from ticketlake.operators.constraints import exceeds_lengths
 from ticketlake.operators.filters import exclude_ids, exclude_ids_keep_null
-from ticketlake.operators.joins import lookup, lookup_join
-from ticketlake.operators.skew import planning_sample
+from ticketlake.operators.joins import bloom_semi_join, lookup, lookup_join
+from ticketlake.operators.skew import fits_broadcast, planning_sample
 from ticketlake.plans.lists import SupporterFormat, distinct_supporters
+from ticketlake.scratch import materialize
 
 # What silver shows where neither the dimension nor the ticket has a value.
 UNKNOWN_DATE = date(1900, 1, 1)
@@ -70,7 +71,7 @@ class SilverRules:
 
 def silver_rows(bronze: DataFrame, people: DataFrame, rules: SilverRules = SilverRules()) -> DataFrame:
     """The rows that silver publishes for these tickets."""
-    return assess(bronze, people, rules).where("withheld_for IS NULL").select(*schemas.SILVER.names)
+    return assess(bronze, people, rules).where("withheld_for IS NULL").selectExpr(*schemas.SILVER.names)
 
 
 def assess(bronze: DataFrame, people: DataFrame, rules: SilverRules = SilverRules()) -> DataFrame:
@@ -158,9 +159,17 @@ def withheld_candidates(withheld: DataFrame, people: DataFrame) -> DataFrame:
     """Every candidate behind the withheld rows of :func:`assess`, with all its ``reasons``."""
     reasons = f"array_compact(array(nullif(withheld_for, 'too_long'), IF({_IS_OVERLONG}, 'too_long', NULL)))"
     facts = withheld.selectExpr(*schemas.SILVER.names, "withheld_for")
-    return describe_people(facts, _ambiguous_people(people)).selectExpr(
-        "* EXCEPT (withheld_for)", f"{reasons} AS reasons"
-    )
+    candidates = describe_people(facts, _ambiguous_people(people))
+    return candidates.selectExpr("* EXCEPT (withheld_for)", f"{reasons} AS reasons")
+
+
+def people_for(tickets: DataFrame, people: DataFrame, rules: SilverRules = SilverRules()) -> DataFrame:
+    """At least the people rows that ``tickets`` mention, so that a few tickets do not shuffle them all."""
+    if fits_broadcast(people):
+        return people
+    keys = ", ".join(role.key for role in ROLES.values())
+    mentioned = included_entries(tickets, rules).selectExpr(f"explode(array({keys})) AS id_pessoa")
+    return materialize(bloom_semi_join(people, mentioned, "xxhash64(id_pessoa)"))
 
 
 def _one_row_per_person(people: DataFrame) -> DataFrame:

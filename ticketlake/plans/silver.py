@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from ticketlake import schemas
 from ticketlake.operators.constraints import ConstraintError
+from ticketlake.operators.joins import narrow_to_keys
 from ticketlake.operators.merge import row_changes
-from ticketlake.plans.fact import SilverRules, assess, withheld_candidates
+from ticketlake.plans.fact import SilverRules, assess, people_for, withheld_candidates
 from ticketlake.scratch import materialize, observed
 from ticketlake.sinks.table import Table
 from ticketlake.warehouse import Warehouse
@@ -73,26 +74,27 @@ def refresh_silver(
 
 def replace_tickets(
     tickets: DataFrame, people: DataFrame, warehouse: Warehouse, rules: SilverRules = SilverRules()
-) -> None:
-    """Replace all silver rows of the given tickets, one bronze row each, by what they give now.
+) -> DataFrame:
+    """Replace all silver rows of the given tickets, one bronze row each, and return their new rows.
 
     A ticket that gives no row any more loses its rows. ``tickets`` is read more than once.
     """
+    people = people_for(tickets, people, rules)
     assessed = materialize(assess(tickets, people, rules))
     candidates = withheld_candidates(assessed.where("withheld_for IS NOT NULL"), people)
     _quarantine(warehouse, candidates).merge(candidates, deleted=tickets)
-    warehouse.silver().merge(assessed.where("withheld_for IS NULL").selectExpr(*schemas.SILVER.names), deleted=tickets)
+    rows = assessed.where("withheld_for IS NULL").selectExpr(*schemas.SILVER.names)
+    warehouse.silver().merge(rows, deleted=tickets)
+    return rows
 
 
 def update_silver(
     tickets: DataFrame, people: DataFrame, warehouse: Warehouse, rules: SilverRules = SilverRules()
 ) -> DataFrame:
     """Bring silver up to date for the tickets that an upsert wrote; returns the rows that changed."""
-    tickets = materialize(tickets)
-    old = warehouse.silver().read()
-    replace_tickets(tickets, people, warehouse, rules)
-    before, after = (rows.join(tickets, schemas.TICKET_KEY, "left_semi") for rows in (old, warehouse.silver().read()))
-    return row_changes(before, after, [schemas.FACT_KEY])
+    tickets, keys = materialize(tickets), [schemas.TICKET_KEY]
+    before = narrow_to_keys(warehouse.silver().read(), tickets, keys).join(tickets, keys, "left_semi")
+    return row_changes(before, replace_tickets(tickets, people, warehouse, rules), [schemas.FACT_KEY])
 
 
 def _quarantine(warehouse: Warehouse, candidates: DataFrame) -> Table:

@@ -82,10 +82,12 @@ def maintain_board(
     return start(deliveries, handle, warehouse, "board", every)
 
 
-def find_sessions(changes: DataFrame, gap: timedelta) -> DataFrame:
-    """Each assignee's bursts of distinct changes; a pause of more than ``gap`` ends one."""
+def _find_sessions(log: DataFrame, stretches: DataFrame, gap: timedelta) -> DataFrame:
+    """The bursts of logged changes in each assignee's stretch of time; a pause over ``gap`` ends one."""
+    logged = lookup_join(log, stretches, ["responsavel_id"], SESSION_COLUMNS, "inner")
+    changes = logged.where("ultimaalteracao BETWEEN since AND until").select(*SESSION_COLUMNS)
     changed, order = F.col("ultimaalteracao"), ["ultimaalteracao", TICKET_KEY]
-    assignees = OrderedGroups(changes, ["responsavel_id"], slot(changed))
+    assignees = OrderedGroups(log, ["responsavel_id"], slot(changed))
     opening = F.when(F.isnull("previous") | (changed - F.col("previous") > interval(gap)), changed)
     with_previous = assignees.scan(changes, order, previous=last_before(changed))
     return (
@@ -124,9 +126,7 @@ def maintain_sessions(
         spans = touched.union(reopened.select("responsavel_id", "session_start", "session_end"))
         stretches, earliest = materialize_with(span(spans, "since", "until"), "min(since) AS since")
         recent = log.read().where(F.col("ultimaalteracao") >= moment(earliest["since"]))
-        logged = lookup_join(recent, stretches, ["responsavel_id"], SESSION_COLUMNS, "inner")
-        rebuilt = find_sessions(logged.where("ultimaalteracao BETWEEN since AND until").select(*SESSION_COLUMNS), gap)
-        sessions.merge(rebuilt, deleted=reopened)
+        sessions.merge(_find_sessions(recent, stretches, gap), deleted=reopened)
 
     return start(changes, handle, warehouse, "sessions", every)
 

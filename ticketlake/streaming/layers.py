@@ -21,6 +21,8 @@ from ticketlake.sources.records import TICKETS
 from ticketlake.streaming.runtime import append_once, start
 from ticketlake.warehouse import Warehouse
 
+_APPLIED_ARRIVALS = schemas.struct(id_chamado=schemas.LONG, arrival_id=schemas.LONG)
+
 
 def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Release a page's records to ``released_records`` once it and all earlier pages of its sync are good.
@@ -31,37 +33,21 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = paging.parse_pages(use_all_cores(batch), TICKETS.json_type).selectExpr(
-            "*", f"{batch_id}L AS batch_id", "monotonically_increasing_id() AS copy_id"
-        )
+        parsed = paging.parse_pages(use_all_cores(batch), TICKETS.json_type)
+        parsed = parsed.selectExpr("*", f"{batch_id}L AS batch_id", "monotonically_increasing_id() AS copy_id")
         table = warehouse.table("arrived_pages", parsed.schema)
         append_once(table, parsed, batch_id)
         arrived = table.read()
 
-        touched = arrived.where(f"batch_id = {batch_id}").select("sync_id").distinct()
-        copies = arrived.drop("records").withColumn("seniority", F.expr("-batch_id"))
-        copies = lookup_join(copies, touched, ["sync_id"], ["copy_id"], "left_semi")
-        distinct = latest_per_key(copies, paging.PAGE_KEY, ["seniority", "copy_id"])
-        is_due = f"accepted AND greatest(batch_id, earlier_pages_batch) = {batch_id}"
         judged, due = materialize_with(
-            paging.judge_pages(
-                distinct, copies, earlier_pages_batch=max_before(F.expr("IF(page_no >= 0, batch_id, NULL)"))
-            ),
-            f"coalesce(min(IF({is_due}, batch_id, NULL)), {batch_id}) AS oldest_batch",
+            _judge_touched_syncs(arrived, batch_id), f"coalesce(min(IF(is_due, batch_id, NULL)), {batch_id}) AS oldest"
         )
-
-        waiting = arrived.where(f"batch_id >= {due['oldest_batch']}")
-        released = waiting.join(judged.where(is_due), ["batch_id", "copy_id"], "left_semi")
+        waiting = arrived.where(f"batch_id >= {due['oldest']}")
+        released = waiting.join(judged.where("is_due"), ["batch_id", "copy_id"], "left_semi")
         records = TICKETS.unpack(released.selectExpr(*paging.PAGE_KEY, "posexplode(records) AS (pos, record)"))
         append_once(warehouse.table("released_records", records.schema), records, batch_id)
 
-        progress = paging.summarize_syncs(judged).selectExpr(
-            "sync_id",
-            "pages_accepted AS pages_released",
-            "records_accepted AS records_released",
-            "pages_stranded AS pages_held",
-            "CASE end_state WHEN 'empty' THEN 'finished' WHEN 'missing' THEN 'waiting' ELSE 'failed' END AS sync_state",
-        )
+        progress = _sync_progress(judged)
         warehouse.table("sync_progress", progress.schema, ["sync_id"]).merge(progress)
 
     return start(pages, handle, warehouse, "pages", every)
@@ -76,9 +62,7 @@ def upsert_bronze(
     Records that bronze cannot hold go to ``rejected_records`` and overwrite nothing.
     """
     bronze = warehouse.bronze()
-    applied = warehouse.table(
-        "applied_arrivals", schemas.struct(id_chamado=schemas.LONG, arrival_id=schemas.LONG), [TICKET_KEY]
-    )
+    applied = warehouse.table("applied_arrivals", _APPLIED_ARRIVALS, [TICKET_KEY])
 
     def handle(batch: DataFrame, _: int) -> None:
         staging.quarantine_violations(batch, warehouse)
@@ -103,3 +87,23 @@ def maintain_silver(
         replace_tickets(materialize(batch, warehouse.spark), people, warehouse, rules)
 
     return start(latest, handle, warehouse, "silver", every)
+
+
+def _judge_touched_syncs(arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The first copy of each page of the batch's syncs, and whether it ``is_due`` for release now."""
+    touched = arrived.where(f"batch_id = {batch_id}").select("sync_id").distinct()
+    copies = lookup_join(arrived.drop("records"), touched, ["sync_id"], ["copy_id"], "left_semi")
+    by_seniority = copies.selectExpr("*", "-batch_id AS seniority")
+    distinct = latest_per_key(by_seniority, paging.PAGE_KEY, ["seniority", "copy_id"])
+    judged = paging.judge_pages(distinct, copies, unblocked_in=max_before(F.expr("IF(page_no >= 0, batch_id, NULL)")))
+    return judged.selectExpr("*", f"accepted AND greatest(batch_id, unblocked_in) = {batch_id} AS is_due")
+
+
+def _sync_progress(judged: DataFrame) -> DataFrame:
+    return paging.summarize_syncs(judged).selectExpr(
+        "sync_id",
+        "pages_accepted AS pages_released",
+        "records_accepted AS records_released",
+        "pages_stranded AS pages_held",
+        "CASE end_state WHEN 'empty' THEN 'finished' WHEN 'missing' THEN 'waiting' ELSE 'failed' END AS sync_state",
+    )

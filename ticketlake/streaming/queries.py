@@ -1,10 +1,11 @@
 """The streaming jobs, fed with a replay of the tables of a data folder until they have caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ticketlake.plans.fact import BRONZE_COLUMNS_USED
 from ticketlake.plans.folder import warehouse_with_bronze, warehouse_with_silver
-from ticketlake.sources.tables import load
+from ticketlake.sources.tables import INPUT_SCHEMAS, load, table_path
 from ticketlake.streaming import activity, layers
 from ticketlake.streaming.runtime import replay
 from ticketlake.warehouse import Warehouse
@@ -13,14 +14,14 @@ from ticketlake.warehouse import Warehouse
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each sync stands once all its pages have streamed in."""
     warehouse = Warehouse.scratch(spark)
-    layers.ingest_pages(replay(load(spark, data_dir, "ticket_pages")), warehouse).awaitTermination()
+    layers.ingest_pages(_replay(spark, data_dir, "ticket_pages"), warehouse).awaitTermination()
     return warehouse.read("sync_progress")
 
 
 def stream_bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the stream of raw records."""
     warehouse = warehouse_with_bronze(spark, data_dir)
-    layers.upsert_bronze(replay(load(spark, data_dir, "raw_tickets")), warehouse).awaitTermination()
+    layers.upsert_bronze(_replay(spark, data_dir, "raw_tickets"), warehouse).awaitTermination()
     return warehouse.bronze().read()
 
 
@@ -68,5 +69,11 @@ def stream_unanswered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("unanswered_alerts")
 
 
+def _replay(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    declared = INPUT_SCHEMAS[name]
+    schema = T.StructType([declared[column] for column in columns or declared.names])
+    return replay(spark, table_path(data_dir, name), schema)
+
+
 def _updates(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    return replay(load(spark, data_dir, "ticket_updates").select(*columns))
+    return _replay(spark, data_dir, "ticket_updates", columns)

@@ -30,19 +30,20 @@ def watch(spark: SparkSession, folder: str, schema: T.StructType, files_per_batc
     return spark.readStream.schema(schema).options(**limits).parquet(folder)
 
 
-def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, for backfilling a streaming job.
+def replay(spark: SparkSession, path: str, schema: T.StructType, batches: int = 3) -> DataFrame:
+    """Stored Parquet data as a stream of about ``batches`` batches, for backfilling a streaming job.
 
-    A batch is made of whole files, so the rows are first copied into enough of them to keep the cores
-    busy in each batch.
+    A batch is made of whole files. Data in too few of them is first copied into more.
     """
-    spark, rows_per_batch = table.sparkSession, table.count() / batches
-    tasks = min(max(rows_per_batch // _MIN_ROWS_PER_FILE, 1), spark.sparkContext.defaultParallelism)
-    folder = scratch_folder(spark, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    files_per_batch = 1 if files <= batches + 1 else math.ceil(files / batches)
-    return watch(spark, folder, table.schema, files_per_batch)
+    table = spark.read.schema(schema).parquet(path)
+    if _file_count(table) < batches:
+        rows_per_batch = table.count() / batches
+        tasks = min(max(rows_per_batch // _MIN_ROWS_PER_FILE, 1), spark.sparkContext.defaultParallelism)
+        path = scratch_folder(spark, "replay")
+        table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    files = _file_count(table)
+    return watch(spark, path, schema, 1 if files <= batches + 1 else math.ceil(files / batches))
 
 
 def start(
@@ -91,6 +92,11 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _file_count(table: DataFrame) -> int:
+    """Counted in the JVM, since ``inputFiles`` would fetch each name with a call of its own."""
+    return len(table._jdf.inputFiles())
+
+
 @contextlib.contextmanager
 def _state_partitions_fit_for(spark: SparkSession) -> Iterator[None]:
     """On a single machine, start a query with at most one state partition per core.
