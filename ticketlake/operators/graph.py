@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, edges_per_piece: int = 1 << 20) -> Da
     """
     merges: list[DataFrame] = []
     for step in itertools.count():
-        edges, totals = materialize_with(edges.hint("rebalance", "a"), "count(*) AS edges")
+        edges, totals = materialize_with(edges.hint("rebalance"), "count(*) AS edges")
         if merges and not totals["edges"]:
             break
         choices = _local_leaders(edges, step, edges_per_piece).groupBy("node")

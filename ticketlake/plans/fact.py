@@ -81,9 +81,8 @@ def assess(bronze: DataFrame, people: DataFrame, rules: SilverRules = SilverRule
     to match the row's persons; where a person is ambiguous, the row keeps the ticket's own values.
     """
     facts = project_fact(included_entries(bronze, rules), "shares_key", "unreadable_list")
-    described = describe_people(
-        facts, _one_row_per_person(people), lambda: included_entries(planning_sample(bronze), rules)
-    )
+    persons = _one_row_per_person(people, rules)
+    described = describe_people(facts, persons, key_source=lambda: included_entries(planning_sample(bronze), rules))
     verdict = f"CASE WHEN shares_key OR n_candidates > 1 THEN 'repeated_key' WHEN {_IS_OVERLONG} THEN 'too_long' END"
     return described.selectExpr("* EXCEPT (shares_key)", f"{verdict} AS withheld_for")
 
@@ -159,7 +158,7 @@ def withheld_candidates(withheld: DataFrame, people: DataFrame) -> DataFrame:
     """Every candidate behind the withheld rows of :func:`assess`, with all its ``reasons``."""
     reasons = f"array_compact(array(nullif(withheld_for, 'too_long'), IF({_IS_OVERLONG}, 'too_long', NULL)))"
     facts = withheld.selectExpr(*schemas.SILVER.names, "withheld_for")
-    candidates = describe_people(facts, _ambiguous_people(people))
+    candidates = describe_people(facts, materialize(_ambiguous_people(people)))
     return candidates.selectExpr("* EXCEPT (withheld_for)", f"{reasons} AS reasons")
 
 
@@ -172,8 +171,11 @@ def people_for(tickets: DataFrame, people: DataFrame, rules: SilverRules = Silve
     return materialize(bloom_semi_join(people, mentioned, "xxhash64(id_pessoa)"))
 
 
-def _one_row_per_person(people: DataFrame) -> DataFrame:
-    return people.where("id_pessoa IS NOT NULL").groupBy("id_pessoa").agg(
+def _one_row_per_person(people: DataFrame, rules: SilverRules) -> DataFrame:
+    # Spark would copy one of these filters to each role's lookup. With both here, all share one result.
+    people = exclude_ids(people, ["id_pessoa"], rules.excluded_ids)
+    people = exclude_ids_keep_null(people, "id_pessoa", rules.excluded_ids)
+    return people.groupBy("id_pessoa").agg(
         F.expr("IF(count(*) = 1, min(nome_oficial), NULL) AS nome_oficial"),
         F.expr("IF(count(*) = 1, min(departamento_nome), NULL) AS departamento_nome"),
         F.expr("count(*) AS n_rows"),
@@ -186,12 +188,15 @@ def _ambiguous_people(people: DataFrame) -> DataFrame:
     A person with very many would multiply their tickets beyond use. Those rows are given as one
     counted example for each outcome of the length checks, which keeps every candidate count exact.
     """
-    repeated = people.groupBy("id_pessoa").agg(F.count("*").alias("n")).where("n > 1")
-    rows = lookup_join(people, repeated, ["id_pessoa"], ["nome_oficial", "departamento_nome"], "inner")
-    listed = rows.where(f"n <= {_MAX_ROWS_LISTED_PER_PERSON}").selectExpr(*schemas.PEOPLE.names, "1L AS n_rows")
-    counted = (
-        rows.where(f"n > {_MAX_ROWS_LISTED_PER_PERSON}")
-        .groupBy("id_pessoa", F.length("nome_oficial") > _LABEL_WIDTH, F.length("departamento_nome") > _LABEL_WIDTH)
-        .agg(F.expr("min(struct(nome_oficial, departamento_nome)) AS example"), F.expr("count(*) AS n_rows"))
+    variants = people.groupBy(*schemas.PEOPLE.names).agg(F.expr("count(*) AS copies"))
+    repeated = people.groupBy("id_pessoa").agg(F.expr("count(*) AS n")).where("n > 1")
+    rows = lookup_join(variants, repeated, ["id_pessoa"], schemas.PEOPLE.names, "inner", key_source=people)
+    is_listed = f"n <= {_MAX_ROWS_LISTED_PER_PERSON}"
+    variant = "struct(nome_oficial, departamento_nome)"
+    length_checks = f"struct(length(nome_oficial) > {_LABEL_WIDTH}, length(departamento_nome) > {_LABEL_WIDTH})"
+    weights = f"IF({is_listed}, array_repeat(1L, INT(copies)), array(copies))"
+    return (
+        rows.groupBy("id_pessoa", "n", F.expr(f"IF({is_listed}, {variant}, NULL)"), F.expr(length_checks))
+        .agg(F.expr(f"min({variant}) AS example"), F.expr("sum(copies) AS copies"))
+        .selectExpr("id_pessoa", "example.*", f"explode({weights}) AS n_rows")
     )
-    return listed.unionByName(counted.select("id_pessoa", "example.*", "n_rows"))
