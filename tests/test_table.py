@@ -47,6 +47,7 @@ def test_merges_apply_in_order_while_old_readers_are_undisturbed(spark, table, m
 
     assert rows(other_handle.read()) == [(None, "m"), (1, "back"), (3, "e"), (4, None)]
     assert len(table.version().changes) < 3
+    assert table.superseded() and not {*table.superseded()} & {*table.version().rows, *table.version().changes}
     assert rows(before) == [(None, "n"), (1, "a"), (2, "b")]
 
 

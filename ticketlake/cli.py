@@ -170,10 +170,10 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> dict:
-    """Rewrite a warehouse table that many small loads have added to as one folder."""
+    """Rewrite a warehouse table as one folder, and list the folders that it no longer needs."""
     table = Table(spark, _warehouse(spark, options).path(options.name))
     table.compact()
-    return {"folders": table.version().rows}
+    return {"folders": table.version().rows, "superseded": table.superseded()}
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> dict:

@@ -16,8 +16,12 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob pattern."""
+        return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern))]
+
     def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the files matching a glob pattern."""
+        """The last of :meth:`names`, without fetching the others."""
         found = self._system.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 

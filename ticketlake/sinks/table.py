@@ -143,6 +143,12 @@ class Table:
         """Rewrite the table as one folder of plain Parquet, which any other tool can read."""
         self.replace(self.read())
 
+    def superseded(self) -> list[str]:
+        """The table's own folders that it no longer uses, to expire once nothing reads or writes them."""
+        version = self.version()
+        folders = [f"{self.path}/{name}" for name in self._files.names(f"{self.path}/data-*")]
+        return [old for old in folders if not any(used.startswith(old) for used in version.rows + version.changes)]
+
     def _fold_changes(self) -> None:
         """Keep reads cheap: join many changes into one, and rewrite the rows once changes rival them."""
         version = self.version()
