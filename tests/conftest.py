@@ -29,6 +29,9 @@ def spark():
             # A zone that had daylight saving exposes any time that passes through the session zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.driver.memory": "4g",
+            # Tiny tables never repay the optimizing JIT, and many tests share generated code.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "4000",
         },
     )
     session.sparkContext.setLogLevel("OFF")

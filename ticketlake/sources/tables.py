@@ -18,7 +18,7 @@ INPUT_SCHEMAS = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: a Parquet file, or a folder of them."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

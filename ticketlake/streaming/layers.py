@@ -15,7 +15,7 @@ from ticketlake.plans.fact import BRONZE_COLUMNS_USED, SilverRules
 from ticketlake.plans.silver import replace_tickets
 from ticketlake.plans.upserts import keyed
 from ticketlake.schemas import TICKET_KEY
-from ticketlake.scratch import materialize, materialize_with
+from ticketlake.scratch import materialize, materialize_with, observed
 from ticketlake.sources import pages as paging
 from ticketlake.sources.records import TICKETS
 from ticketlake.streaming.runtime import append_once, start
@@ -36,8 +36,10 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
         parsed = paging.parse_pages(use_all_cores(batch), TICKETS.json_type)
         parsed = parsed.selectExpr("*", f"{batch_id}L AS batch_id", "monotonically_increasing_id() AS copy_id")
         table = warehouse.table("arrived_pages", parsed.schema)
+        parsed, seen = observed(parsed, "min(sync_id) AS first_sync")
         append_once(table, parsed, batch_id)
-        arrived = table.read()
+        # Sync ids grow with time, so this skips most of the table's files.
+        arrived = table.read().where(F.col("sync_id") >= seen.get["first_sync"])
 
         judged, due = materialize_with(
             _judge_touched_syncs(arrived, batch_id), f"coalesce(min(IF(is_due, batch_id, NULL)), {batch_id}) AS oldest"
