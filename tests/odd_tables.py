@@ -147,4 +147,5 @@ class OddTables(random.Random):
             elif self.random() < 0.8 / length:
                 body, status = self.choice([(self.choice(_BROKEN_PAGES), 200), (body, 500), (body, None), ([], 200)])
             landed += self._repeated(page(sync_id, number, body, status, filters)) * (self.random() > 0.2 / length)
+        landed += [page(sync_id, -1, [sent()], filters=filters)] * (self.random() < 0.1)
         return self.sample(landed, len(landed))
