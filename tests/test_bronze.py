@@ -66,6 +66,7 @@ def test_keyless_deliveries_are_set_aside_once_or_fail_the_load(spark, warehouse
         upserts.upsert_deliveries(batch, warehouse, strict=True)
     assert warehouse.bronze().is_new()
 
+    upserts.upsert_deliveries(batch, warehouse)
     assert upserts.upsert_deliveries(batch, warehouse) == upserts.UpsertReport(tickets_written=1, rows_set_aside=1)
     assert rows(warehouse.read("bronze"), "id_chamado", "avaliacaonota") == [(5, "4")]
     assert rows(warehouse.read("keyless_deliveries"), "arrival_id") == [(1,)]

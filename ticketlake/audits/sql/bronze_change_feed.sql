@@ -1,6 +1,7 @@
 WITH as_text AS (
     SELECT stored, id_chamado, COLUMNS(* EXCLUDE (stored, id_chamado))::VARCHAR
-    FROM (SELECT true AS stored, * FROM bronze_tickets UNION ALL BY NAME SELECT false AS stored, * FROM {{upsert_by_key}})
+    FROM (SELECT true AS stored, * FROM bronze_tickets UNION ALL BY NAME SELECT false AS stored, *
+           FROM {{upsert_by_key}})
 ),
 cells AS (
     SELECT *, if(column_type = 'TIMESTAMP', left(content, 19), content) AS shown

@@ -9,7 +9,8 @@ records AS (
     FROM {{rename_if_present}} sent JOIN {{normalize_tickets}} stored USING (arrival_id)
 ),
 outcomes AS (
-    SELECT column_name, sent->>column_name AS raw, (stored->>column_name) IS NOT NULL AS converted, count(arrival_id) AS n
+    SELECT column_name, sent->>column_name AS raw, (stored->>column_name) IS NOT NULL AS converted,
+           count(arrival_id) AS n
     FROM converted_columns LEFT JOIN records ON true
     GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH applied AS (
-    SELECT arrival_id, received_at, id_chamado, to_json(struct_pack(*COLUMNS(* EXCLUDE (arrival_id, received_at)))) AS ticket
+    SELECT arrival_id, received_at, id_chamado,
+           to_json(struct_pack(*COLUMNS(* EXCLUDE (arrival_id, received_at)))) AS ticket
     FROM (SELECT * FROM bronze_tickets UNION ALL BY NAME SELECT * FROM ticket_updates)
 ),
 judged AS (

@@ -154,11 +154,31 @@ def describe_people(
     return joined.selectExpr(*projection([*facts.columns, "n_candidates"], described))
 
 
-def withheld_candidates(withheld: DataFrame, people: DataFrame) -> DataFrame:
-    """Every candidate behind the withheld rows of :func:`assess`, with all its ``reasons``."""
+def ambiguous_people(people: DataFrame) -> DataFrame:
+    """The rows of the persons that have several, computed now.
+
+    A person with very many would multiply their tickets beyond use. Those rows are given as one
+    counted example for each outcome of the length checks, which keeps every candidate count exact.
+    """
+    variants = people.groupBy(*schemas.PEOPLE.names).agg(F.expr("count(*) AS copies"))
+    repeated = people.groupBy("id_pessoa").agg(F.expr("count(*) AS n")).where("n > 1")
+    rows = lookup_join(variants, repeated, ["id_pessoa"], schemas.PEOPLE.names, "inner", key_source=people)
+    is_listed = f"n <= {_MAX_ROWS_LISTED_PER_PERSON}"
+    variant = "struct(nome_oficial, departamento_nome)"
+    length_checks = f"struct(length(nome_oficial) > {_LABEL_WIDTH}, length(departamento_nome) > {_LABEL_WIDTH})"
+    weights = f"IF({is_listed}, array_repeat(1L, INT(copies)), array(copies))"
+    return materialize(
+        rows.groupBy("id_pessoa", "n", F.expr(f"IF({is_listed}, {variant}, NULL)"), F.expr(length_checks))
+        .agg(F.expr(f"min({variant}) AS example"), F.expr("sum(copies) AS copies"))
+        .selectExpr("id_pessoa", "example.*", f"explode({weights}) AS n_rows")
+    )
+
+
+def withheld_candidates(withheld: DataFrame, ambiguous: DataFrame) -> DataFrame:
+    """Every candidate behind withheld rows, given the :func:`ambiguous_people`, with all its ``reasons``."""
     reasons = f"array_compact(array(nullif(withheld_for, 'too_long'), IF({_IS_OVERLONG}, 'too_long', NULL)))"
     facts = withheld.selectExpr(*schemas.SILVER.names, "withheld_for")
-    candidates = describe_people(facts, materialize(_ambiguous_people(people)))
+    candidates = describe_people(facts, ambiguous)
     return candidates.selectExpr("* EXCEPT (withheld_for)", f"{reasons} AS reasons")
 
 
@@ -180,23 +200,3 @@ def _one_row_per_person(people: DataFrame, rules: SilverRules) -> DataFrame:
         F.expr("IF(count(*) = 1, min(departamento_nome), NULL) AS departamento_nome"),
         F.expr("count(*) AS n_rows"),
     )
-
-
-def _ambiguous_people(people: DataFrame) -> DataFrame:
-    """The rows of the persons that have several.
-
-    A person with very many would multiply their tickets beyond use. Those rows are given as one
-    counted example for each outcome of the length checks, which keeps every candidate count exact.
-    """
-    variants = people.groupBy(*schemas.PEOPLE.names).agg(F.expr("count(*) AS copies"))
-    repeated = people.groupBy("id_pessoa").agg(F.expr("count(*) AS n")).where("n > 1")
-    rows = lookup_join(variants, repeated, ["id_pessoa"], schemas.PEOPLE.names, "inner", key_source=people)
-    is_listed = f"n <= {_MAX_ROWS_LISTED_PER_PERSON}"
-    variant = "struct(nome_oficial, departamento_nome)"
-    length_checks = f"struct(length(nome_oficial) > {_LABEL_WIDTH}, length(departamento_nome) > {_LABEL_WIDTH})"
-    weights = f"IF({is_listed}, array_repeat(1L, INT(copies)), array(copies))"
-    return (
-        rows.groupBy("id_pessoa", "n", F.expr(f"IF({is_listed}, {variant}, NULL)"), F.expr(length_checks))
-        .agg(F.expr(f"min({variant}) AS example"), F.expr("sum(copies) AS copies"))
-        .selectExpr("id_pessoa", "example.*", f"explode({weights}) AS n_rows")
-    )

@@ -6,10 +6,11 @@ import logging
 from pyspark.sql import DataFrame
 
 from ticketlake import schemas
+from ticketlake.concurrency import side_by_side
 from ticketlake.operators.constraints import ConstraintError
 from ticketlake.operators.joins import narrow_to_keys
 from ticketlake.operators.merge import row_changes
-from ticketlake.plans.fact import SilverRules, assess, people_for, withheld_candidates
+from ticketlake.plans.fact import SilverRules, ambiguous_people, assess, people_for, withheld_candidates
 from ticketlake.scratch import materialize, observed
 from ticketlake.sinks.table import Table
 from ticketlake.warehouse import Warehouse
@@ -56,9 +57,13 @@ def refresh_silver(
         "count_if(withheld_for IS NULL) AS valid_rows",
         "count_if(unreadable_list) AS unreadable_lists",
     )
-    folders, withheld = silver.stage(assessed.drop("unreadable_list", "n_candidates"), "withheld_for")
+    (folders, withheld), ambiguous = side_by_side(
+        warehouse.spark,
+        lambda: silver.stage(assessed.drop("unreadable_list", "n_candidates"), "withheld_for"),
+        lambda: ambiguous_people(people),
+    )
     candidates, set_aside = observed(
-        withheld_candidates(withheld, people),
+        withheld_candidates(withheld, ambiguous),
         "coalesce(sum(n_candidates), 0) AS withheld_rows",
         "coalesce(sum(IF(array_contains(reasons, 'too_long'), n_candidates, 0)), 0) AS overlong_rows",
     )
@@ -80,11 +85,16 @@ def replace_tickets(
     A ticket that gives no row any more loses its rows. ``tickets`` is read more than once.
     """
     people = people_for(tickets, people, rules)
-    assessed = materialize(assess(tickets, people, rules))
-    candidates = withheld_candidates(assessed.where("withheld_for IS NOT NULL"), people)
-    _quarantine(warehouse, candidates).merge(candidates, deleted=tickets)
+    assessed, ambiguous = side_by_side(
+        warehouse.spark, lambda: materialize(assess(tickets, people, rules)), lambda: ambiguous_people(people)
+    )
+    candidates = withheld_candidates(assessed.where("withheld_for IS NOT NULL"), ambiguous)
     rows = assessed.where("withheld_for IS NULL").selectExpr(*schemas.SILVER.names)
-    warehouse.silver().merge(rows, deleted=tickets)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.silver().merge(rows, deleted=tickets),
+        lambda: _quarantine(warehouse, candidates).merge(candidates, deleted=tickets),
+    )
     return rows
 
 

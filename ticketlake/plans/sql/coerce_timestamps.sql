@@ -1,2 +1,3 @@
-SELECT arrival_id, aberto, resolvido, concluido, resolverplanejado, resolverestipulado, primeirainteracao, ultimaalteracao
+SELECT arrival_id, aberto, resolvido, concluido, resolverplanejado, resolverestipulado, primeirainteracao,
+       ultimaalteracao
 FROM {{normalize_tickets}}

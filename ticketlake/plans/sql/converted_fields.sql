@@ -1,9 +1,10 @@
 -- The flattened text rows in `flat` with their numbers and times converted.
+-- The pattern for number columns matches every id but arrival_id.
 WITH numbers AS (
-    SELECT COLUMNS(lambda c: NOT regexp_matches(c, '^(id_chamado|tipo|situacao|count.*|(solicitante|responsavel|unidade|departamento|assunto)_id)$')),
+    SELECT COLUMNS(lambda c: NOT regexp_matches(c, '^(id_chamado|tipo|situacao|count.*|(responsavel|.*[eo])_id)$')),
            list_transform(
                [TRY_CAST(regexp_extract(
-                   COLUMNS('^(id_chamado|tipo|situacao|count.*|(solicitante|responsavel|unidade|departamento|assunto)_id)$'),
+                   COLUMNS('^(id_chamado|tipo|situacao|count.*|(responsavel|.*[eo])_id)$'),
                    '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DECIMAL(38, 18))],
                lambda n: CASE WHEN n = trunc(n) THEN TRY_CAST(n AS BIGINT) END)[1]
     FROM flat

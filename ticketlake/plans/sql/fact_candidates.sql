@@ -28,5 +28,6 @@ candidates AS (
 )
 SELECT *,
        count(*) OVER (PARTITION BY id_fato_chamado) > 1 AS repeated,
-       (length(tipo_origem) > 100 OR list_max([*COLUMNS('nome')].list_transform(lambda v: length(v))) > 255) IS TRUE AS overlong
+       (length(tipo_origem) > 100
+              OR list_max([*COLUMNS('nome')].list_transform(lambda v: length(v))) > 255) IS TRUE AS overlong
 FROM candidates

@@ -1,4 +1,5 @@
-WITH persons AS (SELECT id_chamado, element.value->'pessapoiooa' AS person FROM {{parsed_lists}}, json_each(supporters) element),
+WITH persons AS (SELECT id_chamado, element.value->'pessapoiooa' AS person FROM {{parsed_lists}},
+       json_each(supporters) element),
 entries AS (
     SELECT DISTINCT id_chamado, TRY_CAST(regexp_extract(person->>'id', '^[+-]?\d+$') AS BIGINT) AS id_pessoa_apoio,
            person->>'nome' AS nome_pessoa_apoio

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ticketlake import schemas
+from ticketlake.concurrency import side_by_side
 from ticketlake.helpdesk import SOURCE_TAG
 from ticketlake.operators import normalize
 from ticketlake.operators.constraints import conform, violations
@@ -54,6 +55,8 @@ def quarantine_violations(staged: DataFrame, warehouse: Warehouse) -> int:
 def store_staging(raw: DataFrame, warehouse: Warehouse, source_tag: str = SOURCE_TAG) -> DataFrame:
     """Split deliveries into ``staging`` and ``rejected_records``; returns one row per violation."""
     staged = stage_tickets(raw, source_tag)
-    warehouse.store("staging", conforming(staged))
-    quarantine_violations(staged, warehouse)
+    rows = conforming(staged)
+    side_by_side(
+        warehouse.spark, lambda: warehouse.store("staging", rows), lambda: quarantine_violations(staged, warehouse)
+    )
     return warehouse.read("rejected_records").selectExpr("arrival_id", "inline(violations)")

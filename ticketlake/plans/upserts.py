@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake import schemas
+from ticketlake.concurrency import side_by_side
 from ticketlake.functions.clock import DAY, interval, moment
 from ticketlake.operators.constraints import ConstraintError, conform
 from ticketlake.operators.joins import lookup_join
@@ -54,17 +55,17 @@ def upsert_deliveries(
     batch = _conformed(deliveries)
     if deliveries.isEmpty():
         return UpsertReport()
+    if strict and not batch.where(f"{schemas.TICKET_KEY} IS NULL").isEmpty():
+        raise ConstraintError(f"some deliveries have no {schemas.TICKET_KEY}; bronze was left as it is")
 
-    set_aside = _set_keyless_aside(batch, warehouse)
-    if strict and set_aside:
-        raise ConstraintError(f"{set_aside} deliveries have no {schemas.TICKET_KEY}; bronze was left as it is")
-
-    stored, batch = bronze.read(), keyed(batch)
+    stored, usable = bronze.read(), keyed(batch)
     if newest_wins:
-        winners = newest_versions(stored, batch, _KEYS, ["ultimaalteracao"], tie_break=["arrival_id"])
+        winners = newest_versions(stored, usable, _KEYS, ["ultimaalteracao"], tie_break=["arrival_id"])
     else:
-        winners = latest_per_key(batch, _KEYS, ["arrival_id"])
-    return UpsertReport(bronze.merge(completed(winners, stored, batch, _KEYS)), set_aside)
+        winners = latest_per_key(usable, _KEYS, ["arrival_id"])
+    rows = completed(winners, stored, usable, _KEYS)
+    counts = side_by_side(warehouse.spark, lambda: bronze.merge(rows), lambda: _set_keyless_aside(batch, warehouse))
+    return UpsertReport(*counts)
 
 
 def deliver_to_database(deliveries: DataFrame, database: Database, table: str, warehouse: Warehouse) -> int:

@@ -8,5 +8,6 @@ loads AS (
     FROM spans opening JOIN spans USING (responsavel_id)
     WHERE spans.aberto <= opening.aberto AND opening.aberto < spans.finish GROUP BY ALL
 )
-SELECT responsavel_id, count(*) AS n_tickets, max(n_open) AS peak_open, first(aberto ORDER BY n_open DESC, aberto) AS peak_at
+SELECT responsavel_id, count(*) AS n_tickets, max(n_open) AS peak_open,
+       first(aberto ORDER BY n_open DESC, aberto) AS peak_at
 FROM loads GROUP BY responsavel_id

@@ -1,10 +1,12 @@
 WITH spans AS (
     SELECT departamento_id, aberto::DATE AS opened,
-           CASE WHEN coalesce(resolvido, concluido) < aberto THEN aberto ELSE coalesce(resolvido, concluido) END::DATE AS finished
+           CASE WHEN coalesce(resolvido, concluido) < aberto THEN aberto
+           ELSE coalesce(resolvido, concluido) END::DATE AS finished
     FROM bronze_tickets WHERE aberto IS NOT NULL
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(opened), greatest(max(opened), max(finished)), INTERVAL 1 DAY))::DATE AS backlog_date
+    SELECT unnest(generate_series(min(opened), greatest(max(opened), max(finished)),
+           INTERVAL 1 DAY))::DATE AS backlog_date
     FROM spans
 )
 SELECT departamento_id, backlog_date,

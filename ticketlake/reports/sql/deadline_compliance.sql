@@ -9,5 +9,6 @@ WITH judged AS (
 SELECT departamento_id, opened_month,
        count(*) FILTER (outcome = 'met') AS n_met, count(*) FILTER (outcome = 'missed') AS n_missed,
        count(*) FILTER (outcome = 'overdue') AS n_overdue, count(*) FILTER (outcome = 'pending') AS n_pending,
-       count(*) FILTER (outcome = 'none') AS n_no_deadline, n_met / nullif(n_met + n_missed + n_overdue, 0) AS compliance
+       count(*) FILTER (outcome = 'none') AS n_no_deadline,
+       n_met / nullif(n_met + n_missed + n_overdue, 0) AS compliance
 FROM judged GROUP BY departamento_id, opened_month

@@ -1,5 +1,6 @@
 WITH tickets AS (
-    SELECT departamento_id, coalesce(resolvido, concluido) AS finish, (finish < TIMESTAMP '2025-01-01') IS TRUE AS finished,
+    SELECT departamento_id, coalesce(resolvido, concluido) AS finish,
+           (finish < TIMESTAMP '2025-01-01') IS TRUE AS finished,
            (date_sub('hour', aberto, if(finished, finish, TIMESTAMP '2025-01-01')) // 24)::INT AS age_days
     FROM bronze_tickets WHERE aberto < TIMESTAMP '2025-01-01' AND (finish < aberto) IS NOT TRUE
 ),

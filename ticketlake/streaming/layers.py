@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake import schemas
+from ticketlake.concurrency import side_by_side
 from ticketlake.helpdesk import SOURCE_TAG
 from ticketlake.operators.joins import lookup_join
 from ticketlake.operators.merge import latest_per_key, newest_versions
@@ -66,12 +67,14 @@ def upsert_bronze(
     bronze = warehouse.bronze()
     applied = warehouse.table("applied_arrivals", _APPLIED_ARRIVALS, [TICKET_KEY])
 
-    def handle(batch: DataFrame, _: int) -> None:
-        staging.quarantine_violations(batch, warehouse)
+    def load(batch: DataFrame) -> None:
         winners = materialize(newest_versions(applied.read(), staging.conforming(batch), [TICKET_KEY], ["arrival_id"]))
         bronze.merge(winners.drop(*schemas.DELIVERY.names))
         applied.merge(winners.select(TICKET_KEY, "arrival_id"))
 
+    def handle(batch: DataFrame, _: int) -> None:
+        side_by_side(warehouse.spark, lambda: load(batch), lambda: staging.quarantine_violations(batch, warehouse))
+
     return start(staging.stage_tickets(raw, source_tag), handle, warehouse, "bronze", every)
 
 

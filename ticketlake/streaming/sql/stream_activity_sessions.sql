@@ -8,7 +8,8 @@ gaps AS (
     FROM changes
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY responsavel_id ORDER BY ultimaalteracao) AS session_no FROM gaps
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY responsavel_id ORDER BY ultimaalteracao)
+           AS session_no FROM gaps
 )
 SELECT responsavel_id, min(ultimaalteracao) AS session_start, max(ultimaalteracao) AS session_end,
        count(*) AS n_changes, count(DISTINCT id_chamado) AS n_tickets
