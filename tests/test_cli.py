@@ -3,7 +3,7 @@ import json
 import pytest
 
 from tests.odd_tables import write_tables
-from tests.support import frame, page, rows
+from tests.support import NOON, delivery, frame, page, rows
 from ticketlake import cli, schemas
 from ticketlake.sinks.jdbc import embedded_database
 from ticketlake.sources.tables import table_path
@@ -66,3 +66,26 @@ def test_tables_go_from_a_database_through_silver_and_back(spark, warehouse, tmp
             assert cli.main([*command, "--warehouse", warehouse.root]) == 0
         assert rows(database.read("fact", schemas.SILVER, "id_chamado")) == rows(warehouse.read("silver"))
     assert rows(warehouse.read("per_department")) == [("TI", 1)]
+
+
+def test_typed_deliveries_are_loaded_streamed_and_exported(spark, warehouse, tmp_path):
+    deliveries, records, output = (str(tmp_path / name) for name in ("deliveries", "records", "output"))
+    version = delivery(1, 5, situacao=4, responsavel_id=20, ultimaalteracao=NOON)
+    frame(spark, schemas.TICKET_UPDATES, [version]).write.parquet(deliveries)
+    frame(spark, schemas.RAW_TICKETS, [{"arrival_id": 1, "id": "6.0", "situacao": "1"}]).write.parquet(records)
+    for command in (
+        ["backfill", "--records", records],
+        ["upsert", "--deliveries", deliveries, "--newest-wins", "--strict"],
+        ["catch-up", "--deliveries", deliveries],
+        ["compact", "bronze"],
+        ["stream", "board", "--source", deliveries],
+        ["export", "open_board", "--output", output],
+    ):
+        assert cli.main([*command, "--warehouse", warehouse.root]) == 0
+    assert rows(spark.read.parquet(output)) == [(None, 1, 1, None), (20, 4, 1, None)]
+
+
+def test_extract_without_a_token_fails_and_lands_nothing(warehouse):
+    service = ["--url", "https://tickets.example/api", "--token-variable", "NO_SUCH_TOKEN", "--filter", "situacao=4"]
+    assert cli.main(["extract", *service, "--warehouse", warehouse.root]) == 1
+    assert warehouse.read("pages").isEmpty()

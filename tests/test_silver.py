@@ -121,6 +121,14 @@ def test_incremental_update_deletes_rows_and_is_safe_to_repeat(spark, warehouse,
     assert rows(warehouse.read("silver"), "id_fato_chamado") == [("101-31",), ("102-31",), ("104-31",)]
 
 
+def test_large_dimension_is_narrowed_to_the_persons_of_a_batch(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    everyone = frame(spark, schemas.PEOPLE, [(person, "x", "y") for person in [*range(200), 31]])
+    narrowed = fact.people_for(frame(spark, schemas.BRONZE, TICKETS[:2]), everyone)
+    assert rows(narrowed, "id_pessoa") == [(10,), (20,), (30,), (31,), (31,)]
+
+
 def test_fact_is_built_without_shuffling_tickets_or_leaving_the_jvm(spark, data_dir):
     plan = plan_of(folder.silver_rows(spark, data_dir))
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]

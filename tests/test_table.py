@@ -67,3 +67,11 @@ def test_scratch_follows_the_session_and_removes_only_its_own_steps(spark, tmp_p
         dropped = materialize(session.range(1))
     files = Files(session, str(tmp_path))
     assert files.exists(kept.inputFiles()[0]) and not files.exists(dropped.inputFiles()[0])
+
+
+def test_derived_table_follows_its_query_but_never_replaces_another(spark, warehouse):
+    warehouse.store("numbers", spark.range(2))
+    warehouse.derive("mine", "SELECT id FROM numbers", ["numbers"])
+    assert rows(warehouse.derive("mine", "SELECT 'n' AS label, count(*) AS n FROM numbers", ["numbers"])) == [("n", 2)]
+    with pytest.raises(ValueError, match="kept by a job"):
+        warehouse.derive("numbers", "SELECT * FROM mine", ["mine"])

@@ -101,6 +101,11 @@ class Table:
         self.publish([folder], **notes)
         return count
 
+    def redefine(self, df: DataFrame, **notes: Any) -> None:
+        """Replace the table's columns as well as its rows."""
+        folder, _ = self._write(df)
+        self._advance(notes, schema=df.schema.jsonValue(), rows=[folder], changes=[])
+
     def append(self, df: DataFrame, **notes: Any) -> int:
         """Add rows whose keys, if the table has any, are new to it. Returns their number."""
         folder, count = self._write(self._fitted(df))
@@ -190,9 +195,9 @@ class Table:
     def _new_folder(self) -> str:
         return f"{self.path}/data-{uuid.uuid4().hex}"
 
-    def _advance(self, notes: dict[str, Any], **folders: list[str]) -> None:
+    def _advance(self, notes: dict[str, Any], **fields: Any) -> None:
         current = self.version()
-        self._point_to(dataclasses.replace(current, number=current.number + 1, notes=current.notes | notes, **folders))
+        self._point_to(dataclasses.replace(current, number=current.number + 1, notes=current.notes | notes, **fields))
 
     def _point_to(self, version: Version) -> None:
         self._files.write_new(self._pointer(version.number), json.dumps(dataclasses.asdict(version)))

@@ -47,10 +47,17 @@ class Warehouse:
         return table.read()
 
     def derive(self, name: str, query: str, sources: Sequence[str] = ("bronze", "silver")) -> DataFrame:
-        """Store the result of a Spark SQL query, which reads the ``sources`` tables under their names."""
+        """Store the result of a Spark SQL query, which reads the ``sources`` tables under their names.
+
+        The table takes whatever columns the query has now. A table that a job keeps is refused.
+        """
         for source in sources:
             self.read(source).createOrReplaceTempView(source)
-        return self.store(name, self.spark.sql(query))
+        table, result = Table(self.spark, self.path(name)), self.spark.sql(query)
+        if table.exists() and "derived" not in table.version().notes and not table.is_new():
+            raise ValueError(f"{name} is kept by a job and cannot be derived")
+        table.create_if_absent(result.schema).redefine(result, derived=True)
+        return table.read()
 
     def set_aside(self, name: str, rows: DataFrame, keys: Sequence[str]) -> int:
         """Add rows to a quarantine and count them. Being merged by key, a rerun does not double them."""
