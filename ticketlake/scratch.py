@@ -4,6 +4,7 @@ import contextlib
 import contextvars
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from typing import Any
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from ticketlake.sinks.files import Files
 
 _temporary_folders: contextvars.ContextVar[list[str]] = contextvars.ContextVar("temporary_folders")
+_step_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -47,7 +49,9 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     folder = scratch_folder(spark, "step")
     df.write.parquet(folder)
     _temporary_folders.get([]).append(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    step = spark.read.schema(df.schema).parquet(folder)
+    _step_folders[step] = folder
+    return step
 
 
 def materialize_with(
@@ -58,6 +62,13 @@ def materialize_with(
     return materialize(watched, spark), observation.get
 
 
+def discard(*steps: DataFrame) -> None:
+    """Remove the folders of :func:`materialize` results that nothing will read again; ignore other frames."""
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            Files(step.sparkSession, folder).remove(folder)
+
+
 @contextlib.contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """On exit, remove the folders that :func:`materialize` created inside the block, and only those."""
