@@ -74,4 +74,6 @@ def differences(df: DataFrame, sql: str, data_dir: str) -> dict[str, list]:
 
 def _comparable(value):
     """Sums of floats depend on their order in the last few digits."""
+    if isinstance(value, (dict, list, tuple)):
+        return tuple(map(_comparable, value.values() if isinstance(value, dict) else value))
     return f"{value * math.pi:.8g}" if isinstance(value, float) else value

@@ -54,6 +54,19 @@ def test_syncs_apply_in_order_and_survive_a_stop(spark, warehouse, monkeypatch):
     assert bronze.sync_bronze(landed, warehouse).syncs == 0
 
 
+def test_unquoted_numbers_are_read_as_their_text(spark, warehouse):
+    exact = """{"data": [{"id": 9007199254740993.0, "avaliacaoNota": 4.50, "titulo": "a 1.50, b",
+                          "etiqueta": [{"id": 1.10}, 2e3], "solicitante": {"id": 9007199254740993.0, "nome": 1e2}},
+                         {"id": 2, "avaliacaoNota": 12345678.5}]}"""
+    pages = [page(1, 0, exact), page(2, 0, '{"data": [{"id": 7.00000000000000000001}]}')]
+    assert bronze.sync_bronze(frame(spark, schemas.PAGES, pages), warehouse).syncs_refused == 1
+    columns = ["id_chamado", "avaliacaonota", "titulo", "etiqueta", "solicitante_id", "solicitante_nome"]
+    assert rows(warehouse.read("bronze"), *columns) == [
+        (2, "12345678.5", None, None, None, None),
+        (9007199254740993, "4.50", "a 1.50, b", '[{"id":1.10},2e3]', 9007199254740993, "1e2"),
+    ]
+
+
 def test_first_load_without_usable_records_still_creates_the_table(spark, warehouse):
     raw = frame(spark, schemas.RAW_TICKETS, [{"arrival_id": 1, "received_at": NOON, "id": "draft"}])
     assert bronze.load_records(raw, warehouse) == {"rejected": 1, "written": 0}

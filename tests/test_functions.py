@@ -1,5 +1,6 @@
 import json
 import unicodedata
+from collections import Counter
 from datetime import datetime
 from fractions import Fraction
 
@@ -7,7 +8,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, page, rows
+from ticketlake import schemas
+from ticketlake.audits.ingestion import schema_drift
 from ticketlake.functions import clock, coerce, json_text, text
 from ticketlake.plans.lists import SupporterFormat, supporter_entries
 
@@ -99,6 +102,22 @@ def test_supporter_lists_in_both_forms(spark):
     check(spark, supporter_entries(), cases)
 
 
+def test_text_cannot_break_out_of_the_envelope_that_it_is_parsed_in(spark):
+    # Deliberately corrupted lists, made up for this test.
+    endings = ['],"x":[1', ',"x":1', '},"x":{"y":1', '},"content":{"y":[]', "}} junk", '],"sealed":true} junk']
+    texts = ['[{"pessoa":{"id":5,"nome":"a"}}]' + ending for ending in endings]
+    check(spark, json_text.is_json_array("apoio"), dict.fromkeys(texts, False))
+    for expression in (supporter_entries(), json_text.legacy_to_json("apoio")):
+        check(spark, expression, dict.fromkeys(texts))
+
+
+def test_legacy_numbers_keep_their_spelling_and_bad_ones_stay_unreadable(spark):
+    numbers = "12345678901234567890.5,4.50,-0,1E+3,-2e-400,7"
+    cases = {f"[{numbers}, '1.50', {{'a': 0.10 }}]": f'[{numbers},"1.50",{{"a":0.10}}]'}
+    junk = ["[01.5]", "[1.]", "[+1.5]", "[1.5.5]", "[{'a': 1, 1.5: 2}]"]
+    check(spark, json_text.legacy_to_json("apoio"), cases | dict.fromkeys(junk))
+
+
 def test_literal_repair_breaks_where_blind_replacement_does(spark):
     cases = {
         "[{'pessoa': {'id': 7, 'nome': 'a: True'}, 'flag': False}]": [(7, "a: true")],
@@ -133,13 +152,39 @@ def test_leaves_are_found_at_any_depth(spark):
         '{"a":{"b":{"c":{"d":null}}},"e":[{"f":1}],"g":{},"A":1}': [("a_b_c_d", True), ("e", False), ("A", False)],
         r'{"title":"{\"a\":1}","braces":"{}"}': [("title", False), ("braces", False)],
         '{"a_b":1,"a":{"b":null}}': [("a_b", True)],
+        '{"id":1,"title":"{","by":{"id":2}}': [("id", False), ("title", False), ("by_id", False)],
+        '{"title":"{}","extra":{}}': [("title", False)],
         "5": None,
     }
     check(spark, json_text.leaf_paths("apoio"), cases)
 
 
+_BRACED = st.lists(st.sampled_from(["{", "}", '"', ":", "\\", '{"a":1}', " ", "a"]), max_size=3).map("".join)
+_RECORDS = st.recursive(
+    st.none() | st.floats(allow_nan=False, allow_infinity=False) | _BRACED,
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(_BRACED, inner, max_size=4),
+    max_leaves=8,
+)
+
+
+@given(st.lists(st.dictionaries(_BRACED, _RECORDS, min_size=1, max_size=4), min_size=25, max_size=30))
+def test_schema_drift_agrees_with_a_walk_of_the_parsed_records(spark, records):
+    def leaves(value, path: tuple):
+        if isinstance(value, dict):
+            for name, member in value.items():
+                yield from leaves(member, (*path, name))
+        elif path:
+            yield "_".join(path), value
+
+    records = [*records, '{"in":"a string"}', 5, None]
+    found = [leaf for record in records for leaf in leaves(record, ())]
+    totals, nulls = Counter(path for path, _ in found), Counter(path for path, value in found if value is None)
+    drift = schema_drift(frame(spark, schemas.PAGES, [page(1, 0, records)]))
+    assert rows(drift, "field_path", "n_records", "n_null") == sorted((path, n, nulls[path]) for path, n in totals.items())
+
+
 def test_folding_agrees_with_unicode_decomposition(spark):
-    samples = ["AÇÃO ", "José", "Łódź", "Ǻ", "İstanbul", "Ёж", "Việt", "ﬁ²", "😀", "", "plain"]
+    samples = ["AÇÃO ", "José", "Łódź", "Ǻ", "İstanbul", "Ёж", "Việt", "ﬁ²", "😀", "", "plain", "김민수\n가 힣😀"]
     unmarked = ["".join(c for c in unicodedata.normalize("NFD", s) if not unicodedata.combining(c)) for s in samples]
     assert evaluate(spark, text.fold("apoio"), samples) == [sample.lower() for sample in unmarked]
     check(spark, text.words("apoio"), {"Impressão, nº 2-B": ["impressao", "n", "2", "b"], None: []})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketlake import schemas
 from ticketlake.functions.coerce import wall_clock, whole_number
-from ticketlake.functions.json_text import leaf_paths
+from ticketlake.functions.json_text import leaf_paths, mark_strings
 from ticketlake.operators.normalize import flatten_structs, rename_if_present
 from ticketlake.plans.staging import INTEGER_COLUMNS, KEY_RENAME, TIME_COLUMNS
 from ticketlake.sources.pages import PageScan, RecordReader
@@ -46,7 +46,7 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     def shapes(records: DataFrame) -> DataFrame:
         return records.withColumn("leaves", F.expr(leaf_paths("record"))).drop("record")
 
-    records = PageScan(pages, RecordReader(schemas.TEXT, shapes)).records()
+    records = PageScan(pages, RecordReader(schemas.TEXT, shapes, mark_strings)).records()
     return (
         records.select("sync_id", F.inline("leaves"))
         .groupBy(F.col("path").alias("field_path"))

@@ -4,6 +4,7 @@ Legacy text is what Python prints for a list: strings may be single-quoted, and
 spelled ``True``, ``False`` and ``None``.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import types as T
@@ -18,6 +19,12 @@ _LITERAL_REPLACEMENTS = {"'": '"', ": True": ": true", ": False": ": false"}
 _DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _ESCAPED_SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
+# The numbers that Spark's parser respells: those with a fraction or an exponent, and negative zero.
+_INEXACT_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,\]}])"
+# Unicode reserves these noncharacters for a program's own use.
+_NUMBER_MARK = "\ufdd0\ufdef\ufdd1"
+# No text can know the envelope's keys, so none can close the envelope early or open a second one.
+_OPENING, _CLOSING = secrets.token_hex(6), secrets.token_hex(6)
 
 
 def parse_whole(text: Sql, kind: T.DataType, single_quotes: bool = False) -> Sql:
@@ -26,13 +33,36 @@ def parse_whole(text: Sql, kind: T.DataType, single_quotes: bool = False) -> Sql
     ``from_json`` alone is too forgiving: it ignores whatever follows the first value and takes a lone
     object for a list. Inside an envelope that must be read to its end, it does neither.
     """
-    envelope = T.StructType().add("items", T.ArrayType(kind)).add("sealed", "boolean").add("flaw", "string")
+    envelope = T.StructType().add("content", T.MapType(T.StringType(), kind)).add("flaw", "string")
     options = f"""map('allowSingleQuotes', '{single_quotes}', 'allowNonNumericNumbers', 'false',
                       'columnNameOfCorruptRecord', 'flaw')"""
-    wrapped = f"""concat('{{"items":[', {text}, '],"sealed":true}}')"""
-    intact = "_envelope.sealed AND _envelope.flaw IS NULL AND size(_envelope.items) = 1"
+    wrapped = f"""concat('{{"content":{{"{_OPENING}":', {text}, ',"{_CLOSING}":null}}}}')"""
+    intact = f"_envelope.flaw IS NULL AND map_keys(_envelope.content) = array('{_OPENING}', '{_CLOSING}')"
     parsed = f"from_json({wrapped}, {sql_schema(envelope)}, {options})"
-    return let("_envelope", parsed, f"IF({intact}, _envelope.items[0], NULL)")
+    return let("_envelope", parsed, f"IF({intact}, map_values(_envelope.content)[0], NULL)")
+
+
+def protect_numbers(text: Sql) -> Sql:
+    """JSON or legacy text with its inexact numbers as marked strings, for :func:`restore_numbers` to undo.
+
+    Spark reads such numbers through a double, which turns ``4.50`` into ``4.5`` and can change an id.
+    Text that is not valid stays so.
+    """
+    other = rf"""[^'"\d-]++|{_DOUBLE_QUOTED}|{_SINGLE_QUOTED}|(?!{_INEXACT_NUMBER})[\d-][\d.eE+-]*+"""
+    pattern = rf"\G((?:{other})*+)({_INEXACT_NUMBER})"
+    return f"""regexp_replace({text}, {sql_string(pattern)}, '$1"{_NUMBER_MARK}$2"')"""
+
+
+def restore_numbers(value: Sql) -> Sql:
+    """A value read as text from protected JSON, with its numbers as they were written, also inside lists."""
+    pattern = f'^{_NUMBER_MARK}(.*)|"{_NUMBER_MARK}([^"]*)"'
+    return f"IF(contains({value}, '{_NUMBER_MARK}'), regexp_replace({value}, '{pattern}', '$1$2'), {value})"
+
+
+def mark_strings(text: Sql) -> Sql:
+    """JSON text with a dot at the start of every string value, so that none looks like an object when read."""
+    pattern = rf'\G((?:[^"]++|{_DOUBLE_QUOTED}(?=\s*+:))*+)"({_DOUBLE_QUOTED[1:]})'
+    return f"""regexp_replace({text}, {sql_string(pattern)}, '$1".$2')"""
 
 
 def parse_objects(text: Sql, element: T.DataType, field: str | None = None, single_quotes: bool = False) -> Sql:
@@ -100,9 +130,10 @@ def is_json_array(text: Sql) -> Sql:
 
 
 def legacy_to_json(text: Sql) -> Sql:
-    """A legacy array as compact JSON with the same fields, order and strings; null for other text."""
-    compact = parse_whole(respell_constants(text), T.StringType(), single_quotes=True)
-    return rf"IF({text} RLIKE r'^\s*\[', {let('_compact', compact, unescape_supplementary('_compact'))}, NULL)"
+    """A legacy array as compact JSON with the same fields, order, strings and numbers; null for other text."""
+    compact = parse_whole(protect_numbers(respell_constants(text)), T.StringType(), single_quotes=True)
+    restored = let("_compact", compact, unescape_supplementary(restore_numbers("_compact")))
+    return rf"IF({text} RLIKE r'^\s*\[', {restored}, NULL)"
 
 
 def replace_literally(text: Sql) -> Sql:
@@ -127,15 +158,14 @@ def leaf_paths(json_object: Sql, separator: str = "_") -> Sql:
     """
 
     def members(parent: Sql, prefix: Sql) -> Sql:
-        # A string that merely looks like an object stands quoted in its parent, so it is not found there.
-        is_object = f"""startswith(_member.value, '{{') AND contains({parent}, '":' || _member.value)"""
+        is_object = "startswith(_member.value, '{')"
         member = f"struct({prefix} || _member.key AS path, _member.value AS value, ({is_object}) IS TRUE AS nested)"
         return f"transform(map_entries(from_json({parent}, 'map<string,string>')), _member -> {member})"
 
     children = members("_field.value", f"_field.path || {sql_string(separator)}")
     one_level_down = f"flatten(transform(_fields, _field -> IF(_field.nested, {children}, array(_field))))"
     depth_bound = f"length({json_object}) - length(replace({json_object}, '{{', ''))"
-    leaves = f"""aggregate(array_repeat(0, {depth_bound}), {members(json_object, "''")},
+    leaves = f"""aggregate(array_repeat(0, {depth_bound}), {members(mark_strings(json_object), "''")},
                            (_fields, _level) -> IF(array_contains(_fields.nested, true), {one_level_down}, _fields))"""
     is_last = "NOT array_contains(slice(_leaves.path, _at + 2, size(_leaves)), _leaf.path)"
     all_distinct = "size(array_distinct(_leaves.path)) = size(_leaves)"

@@ -3,10 +3,13 @@
 import functools
 import unicodedata
 
-from ticketlake.functions.columns import Sql, sql_string
+from ticketlake.functions.columns import Sql, let, sql_string
 
 # No character beyond this one has a canonical decomposition.
 _LAST_COMPOSED = 0x2FA1D
+# Unicode numbers the Hangul syllables by their leading consonant, their vowel and their final consonant, if any.
+_FIRST_SYLLABLE, _LAST_SYLLABLE = 0xAC00, 0xD7A3
+_LEADS, _VOWELS, _FINALS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
 
 
 @functools.cache
@@ -22,11 +25,27 @@ def _base_letters() -> tuple[str, str]:
     return "".join(composed), "".join(bases)
 
 
+def _decompose_hangul(text: Sql) -> Sql:
+    def letter(letters: range, number: Sql) -> Sql:
+        return f"substring('{''.join(map(chr, letters))}', INT({number}) + 1, 1)"
+
+    syllables, endings = f"'[{chr(_FIRST_SYLLABLE)}-{chr(_LAST_SYLLABLE)}]'", len(_FINALS) + 1
+    number = f"(ascii(_character) - {_FIRST_SYLLABLE})"
+    parts = [
+        letter(_LEADS, f"{number} DIV {endings * len(_VOWELS)}"),
+        letter(_VOWELS, f"{number} DIV {endings} % {len(_VOWELS)}"),
+        letter(_FINALS, f"pmod({number} - 1, {endings})"),
+    ]
+    each = f"_character -> IF(_character RLIKE {syllables}, {' || '.join(parts)}, _character)"
+    decomposed = f"array_join(transform(regexp_extract_all(_text, '(?s).', 0), {each}), '')"
+    return let("_text", text, f"IF(_text RLIKE {syllables}, {decomposed}, _text)")
+
+
 def fold(text: Sql) -> Sql:
     """The text in lower case and without accents, whether these are precomposed or combining marks."""
     composed, bases = map(sql_string, _base_letters())
     unaccented = rf"regexp_replace(translate({text}, {composed}, {bases}), r'\p{{M}}+', '')"
-    return f"lower(IF(octet_length({text}) = length({text}), {text}, {unaccented}))"
+    return f"lower(IF(octet_length({text}) = length({text}), {text}, {_decompose_hangul(unaccented)}))"
 
 
 def words(text: Sql) -> Sql:

@@ -1,4 +1,4 @@
-SELECT * EXCLUDE (received_at, apoio, etiqueta, solicitante, responsavel, unidade, departamento, assunto),
+SELECT * EXCLUDE (received_at, solicitante, responsavel, unidade, departamento, assunto),
        solicitante.id AS solicitante_id, solicitante.nome AS solicitante_nome,
        responsavel.id AS responsavel_id, responsavel.nome AS responsavel_nome,
        unidade.id AS unidade_id, unidade.nome AS unidade_nome,

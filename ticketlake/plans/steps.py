@@ -43,8 +43,8 @@ def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_structs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scalar fields of the raw records, with nested objects flattened."""
-    return normalize.flatten_structs(load(spark, data_dir, "raw_tickets").drop("received_at", "apoio", "etiqueta"))
+    """The raw records with nested objects flattened and lists left whole."""
+    return normalize.flatten_structs(load(spark, data_dir, "raw_tickets").drop("received_at"))
 
 
 def rename_if_present(spark: SparkSession, data_dir: str) -> DataFrame:

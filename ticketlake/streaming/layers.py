@@ -34,7 +34,7 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = paging.parse_pages(use_all_cores(batch), TICKETS.json_type)
+        parsed = paging.parse_pages(use_all_cores(batch), TICKETS)
         parsed = parsed.selectExpr("*", f"{batch_id}L AS batch_id", "monotonically_increasing_id() AS copy_id")
         table = warehouse.table("arrived_pages", parsed.schema)
         parsed, seen = observed(parsed, "min(sync_id) AS first_sync")
