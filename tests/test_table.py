@@ -1,8 +1,8 @@
 import pytest
 
-from tests.support import frame, rows
+from tests.support import frame, plan_of, rows
 from ticketlake.operators.constraints import ConstraintError
-from ticketlake.scratch import materialize, scratch_folder, temporary_steps
+from ticketlake.scratch import discard, materialize, scratch_folder, temporary_steps
 from ticketlake.sinks import table as table_module
 from ticketlake.sinks.files import Files
 from ticketlake.sinks.table import Table
@@ -34,10 +34,9 @@ def test_failed_and_refused_writes_leave_the_table_as_it_was(spark, table):
     assert rows(Table(spark, table.path).read()) == [(None, "n"), (1, "a"), (2, "b")]
 
 
-@pytest.mark.parametrize("limit", [{"_MAX_PENDING_MERGES": 2}, {"_NEGLIGIBLE_BYTES": 0}], ids=["folded", "rewritten"])
-def test_merges_apply_in_order_while_old_readers_are_undisturbed(spark, table, monkeypatch, limit):
-    for name, value in limit.items():
-        monkeypatch.setattr(table_module, name, value)
+@pytest.mark.parametrize("range_bytes", [1 << 20, 1000], ids=["one range", "several ranges"])
+def test_merges_apply_in_order_while_old_readers_are_undisturbed(spark, table, monkeypatch, range_bytes):
+    monkeypatch.setattr(table_module, "_RANGE_BYTES", range_bytes)
     before, other_handle = table.read(), Table(spark, table.path)
     other_handle.version()
 
@@ -46,11 +45,35 @@ def test_merges_apply_in_order_while_old_readers_are_undisturbed(spark, table, m
     table.merge(frame(spark, SCHEMA, [(4, None)]), deleted=frame(spark, "id long", [(4,)]))
 
     assert rows(other_handle.read()) == [(None, "m"), (1, "back"), (3, "e"), (4, None)]
-    assert len(table.version().changes) < 3
-    assert table.superseded() and not {*table.superseded()} & {*table.version().rows, *table.version().changes}
+    assert table.superseded() and not {*table.superseded()} & {*table.version().paths}
     assert rows(before) == [(None, "n"), (1, "a"), (2, "b")]
 
 
+def test_merge_rewrites_only_the_touched_key_ranges_and_reads_stay_plain(large_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "_RANGE_BYTES", 60_000)
+    everything = large_spark.range(10_000).repartition(3).selectExpr("id", "md5(STRING(id)) AS name")
+    table = Table(large_spark, str(tmp_path / "a table")).create_if_absent(everything.schema, ["id"])
+    table.merge(everything)
+    before = set(table.read().inputFiles())
+
+    table.merge(frame(large_spark, SCHEMA, [(5, "x"), (20_000, "y")]), deleted=frame(large_spark, "id long", [(6,)]))
+    assert len(before) > 5 and len(before - set(table.read().inputFiles())) == 1
+    assert rows(table.read().where("id IN (5, 6, 20000)")) == [(5, "x"), (20_000, "y")]
+    (outdated,) = table.superseded()
+    assert table.read().count() == 10_000 and outdated.endswith(".parquet")
+    assert "Exchange" not in plan_of(table.read()) and "Join" not in plan_of(table.read())
+
+
+def test_appends_share_one_pointer_entry_and_skip_what_a_stop_left(spark, table):
+    for number in (3, 4, 5):
+        table.append(frame(spark, SCHEMA, [(number, "x")]))
+        table.append(frame(spark, SCHEMA, []))
+    ((log, count),) = table.version().batches.items()
+    frame(spark, SCHEMA, [(6, "never published")]).write.parquet(f"{log}/batch={count}")
+    table.append(frame(spark, SCHEMA, [(7, "x")]))
+    assert rows(table.read(), "id") == [(None,), (1,), (2,), (3,), (4,), (5,), (7,)]
+
+
 def test_empty_merge_publishes_nothing(spark, table):
     assert table.merge(frame(spark, SCHEMA, [])) == 0
     assert table.version().number == 0
@@ -68,6 +91,11 @@ def test_scratch_follows_the_session_and_removes_only_its_own_steps(spark, tmp_p
     files = Files(session, str(tmp_path))
     assert files.exists(kept.inputFiles()[0]) and not files.exists(dropped.inputFiles()[0])
 
+    discard(session.read.parquet(*kept.inputFiles()))
+    assert files.exists(kept.inputFiles()[0])
+    discard(kept)
+    assert not files.exists(kept.inputFiles()[0])
+
 
 def test_derived_table_follows_its_query_but_never_replaces_another(spark, warehouse):
     warehouse.store("numbers", spark.range(2))

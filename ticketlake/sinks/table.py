@@ -2,43 +2,49 @@
 
 Spark cannot overwrite a folder that it is reading, and a failed overwrite leaves the folder empty. So
 every write goes to a new folder, and one small pointer file then names the folders that make up the
-table. Until that file exists, readers see the old table. Nothing is ever overwritten or deleted.
-A table has one writer at a time.
+table. Until that file exists, readers see the old table. Nothing published is ever overwritten or
+deleted, and reading is always a plain Parquet scan. A table has one writer at a time.
 """
 
 import dataclasses
 import json
+import math
+import urllib.parse
 import uuid
 from collections.abc import Sequence
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlake import schemas
 from ticketlake.operators.constraints import ConstraintError, key_violations
+from ticketlake.operators.joins import narrow_to_keys
 from ticketlake.operators.merge import without_keys
 from ticketlake.scratch import observed
 from ticketlake.sinks.files import Files
 
-_MAX_PENDING_MERGES = 16
-_MAX_PENDING_SHARE = 0.25
-_NEGLIGIBLE_BYTES = 64 << 20
+# A merged table is kept in files of about this size, each holding one range of its keys.
+_RANGE_BYTES = 128 << 20
 _ACCEPTED = "accepted"
 
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """What a pointer file says: the folders of ``rows``, and of the ``changes`` to lay over them."""
+    """What a pointer file says: the folders and files of ``rows``, and how many ``batches`` each log folder has."""
 
     number: int
     schema: dict
     keys: list[str]
     rows: list[str]
-    changes: list[str]
+    batches: dict[str, int]
     notes: dict[str, Any]
 
+    @property
+    def paths(self) -> list[str]:
+        return [*self.rows, *[f"{log}/batch={batch}" for log, count in self.batches.items() for batch in range(count)]]
+
 
 class Table:
     """The table stored under ``path``. The ``notes`` of a write are published together with its rows."""
@@ -59,7 +65,7 @@ class Table:
         """
         if not self.exists():
             rows = [self._files.qualified(initial)] if initial else []
-            self._point_to(Version(0, schema.jsonValue(), list(keys), rows, changes=[], notes={}))
+            self._point_to(Version(0, schema.jsonValue(), list(keys), rows, batches={}, notes={}))
         return self
 
     def version(self, number: int | None = None) -> Version:
@@ -79,19 +85,11 @@ class Table:
 
     def is_new(self) -> bool:
         """Whether the table has never been given any rows."""
-        version = self.version()
-        return not version.rows and not version.changes
+        return not self.version().paths
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of one version. Later writes do not affect the returned DataFrame."""
-        version = version or self.version()
-        rows = self._scan(version.rows, self.schema)
-        if not version.changes:
-            return rows
-        written = self._net_changes(version).where("NOT _deleted").drop("_deleted", "_merge")
-        if not version.rows:
-            return written
-        return without_keys(rows, self._changes(version), version.keys).unionByName(written)
+        return self._scan((version or self.version()).paths, self.schema)
 
     def replace(self, df: DataFrame, check_keys: bool = False, **notes: Any) -> int:
         """Replace all rows and return their number. With ``check_keys``, a bad key refuses the write."""
@@ -104,29 +102,47 @@ class Table:
     def redefine(self, df: DataFrame, **notes: Any) -> None:
         """Replace the table's columns as well as its rows."""
         folder, _ = self._write(df)
-        self._advance(notes, schema=df.schema.jsonValue(), rows=[folder], changes=[])
+        self._advance(notes, schema=df.schema.jsonValue(), rows=[folder], batches={})
 
     def append(self, df: DataFrame, **notes: Any) -> int:
-        """Add rows whose keys, if the table has any, are new to it. Returns their number."""
-        folder, count = self._write(self._fitted(df))
+        """Add rows whose keys, if the table has any, are new to it. Returns their number.
+
+        They become the next batch of one log folder, so the pointer does not grow. Only if a write that was
+        stopped has left that batch behind is another log begun.
+        """
+        batches = self.version().batches
+        usable = (log for log in reversed(batches) if not self._files.exists(f"{log}/batch={batches[log]}"))
+        log = next(usable, self._new_folder())
+        folder, count = self._write(self._fitted(df), f"{log}/batch={batches.get(log, 0)}")
         if count:
-            self._advance(notes, rows=[*self.version().rows, folder])
+            self._advance(notes, batches=batches | {log: batches.get(log, 0) + 1})
+        else:
+            self._files.remove(folder)
         return count
 
     def merge(self, rows: DataFrame, deleted: DataFrame | None = None) -> int:
-        """Drop the rows under the keys of ``rows`` and of ``deleted``, then add ``rows``.
+        """Drop the rows under the keys of ``rows`` and of ``deleted``, then add ``rows``; returns their number.
 
-        Only the change is written, so the cost follows the batch and not the table. Merging the same
-        rows again alters nothing. Returns the number of rows and deleted keys written.
+        Only the key ranges that hold one of these keys are rewritten, together with any undersized file.
+        Merging the same rows again alters nothing.
         """
-        change = self._fitted(rows).withColumn("_deleted", F.lit(False))
-        if deleted is not None:
-            gone = deleted.select(*self.version().keys, F.lit(True).alias("_deleted"))
-            change = change.unionByName(gone, allowMissingColumns=True)
-        self._fold_changes()
-        folder, count = self._write(change.withColumn("_merge", F.lit(self.version().number).cast("long")))
-        if count:
-            self._advance({}, changes=[*self.version().changes, folder])
+        keys = self.version().keys
+        staged, count = self._write(self._fitted(rows))
+        staged_bytes = self._files.size(staged)
+        if count and self.is_new() and staged_bytes <= _RANGE_BYTES:
+            self.publish([staged])
+            return count
+
+        batch = self._scan([staged], self.schema)
+        changed = batch.select(*keys) if deleted is None else batch.select(*keys).union(deleted.select(*keys))
+        if count or deleted is not None and not self.is_new():
+            touched, touched_bytes, untouched = self._files_holding(changed)
+            merged = without_keys(self._scan(touched, self.schema), changed, keys).union(batch)
+            if (ranges := math.ceil((touched_bytes + staged_bytes) / _RANGE_BYTES)) > 1:
+                merged = merged.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
+            if count or touched:
+                self.publish([*untouched, self._write(merged)[0]])
+        self._files.remove(staged)
         return count
 
     def stage(self, df: DataFrame, reason: str) -> tuple[list[str], DataFrame]:
@@ -142,37 +158,38 @@ class Table:
 
     def publish(self, folders: Sequence[str], **notes: Any) -> None:
         """Switch the table to staged folders."""
-        self._advance(notes, rows=list(folders), changes=[])
+        self._advance(notes, rows=list(folders), batches={})
 
     def compact(self) -> None:
         """Rewrite the table as one folder of plain Parquet, which any other tool can read."""
         self.replace(self.read())
 
     def superseded(self) -> list[str]:
-        """The table's own folders that it no longer uses, to expire once nothing reads or writes them."""
+        """The table's own folders and files that it no longer uses, to expire once nothing reads or writes them."""
         version = self.version()
-        folders = [f"{self.path}/{name}" for name in self._files.names(f"{self.path}/data-*")]
-        return [old for old in folders if not any(used.startswith(old) for used in version.rows + version.changes)]
-
-    def _fold_changes(self) -> None:
-        """Keep reads cheap: join many changes into one, and rewrite the rows once changes rival them."""
+        used = {*version.rows, *version.batches}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        found = []
+        for folder in (f"{self.path}/{name}" for name in self._files.names(f"{self.path}/data-*")):
+            parts = self._files.names(f"{folder}/[^_.]*") if folder in partly_used else []
+            found += [f"{folder}/{part}" for part in parts] or [folder]
+        return [path for path in found if path not in used]
+
+    def _files_holding(self, changed: DataFrame) -> tuple[list[str], int, list[str]]:
+        """The files to rewrite for some keys, their bytes, and the other files. Only key columns are read."""
         version = self.version()
-        pending = sum(map(self._files.size, version.changes))
-        if pending > _NEGLIGIBLE_BYTES and pending > _MAX_PENDING_SHARE * sum(map(self._files.size, version.rows)):
-            self.compact()
-        elif len(version.changes) >= _MAX_PENDING_MERGES:
-            folder, _ = self._write(self._net_changes(version))
-            self._advance({}, changes=[folder])
-
-    def _changes(self, version: Version) -> DataFrame:
-        return self._scan(version.changes, schemas.struct(self.schema, _deleted=T.BooleanType(), _merge=schemas.LONG))
-
-    def _net_changes(self, version: Version) -> DataFrame:
-        changes = self._changes(version)
-        if len(version.changes) == 1:
-            return changes
-        newest_first = Window.partitionBy(*version.keys).orderBy(F.desc("_merge"))
-        return changes.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
+        if len(version.paths) == 1 and (size := self._files.size(version.paths[0])) <= _RANGE_BYTES:
+            return version.paths, size, []
+        key = F.struct(*version.keys).alias("key")
+        stored = self.read().select(key, "_metadata.file_path", "_metadata.file_size")
+        holding = narrow_to_keys(stored, changed.select(key), ["key"]).join(changed.select(key), "key", "left_semi")
+        marked = stored.withColumn("is_hit", F.lit(False)).union(holding.withColumn("is_hit", F.lit(True)))
+        is_touched = F.expr(f"any(is_hit) OR file_size < {_RANGE_BYTES // 4}")
+        # Bounded: one row per file, as in the pointer.
+        files = marked.groupBy("file_path", "file_size").agg(is_touched).collect()
+        touched = {urllib.parse.unquote(path): size for path, size, rewrite in files if rewrite}
+        untouched = [urllib.parse.unquote(path) for path, _, rewrite in files if not rewrite]
+        return list(touched), sum(touched.values()), untouched
 
     def _fitted(self, df: DataFrame, *extra: str) -> DataFrame:
         """``df`` in the table's column order. Other columns or types would corrupt it, and are refused."""
@@ -186,8 +203,8 @@ class Table:
     def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, df: DataFrame) -> tuple[str, int]:
-        folder = self._new_folder()
+    def _write(self, df: DataFrame, folder: str | None = None) -> tuple[str, int]:
+        folder = folder or self._new_folder()
         counted, written = observed(df, "count(*) AS rows")
         counted.write.parquet(folder)
         return folder, written.get["rows"]
