@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import date, datetime
 
 import pytest
@@ -7,6 +8,7 @@ from tests.support import frame, plan_of, rows
 from ticketlake import schemas
 from ticketlake.plans import fact, folder, silver
 from ticketlake.plans.lists import SupporterFormat
+from ticketlake.warehouse import Warehouse
 
 # All persons are made up.
 PEOPLE = [(10, "Ana Souza", "TI"), (20, "Bruno Lima", None), (30, None, "RH"), (31, "Davi Reis", "Compras")]
@@ -93,7 +95,12 @@ def test_withheld_candidates_are_quarantined_and_refuse_a_strict_refresh(spark,
     assert (report.valid_rows, report.withheld_rows, report.unreadable_lists) == (2, 7 + 100**2, 1)
     assert report.overlong_rows == 1 + 100**2 - 56**2
     assert rows(warehouse.read("silver"), "id_fato_chamado") == [("9-0",)]
-    listed = warehouse.read("silver_quarantine").where("id_chamado < 6")
+    listed = warehouse.read("silver_quarantine")
+    combinations = [
+        ("6-0", None, "d" * (200 + requester), ["repeated_key"] + ["too_long"] * (max(requester, assignee) > 55))
+        for requester in range(100)
+        for assignee in range(100)
+    ]
     assert rows(listed, "id_fato_chamado", "nome_apoio", "departamento_solicitante_nome", "reasons") == [
         ("1-30", "carla", "TI", ["repeated_key"]),
         ("1-30", "carla m", "TI", ["repeated_key"]),
@@ -102,9 +109,17 @@ def test_withheld_candidates_are_quarantined_and_refuse_a_strict_refresh(spark,
         ("3-0", None, "RH", ["repeated_key"]),
         ("3-0", None, "TI", ["repeated_key"]),
         ("4-0", None, "TI", ["too_long"]),
+        *combinations,
     ]
 
 
+def test_copies_of_a_person_each_give_a_candidate_when_nothing_is_broadcast(large_spark, tmp_path):
+    warehouse, copies = Warehouse(large_spark, str(tmp_path)), frame(large_spark, schemas.PEOPLE, PEOPLE[2:3] * 9)
+    silver.refresh_silver(frame(large_spark, schemas.BRONZE, [ticket(1, (30, "carla"))]), copies, warehouse)
+    listed = warehouse.read("silver_quarantine")
+    assert rows(listed, "id_fato_chamado", "departamento_apoio_nome") == [("1-30", "RH")] * 9
+
+
 def test_incremental_update_deletes_rows_and_is_safe_to_repeat(spark, warehouse, people):
     silver.refresh_silver(frame(spark, schemas.BRONZE, TICKETS[:4]), people, warehouse)
     delivered = [ticket(101, (31, "davi")), ticket(102, (31, "davi")), ticket(103, responsavel_id=41), TICKETS[3]]
@@ -136,3 +151,11 @@ def test_fact_is_built_without_shuffling_tickets_or_leaving_the_jvm(spark, data_
     assert plan.count("BroadcastHashJoin") == 3
     assert "Python" not in plan and "avaliacaoobservacao" not in plan
     assert "PushedFilters: [IsNotNull(solicitante_id)" in plan
+
+
+def test_titles_are_shuffled_once_when_the_dimension_is_too_large_to_broadcast(spark, large_spark, data_dir, capsys):
+    built = folder.silver_rows(large_spark, data_dir)
+    built.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\s+Input \[\d+]: (.*)", capsys.readouterr().out)
+    assert sum("titulo" in columns for columns in shuffled) == 1
+    assert rows(built) == rows(folder.silver_rows(spark, data_dir))

@@ -1,6 +1,6 @@
 """Joins of a large table to a dimension that may itself be large, on keys that may be hot."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +58,6 @@ def lookup(
     dimension: DataFrame,
     dimension_key: str,
     spread_by: Sequence[str],
-    key_source: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """:func:`lookup_join` to one dimension in several ``roles``, each with its key column in the facts.
 
@@ -73,7 +72,7 @@ def lookup(
         for key, side in sides.items():
             facts = facts.join(F.broadcast(side), key, "left")
         return facts
-    hot_keys = find_hot_keys_of_each(key_source() if key_source else facts, [[key] for key in sides])
+    hot_keys = find_hot_keys_of_each(facts, [[key] for key in sides])
     for (key, side), is_hot in zip(sides.items(), hot_keys):
         facts = salted_join(facts, side, [key], spread_by, is_hot)
     return facts

@@ -14,6 +14,8 @@ from ticketlake.functions.columns import quote
 MIN_ROWS_SETTING = "spark.ticketlake.skew.minRows"
 _DEFAULT_MIN_ROWS = 10_000
 _BYTES_PER_NARROW_ROW = 16
+# Sizes are estimated from compressed files, and rows take several times that in memory.
+_INFLATION = 4
 _MIN_PARTS, _MAX_PARTS = 32, 512
 _SKETCH_COUNTERS_PER_PART = 16
 _MIN_BYTES_PER_TASK, _SMALL_BYTES_PER_CORE = 64 << 10, 2 << 20
@@ -34,7 +36,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the broadcast limit. Not for exploded rows, which the estimate ignores."""
-    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
+    return _INFLATION * estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
 def split_count(spark: SparkSession) -> int:

@@ -7,7 +7,6 @@ row without a shuffle of the fact, and without ever multiplying it.
 """
 
 import dataclasses
-from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -22,9 +21,9 @@ from ticketlake.helpdesk import STATUS_LABELS, SYSTEM_ACCOUNTS, UNKNOWN_STATUS_L
 from ticketlake.operators.constraints import exceeds_lengths
 from ticketlake.operators.filters import exclude_ids, exclude_ids_keep_null
 from ticketlake.operators.joins import bloom_semi_join, lookup, lookup_join
-from ticketlake.operators.skew import fits_broadcast, planning_sample
-from ticketlake.plans.lists import SupporterFormat, distinct_supporters
-from ticketlake.scratch import materialize
+from ticketlake.operators.skew import fits_broadcast, planning_sample, split_count
+from ticketlake.plans.lists import SupporterFormat, distinct_supporters, supporter_entries
+from ticketlake.scratch import materialize, materialize_with
 
 # What silver shows where neither the dimension nor the ticket has a value.
 UNKNOWN_DATE = date(1900, 1, 1)
@@ -43,7 +42,8 @@ BRONZE_COLUMNS_USED = [
     name for name in schemas.BRONZE.names if name in (*schemas.SILVER.names, "apoio", "aberto", "resolvido")
 ]
 
-_MAX_ROWS_LISTED_PER_PERSON = 8
+# Up to this many people rows for one person, their candidates are too few to be worth spreading over tasks.
+_SLIGHT_FAN_OUT = 4
 
 
 class Role(NamedTuple):
@@ -59,6 +59,8 @@ ROLES = {
     "assignee": Role("responsavel_id", "responsavel_nome", "departamento_responsavel_nome"),
     "supporter": Role("id_pessoa_apoio", "nome_apoio", "departamento_apoio_nome"),
 }
+_FLAGS = ["shares_key", "unreadable_list"]
+_N_CANDIDATES = " * ".join(f"coalesce({name}_n_rows, 1)" for name in ROLES) + " AS n_candidates"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -80,9 +82,7 @@ def assess(bronze: DataFrame, people: DataFrame, rules: SilverRules = SilverRule
     ``withheld_for`` is ``repeated_key``, ``too_long`` or null. ``n_candidates`` is the number of ways
     to match the row's persons; where a person is ambiguous, the row keeps the ticket's own values.
     """
-    facts = project_fact(included_entries(bronze, rules), "shares_key", "unreadable_list")
-    persons = _one_row_per_person(people, rules)
-    described = describe_people(facts, persons, key_source=lambda: included_entries(planning_sample(bronze), rules))
+    described = _prefer_people(_with_people(bronze, _one_row_per_person(people, rules), rules), *_FLAGS, _N_CANDIDATES)
     verdict = f"CASE WHEN shares_key OR n_candidates > 1 THEN 'repeated_key' WHEN {_IS_OVERLONG} THEN 'too_long' END"
     return described.selectExpr("* EXCEPT (shares_key)", f"{verdict} AS withheld_for")
 
@@ -132,63 +132,81 @@ def project_fact(entries: DataFrame, *carried: str) -> DataFrame:
     return entries.selectExpr(*projection([*schemas.SILVER.names, *carried], derived))
 
 
-def describe_people(
-    facts: DataFrame, dimension: DataFrame, key_source: Callable[[], DataFrame] | None = None
-) -> DataFrame:
-    """Look up the three roles and prefer the dimension's names and departments to those on the row.
+def mentions(tickets: DataFrame, rules: SilverRules = SilverRules()) -> DataFrame:
+    """``id_chamado`` and ``id_pessoa`` of every person on the silver rows of a ticket, once each."""
+    included = exclude_ids(tickets, ["solicitante_id", "responsavel_id"], rules.excluded_ids)
+    supporters = f"coalesce({supporter_entries(rules.supporters)}.id_pessoa_apoio, array())"
+    persons = f"array_compact(array_union(array(solicitante_id, responsavel_id), {supporters}))"
+    return included.selectExpr(schemas.TICKET_KEY, f"explode({persons}) AS id_pessoa")
 
-    A dimension row stands for ``n_rows`` people rows, and a result row for ``n_candidates`` candidates.
-    """
-    described = {"n_candidates": " * ".join(f"coalesce({name}_n_rows, 1)" for name in ROLES)}
-    for name, role in ROLES.items():
-        person = labels.canonical_name(f"{name}_nome_oficial", role.name)
-        department = labels.canonical_name(f"{name}_departamento_nome", role.department)
-        if name == "supporter":
-            described[role.name] = labels.guarded_fallback(role.key, person, UNKNOWN_SUPPORTER_NAME)
-            described[role.department] = labels.guarded_fallback(role.key, department, UNKNOWN_SUPPORTER_DEPARTMENT)
-        else:
-            described[role.name] = person
-            described[role.department] = labels.default_label(department, UNKNOWN_DEPARTMENT)
-    keys = {name: role.key for name, role in ROLES.items()}
-    joined = lookup(facts, keys, dimension, "id_pessoa", [schemas.TICKET_KEY], key_source)
-    return joined.selectExpr(*projection([*facts.columns, "n_candidates"], described))
 
+class AmbiguousPeople(NamedTuple):
+    """The ``rows`` of the persons that have several, each with a ``row_id``, and the ``most`` that one has."""
 
-def ambiguous_people(people: DataFrame) -> DataFrame:
-    """The rows of the persons that have several, computed now.
+    rows: DataFrame
+    most: int
 
-    A person with very many would multiply their tickets beyond use. Those rows are given as one
-    counted example for each outcome of the length checks, which keeps every candidate count exact.
-    """
-    variants = people.groupBy(*schemas.PEOPLE.names).agg(F.expr("count(*) AS copies"))
-    repeated = people.groupBy("id_pessoa").agg(F.expr("count(*) AS n")).where("n > 1")
-    rows = lookup_join(variants, repeated, ["id_pessoa"], schemas.PEOPLE.names, "inner", key_source=people)
-    is_listed = f"n <= {_MAX_ROWS_LISTED_PER_PERSON}"
-    variant = "struct(nome_oficial, departamento_nome)"
-    length_checks = f"struct(length(nome_oficial) > {_LABEL_WIDTH}, length(departamento_nome) > {_LABEL_WIDTH})"
-    weights = f"IF({is_listed}, array_repeat(1L, INT(copies)), array(copies))"
-    return materialize(
-        rows.groupBy("id_pessoa", "n", F.expr(f"IF({is_listed}, {variant}, NULL)"), F.expr(length_checks))
-        .agg(F.expr(f"min({variant}) AS example"), F.expr("sum(copies) AS copies"))
-        .selectExpr("id_pessoa", "example.*", f"explode({weights}) AS n_rows")
-    )
 
+def ambiguous_people(people: DataFrame) -> AmbiguousPeople:
+    """Computed now, so that it can run beside the fact."""
+    repeated = people.groupBy("id_pessoa").agg(F.expr("count(*) AS n_rows")).where("n_rows > 1")
+    rows = lookup_join(people.select(*schemas.PEOPLE.names), repeated, ["id_pessoa"], schemas.PEOPLE.names, "inner")
+    rows, found = materialize_with(rows.withColumn("row_id", F.monotonically_increasing_id()), "max(n_rows) AS most")
+    return AmbiguousPeople(rows, found["most"] or 1)
 
-def withheld_candidates(withheld: DataFrame, ambiguous: DataFrame) -> DataFrame:
-    """Every candidate behind withheld rows, given the :func:`ambiguous_people`, with all its ``reasons``."""
+
+def withheld_candidates(withheld: DataFrame, ambiguous: AmbiguousPeople) -> DataFrame:
+    """Every candidate behind withheld rows, each on a row of its own with all its ``reasons``.
+
+    Each role multiplies the rows again, so they are dealt out anew before each lookup.
+    """
+    candidates, identity = withheld.selectExpr(*schemas.SILVER.names, "withheld_for"), [schemas.FACT_KEY]
+    for name, role in ROLES.items():
+        if ambiguous.most > _SLIGHT_FAN_OUT:
+            candidates = candidates.repartition(split_count(withheld.sparkSession), *identity)
+        candidates = lookup(candidates, {name: role.key}, ambiguous.rows, "id_pessoa", identity)
+        identity = [*identity, f"{name}_row_id"]
     reasons = f"array_compact(array(nullif(withheld_for, 'too_long'), IF({_IS_OVERLONG}, 'too_long', NULL)))"
-    facts = withheld.selectExpr(*schemas.SILVER.names, "withheld_for")
-    candidates = describe_people(facts, ambiguous)
-    return candidates.selectExpr("* EXCEPT (withheld_for)", f"{reasons} AS reasons")
+    return _prefer_people(candidates, "withheld_for").selectExpr("* EXCEPT (withheld_for)", f"{reasons} AS reasons")
 
 
 def people_for(tickets: DataFrame, people: DataFrame, rules: SilverRules = SilverRules()) -> DataFrame:
     """At least the people rows that ``tickets`` mention, so that a few tickets do not shuffle them all."""
     if fits_broadcast(people):
         return people
-    keys = ", ".join(role.key for role in ROLES.values())
-    mentioned = included_entries(tickets, rules).selectExpr(f"explode(array({keys})) AS id_pessoa")
-    return materialize(bloom_semi_join(people, mentioned, "xxhash64(id_pessoa)"))
+    return materialize(bloom_semi_join(people, mentions(tickets, rules), "xxhash64(id_pessoa)"))
+
+
+def _with_people(bronze: DataFrame, persons: DataFrame, rules: SilverRules) -> DataFrame:
+    """The projected facts, with the columns of their ``persons`` as ``<role>_<column>``.
+
+    A dimension that is too large to broadcast is joined to bare ids, for all roles at once. Each ticket
+    then receives its persons in one map before it is exploded, so its text is shuffled a single time.
+    """
+    keys, ticket = {name: role.key for name, role in ROLES.items()}, schemas.TICKET_KEY
+    if fits_broadcast(persons):
+        return lookup(project_fact(included_entries(bronze, rules), *_FLAGS), keys, persons, "id_pessoa", [ticket])
+    sampled, values = mentions(planning_sample(bronze), rules), persons.drop("id_pessoa").columns
+    found = lookup_join(mentions(bronze, rules), persons, ["id_pessoa"], [ticket], "inner", key_source=sampled)
+    by_id = F.map_from_entries(F.collect_set(F.struct("id_pessoa", F.struct(*values))))
+    tickets = bronze.join(found.groupBy(ticket).agg(by_id.alias("persons")).hint("merge"), ticket, "left")
+    looked_up = [f"persons[{key}].{value} AS {name}_{value}" for name, key in keys.items() for value in values]
+    return project_fact(included_entries(tickets, rules), *_FLAGS, "persons").selectExpr("*", *looked_up)
+
+
+def _prefer_people(facts: DataFrame, *further: str) -> DataFrame:
+    """Silver's columns with the looked-up names and departments in place of those on the row, where there are any."""
+    described = {}
+    for name, role in ROLES.items():
+        person = labels.canonical_name(f"{name}_nome_oficial", role.name)
+        department = labels.canonical_name(f"{name}_departamento_nome", role.department)
+        if name == "supporter":
+            described[role.name] = labels.guarded_fallback(role.key, person, UNKNOWN_SUPPORTER_NAME)
+            described[role.department] = labels.guarded_fallback(role.key, department, UNKNOWN_SUPPORTER_DEPARTMENT)
+        else:
+            described[role.name] = person
+            described[role.department] = labels.default_label(department, UNKNOWN_DEPARTMENT)
+    return facts.selectExpr(*projection(schemas.SILVER.names, described), *further)
 
 
 def _one_row_per_person(people: DataFrame, rules: SilverRules) -> DataFrame:

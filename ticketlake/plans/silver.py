@@ -64,8 +64,8 @@ def refresh_silver(
     )
     candidates, set_aside = observed(
         withheld_candidates(withheld, ambiguous),
-        "coalesce(sum(n_candidates), 0) AS withheld_rows",
-        "coalesce(sum(IF(array_contains(reasons, 'too_long'), n_candidates, 0)), 0) AS overlong_rows",
+        "count(*) AS withheld_rows",
+        "count_if(array_contains(reasons, 'too_long')) AS overlong_rows",
     )
     _quarantine(warehouse, candidates).replace(candidates)
 
@@ -73,7 +73,7 @@ def refresh_silver(
     log.info("%s", report)
     if strict and report.withheld_rows:
         raise RefreshRefusedError(report)
-    silver.publish(folders)
+    silver.publish(folders, rules=_noted(rules))
     return report
 
 
@@ -82,8 +82,12 @@ def replace_tickets(
 ) -> DataFrame:
     """Replace all silver rows of the given tickets, one bronze row each, and return their new rows.
 
-    A ticket that gives no row any more loses its rows. ``tickets`` is read more than once.
+    A ticket that gives no row any more loses its rows. ``tickets`` is read more than once. Rules other
+    than those that the table was built with are refused.
     """
+    built_with = warehouse.silver().version().notes.get("rules", _noted(rules))
+    if built_with != _noted(rules):
+        raise ConstraintError(f"silver was built with other rules: {built_with}")
     people = people_for(tickets, people, rules)
     assessed, ambiguous = side_by_side(
         warehouse.spark, lambda: materialize(assess(tickets, people, rules)), lambda: ambiguous_people(people)
@@ -109,3 +113,7 @@ def update_silver(
 
 def _quarantine(warehouse: Warehouse, candidates: DataFrame) -> Table:
     return warehouse.table("silver_quarantine", candidates.schema, [schemas.TICKET_KEY])
+
+
+def _noted(rules: SilverRules) -> dict:
+    return {"excluded_ids": sorted(set(rules.excluded_ids)), **dataclasses.asdict(rules.supporters)}

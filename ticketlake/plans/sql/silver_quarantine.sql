@@ -1,5 +1,4 @@
--- Holds while no person has so many people rows that the quarantine counts them in place of listing them.
 WITH entries AS {{ticket_supporters}}
-SELECT * EXCLUDE (entry, repeated, overlong), 1::BIGINT AS n_candidates,
+SELECT * EXCLUDE (entry, repeated, overlong),
        concat_ws(',', if(repeated, 'repeated_key', NULL), if(overlong, 'too_long', NULL)) AS reasons
 FROM {{fact_candidates}} WHERE repeated OR overlong
