@@ -62,6 +62,25 @@ def test_subject_with_nothing_to_learn(spark, tmp_path, opened, predicted):
     ]
 
 
+def test_splits_and_labels_at_their_borders(spark, tmp_path):
+    cut, now, tick = datetime(2024, 7, 1), datetime(2025, 1, 1), timedelta(microseconds=1)
+    due = cut + timedelta(hours=36)
+    columns = ["id_chamado", "aberto", "resolverestipulado", "resolvido", "concluido"]
+    given = [
+        (1, cut - timedelta(hours=12), due, due, None),
+        (2, cut - tick, due, None, due + tick),
+        (3, cut, now - tick, None, None),
+        (4, cut - tick, now, cut - tick, None),
+        (5, cut, None, cut - tick, None),
+        (6, None, due, due, None),
+    ]
+    tickets = frame(spark, schemas.BRONZE, [dict(zip(columns, ticket)) for ticket in given])
+    breaches = predictors.predict_deadline_breach(tickets, str(tmp_path / "breach"))
+    durations = predictors.predict_resolution_time(tickets, str(tmp_path / "time"))
+    assert [row[1:3] for row in rows(breaches)] == [(True, False), (True, True), (False, True), (False, None)]
+    assert [row[1:3] for row in rows(durations)] == [(True, 48), (False, None), (False, None), (True, 0), (False, None)]
+
+
 def test_risk_with_a_single_outcome(spark, tmp_path):
     tickets = [{"id_chamado": 1, "aberto": EARLY, "avaliacaonota": "5", "avaliacaoobservacao": "!"}, {"id_chamado": 2}]
     scored = predictors.predict_low_rating(frame(spark, schemas.BRONZE, tickets), str(tmp_path / "model"))
@@ -117,3 +136,12 @@ def test_topics_separate_planted_themes(spark):
     )
     printer, password, no_theme = ("impressora papel", 6, 1.0), ("bloqueada senha", 4, 0.25), (None, None, None)
     assert [row[1:] for row in found] == [printer] * 6 + [password] * 4 + [no_theme] * 2
+
+
+def test_the_most_common_problem_is_a_theme_and_no_recurring_word_is_dropped(spark):
+    # Each of the other titles shares ten made-up words with just one more: 9,000 words in all.
+    titles = ["Impressora sem papel"] * 200 + [" ".join(f"abc{n // 2}x{k}" for k in range(10)) for n in range(1800)]
+    tickets = frame(spark, "id_chamado long, titulo string, assunto_id string", enumerate(titles))
+    found = rows(topics.title_topics(tickets, topics=8), "id_chamado", "topic", "topic_words")
+    assert {row[2] for row in found[:200]} == {"impressora papel"}
+    assert all(topic is not None for _, topic, _ in found)

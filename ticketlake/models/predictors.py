@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -25,25 +25,29 @@ from ticketlake.scratch import materialize_with
 
 DEFAULT_TRAIN_UNTIL = datetime(2024, 7, 1)
 
-# The size of a model does not grow with the data.
-_MAX_FEATURES = 1 << 15
+# All tokens are hashed into this many features, so a model does not grow with the data.
+_FEATURES = 1 << 15
 _MAX_LOG_HOURS = 20
 _CLASS_TOKEN_WEIGHT = 3
 _PRIOR_TICKETS = 25
+_WORD_SMOOTHING = 0.01
 
 
 @dataclasses.dataclass(frozen=True)
 class Predictor:
     """How to describe a ticket, fit a model to labelled tickets, and read its output.
 
-    ``untrained`` is the prediction for when there is nothing to learn from.
+    ``untrained`` is the prediction for when there is nothing to learn from. A regression runs until its loss
+    changes by less than ``tolerance``; ``max_iterations`` only guards against one that never does.
     """
 
     output: str
     tokens: Callable[[], Sql]
-    fit: Callable[[DataFrame, int], PipelineModel]
+    fit: Callable[[DataFrame, dict], PipelineModel]
     read_output: Callable[[], Column]
     untrained: Sql
+    tolerance: float = 1e-5
+    max_iterations: int = 1000
 
     def train_and_score(self, labelled: DataFrame, label: str, model_path: str) -> DataFrame:
         """Fit to the ``is_train`` tickets, store the model at a new path, and score all tickets."""
@@ -53,7 +57,8 @@ class Predictor:
         )
         if not found["training_rows"]:
             return examples.selectExpr(*columns, f"{self.untrained} AS {self.output}")
-        model = self.fit(examples.where("is_train").selectExpr("tokens", f"{label} AS answer"), found["training_rows"])
+        solver = {**_penalty(found["training_rows"]), "tol": self.tolerance, "maxIter": self.max_iterations}
+        model = self.fit(examples.where("is_train").selectExpr("tokens", f"{label} AS answer"), solver)
         model.save(model_path)
         # The stored copy is used: the fitted one drags its training summary, and the session, into tasks.
         return self._apply(model_path, examples)
@@ -92,35 +97,28 @@ def _opening_tokens() -> Sql:
 
 
 def _hashed(*stages) -> Pipeline:
-    return Pipeline(stages=[HashingTF(inputCol="tokens", outputCol="features", numFeatures=_MAX_FEATURES), *stages])
+    return Pipeline(stages=[HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES), *stages])
 
 
 def _penalty(rows: int) -> dict:
     """Shrink each weight as if a fixed number of tickets spoke against it, which silences rare tokens."""
-    return {"regParam": _PRIOR_TICKETS / rows, "standardization": False, "maxIter": 20, "tol": 1e-4}
-
-
-def _fit_category(training: DataFrame, rows: int) -> PipelineModel:
-    # The constant token keeps the vocabulary from ever being empty.
-    training = training.withColumn("tokens", F.expr("array_append(tokens, '#')"))
-    min_titles_per_word = min(1 + rows // 400, 10)
-    stages = [
-        StringIndexer(inputCol="answer", outputCol="label"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_FEATURES, minDF=min_titles_per_word),
-        NaiveBayes(smoothing=0.3),
-    ]
-    indexer, vocabulary, bayes = Pipeline(stages=stages).fit(training).stages
+    return {"regParam": _PRIOR_TICKETS / rows, "standardization": False}
+
+
+def _fit_category(training: DataFrame, _: dict) -> PipelineModel:
+    counting = _hashed(StringIndexer(inputCol="answer", outputCol="label"), NaiveBayes(smoothing=_WORD_SMOOTHING))
+    hashing, indexer, bayes = counting.fit(training).stages
     names = IndexToString(inputCol="prediction", outputCol="category", labels=indexer.labels)
-    return PipelineModel([vocabulary, bayes, names])
+    return PipelineModel([hashing, bayes, names])
 
 
-def _fit_risk(training: DataFrame, rows: int) -> PipelineModel:
-    regression = LogisticRegression(family="binomial", **_penalty(rows))
+def _fit_risk(training: DataFrame, solver: dict) -> PipelineModel:
+    regression = LogisticRegression(family="binomial", **solver)
     return _hashed(regression).fit(training.withColumn("label", F.expr("DOUBLE(answer)")))
 
 
-def _fit_log_hours(training: DataFrame, rows: int) -> PipelineModel:
-    regression = LinearRegression(solver="l-bfgs", **_penalty(rows))
+def _fit_log_hours(training: DataFrame, solver: dict) -> PipelineModel:
+    regression = LinearRegression(solver="l-bfgs", **solver)
     return _hashed(regression).fit(training.withColumn("label", F.log1p("answer")))
 
 

@@ -1,65 +1,77 @@
 """Recurring themes in ticket titles, found without looking at the subject catalogue."""
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import sql_string
 from ticketlake.functions.text import words
+from ticketlake.operators.joins import lookup_join
 from ticketlake.schemas import TICKET_KEY
 from ticketlake.scratch import materialize, materialize_with
 
-_MAX_VOCABULARY = 1 << 13
-_MIN_TITLES_PER_WORD = 3
-_MAX_SHARE_PER_WORD = 0.05
-_MIN_TITLES_FOR_BOILERPLATE = 50
 _WORDS_PER_TOPIC = 5
+# A word that every title has still weighs this much, so that no title is the zero vector.
+_LEAST_WEIGHT = 0.01
 
 
-def title_topics(bronze: DataFrame, topics: int = 64, seed: int = 7) -> DataFrame:
+def title_topics(
+    bronze: DataFrame,
+    topics: int = 64,
+    dimensions: int = 1 << 12,
+    tolerance: float = 1e-4,
+    max_iterations: int = 300,
+    seed: int = 7,
+) -> DataFrame:
     """Each ticket's theme, with the theme's typical words, by spherical k-means on the titles' words.
 
-    ``main_subject_share`` is the part of a theme's tickets under its most common subject. A low share
-    marks a problem that cuts across the catalogue. Titles without a recurring word have no theme.
+    Every word that two titles have counts, weighted by its inverse document frequency and hashed into
+    ``dimensions``. Training ends when no centre moves more than ``tolerance``; ``max_iterations`` only guards
+    against a cycle. ``main_subject_share`` is the part of a theme's tickets under its most common subject. A low
+    share marks a problem that cuts across the catalogue. Titles without a recurring word have no theme.
     """
-    stop_words = words(sql_string(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
-    tokens = f"array_except(filter({words('titulo')}, word -> word RLIKE '[a-z]{{3}}'), {stop_words})"
-    titles, found = materialize_with(bronze.selectExpr(TICKET_KEY, "assunto_id", f"{tokens} tokens"), "count(*) AS n")
-    vocabulary = _recurring_words(titles, max(_MAX_SHARE_PER_WORD * found["n"], _MIN_TITLES_FOR_BOILERPLATE))
-    has_theme = F.expr(f"exists(tokens, word -> word IN ({', '.join(map(sql_string, ['', *vocabulary]))}))")
-    themed = titles.where(~has_theme).selectExpr(
-        TICKET_KEY, "assunto_id", "INT(NULL) AS topic", "STRING(NULL) AS topic_words"
-    )
-    if vocabulary:
-        themed = materialize(themed.union(_cluster(titles.where(has_theme), vocabulary, topics, seed)))
+    titles, found = materialize_with(_recurring_words(bronze), "count(*) AS titles")
+    if found["titles"]:
+        means = KMeans(k=topics, distanceMeasure="cosine", tol=tolerance, maxIter=max_iterations, seed=seed)
+        themed = materialize(_cluster(titles, dimensions, means))
+    else:
+        themed = titles.withColumn("topic", F.lit(0))
 
-    themes = (
-        themed.groupBy("topic", "assunto_id")
-        .count()
-        .groupBy("topic")
-        .agg(F.expr("sum(count) AS topic_tickets"), F.expr("max(count) / sum(count) AS main_subject_share"))
-    )
+    by_subject = themed.groupBy("topic", "assunto_id").count().groupBy("topic")
+    sizes = by_subject.agg(F.expr("sum(count) AS topic_tickets"), F.expr("max(count) / sum(count) main_subject_share"))
     # Bounded: one row per theme.
-    described = themed.join(F.broadcast(themes), "topic", "left")
-    return described.select(TICKET_KEY, "topic", "topic_words", "topic_tickets", "main_subject_share")
+    themes = F.broadcast(_typical_words(themed, found["titles"]).join(sizes, "topic"))
+    tickets = bronze.select(TICKET_KEY).join(themed, TICKET_KEY, "left").join(themes, "topic", "left")
+    return tickets.select(TICKET_KEY, "topic", "topic_words", "topic_tickets", "main_subject_share")
 
 
-def _recurring_words(titles: DataFrame, max_titles: float) -> list[str]:
-    """The model's vocabulary: the most frequent words, short of boilerplate such as "urgent"."""
-    counts = titles.select(F.explode("tokens").alias("word")).groupBy("word").count()
-    recurring = counts.where(F.col("count").between(_MIN_TITLES_PER_WORD, max_titles))
-    return [row.word for row in recurring.orderBy(F.desc("count"), "word").take(_MAX_VOCABULARY)]
+def _recurring_words(bronze: DataFrame) -> DataFrame:
+    """The tickets whose title shares a word with another, with all such words as ``tokens``."""
+    stop_words = words(sql_string(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
+    tokens = f"array_except(filter({words('titulo')}, word -> word RLIKE '[a-z]{{3}}'), {stop_words})"
+    uses = materialize(bronze.selectExpr(TICKET_KEY, "assunto_id", f"explode({tokens}) AS word"))
+    recurring = lookup_join(uses, uses.groupBy("word").count().where("count > 1"), ["word"], [TICKET_KEY], "left_semi")
+    return recurring.groupBy(TICKET_KEY, "assunto_id").agg(F.collect_list("word").alias("tokens"))
 
 
-def _cluster(titles: DataFrame, vocabulary: list[str], topics: int, seed: int) -> DataFrame:
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(titles)
-    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=8, seed=seed, predictionCol="topic").fit(vectors)
+def _cluster(titles: DataFrame, dimensions: int, means: KMeans) -> DataFrame:
+    counted = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=dimensions, binary=True).transform(titles)
+    weights = IDF(inputCol="counts").fit(counted).idf + _LEAST_WEIGHT
+    vectors = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features").transform(counted)
+    return means.fit(vectors).transform(vectors).selectExpr(*titles.columns, "prediction AS topic")
 
-    def typical_words(centre: np.ndarray) -> str:
-        heaviest = np.argsort(-centre, kind="stable")[:_WORDS_PER_TOPIC]
-        return " ".join(vocabulary[at] for at in heaviest if centre[at] >= centre.max() / 5)
 
-    topic_words = ", ".join(sql_string(typical_words(centre)) for centre in model.clusterCenters())
-    return model.transform(vectors).selectExpr(TICKET_KEY, "assunto_id", "topic", f"elt(topic + 1, {topic_words})")
+def _typical_words(themed: DataFrame, n_titles: int) -> DataFrame:
+    """The heaviest words of each theme's centre."""
+    uses = themed.select("topic", F.explode("tokens").alias("word")).groupBy("topic", "word").count()
+    rarity = F.log((n_titles + 1) / (F.sum("count").over(Window.partitionBy("word")) + 1)) + _LEAST_WEIGHT
+    heaviest_first = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")
+    return (
+        uses.withColumn("weight", F.col("count") * rarity)
+        .withColumn("place", F.row_number().over(heaviest_first))
+        .where(f"place <= {_WORDS_PER_TOPIC}")
+        .groupBy("topic")
+        .agg(F.expr("sort_array(collect_list(struct(place, weight, word))) AS top"))
+        .selectExpr("topic", "array_join(filter(top, one -> 5 * one.weight >= top[0].weight).word, ' ') topic_words")
+    )

@@ -1,7 +1,7 @@
 """Graph algorithms as joins and aggregations over edge tables with BIGINT nodes.
 
-Each step is written to the shared folder, so a lost executor costs one step and not the whole run.
-Hubs are aggregated inside each task and salted in the joins.
+Each step is written to the shared folder, so a lost executor costs one step and not the whole run, and
+is removed once the next one stands. Hubs are aggregated inside each task and salted in the joins.
 """
 
 import itertools
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators.joins import lookup, lookup_join, salted_join
 from ticketlake.operators.skew import find_hot_keys
-from ticketlake.scratch import materialize, materialize_with
+from ticketlake.scratch import discard, materialize, materialize_with
 
 _ITERATIONS_PER_PLAN = 4
 
@@ -27,8 +27,11 @@ def connected_components(edges: DataFrame, edges_per_piece: int = 1 << 20) -> Da
     shrinks the graph by at least a constant factor, even along a long chain.
     """
     merges: list[DataFrame] = []
+    spent: list[DataFrame] = []
     for step in itertools.count():
         edges, totals = materialize_with(edges.hint("rebalance"), "count(*) AS edges")
+        discard(*spent)
+        spent = [edges]
         if merges and not totals["edges"]:
             break
         choices = _local_leaders(edges, step, edges_per_piece).groupBy("node")
@@ -38,11 +41,13 @@ def connected_components(edges: DataFrame, edges_per_piece: int = 1 << 20) -> Da
         ends = ["least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b"]
         edges = renamed.selectExpr(*ends).where("a != b").distinct()
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
+    labels = merges[-1]
+    for earlier in reversed(merges[:-1]):
         followed = lookup_join(earlier, labels.toDF("leader", "root"), ["leader"], ["node"])
         labels = followed.selectExpr("node", "coalesce(root, leader) AS leader")
-    labels = materialize(labels) if merges else labels
+    if len(merges) > 1:
+        labels, spent = materialize(labels), spent + merges
+    discard(*spent)
     components = labels.groupBy("leader").agg(F.expr("min(node) AS component"), F.expr("count(*) AS component_size"))
     return lookup_join(labels, components, ["leader"], ["node"]).drop("leader")
 
@@ -107,6 +112,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     is_hot = find_hot_keys(links, ["source"])
     scores = everyone.selectExpr("node", f"{uniform} AS score")
     received = F.expr(f"{1 - damping}D * {uniform} + {damping}D * sum(share * score) AS score")
+    stored = scores
     for iteration in range(1, iterations + 1):
         # A merge join reuses the partitioning that the scores already have, and one shuffle of the links.
         senders = scores.toDF("source", "score").hint("merge")
@@ -114,16 +120,19 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         scores = passed.groupBy("node").agg(received)
         if iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
+            discard(stored)
+            stored = scores
     return scores.where(f"node != {pool}")
 
 
-def modularity_communities(edges: DataFrame, passes: int = 4) -> DataFrame:
+def modularity_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Each node on an undirected edge ``(a, b, weight)`` with its ``strength`` and its ``community``.
 
     The local-moving phase of the Louvain method, with all nodes moving at once: in each pass a node
     joins the neighbouring community that gains the most modularity. In the first pass nodes only move
-    towards stronger ones, so that two never just swap places. A community is named by its smallest
-    node. With integer weights, the same graph always gives the same split.
+    towards stronger ones, so that two never just swap places. Passes go on until one raises the modularity
+    by less than ``tolerance``, and the best split is kept. A community is named by its smallest node. With
+    integer weights, the same graph always gives the same split.
     """
     both_ways = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight"))
     members, totals = materialize_with(
@@ -139,7 +148,12 @@ def modularity_communities(edges: DataFrame, passes: int = 4) -> DataFrame:
     gain = f"weight - strength * DOUBLE(community_strength - IF(is_own, strength, 0)) / {totals['strength']}"
     best = F.expr(f"min(struct(-({gain}), community, community_strength)) AS best")
     uphill = "best.community_strength > strength OR best.community_strength = strength AND best.community < node"
-    for number in range(passes):
+    exact_sums = (
+        "sum(IF(is_own, weight, 0)) AS inner",
+        "sum(IF(is_own, CAST(strength AS DECIMAL(18)) * community_strength, 0)) AS expected",
+    )
+    kept, highest, steps = members, -1.0, []
+    for number in itertools.count():
         strengths = members.groupBy("community").agg(F.expr("sum(strength) AS community_strength"))
         ties = (
             lookup_join(options, members.selectExpr("node AS neighbour", "community"), ["neighbour"], ["node"])
@@ -147,8 +161,18 @@ def modularity_communities(edges: DataFrame, passes: int = 4) -> DataFrame:
             .agg(F.expr("sum(weight) AS weight"), F.expr("any(node = neighbour) AS is_own"))
         )
         rated = lookup_join(ties, strengths, ["community"], ["node"], key_source=members)
-        chosen = rated.groupBy("node", "strength").agg(best)
+        chosen, sums = materialize_with(
+            rated.groupBy("node", "strength").agg(best, *map(F.expr, exact_sums)),
+            "coalesce(sum(inner), 0) AS inner",
+            "coalesce(DOUBLE(sum(expected)), 0) AS expected",
+        )
+        modularity = (sums["inner"] - sums["expected"] / totals["strength"]) / totals["strength"]
+        if modularity < highest + tolerance:
+            break
+        discard(*steps[:-1])
+        kept, highest, steps = members, modularity, [*steps[-1:], chosen]
         move = "best.community" if number else f"IF({uphill}, best.community, node)"
-        members = materialize(chosen.selectExpr("node", "strength", f"{move} AS community"))
+        members = chosen.selectExpr("node", "strength", f"{move} AS community")
+    members = members if modularity > highest else kept
     names = members.groupBy("community").agg(F.expr("min(node) AS smallest"))
     return lookup_join(members, names, ["community"], ["node"]).selectExpr("node", "strength", "smallest AS community")
