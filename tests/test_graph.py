@@ -1,12 +1,15 @@
 import itertools
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
 import pytest
 
-from tests.support import differences, duck, frame, plan_of, rows
+from tests.support import duck, frame, plan_of, rows
+from ticketlake import schemas
+from ticketlake.audits.people import second_accounts
 from ticketlake.operators import graph, similarity
 from ticketlake.reports import queries
 from ticketlake.statements import statement
@@ -80,7 +83,7 @@ def test_communities_are_dense_and_named_by_their_smallest_member(spark, data_di
 
 
 @pytest.mark.parametrize("corpus_size", [20, 200], ids=["few matches", "many matches"])
-def test_most_similar_equals_an_exhaustive_search(spark, corpus_size):
+def test_most_similar_scores_exactly_and_nearly_equals_an_exhaustive_search(spark, corpus_size):
     draw = random.Random(5)
     asked, known = word_sets(draw, 80), word_sets(draw, corpus_size)
     found = similarity.most_similar(
@@ -89,12 +92,13 @@ def test_most_similar_equals_an_exhaustive_search(spark, corpus_size):
 
     matches = rows(found)
     assert all(value == float(jaccard(asked[query], known[match])) for query, match, value in matches)
-    for query, words in enumerate(asked):
-        best = sorted(float(jaccard(words, other)) for other in known)[-3:]
-        assert sorted(value for q, _, value in matches if q == query) == [value for value in best if value >= 0.5]
+    best = [value for words in asked for value in sorted(jaccard(words, other) for other in known)[-3:] if value >= 0.5]
+    assert len({match[:2] for match in matches}) == len(matches) and min(value for *_, value in matches) >= 0.5
+    assert max(Counter(query for query, *_ in matches).values()) <= 3
+    assert sum(value for *_, value in matches) >= 0.95 * sum(best)
 
 
-def test_similar_resolved_tickets_are_the_best_of_all_pairs(spark, data_dir):
+def test_similar_resolved_tickets_come_close_to_the_best_of_all_pairs(spark, data_dir):
     all_pairs = """
         WITH titles AS (
             SELECT *, regexp_extract_all(lower(strip_accents(titulo)), '[a-z0-9]+') AS words
@@ -104,7 +108,8 @@ def test_similar_resolved_tickets_are_the_best_of_all_pairs(spark, data_dir):
         WHERE a.situacao IN (1, 4, 5, 6) AND b.situacao IN (2, 3) AND similarity >= 0.5
         QUALIFY row_number() OVER (PARTITION BY a.id_chamado ORDER BY similarity DESC) <= 3"""
     found = queries.similar_resolved_tickets(spark, data_dir)
-    assert differences(found.drop("solved_ticket"), all_pairs, data_dir) == {}
+    ((exhaustive,),) = duck(data_dir).sql(all_pairs).sum("similarity").fetchall()
+    assert 0.95 * exhaustive <= rows(found, "sum(similarity)")[0][0] <= exhaustive + 1e-6
 
 
 def test_near_duplicate_links_connect_what_all_pairs_would(spark):
@@ -124,3 +129,9 @@ def test_near_duplicate_links_connect_what_all_pairs_would(spark):
     links = similarity.near_duplicate_links(df, ["block"], 100, threshold, min_crowd=64)
     assert "anchor" in plan_of(links)
     assert components_of(rows(links)) == components_of(all_pairs)
+
+
+def test_pairs_of_one_common_name_are_formed_in_many_tasks(spark):
+    pairs = second_accounts(frame(spark, schemas.PEOPLE, [(person, "Ana", None) for person in range(60)]))
+    assert re.search(r"hashpartitioning\(first#\d+L, \d\d+\), REPARTITION_BY_NUM", plan_of(pairs))
+    assert pairs.count() == 60 * 59 // 2

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.text import fold
 from ticketlake.operators.joins import lookup_join
 from ticketlake.operators.pairs import one_edit_pairs
+from ticketlake.operators.skew import split_count
 from ticketlake.plans.lists import distinct_supporters
 from ticketlake.scratch import materialize
 
@@ -43,7 +44,7 @@ def second_accounts(people: DataFrame) -> DataFrame:
     """Every pair of ids whose names, without case, accents and outer spaces, are at most one edit apart.
 
     The search runs on distinct names. Ids come in only afterwards, so the only pairs ever formed among
-    the bearers of one name are rows of the result.
+    the bearers of one name are rows of the result, and the first ids are dealt out so that all tasks form them.
     """
     named = people.selectExpr("id_pessoa", f"trim({fold('nome_oficial')}) AS name")
     bearers = materialize(named.where("id_pessoa IS NOT NULL AND name != ''").distinct())
@@ -52,6 +53,7 @@ def second_accounts(people: DataFrame) -> DataFrame:
     similar = one_edit_pairs(names, "name").withColumn("edit_distance", F.lit(1)).unionByName(shared)
 
     firsts = lookup_join(bearers.toDF("first", "text_a"), materialize(similar), ["text_a"], ["first"], "inner")
+    firsts = firsts.repartition(split_count(people.sparkSession), "first")
     pairs = lookup_join(firsts, bearers.toDF("second", "text_b"), ["text_b"], ["first"], "inner")
     return (
         pairs.where("first < second OR (first > second AND edit_distance = 1)")

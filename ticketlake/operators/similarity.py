@@ -1,14 +1,13 @@
-"""Exact Jaccard similarity between sets of ``words``, given as sorted arrays of 64-bit hashes.
+"""Jaccard similarity between sets of ``words``, given as sorted arrays of 64-bit hashes.
 
-Ticket titles are short and drawn from few words, so very many of them resemble each other, and any
-method that lists similar pairs takes quadratic time. But two similar sets share a large subset, and
-among the sets that contain it only their sizes matter. So a short set is filed under each of its large
-subsets, and only the few members of each file that can decide the answer are kept. Sets with too many
-subsets are matched by prefix filtering instead. Neither way misses anything.
+Ticket titles are short and drawn from few words, so very many of them resemble each other, and any method
+that lists all similar pairs takes quadratic time. The search for best matches avoids that by looking among
+very similar sets first. The search for groups, which is exact, keeps only the links that can decide them.
 """
 
+import functools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -17,33 +16,32 @@ from pyspark.sql import functions as F
 from ticketlake.functions.columns import Sql
 from ticketlake.operators.joins import bloom_semi_join, lookup_join, salted_join
 from ticketlake.operators.skew import find_hot_keys, use_all_cores
-from ticketlake.scratch import materialize, materialize_with
+from ticketlake.scratch import discard, materialize, materialize_with
 
 _MAX_SHORT_SIZE = 16
-_MEAN_SUBSETS_BUDGET = 256
-_SIZE_COUNTS = [
-    *[f"count_if(size(words) = {size}) AS size_{size}" for size in range(1, _MAX_SHORT_SIZE + 1)],
-    f"min(IF(size(words) > {_MAX_SHORT_SIZE}, size(words), NULL)) AS next_size",
-]
+# Each level of the search finds a pair at its similarity in one band of eight, so in 96% of the cases at all.
+_BANDS, _BAND_CHANCE = 24, 1 / 8
+_LEVELS = (Fraction(4, 5), Fraction(2, 3))
 
 
 def most_similar(queries: DataFrame, corpus: DataFrame, k: int, threshold: Fraction) -> DataFrame:
     """For each query ``(id, words)``, the ``k`` most similar corpus rows, as ``(id, match, similarity)``.
 
-    Only matches of at least ``threshold`` count. Equal sets are looked up once, and of equal sets in
-    the corpus only ``k`` can ever be needed.
+    Only matches of at least ``threshold`` count. Candidates come from MinHash bands and are scored exactly; a
+    few percent of the weakest matches are missed. The search starts with long bands, whose buckets are small,
+    and only the queries that still lack ``k`` matches at one level go on to the shorter bands of the next. No
+    bucket is capped. Equal sets are looked up once, and of equal sets in the corpus only ``k`` can be needed.
     """
     queries = materialize(queries.selectExpr("id", "words", "xxhash64(words) AS set_id")).where("size(words) > 0")
-    asked = queries.selectExpr("set_id AS id", "words", "true AS is_query").distinct()
-    known = _first_per(corpus.selectExpr("id", "words", "false AS is_query"), ["words"], ["id"], k)
-    sets, sizes = materialize_with(asked.union(known), *_SIZE_COUNTS)
-    limit, smallest_long = _short_size_limit(sizes, threshold)
-
-    matches = _matches_of_short_sets(sets, limit, k, threshold)
-    if smallest_long:
-        matches = matches.union(_matches_of_long_sets(sets, smallest_long, threshold))
-    rated = matches.groupBy("set_id", "match").agg(F.expr("max(similarity) AS similarity"))
-    best = materialize(_first_per(rated, ["set_id"], [F.desc("similarity"), "match"], k))
+    asked = queries.select("set_id", "words").distinct()
+    known = _first_per(corpus.selectExpr("id AS match", "words AS match_words"), ["match_words"], ["match"], k)
+    known, found = materialize(known).where("size(match_words) > 0"), []
+    for level in [*[level for level in _LEVELS if level > threshold], threshold]:
+        matches = functools.reduce(DataFrame.union, found, _banded_matches(asked, known, level, threshold))
+        best = materialize(_first_per(matches.distinct(), ["set_id"], [F.desc("similarity"), "match"], k))
+        discard(*found)
+        served = best.where(f"similarity >= {float(level)}D").groupBy("set_id").count().where(f"count = {k}")
+        asked, found = queries.select("set_id", "words").distinct().join(served, "set_id", "left_anti"), [best]
     return lookup_join(queries, best, ["set_id"], ["id"], "inner").select("id", "match", "similarity")
 
 
@@ -55,7 +53,9 @@ def near_duplicate_links(
     Near duplicates share their ``block`` columns, lie at most ``reach`` apart in their non-negative
     ``time``, and are at least ``threshold`` similar. Time is cut into periods of that length, so links
     run within a period or to the next. Equal sets in one period are all linked and act as one item.
-    A set is filed only where its period is so crowded that comparing it directly would cost more.
+
+    Sets are compared by prefix filtering. Where a period is so crowded that this would cost more, a short set
+    is instead filed under each subset that a near duplicate could share, and linked to a few anchors there.
     """
     period = [*block, "period"]
     items = materialize(items.selectExpr("*", f"time DIV {reach} AS period")).where("size(words) > 0")
@@ -78,30 +78,23 @@ def near_duplicate_links(
     return links.where("a != b")
 
 
-def _matches_of_short_sets(sets: DataFrame, max_size: int, k: int, threshold: Fraction) -> DataFrame:
-    """Each query with the ``k`` smallest corpus sets of each of its files, which are the most similar.
-
-    A match found under less than all the words that the two share is underrated. But it is missing from
-    the file of all those words only if ``k`` others there are at least as good.
-    """
-    filed = _subsets(use_all_cores(sets.where(f"size(words) BETWEEN 1 AND {max_size}")), threshold)
-    probes = filed.where("is_query").selectExpr("subset", "id AS set_id", "shared", "size(words) - shared AS extra")
-    members = filed.where("NOT is_query").selectExpr("subset", "id AS match", "size(words) AS match_size")
-    smallest = _first_per(bloom_semi_join(members, probes, "subset"), ["subset"], ["match_size", "match"], k)
-    return (
-        _shuffle_join(probes, smallest, ["subset"], ["set_id"])
-        .where(_reaches("shared", "match_size + extra", threshold))
-        .selectExpr("set_id", "match", "shared / (match_size + extra) AS similarity")
-    )
+def _banded_matches(asked: DataFrame, known: DataFrame, level: Fraction, threshold: Fraction) -> DataFrame:
+    """The scored pairs that share a MinHash band of the length that suits a similarity of ``level``."""
+    rows = max(round(math.log(_BAND_CHANCE) / math.log(min(level, _LEVELS[0]))), 1)
 
+    def in_buckets(sets: DataFrame, words: str) -> DataFrame:
+        minima = [f"array_min(transform({words}, word -> xxhash64(word, band, {row})))" for row in range(rows)]
+        banded = use_all_cores(sets).selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
+        return banded.selectExpr("* EXCEPT (band)", f"xxhash64({', '.join(minima)}) AS bucket")
 
-def _matches_of_long_sets(sets: DataFrame, min_size: int, threshold: Fraction) -> DataFrame:
-    """All matches in which the query or the corpus set has ``min_size`` words or more."""
-    eligible = materialize(_rarest_words_first(sets.where(_reaches("size(words)", str(min_size), threshold))))
-    long_sets = eligible.where(f"size(words) >= {min_size}")
-    seeking_other_side = long_sets.withColumn("is_query", F.expr("NOT is_query"))
-    pairs = _prefix_matches(seeking_other_side, eligible, threshold, ["is_query"])
-    return pairs.selectExpr("IF(b.is_query, b.id, a.id) AS set_id", "IF(b.is_query, a.id, b.id) AS match", "similarity")
+    probes, members = materialize(in_buckets(asked, "words")), materialize(in_buckets(known, "match_words"))
+    pairs = _shuffle_join(bloom_semi_join(members, probes, "bucket"), probes, ["bucket"], ["match"])
+    common = "size(array_intersect(words, match_words))"
+    combined = f"size(words) + size(match_words) - {common}"
+    similar = pairs.where(_reaches(common, combined, threshold))
+    matches = materialize(similar.selectExpr("set_id", "match", f"{common} / ({combined}) AS similarity").distinct())
+    discard(probes, members)
+    return matches
 
 
 def _anchor_links(filed: DataFrame, block: Sequence[str], reach: int, threshold: Fraction) -> DataFrame:
@@ -139,31 +132,22 @@ def _subset_count(size: int, threshold: Fraction) -> int:
     return sum(math.comb(size, kept) for kept in range(math.ceil(threshold * size), size + 1))
 
 
-def _short_size_limit(sizes: Mapping[str, int | None], threshold: Fraction) -> tuple[int, int | None]:
-    """The largest set size to file, and the smallest size found beyond it.
-
-    A size is filed while the mean number of subsets stays in budget, or if it has more sets than
-    subsets, so that comparing those sets with each other would be dearer still.
-    """
-    counts = {size: sizes[f"size_{size}"] for size in range(1, _MAX_SHORT_SIZE + 1)}
-    budget = _MEAN_SUBSETS_BUDGET * sum(counts.values())
-    for size, count in counts.items():
-        budget -= count * _subset_count(size, threshold)
-        if budget < 0 < count < _subset_count(size, threshold):
-            return size - 1, size
-    return _MAX_SHORT_SIZE, sizes["next_size"]
-
-
 def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set once per subset that a similar set could share: its hash, and its size as ``shared``."""
-    chosen = " ^ ".join(f"IF(_mask & {1 << at} = 0, 0L, get(words, {at}))" for at in range(_MAX_SHORT_SIZE))
-    # A nullable key would be computed again for a join's null check, and outgrow what the JIT compiles.
-    chosen = f"coalesce({chosen}, 0L)"
-    return (
-        sets.selectExpr("*", "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS _mask")
-        .where(_reaches("bit_count(_mask)", "size(words)", threshold))
-        .selectExpr("* EXCEPT (_mask)", f"{chosen} AS subset", "bit_count(_mask) AS shared")
+    subsets = sets.selectExpr(
+        "*", "aggregate(words, 0L, (hash, word) -> hash ^ word) AS subset", "size(words) AS shared", "0 AS _dropped"
     )
+    # Each step drops one more word, a later one than before, or stops for good at position null.
+    can_drop = f"_dropped < size(words) AND {_reaches('shared - 1', 'size(words)', threshold)}"
+    choices = f"array_append(IF({can_drop}, sequence(_dropped + 1, size(words)), array()), INT(NULL))"
+    for _ in range(math.floor(_MAX_SHORT_SIZE * (1 - threshold))):
+        subsets = subsets.selectExpr("* EXCEPT (_dropped)", f"explode({choices}) AS _dropped").withColumns(
+            {
+                "subset": F.expr("subset ^ coalesce(element_at(words, _dropped), 0)"),
+                "shared": F.expr("shared - INT(_dropped IS NOT NULL)"),
+            }
+        )
+    return subsets.drop("_dropped")
 
 
 def _prefix_matches(few: DataFrame, many: DataFrame, threshold: Fraction, on: Sequence[str]) -> DataFrame:

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators.graph import connected_components, modularity_communities, pagerank
+from ticketlake.operators.joins import lookup_join
 from ticketlake.operators.pairs import co_occurrences
 from ticketlake.reports.dashboards import per_ticket, workers
+from ticketlake.schemas import TICKET_KEY
+from ticketlake.scratch import materialize
 
 
 def collaboration_pairs(silver: DataFrame) -> DataFrame:
@@ -35,5 +38,10 @@ def supporter_pagerank(silver: DataFrame, iterations: int = 20, damping: float =
 
 
 def _links(silver: DataFrame, min_shared: int) -> DataFrame:
-    regular = collaboration_pairs(silver).where(F.col("shared_tickets") >= min_shared)
-    return regular.selectExpr("id_a AS a", "id_b AS b", "shared_tickets AS weight")
+    """The pairs with ``min_shared`` tickets in common. Whoever has fewer tickets than that is never paired."""
+    shifts = silver.selectExpr(TICKET_KEY, "explode(array(responsavel_id, id_pessoa_apoio)) AS worker")
+    shifts = materialize(shifts.dropna().distinct())
+    regulars = shifts.groupBy("worker").count().where(F.col("count") >= min_shared)
+    teams = lookup_join(shifts, regulars, ["worker"], [TICKET_KEY], "left_semi").groupBy(TICKET_KEY)
+    pairs = co_occurrences(teams.agg(F.expr("collect_list(worker) team"), F.expr("1L weight")), "team", weight=F.sum)
+    return pairs.where(F.col("weight") >= min_shared).toDF("a", "b", "weight")
