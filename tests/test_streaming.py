@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import OddTables, write_tables
-from tests.support import NOON, arrow_table, delivery, differences, rows
+from tests.support import NOON, arrow_table, delivery, differences, frame, rows
 from ticketlake import schemas
 from ticketlake.functions.clock import HOUR
 from ticketlake.plans.silver import refresh_silver
@@ -90,6 +90,16 @@ def test_restart_neither_loses_nor_doubles_rows(odd_runs, name):
         assert differences(stored, expand(sql.format(columns)), data_dir) == {}
 
 
+def test_silver_stream_keeps_only_arrival_ids(spark, warehouse, tmp_path):
+    source = str(tmp_path / "source")
+    versions = [delivery(arrival, 5, titulo="t", solicitante_id=2, responsavel_id=3) for arrival in (1, 2)]
+    frame(spark, schemas.TICKET_UPDATES, versions).write.parquet(source)
+    updates, people = watch(spark, source, schemas.TICKET_UPDATES), frame(spark, schemas.PEOPLE, [])
+    layers.maintain_silver(updates, people, warehouse).awaitTermination()
+    assert rows(warehouse.read("silver_arrivals")) == [(5, 2)]
+    assert not list(Path(warehouse.root).glob("_checkpoints/*/state"))
+
+
 def test_alert_fires_without_a_new_delivery_and_is_withdrawn_by_a_late_one(spark, warehouse, tmp_path):
     source = tmp_path / "source"
     source.mkdir()

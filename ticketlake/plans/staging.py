@@ -1,5 +1,6 @@
 """Staging: raw ticket records become flat, typed rows, and are checked against bronze."""
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,21 +24,29 @@ INTEGER_COLUMNS = [
 MAX_TEXT_BYTES = 65_535
 
 
-def normalize_tickets(raw: DataFrame, source_tag: str = SOURCE_TAG) -> DataFrame:
+@dataclasses.dataclass(frozen=True)
+class Conversion:
+    """The tag that staged rows get, and a Spark datetime pattern to try on times that are not ISO 8601."""
+
+    source_tag: str = SOURCE_TAG
+    time_format: str | None = None
+
+
+def normalize_tickets(raw: DataFrame, conversion: Conversion = Conversion()) -> DataFrame:
     """Flatten records, name the key, convert numbers and times, store lists as JSON and tag the source."""
     return (
         raw.transform(normalize.flatten_structs)
         .transform(normalize.rename_if_present, KEY_RENAME)
         .transform(normalize.coerce_integers, INTEGER_COLUMNS)
-        .transform(normalize.coerce_timestamps, TIME_COLUMNS)
+        .transform(normalize.coerce_timestamps, TIME_COLUMNS, conversion.time_format)
         .transform(normalize.nested_to_text)
-        .transform(normalize.tag_source, "tipo_origem", source_tag)
+        .transform(normalize.tag_source, "tipo_origem", conversion.source_tag)
     )
 
 
-def stage_tickets(raw: DataFrame, source_tag: str = SOURCE_TAG) -> DataFrame:
+def stage_tickets(raw: DataFrame, conversion: Conversion = Conversion()) -> DataFrame:
     """Normalized records with their ``violations`` of bronze's limits, which is null where there are none."""
-    staged = normalize_tickets(raw, source_tag)
+    staged = normalize_tickets(raw, conversion)
     found = violations(staged.schema, schemas.BRONZE, [schemas.TICKET_KEY], MAX_TEXT_BYTES)
     return staged.withColumn("violations", found)
 
@@ -52,9 +61,9 @@ def quarantine_violations(staged: DataFrame, warehouse: Warehouse) -> int:
     return warehouse.set_aside("rejected_records", staged.where("violations IS NOT NULL"), ["arrival_id"])
 
 
-def store_staging(raw: DataFrame, warehouse: Warehouse, source_tag: str = SOURCE_TAG) -> DataFrame:
+def store_staging(raw: DataFrame, warehouse: Warehouse, conversion: Conversion = Conversion()) -> DataFrame:
     """Split deliveries into ``staging`` and ``rejected_records``; returns one row per violation."""
-    staged = stage_tickets(raw, source_tag)
+    staged = stage_tickets(raw, conversion)
     rows = conforming(staged)
     side_by_side(
         warehouse.spark, lambda: warehouse.store("staging", rows), lambda: quarantine_violations(staged, warehouse)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketlake import schemas
 from ticketlake.functions.clock import DAY, HOUR, floor_time, interval, moment, slot
 from ticketlake.helpdesk import is_done, is_open
-from ticketlake.operators.joins import lookup_join
+from ticketlake.operators.joins import lookup_join, narrow_to_keys
 from ticketlake.operators.merge import newest_versions, overlay
 from ticketlake.operators.ordered import OrderedGroups, last_before
 from ticketlake.plans.upserts import keyed
@@ -24,6 +24,7 @@ BOARD_COLUMNS = [*VERSION_COLUMNS, "aberto", "arrival_id"]
 SESSION_COLUMNS = ["responsavel_id", TICKET_KEY, "ultimaalteracao"]
 ALERT_COLUMNS = [TICKET_KEY, "received_at", "aberto", "primeirainteracao"]
 
+_BOARD_KEYS = ["responsavel_id", "situacao"]
 _SESSIONS = schemas.struct(
     responsavel_id=schemas.LONG,
     session_start=schemas.TIME,
@@ -36,9 +37,13 @@ _ALERTS = schemas.struct(id_chamado=schemas.LONG, due_at=schemas.TIME, answered_
 
 def log_versions(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each version of a ticket to ``ticket_versions`` once, however often it is delivered."""
-    versions = first_sightings(updates.dropna(subset=[TICKET_KEY, "ultimaalteracao"]), VERSION_COLUMNS)
+    versions = updates.dropna(subset=[TICKET_KEY, "ultimaalteracao"]).select(*VERSION_COLUMNS)
     log = warehouse.table("ticket_versions", versions.schema)
-    return start(versions, lambda batch, batch_id: append_once(log, batch, batch_id), warehouse, "versions", every)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_once(log, first_sightings(batch, log, "ultimaalteracao"), batch_id)
+
+    return start(versions, handle, warehouse, "versions", every)
 
 
 def count_hourly(
@@ -65,23 +70,36 @@ def maintain_board(
 ) -> StreamingQuery:
     """Keep ``open_board``: the open tickets per assignee and status, by each ticket's latest change.
 
-    A minimum cannot be taken back when its ticket leaves a group, so the board is summed up anew from
-    the open rows of ``ticket_states``, a narrow copy of bronze that each batch is merged into.
+    A minimum cannot be taken back when its ticket leaves a group. So the groups that a batch's tickets leave
+    or enter are summed up anew from ``ticket_states``, a narrow copy of bronze. The states are written after
+    the board, so that a batch which is run again still knows the groups that its tickets left.
     """
     deliveries = keyed(updates).select(*BOARD_COLUMNS)
     states = warehouse.table("ticket_states", deliveries.schema, [TICKET_KEY])
+    board = warehouse.table("open_board", _board_of(states.read()).schema, _BOARD_KEYS)
 
     def handle(batch: DataFrame, _: int) -> None:
-        states.merge(newest_versions(states.read(), batch, [TICKET_KEY], ["ultimaalteracao", "arrival_id"]))
-        groups = states.read().where(is_open()).groupBy("responsavel_id", "situacao")
-        board = groups.agg(F.expr("count(*) AS n_tickets"), F.expr("min(aberto) AS oldest_opened"))
-        warehouse.store("open_board", board)
+        stored, group = states.read(), F.struct(*_BOARD_KEYS).alias("group")
+        winners = newest_versions(stored, batch, [TICKET_KEY], ["ultimaalteracao", "arrival_id"])
+        winners = materialize(winners, warehouse.spark)
+        replaced = narrow_to_keys(stored, winners, [TICKET_KEY]).join(winners, TICKET_KEY, "left_semi")
+        touched = materialize(replaced.unionByName(winners).where(is_open()).select(group).distinct())
+        still_open = stored.where(is_open()).select("*", group)
+        neighbours = lookup_join(still_open, touched, ["group"], [TICKET_KEY], "left_semi")
+        board.merge(_board_of(overlay(neighbours.drop("group"), winners, [TICKET_KEY])), touched.select("group.*"))
+        states.merge(winners)
 
     if states.is_new():
+        board.replace(_board_of(bronze))
         states.replace(bronze.withColumn("arrival_id", F.lit(None).cast("long")).select(*BOARD_COLUMNS))
     return start(deliveries, handle, warehouse, "board", every)
 
 
+def _board_of(tickets: DataFrame) -> DataFrame:
+    groups = tickets.where(is_open()).groupBy(*_BOARD_KEYS)
+    return groups.agg(F.expr("count(*) AS n_tickets"), F.expr("min(aberto) AS oldest_opened"))
+
+
 def _find_sessions(log: DataFrame, stretches: DataFrame, gap: timedelta) -> DataFrame:
     """The bursts of logged changes in each assignee's stretch of time; a pause over ``gap`` ends one."""
     logged = lookup_join(log, stretches, ["responsavel_id"], SESSION_COLUMNS, "inner")
@@ -107,9 +125,10 @@ def maintain_sessions(
     """Keep ``work_sessions``. A late change may extend a past session or join two.
 
     Each batch reopens the stored sessions within ``gap`` of the span of an assignee's new changes, and
-    rebuilds that stretch of time from the log of changes.
+    rebuilds that stretch of time from the log of changes. The log is written last, so that the changes of a
+    batch that was stopped are still new when it is run again.
     """
-    changes = first_sightings(updates.dropna(subset=SESSION_COLUMNS), SESSION_COLUMNS)
+    changes = updates.dropna(subset=SESSION_COLUMNS).select(*SESSION_COLUMNS)
     log = warehouse.table("assignee_changes", changes.schema)
     sessions = warehouse.table("work_sessions", _SESSIONS, ["responsavel_id", "session_start"])
 
@@ -117,16 +136,16 @@ def maintain_sessions(
         return df.groupBy("responsavel_id").agg(F.min(first).alias("since"), F.max(last).alias("until"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(batch, warehouse.spark)
-        append_once(log, new, batch_id)
+        new = materialize(first_sightings(batch, log, "ultimaalteracao"))
         touched = span(new, "ultimaalteracao", "ultimaalteracao")
         reopened = lookup_join(sessions.read(), touched, ["responsavel_id"], ["session_start"], "inner").where(
             (F.expr("since - session_end") <= interval(gap)) & (F.expr("session_start - until") <= interval(gap))
         )
         spans = touched.union(reopened.select("responsavel_id", "session_start", "session_end"))
         stretches, earliest = materialize_with(span(spans, "since", "until"), "min(since) AS since")
-        recent = log.read().where(F.col("ultimaalteracao") >= moment(earliest["since"]))
+        recent = log.read().where(F.col("ultimaalteracao") >= moment(earliest["since"])).union(new)
         sessions.merge(_find_sessions(recent, stretches, gap), deleted=reopened)
+        append_once(log, new, batch_id)
 
     return start(changes, handle, warehouse, "sessions", every)
 

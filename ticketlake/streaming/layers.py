@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake import schemas
 from ticketlake.concurrency import side_by_side
-from ticketlake.helpdesk import SOURCE_TAG
 from ticketlake.operators.joins import lookup_join
 from ticketlake.operators.merge import latest_per_key, newest_versions
 from ticketlake.operators.ordered import max_before
@@ -14,9 +13,10 @@ from ticketlake.operators.skew import use_all_cores
 from ticketlake.plans import staging
 from ticketlake.plans.fact import BRONZE_COLUMNS_USED, SilverRules
 from ticketlake.plans.silver import replace_tickets
+from ticketlake.plans.staging import Conversion
 from ticketlake.plans.upserts import keyed
 from ticketlake.schemas import TICKET_KEY
-from ticketlake.scratch import materialize, materialize_with, observed
+from ticketlake.scratch import materialize, materialize_with
 from ticketlake.sources import pages as paging
 from ticketlake.sources.records import TICKETS
 from ticketlake.streaming.runtime import append_once, start
@@ -37,10 +37,10 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
         parsed = paging.parse_pages(use_all_cores(batch), TICKETS)
         parsed = parsed.selectExpr("*", f"{batch_id}L AS batch_id", "monotonically_increasing_id() AS copy_id")
         table = warehouse.table("arrived_pages", parsed.schema)
-        parsed, seen = observed(parsed, "min(sync_id) AS first_sync")
         append_once(table, parsed, batch_id)
+        first_sync = table.read().where(f"batch_id = {batch_id}").agg(F.min("sync_id")).first()[0]
         # Sync ids grow with time, so this skips most of the table's files.
-        arrived = table.read().where(F.col("sync_id") >= seen.get["first_sync"])
+        arrived = table.read().where(F.col("sync_id") >= first_sync)
 
         judged, due = materialize_with(
             _judge_touched_syncs(arrived, batch_id), f"coalesce(min(IF(is_due, batch_id, NULL)), {batch_id}) AS oldest"
@@ -57,7 +57,7 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
 
 
 def upsert_bronze(
-    raw: DataFrame, warehouse: Warehouse, every: str | None = None, source_tag: str = SOURCE_TAG
+    raw: DataFrame, warehouse: Warehouse, every: str | None = None, conversion: Conversion = Conversion()
 ) -> StreamingQuery:
     """Give each bronze ticket its conforming record with the greatest ``arrival_id`` so far.
 
@@ -75,7 +75,7 @@ def upsert_bronze(
     def handle(batch: DataFrame, _: int) -> None:
         side_by_side(warehouse.spark, lambda: load(batch), lambda: staging.quarantine_violations(batch, warehouse))
 
-    return start(staging.stage_tickets(raw, source_tag), handle, warehouse, "bronze", every)
+    return start(staging.stage_tickets(raw, conversion), handle, warehouse, "bronze", every)
 
 
 def maintain_silver(
@@ -85,13 +85,18 @@ def maintain_silver(
     every: str | None = None,
     rules: SilverRules = SilverRules(),
 ) -> StreamingQuery:
-    """Replace a ticket's silver rows whenever it is delivered, by those of its last arrival so far."""
-    latest = latest_per_key(keyed(updates).select(*BRONZE_COLUMNS_USED, "arrival_id"), [TICKET_KEY], ["arrival_id"])
+    """Replace a ticket's silver rows whenever it is delivered, by those of its last arrival so far.
+
+    All that is remembered of a ticket is the id of that arrival, in ``silver_arrivals``.
+    """
+    applied = warehouse.table("silver_arrivals", _APPLIED_ARRIVALS, [TICKET_KEY])
 
     def handle(batch: DataFrame, _: int) -> None:
-        replace_tickets(materialize(batch, warehouse.spark), people, warehouse, rules)
+        winners = materialize(newest_versions(applied.read(), batch, [TICKET_KEY], ["arrival_id"]), warehouse.spark)
+        replace_tickets(winners, people, warehouse, rules)
+        applied.merge(winners.select(TICKET_KEY, "arrival_id"))
 
-    return start(latest, handle, warehouse, "silver", every)
+    return start(keyed(updates).select(*BRONZE_COLUMNS_USED, "arrival_id"), handle, warehouse, "silver", every)
 
 
 def _judge_touched_syncs(arrived: DataFrame, batch_id: int) -> DataFrame:

@@ -3,20 +3,24 @@
 After a stop, Spark runs the last unfinished batch again with the same id and the same rows. Merges are
 safe to repeat as they are, and appends are made so by noting the batch id with the rows.
 
-No job sets a watermark, because deliveries come days late and all of them must count. State therefore
-grows with the keys seen; on a cluster, use the RocksDB state store.
+No job sets a watermark, because deliveries come days late and all of them must count. Most jobs remember
+what they need in narrow tables. The two that aggregate keep a few numbers per key in Spark's state; on a
+cluster, use the RocksDB state store for them.
 """
 
 import contextlib
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketlake.scratch import scratch_folder, temporary_steps
+from ticketlake.functions.clock import moment
+from ticketlake.operators.joins import bloom_semi_join
+from ticketlake.operators.merge import without_keys
+from ticketlake.scratch import materialize_with, scratch_folder, temporary_steps
 from ticketlake.sinks.table import Table
 from ticketlake.warehouse import Warehouse
 
@@ -72,24 +76,15 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows, unless an earlier attempt at the batch already did."""
     if table.version().notes.get("batch_id", -1) < batch_id:
         table.append(rows, batch_id=batch_id)
-    else:
-        # Stateful operators save their state only once their output has been read to its end.
-        rows.write.format("noop").mode("append").save()
 
 
-def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct combination of ``columns``, in the first batch that has it and never again.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation folds them where they
-    are read. ``current_timestamp`` is the same throughout a batch and when the batch is run again.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_first"))
-        .where("_is_first")
-        .drop("_is_first")
+def first_sightings(batch: DataFrame, log: Table, time_column: str) -> DataFrame:
+    """The distinct rows of a batch that ``log`` lacks. Only the batch's span of time is read from the log."""
+    rows, span = materialize_with(
+        batch.distinct(), f"min({time_column}) AS since", f"max({time_column}) AS until", spark=log.spark
     )
+    logged = log.read().where(F.col(time_column).between(moment(span["since"]), moment(span["until"])))
+    return without_keys(rows, bloom_semi_join(logged, rows, f"xxhash64({', '.join(rows.columns)})"), rows.columns)
 
 
 def _file_count(table: DataFrame) -> int:
