@@ -54,6 +54,7 @@ class OddTables(random.Random):
             "raw_tickets": self._delivered(self._record() for _ in range(200)),
             "ticket_updates": self._delivered(ticket for _ in range(350) for ticket in self._repeated(self._ticket())),
             "ticket_patches": self._delivered(self._patch() for _ in range(100)),
+            "people_changes": self._delivered(self._change() for _ in range(80)),
         }
 
     def _maybe(self, *values):
@@ -80,6 +81,10 @@ class OddTables(random.Random):
         department = self._maybe("TI", "ti", "RH", "", "y" * 256 if person == 16 else "RH")
         return {"id_pessoa": person, "nome_oficial": self._maybe(*_NAMES[:-1]), "departamento_nome": department}
 
+    def _change(self) -> dict:
+        person, since = self._maybe(7, 7, 7, 7, 1, 10, 12, 15, 17, 18), self._maybe(self._time(self.choice(_EPOCHS)))
+        return self._person(person) | {"valid_from": since, "removed": self._maybe(True, False, False)}
+
     def _named(self, ids: list) -> dict | None:
         return self._maybe({"id": self._maybe(*ids), "nome": self._maybe(*_NAMES)})
 

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from ticketlake import schemas
 from ticketlake.functions.coerce import whole_number
-from ticketlake.operators.merge import latest_per_key
+from ticketlake.operators.merge import latest_per_key, upsert
 from ticketlake.plans import bronze, dimensions, extract, fact, lists, silver, staging, sync, upserts
 from ticketlake.plans.folder import warehouse_with_bronze, warehouse_with_silver
 from ticketlake.plans.history import History
+from ticketlake.plans.people import credit_departments, department_history, sync_people
 from ticketlake.sinks.jdbc import embedded_database
 from ticketlake.sources.pages import RECORD_KEY, PageScan
-from ticketlake.sources.tables import load, load_all
+from ticketlake.sources.tables import load, load_all, table_path
 from ticketlake.warehouse import Warehouse
 
 IN_PROGRESS_FILTERS = MappingProxyType({"situacao": 4, "limit": 5})
@@ -162,6 +163,23 @@ def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.update_silver(tickets, people, warehouse_with_silver(spark, data_dir))
 
 
+def silver_people_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts, updates and deletes that the feed of people changes causes in a published silver table."""
+    warehouse = warehouse_with_silver(spark, data_dir)
+    warehouse.people(initial=table_path(data_dir, "people"))
+    _, changes = sync_people(*load_all(spark, data_dir, "people_changes", "bronze_tickets"), warehouse)
+    return changes
+
+
+def departments_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persons of every updated ticket with their department at the time and now, from a stored history."""
+    periods = department_history(*load_all(spark, data_dir, "people", "people_changes"))
+    stored, updates = load_all(spark, data_dir, "bronze_tickets", "ticket_updates")
+    used = [schemas.TICKET_KEY, "solicitante_id", "responsavel_id", "apoio", "aberto", "resolvido"]
+    tickets = upsert(stored.select(*used), upserts.keyed(updates).select(*used, "arrival_id"), used[:1], ["arrival_id"])
+    return credit_departments(tickets, Warehouse.scratch(spark).store("department_history", periods))
+
+
 def sync_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after one run through both layers, from landed pages to the published fact."""
     warehouse = warehouse_with_bronze(spark, data_dir)

@@ -1,2 +1,5 @@
-WITH flat AS (SELECT * FROM {{rename_if_present}} JOIN {{nested_to_text}} USING (arrival_id))
+WITH flat AS (
+    SELECT * FROM (SELECT * EXCLUDE (apoio, etiqueta) FROM {{rename_if_present}})
+    JOIN {{nested_to_text}} USING (arrival_id)
+)
 SELECT * FROM {{converted_fields}}

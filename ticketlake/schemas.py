@@ -122,3 +122,6 @@ TICKET_PATCHES = struct(
     responsavel_nome=TEXT,
     tipo_origem=TEXT,
 )
+PEOPLE_CHANGES = struct(
+    DELIVERY, id_pessoa=LONG, valid_from=TIME, removed=T.BooleanType(), nome_oficial=TEXT, departamento_nome=TEXT
+)

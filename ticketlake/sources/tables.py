@@ -13,6 +13,7 @@ INPUT_SCHEMAS = {
     "raw_tickets": schemas.RAW_TICKETS,
     "ticket_updates": schemas.TICKET_UPDATES,
     "ticket_patches": schemas.TICKET_PATCHES,
+    "people_changes": schemas.PEOPLE_CHANGES,
 }
 
 

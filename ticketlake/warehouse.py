@@ -37,6 +37,10 @@ class Warehouse:
         """The ticket-by-supporter fact. It is merged by ticket: a ticket's rows change together."""
         return self.table("silver", schemas.SILVER, [schemas.TICKET_KEY])
 
+    def people(self, initial: str | None = None) -> Table:
+        """The people dimension, optionally starting from existing Parquet data. A person's rows change together."""
+        return self.table("people", schemas.PEOPLE, ["id_pessoa"], initial)
+
     def read(self, name: str) -> DataFrame:
         return Table(self.spark, self.path(name)).read()
 
