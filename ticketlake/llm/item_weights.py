@@ -58,7 +58,8 @@ def total_weights(
         for rows, portion in portions(block.to_batches(), _PORTION_BYTES):
             items, offsets = itemizer.split(portion)
             found = pc.index_in(items, answers["item"]).fill_null(len(answers)).to_numpy()
-            columns = [rows["doc_id"], np.diff(offsets), sums(found < len(answers), offsets), sums(weights[found], offsets)]
+            n_known = sums(found < len(answers), offsets)
+            columns = [rows["doc_id"], np.diff(offsets), n_known, sums(weights[found], offsets)]
             totals.append(pa.record_batch(columns, ["doc_id", "n_items", "n_known", "total"]))
         return pa.Table.from_batches(totals)
 

@@ -95,8 +95,8 @@ def _last_bytes(value: str, count: str) -> str:
 
 
 def _in_context(grams: DataFrame, depth: str) -> DataFrame:
-    context = _last_bytes("shiftright(item, 8)", "depth")
-    return grams.withColumn("depth", F.expr(depth)).selectExpr("*", f"{context} AS context", "INT(item & 255) AS symbol")
+    context = _last_bytes("shiftright(item, 8)", "depth") + " AS context"
+    return grams.withColumn("depth", F.expr(depth)).selectExpr("*", context, "INT(item & 255) AS symbol")
 
 
 def _log_probabilities(grams: DataFrame, model: PpmModel) -> DataFrame:
@@ -107,7 +107,8 @@ def _log_probabilities(grams: DataFrame, model: PpmModel) -> DataFrame:
         return probes.withColumn("count", F.expr("counts[symbol]")).drop("counts", "context", "symbol")
 
     distinct = checkpoint(grams.repartition("item").distinct())
-    longest = checkpoint(nodes(distinct, str(model.order)).selectExpr("item", "log10(count / (total + n_symbols)) weight"))
+    without_escape = "log10(count / (total + n_symbols)) AS weight"
+    longest = checkpoint(nodes(distinct, str(model.order)).selectExpr("item", without_escape))
     discard(distinct)
 
     # The walk from the longest context down, to the uniform level at depth -1.

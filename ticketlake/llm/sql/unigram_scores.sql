@@ -1,7 +1,9 @@
+-- DuckDB has no crc32 of its own; the caller defines it.
 WITH tokens AS (
-    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(translate(coalesce(text, ''),
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'), '')) AS token
-    FROM documents JOIN folds USING (doc_id)),
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM documents),
 counts AS (SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token),
 totals AS (SELECT sum(n)::BIGINT AS train_tokens, count(*) AS n_distinct FROM counts)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, train_tokens,

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.llm.arrays import offsets_of, owners, run_offsets, sums, uncovered, window_hashes
+from ticketlake.llm.arrays import offsets_of, run_offsets, sums, uncovered, window_hashes
 from ticketlake.llm.corpus import checkpoint, texts_of, total_bytes
 from ticketlake.llm.count_min import Items, chosen_items, probably_repeated
 from ticketlake.llm.texts import Texts, portions, span_hashes, word_spans, word_values

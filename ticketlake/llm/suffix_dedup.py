@@ -110,7 +110,8 @@ def _suspect_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
             suspected = chosen_items(rows, pieces.offsets)
             for first, last in bounded_groups(offsets_of(pieces.counts[suspected] + min_bytes), 4 * CACHE_BYTES):
                 some = suspected[first:last]
-                starts, anchors, lengths = pieces.starts[some], pieces.anchors[some], pieces.counts[some] + min_bytes - 1
+                starts, anchors = pieces.starts[some], pieces.anchors[some]
+                lengths = pieces.counts[some] + min_bytes - 1
                 owner = np.searchsorted(pieces.offsets, some, "right") - 1
                 yield pa.record_batch(
                     {
@@ -176,7 +177,8 @@ def _repeats_in_pieces(pieces: DataFrame, sorted_bytes: int, min_bytes: int) ->
         per_piece = texts.lengths - min_bytes + 1
         owner, numbers = owners(offsets_of(per_piece)), ranges(0, per_piece)
         is_repeated = (rows["count"].to_numpy() > 1)[owner]
-        is_repeated[has_company[owner]] |= _has_equal_neighbour(from_arrow(rows["piece"].filter(has_company)), min_bytes)
+        to_sort = from_arrow(rows["piece"].filter(has_company))
+        is_repeated[has_company[owner]] |= _has_equal_neighbour(to_sort, min_bytes)
         spans = _span_lists(owner[is_repeated], numbers[is_repeated], numbers[is_repeated] + min_bytes, len(rows))
         return rows.select(["bucket", "digest"]).append_column("spans", spans)
 
