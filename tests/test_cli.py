@@ -1,4 +1,7 @@
+import dataclasses
 import json
+import urllib.parse
+from datetime import datetime
 
 import pytest
 
@@ -6,6 +9,7 @@ from tests.odd_tables import write_tables
 from tests.support import NOON, delivery, frame, page, rows
 from ticketlake import cli, schemas
 from ticketlake.sinks.jdbc import embedded_database
+from ticketlake.sources.service import Response
 from ticketlake.sources.tables import table_path
 
 
@@ -89,3 +93,57 @@ def test_extract_without_a_token_fails_and_lands_nothing(warehouse):
     service = ["--url", "https://tickets.example/api", "--token-variable", "NO_SUCH_TOKEN", "--filter", "situacao=4"]
     assert cli.main(["extract", *service, "--warehouse", warehouse.root]) == 1
     assert warehouse.read("pages").isEmpty()
+
+
+def test_one_command_fetches_converts_and_upserts_into_a_database(spark, warehouse, monkeypatch, capsys):
+    def answer(url, headers, timeout):
+        query = dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(url).query))
+        if (headers["X-Tenant"], headers["Content-Type"], query["situacao"]) != ("north", "application/json", "4"):
+            return Response(400, "")
+        records = [{"id": 1, "aberto": "04/11/2018", "resolvido": "01/01/0000"}, {"id": 2, "aberto": "4/11/2018"}]
+        return Response(200, json.dumps({"data": records if query["start"] == "0" else []}))
+
+    configured = cli._service
+    offline = {"transport": answer, "token": lambda: "made up for this test"}
+    monkeypatch.setattr(cli, "_service", lambda options: dataclasses.replace(configured(options), **offline))
+    with embedded_database(spark) as database:
+        database.create_if_absent("bronze", schemas.BRONZE, "id_chamado")
+        database.upsert("bronze", frame(spark, schemas.BRONZE, [{"id_chamado": 1, "titulo": "kept "}]), "id_chamado")
+        pull = ["pull", "--warehouse", warehouse.root, "--url", "https://tickets.example/api", "--token-variable", "T"]
+        pull += ["--filter", "situacao=4", "--time-format", "dd/MM/yyyy", "--database-url", database.url]
+        for affected_rows in (3, 0):
+            assert cli.main([*pull, "--header", "X-Tenant=north"]) == 0
+            assert json.loads(capsys.readouterr().out)["affected_rows"] == affected_rows
+        assert cli.main([*pull, "--header", "X-Tenant=south", "--on-error", "fail"]) == 1
+        stored = database.read("bronze", schemas.BRONZE, "id_chamado")
+        assert rows(stored, "titulo", "aberto", "resolvido") == [(None,) * 3, ("kept ", datetime(2018, 11, 4), None)]
+
+
+def test_streams_follow_the_given_rules_and_refuse_others(spark, warehouse, tmp_path):
+    updates = [delivery(ticket, ticket, solicitante_id=ticket, responsavel_id=20) for ticket in (5, 41)]
+    data = write_tables(tmp_path)
+    frame(spark, schemas.TICKET_UPDATES, updates).write.parquet(f"{data}/updates")
+    frame(spark, schemas.RAW_TICKETS, [{"arrival_id": 1, "id": "6"}]).write.parquet(f"{data}/records")
+    target = ["--warehouse", warehouse.root]
+    fact = [*target, "--people", table_path(data, "people")]
+
+    assert cli.main(["stream", "bronze", *target, "--source", f"{data}/records", "--source-tag", "CHAT"]) == 0
+    assert cli.main(["silver", *fact, "--exclude", "5"]) == 0
+    assert cli.main(["stream", "silver", *fact, "--source", f"{data}/updates"]) == 1
+    assert cli.main(["stream", "silver", *fact, "--source", f"{data}/updates", "--exclude", "5"]) == 0
+    assert rows(warehouse.read("bronze"), "tipo_origem") == [("CHAT",)]
+    assert rows(warehouse.read("silver"), "id_fato_chamado") == [("41-0",)]
+
+
+def test_people_changes_reach_silver(warehouse, tmp_path, capsys):
+    data = write_tables(
+        tmp_path,
+        bronze_tickets=[{"id_chamado": 3, "solicitante_id": 5, "responsavel_id": 20}],
+        people_changes=[(1, NOON, 20, NOON, False, "Bruno", "TI"), (2, NOON, None, NOON, False, "Nobody", "TI")],
+    )
+    command = ["people", "--warehouse", warehouse.root, "--changes", table_path(data, "people_changes")]
+    command += ["--initial-bronze", table_path(data, "bronze_tickets")]
+    assert cli.main(command) == 1
+    assert cli.main([*command, "--initial-people", table_path(data, "people")]) == 0
+    assert json.loads(capsys.readouterr().out) == {"persons_changed": 1, "changes_set_aside": 1, "tickets_rebuilt": 1}
+    assert rows(warehouse.read("silver"), "responsavel_nome") == [("Bruno",)]

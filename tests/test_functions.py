@@ -180,7 +180,8 @@ def test_schema_drift_agrees_with_a_walk_of_the_parsed_records(spark, records):
     found = [leaf for record in records for leaf in leaves(record, ())]
     totals, nulls = Counter(path for path, _ in found), Counter(path for path, value in found if value is None)
     drift = schema_drift(frame(spark, schemas.PAGES, [page(1, 0, records)]))
-    assert rows(drift, "field_path", "n_records", "n_null") == sorted((path, n, nulls[path]) for path, n in totals.items())
+    expected = sorted((path, count, nulls[path]) for path, count in totals.items())
+    assert rows(drift, "field_path", "n_records", "n_null") == expected
 
 
 def test_folding_agrees_with_unicode_decomposition(spark):

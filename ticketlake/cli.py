@@ -17,14 +17,15 @@ from ticketlake import schemas
 from ticketlake.audits import queries as audit_queries
 from ticketlake.helpdesk import SOURCE_TAG, SYSTEM_ACCOUNTS
 from ticketlake.models import queries as model_queries
-from ticketlake.plans import bronze, extract, silver, steps, sync, upserts
+from ticketlake.plans import bronze, extract, people, silver, steps, sync, upserts
 from ticketlake.plans import queries as plan_queries
 from ticketlake.plans.fact import SilverRules
 from ticketlake.plans.lists import SupporterFormat
+from ticketlake.plans.staging import Conversion
 from ticketlake.reports import queries as report_queries
 from ticketlake.scratch import temporary_steps
 from ticketlake.session import build_session
-from ticketlake.sinks.jdbc import Database
+from ticketlake.sinks.jdbc import Database, DatabaseTable
 from ticketlake.sinks.table import Table
 from ticketlake.sources.service import TicketService, encode_filters, token_from_environment
 from ticketlake.sources.tables import read_path
@@ -65,43 +66,54 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Fetch all pages from the ticket service into the warehouse's pages table."""
-    service = TicketService(
-        options.url,
-        token_from_environment(options.token_variable),
-        lanes=options.lanes,
-        max_connections=options.lanes,
-        timeout_seconds=options.timeout,
-    )
-    sync_id = time.time_ns() // 1000 if options.sync_id is None else options.sync_id
-    filters = F.lit(encode_filters(dict(options.filter))).cast("string")
-    syncs = spark.range(1).select(F.lit(sync_id).cast("long").alias("sync_id"), filters.alias("filters"))
-    return {"sync_id": sync_id, "pages": extract.land_pages(service, syncs, Warehouse(spark, options.warehouse)).path}
+    sync_id, syncs = _requested_sync(spark, options)
+    return {"sync_id": sync_id, "pages": extract.land_pages(_service(options), syncs, _warehouse(spark, options)).path}
+
+
+def _pull(spark: SparkSession, options: argparse.Namespace) -> bronze.BronzeReport:
+    """Fetch all pages from the ticket service and apply them to bronze, in the warehouse or in a database."""
+    target = None
+    if options.database_url:
+        target = DatabaseTable(_database(spark, options), options.table, schemas.BRONZE, schemas.TICKET_KEY)
+    _, syncs = _requested_sync(spark, options)
+    warehouse = _warehouse(spark, options)
+    return sync.pull(_service(options), syncs, warehouse, options.on_error, _conversion(options), target)
 
 
 def _bronze(spark: SparkSession, options: argparse.Namespace) -> bronze.BronzeReport:
     """Apply the landed syncs to bronze."""
     pages = read_path(spark, options.pages, schemas.PAGES)
-    return bronze.sync_bronze(pages, _warehouse(spark, options), options.on_error, options.source_tag)
+    return bronze.sync_bronze(pages, _warehouse(spark, options), options.on_error, _conversion(options))
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> silver.SilverReport:
     """Rebuild silver from bronze and the people dimension."""
-    warehouse = _warehouse(spark, options)
-    tickets = read_path(spark, options.bronze or warehouse.path("bronze"), schemas.BRONZE)
-    return silver.refresh_silver(tickets, _people(spark, options), warehouse, _rules(options), options.strict)
+    inputs = _tickets(spark, options), _people(spark, options)
+    return silver.refresh_silver(*inputs, _warehouse(spark, options), _rules(options), options.strict)
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> sync.SyncReport:
     """Apply the landed syncs to bronze, then rebuild silver."""
     inputs = read_path(spark, options.pages, schemas.PAGES), _people(spark, options)
     warehouse = _warehouse(spark, options)
-    return sync.sync_all(*inputs, warehouse, _rules(options), options.on_error, options.strict, options.source_tag)
+    return sync.sync_all(*inputs, warehouse, _rules(options), options.on_error, options.strict, _conversion(options))
+
+
+def _people_sync(spark: SparkSession, options: argparse.Namespace) -> people.PeopleReport:
+    """Apply a feed of changes to the warehouse's people table, and carry them into silver."""
+    warehouse = _warehouse(spark, options)
+    if not options.initial_people and not Table(spark, warehouse.path("people")).exists():
+        raise ValueError("the warehouse has no people table yet; pass --initial-people")
+    warehouse.people(options.initial_people)
+    changes = read_path(spark, options.changes, schemas.PEOPLE_CHANGES)
+    report, _ = people.sync_people(changes, _tickets(spark, options), warehouse, _rules(options))
+    return report
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Load nested ticket records into bronze."""
     raw = read_path(spark, options.records, schemas.RAW_TICKETS)
-    return bronze.load_records(raw, _warehouse(spark, options), options.source_tag)
+    return bronze.load_records(raw, _warehouse(spark, options), _conversion(options))
 
 
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> upserts.UpsertReport:
@@ -154,11 +166,15 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> dict:
     job, schema = _STREAMS[options.name]
     warehouse = _warehouse(spark, options)
     inputs = [watch(spark, options.source, schema, options.files_per_batch)]
+    settings = {}
     if job is layers.maintain_silver:
         inputs.append(_people(spark, options))
-    if job is activity.maintain_board:
+        settings["rules"] = _rules(options)
+    elif job is layers.upsert_bronze:
+        settings["conversion"] = _conversion(options)
+    elif job is activity.maintain_board:
         inputs.append(warehouse.bronze().read())
-    query = job(*inputs, warehouse, options.every)
+    query = job(*inputs, warehouse, options.every, **settings)
     query.awaitTermination()
     return {"last_batch": query.lastProgress and query.lastProgress["batchId"]}
 
@@ -201,8 +217,34 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
+def _service(options: argparse.Namespace) -> TicketService:
+    return TicketService(
+        options.url,
+        token_from_environment(options.token_variable),
+        lanes=options.lanes,
+        max_connections=options.lanes,
+        timeout_seconds=options.timeout,
+        headers=dict(options.header),
+    )
+
+
+def _requested_sync(spark: SparkSession, options: argparse.Namespace) -> tuple[int, DataFrame]:
+    sync_id = time.time_ns() // 1000 if options.sync_id is None else options.sync_id
+    filters = F.lit(encode_filters(dict(options.filter))).cast("string")
+    return sync_id, spark.range(1).select(F.lit(sync_id).cast("long").alias("sync_id"), filters.alias("filters"))
+
+
 def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
-    return Database(spark, options.url, {name: os.environ[variable] for name, variable in options.property_from})
+    properties = {name: os.environ[variable] for name, variable in options.property_from}
+    return Database(spark, options.database_url, properties)
+
+
+def _conversion(options: argparse.Namespace) -> Conversion:
+    return Conversion(options.source_tag, options.time_format)
+
+
+def _tickets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_path(spark, options.bronze or _warehouse(spark, options).path("bronze"), schemas.BRONZE)
 
 
 def _people(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -223,31 +265,37 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    target, tagged, paged, fact, typed, relational = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    groups = [argparse.ArgumentParser(add_help=False) for _ in range(10)]
+    target, remote, converted, policy, paged, rules, fact, typed, connected, relational = groups
+    pairs = {"type": _name_and_value, "action": "append", "default": []}
     target.add_argument("--warehouse", required=True, help="folder of the tables to write")
     target.add_argument("--initial-bronze", help="Parquet data that bronze starts with, if it does not exist yet")
-    tagged.add_argument("--source-tag", default=SOURCE_TAG)
+    remote.add_argument("--url", required=True, help="of the ticket service")
+    remote.add_argument("--token-variable", required=True, help="the executors' environment variable with the token")
+    remote.add_argument("--filter", **pairs, metavar="NAME=VALUE")
+    remote.add_argument("--header", **pairs, metavar="NAME=VALUE", help="to send with every request")
+    remote.add_argument("--sync-id", type=int, help="defaults to the time; a sync already landed is not fetched again")
+    remote.add_argument("--lanes", type=int, default=TicketService.lanes, help="requests under way at once")
+    remote.add_argument("--timeout", type=float, default=TicketService.timeout_seconds, help="seconds per request")
+    converted.add_argument("--source-tag", default=SOURCE_TAG)
+    converted.add_argument("--time-format", help="pattern for times that are not ISO 8601, such as dd/MM/yyyy")
+    policy.add_argument("--on-error", choices=["truncate", "fail"], default="truncate", help="for a sync cut short")
     paged.add_argument("--pages", required=True, help="landed responses of the ticket service")
-    paged.add_argument("--on-error", choices=["truncate", "fail"], default="truncate", help="for a sync cut short")
+    rules.add_argument("--exclude", type=int, nargs="*", default=SYSTEM_ACCOUNTS, metavar="ID", help="persons to omit")
+    rules.add_argument("--person-key", default=SupporterFormat.person_key, help="field of a supporter entry")
+    rules.add_argument("--literal-repair", action="store_true", help="read legacy lists through blind replacements")
+    rules.add_argument("--collated", action="store_true", help="ignore case and accents in supporter names")
     fact.add_argument("--people", required=True, help="the people dimension")
-    fact.add_argument(
-        "--exclude", type=int, nargs="*", default=SYSTEM_ACCOUNTS, metavar="ID", help="persons to leave out"
-    )
-    fact.add_argument("--person-key", default=SupporterFormat.person_key, help="field of a supporter entry")
-    fact.add_argument("--literal-repair", action="store_true", help="read legacy lists through blind replacements")
-    fact.add_argument("--collated", action="store_true", help="ignore case and accents in supporter names")
     fact.add_argument("--strict", action="store_true", help="fail if any row would be withheld")
     typed.add_argument("--deliveries", required=True, help="typed rows with arrival_id and received_at")
-    relational.add_argument("--url", required=True, help="JDBC URL, without credentials")
-    relational.add_argument("--table", required=True)
-    relational.add_argument(
+    connected.add_argument(
         "--property-from",
-        type=_name_and_value,
-        action="append",
-        default=[],
+        **pairs,
         metavar="PROPERTY=VARIABLE",
         help="take a connection property, such as the password, from an environment variable",
     )
+    relational.add_argument("--url", dest="database_url", required=True, help="JDBC URL, without credentials")
+    relational.add_argument("--table", required=True)
 
     parser = argparse.ArgumentParser(prog="ticketlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -257,28 +305,30 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         return subparser.add_argument
 
-    argument = command("extract", _extract, target)
-    argument("--url", required=True)
-    argument("--token-variable", required=True, help="environment variable that holds the token on the executors")
-    argument("--filter", type=_name_and_value, action="append", default=[], metavar="NAME=VALUE")
-    argument("--sync-id", type=int, help="defaults to the current time; a sync already landed is not fetched again")
-    argument("--lanes", type=int, default=TicketService.lanes, help="requests under way at once")
-    argument("--timeout", type=float, default=TicketService.timeout_seconds, help="seconds per request")
-
-    command("bronze", _bronze, target, paged, tagged)
-    command("silver", _silver, target, fact)("--bronze", help="defaults to the warehouse's bronze table")
-    command("sync", _sync, target, paged, tagged, fact)
-    command("backfill", _backfill, target, tagged)("--records", required=True, help="nested ticket records")
+    argument = command("pull", _pull, target, remote, policy, converted, connected)
+    argument("--database-url", help="JDBC URL, without credentials; without it bronze is the warehouse's")
+    argument("--table", default="bronze", help="in the database")
+
+    argument = command("people", _people_sync, target, rules)
+    argument("--changes", required=True, help="the feed of changes")
+    argument("--initial-people", help="Parquet data that the people table starts with, if it does not exist yet")
+    argument("--bronze", help="defaults to the warehouse's bronze table")
+
+    command("extract", _extract, target, remote)
+    command("bronze", _bronze, target, paged, policy, converted)
+    command("silver", _silver, target, fact, rules)("--bronze", help="defaults to the warehouse's bronze table")
+    command("sync", _sync, target, paged, policy, converted, fact, rules)
+    command("backfill", _backfill, target, converted)("--records", required=True, help="nested ticket records")
     command("catch-up", _catch_up, target, typed)
 
     argument = command("upsert", _upsert, target, typed)
     argument("--newest-wins", action="store_true", help="go by change time and not by arrival")
     argument("--strict", action="store_true", help="fail if a delivery has no ticket id")
 
-    command("deliver", _deliver, target, typed, relational)
-    command("publish", _publish, target, relational)
+    command("deliver", _deliver, target, typed, relational, connected)
+    command("publish", _publish, target, relational, connected)
 
-    argument = command("import", _import, target, relational)
+    argument = command("import", _import, target, relational, connected)
     argument("name", choices=["bronze", "people"])
     argument("--id-column", help="the database's name for the ticket or person id, if it differs")
 
@@ -287,7 +337,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--sql", required=True, metavar="FILE")
     argument("--sources", nargs="+", default=["bronze", "silver"], metavar="TABLE")
 
-    argument = command("stream", _stream, target)
+    argument = command("stream", _stream, target, rules, converted)
     argument("name", choices=_STREAMS)
     argument("--source", required=True, help="folder to watch")
     argument("--people", help="the people dimension, for the silver stream")

@@ -5,6 +5,7 @@ from ticketlake.functions.columns import Sql, let, sql_string
 _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
 _VAST_EXPONENT = r"[eE][+-]?0*+\d{6}"
+_SIGNED_YEAR = r"(?<!\d)\+\d{5}"
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?\z"
 
 
@@ -33,13 +34,14 @@ def wall_clock(text: Sql, other_format: str | None = None) -> Sql:
 
     The offset and the fraction of a second are cut off, so ``23:30:00.9-03:00`` stays 23:30:00 of
     the same day in every session time zone. ``other_format`` is a Spark datetime pattern to try on
-    values that are not ISO 8601.
+    values that are not ISO 8601; it too names years from 0001 to 9999 only.
     """
     iso = f"IF({text} RLIKE r'{_ISO_TIME}', try_cast(left({text}, 19) AS TIMESTAMP_NTZ), NULL)"
     if other_format is None:
         return iso
     arguments = f"{text}, {sql_string(other_format)}"
-    return f"coalesce({iso}, IF(try_to_timestamp({arguments}) IS NULL, NULL, to_timestamp_ntz({arguments})))"
+    is_time = f"year(try_to_timestamp({arguments})) BETWEEN 1 AND 9999 AND {text} NOT RLIKE r'{_SIGNED_YEAR}'"
+    return f"coalesce({iso}, IF({is_time}, to_timestamp_ntz({arguments}), NULL))"
 
 
 def plain_decimal_text(number: Sql) -> Sql:

@@ -107,6 +107,10 @@ def sparse_changes(
         return f"IF({cell} IS NULL OR {cell}.at < _whole.at, _base.{quote(name)}, {cell}.value) AS {quote(name)}"
 
     stored = narrow_to_keys(target, batch, keys).selectExpr(*map(quote, keys), f"{_packed(values)} AS _old")
+    if not bits:
+        latest = latest_per_key(batch, keys, order_by).join(stored, list(keys), "left")
+        differing = latest.where(f"NOT {_packed(values)} <=> _old")
+        return differing.selectExpr(*map(quote, [*keys, *values]), "_old IS NULL AS is_new")
     last_whole = f"max(IF({is_whole}, struct({order} AS at, {_packed(values)} AS row), NULL))"
     changed = f"filter(array(struct({', '.join(map(merged, values))})), _new -> NOT _new <=> _old)"
     return (
