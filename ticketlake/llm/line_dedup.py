@@ -15,9 +15,11 @@ from ticketlake.llm.components import connected_components, extended, with_compo
 from ticketlake.llm.corpus import checkpoint, decodable, texts_of
 from ticketlake.llm.texts import Normaliser, Texts, from_arrow, line_spans, portions, span_hashes, to_strings
 from ticketlake.llm.tiles import closing_tiles, first_tiles
+from ticketlake.scratch import discard
 
 _FEATURE_CHARS = 5
-_LINES_PER_TILE = 1024
+# A long line counts as several, which bounds the text of a tile as well as its lines.
+_LINES_PER_TILE, _CHARS_PER_LINE = 1024, 2048
 _LINES_PER_BUCKET = 64
 _ROWS_PER_CALL = 1 << 15
 _SPLIT_LINES = r"split(text, '\n')"
@@ -46,7 +48,9 @@ def remove_duplicate_lines(docs: DataFrame, min_similarity_percent: int = 90, ma
     survivors = members.join(lines, "id").groupBy("component").agg(earliest)
     kept = lines.join(members.join(survivors, "id", "left_anti"), "id", "left_anti")
     by_document = kept.groupBy("doc_id").agg(F.expr("sort_array(collect_list(line_no)) AS kept"))
-    return _rewritten(texts, checkpoint(by_document))
+    by_document = checkpoint(by_document)
+    discard(lines)
+    return _rewritten(texts, by_document)
 
 
 def simhashes(lines: Texts) -> np.ndarray:
@@ -112,65 +116,85 @@ def pigeonhole_masks(max_hamming: int, n_lines: int) -> list[int]:
 
 def _similar_groups(texts: DataFrame, lines: DataFrame, min_percent: int, max_hamming: int) -> DataFrame:
     """The connected components of the links between distinct lines."""
-    masks = np.array(pigeonhole_masks(max_hamming, lines.count()), np.uint64).view(np.int64).tolist()
+    n_lines = lines.count()
+    masks = np.array(pigeonhole_masks(max_hamming, n_lines), np.uint64).view(np.int64).tolist()
     keys = F.array(*[F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks])
 
     def in_buckets(rows: DataFrame) -> DataFrame:
-        return rows.select("id", "simhash", "component", F.explode(keys).alias("bucket"), F.lit(1).alias("weight"))
+        weight = F.expr(f"1 + length DIV {_CHARS_PER_LINE} AS weight")
+        return rows.select("id", "simhash", "component", F.explode(keys).alias("bucket"), weight)
 
     editable = lines.where(f"length > 0 AND (length + 1) * {100 - min_percent} >= 100")
     tiles = first_tiles(in_buckets(editable.withColumn("component", F.col("id"))), _LINES_PER_TILE)
-    nearest = checkpoint(_close_pairs(tiles, lines.count() * len(masks), max_hamming, nearest_only=True))
+    nearest = _nearest_partners(tiles, n_lines * len(masks), max_hamming)
+    nearest = checkpoint(nearest.selectExpr("least(id, partner) AS a", "greatest(id, partner) AS b").distinct())
     involved = lines.join(nearest.selectExpr("explode(array(a, b)) AS id").distinct(), "id")
     candidates = checkpoint(_with_line_text(involved, texts))
     groups = connected_components(_verified(nearest.where("a != b"), candidates, min_percent))
 
-    tiles = closing_tiles(in_buckets(with_component(candidates.drop("text"), groups)), _LINES_PER_TILE)
-    rest = checkpoint(_close_pairs(tiles, candidates.count() * len(masks), max_hamming, nearest_only=False))
-    return extended(groups, _verified(rest, candidates, min_percent))
+    tiles = checkpoint(closing_tiles(in_buckets(with_component(candidates.drop("text"), groups)), _LINES_PER_TILE))
+    unsettled = _nearest_partners(tiles.withColumn("crowded", F.lit(False)), tiles.count(), max_hamming)
+    unsettled = unsettled.join(candidates.select("id", "simhash", "text").hint("merge"), "id")
+    groups = extended(groups, _closing_links(unsettled, min_percent, max_hamming))
+    discard(nearest, candidates, tiles)
+    return groups
 
 
-def _close_pairs(tiles: DataFrame, n_rows: int, max_hamming: int, nearest_only: bool) -> DataFrame:
-    """Pairs ``(a, b)`` of one tile and different components whose SimHashes are close.
+def _nearest_partners(tiles: DataFrame, n_rows: int, max_hamming: int) -> DataFrame:
+    """The lines whose tile has one of another component within ``max_hamming``, with the closest as ``partner``.
 
-    With ``nearest_only`` a line names just its closest partner in the tile, and a line of a crowded bucket
-    that has none names itself. Every line that the closing sweep must look at is thus in some pair.
+    A line of a crowded bucket is listed even without a partner, because its tile is only a part of the bucket.
     """
 
-    def pair(rows: pa.Table) -> pa.Table:
+    def search(rows: pa.Table) -> pa.Table:
         rows = rows.take(np.lexsort([rows["id"].to_numpy(), rows["tile"].to_numpy()]))
         ids, components = rows["id"].to_numpy(), rows["component"].to_numpy()
         hashes, borders = rows["simhash"].to_numpy().view(np.uint64), run_offsets(rows["tile"].to_numpy())
-        following = np.repeat(borders[1:], np.diff(borders)) - np.arange(len(ids)) - 1
-        partner, least = np.arange(len(ids)), np.full(len(ids), max_hamming + 1)
-        found, active = [(partner[:0], partner[:0])], np.arange(len(ids))
+        active, partner, least = np.arange(len(ids)), np.arange(len(ids)), np.full(len(ids), max_hamming + 1)
+        following = np.repeat(borders[1:], np.diff(borders)) - active - 1
         for gap in range(1, following.max() + 1):
             active = active[following[active] >= gap]
             distances = np.bitwise_count(hashes[active] ^ hashes[gap:][active])
             close = np.flatnonzero(distances <= max_hamming)
             close = close[components[active[close]] != components[active[close] + gap]]
             left, right, distances = active[close], active[close] + gap, distances[close]
-            if not nearest_only:
-                found.append((left, right))
-                continue
             for line, other in ((left, right), (right, left)):
                 better = (distances < least[line]) | (distances == least[line]) & (other < partner[line])
                 partner[line[better]], least[line[better]] = other[better], distances[better]
-        if nearest_only:
-            named = np.flatnonzero((least <= max_hamming) | rows["crowded"].to_numpy())
-            found.append((named, partner[named]))
-        left, right = (ids[np.concatenate(side)] for side in zip(*found))
-        return pa.table({"a": np.minimum(left, right), "b": np.maximum(left, right)})
+        found = rows.select(["tile", "id", "component"]).append_column("partner", pa.array(ids[partner]))
+        return found.filter((least <= max_hamming) | rows["crowded"].to_numpy())
 
     calls = tiles.drop("bucket", "weight").groupBy(F.pmod("tile", F.lit(n_rows // _ROWS_PER_CALL + 1)))
-    return calls.applyInArrow(pair, "a long, b long").distinct()
+    return calls.applyInArrow(search, "tile long, id long, component long, partner long")
+
+
+def _closing_links(tiles: DataFrame, min_percent: int, max_hamming: int) -> DataFrame:
+    """Links ``(a, b)`` between components, just enough to connect all similar lines within each tile."""
+    normalise = Normaliser()
+
+    def link(tile: pa.Table) -> pa.Table:
+        lines, hashes = to_strings(normalise(from_arrow(tile["text"]))), tile["simhash"].to_numpy().view(np.uint64)
+        before = tile["component"].to_numpy()
+        after = before.copy()
+        for own, line in enumerate(lines):
+            is_close = np.bitwise_count(hashes[:own] ^ hashes[own]) <= max_hamming
+            for other in np.flatnonzero(is_close & (after[:own] != after[own])).tolist():
+                if after[other] != after[own] and _is_similar(line, lines[other], min_percent):
+                    after[after == max(after[own], after[other])] = min(after[own], after[other])
+        return pa.table({"a": before, "b": after}).filter(before != after)
+
+    return tiles.groupBy("tile").applyInArrow(link, "a long, b long")
+
+
+def _is_similar(first: str, second: str, min_percent: int) -> bool:
+    return within_edits(first, second, max(len(first), len(second)) * (100 - min_percent) // 100)
 
 
 def _with_line_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """``id``, ``simhash`` and ``text`` of some distinct lines, read where they first occur."""
-    wanted = lines.groupBy("doc_id").agg(F.expr("collect_list(struct(id, simhash, line_no)) AS wanted"))
-    picked = let("lines", _SPLIT_LINES, "transform(wanted, line -> struct(line.id, line.simhash, lines[line.line_no]))")
-    return decodable(texts.join(wanted, "doc_id").selectExpr(f"inline_outer({picked}) AS (id, simhash, text)"))
+    """``id``, ``simhash``, ``length`` and ``text`` of some distinct lines, read where they first occur."""
+    wanted = lines.groupBy("doc_id").agg(F.expr("collect_list(struct(id, simhash, length, line_no)) AS wanted"))
+    picked = "transform(wanted, line -> struct(line.id, line.simhash, line.length, lines[line.line_no] AS text))"
+    return decodable(texts.join(wanted, "doc_id").selectExpr(f"inline_outer({let('lines', _SPLIT_LINES, picked)})"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
@@ -180,8 +204,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame
         normalise = Normaliser()
         for rows, firsts in portions(batches, column="a_text"):
             both = zip(to_strings(normalise(firsts)), to_strings(normalise(from_arrow(rows["b_text"]))))
-            similar = [within_edits(a, b, max(len(a), len(b)) * (100 - min_percent) // 100) for a, b in both]
-            yield rows.select(["a", "b"]).filter(similar)
+            yield rows.select(["a", "b"]).filter([_is_similar(a, b, min_percent) for a, b in both])
 
     with_texts = pairs
     for end in ("a", "b"):
