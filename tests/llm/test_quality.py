@@ -28,7 +28,7 @@ def test_counts_and_base_rule_on_untidy_rows(spark):
     writer, distinct = Writer(1), [f"w{number}" for number in range(80)]
     borders = [distinct[:49], distinct[:50], distinct[:75] + distinct[:25], distinct[:74] + distinct[:25]]
     texts = [*map(" ".join, borders), "a b\n\na b\na b \n \n \na b", "#*$%&|<>!?", writer.text(3) * 2, writer.text(900)]
-    table = untidy(spark, writer.numbered(texts))
+    table = untidy(spark, writer.numbered([*texts, "ab" * 1_000_000]))
     judged = judge_quality(table)
     expected = in_order((doc_id, *plain_counts(text)) for doc_id, text in rows(table, "doc_id", "text"))
     assert rows(judged, "doc_id", *COUNTS) == expected

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import in_order
+from tests.support import in_order, rows
 from ticketlake.llm import queries
 from ticketlake.sources.tables import table_path
 
@@ -85,6 +85,12 @@ def test_held_out_prose_is_cheaper_to_code_than_held_out_junk(results, data_dir)
     assert cost[1] < min(cost[0], 3)
 
 
+def test_a_null_text_is_sharded_as_an_empty_one(spark, tmp_path):
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": [None, "é"]}), table_path(str(tmp_path), "documents"))
+    sharded = queries.sharding(spark, str(tmp_path))
+    assert rows(sharded, "doc_id", "size", "text_crc32") == [(1, 16, 0), (2, 18, zlib.crc32("é".encode()))]
+
+
 def test_empty_tables_give_no_rows(spark, data_dir, tmp_path, results):
     for name in TABLES:
         pq.write_table(pq.read_schema(table_path(data_dir, name)).empty_table(), table_path(str(tmp_path), name))

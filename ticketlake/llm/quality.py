@@ -28,6 +28,8 @@ _SCRIPTS = """OTHER LATIN GREEK CYRILLIC ARMENIAN HEBREW ARABIC DEVANAGARI BENGA
     ETHIOPIC KHMER HANGUL HIRAGANA KATAKANA CJK""".split()
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WORDS = 3
+# Byte-level merging takes quadratic time, so a longer word is encoded in parts of this many characters.
+_MERGED_CHARS = 1000
 # The entropy of ordinary text stops growing much with its length at about this many tokens.
 _ENTROPY_HORIZON = 256
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -161,12 +163,17 @@ def _word_encoder(piece_model: bytes, byte_ranks: bytes) -> Encoder:
         name = unicodedata.name(character, "").partition(" ")[0]
         return _SCRIPTS.index(name) if name in _SCRIPTS else 0
 
+    def count_byte_tokens(text: str) -> int:
+        if len(text) <= _MERGED_CHARS:
+            return len(byte_level.encode_ordinary(text))
+        return sum(count_byte_tokens(text[at : at + _MERGED_CHARS]) for at in range(0, len(text), _MERGED_CHARS))
+
     def encode(words: list[str]) -> pa.Array:
         ids = pa.array(pieces.encode(words, num_threads=1) if words else [], pa.list_(pa.int32()))
         numbers = {
             "chars": list(map(len, words)),
             "n_fallback": sums(is_fallback[ids.values.to_numpy()], ids.offsets.to_numpy()),
-            "n_byte_tokens": [len(byte_level.encode_ordinary(" " + word)) for word in words],
+            "n_byte_tokens": [count_byte_tokens(" " + word) for word in words],
             "script": [script_of(word[len(word) // 2]) for word in words],
         }
         fields = [ids, *[pa.array(values, pa.int32()) for values in numbers.values()]]

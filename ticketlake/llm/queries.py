@@ -58,9 +58,8 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard of 40 and slot in it, and the shard that it would have with one more."""
-    records = read_table(spark, data_dir).selectExpr(
-        "doc_id", "coalesce(octet_length(text), 0) + 16L AS size", "crc32(BINARY(text)) AS text_crc32", "'key' AS law"
-    )
+    encoded = read_table(spark, data_dir).selectExpr("doc_id", "BINARY(coalesce(text, '')) AS bytes")
+    records = encoded.selectExpr("doc_id", "length(bytes) + 16L AS size", "crc32(bytes) AS text_crc32", "'key' AS law")
     grown = rendezvous_shard("doc_id", dict.fromkeys(range(N_SHARDS + 1), 1.0))
     return assign_shards(records, dict.fromkeys(range(N_SHARDS), 1.0)).withColumn("grown_shard", grown)
 
