@@ -18,7 +18,7 @@ from ticketlake.llm.corpus import checkpoint, distinct_documents
 from ticketlake.llm.decontamination import find_contamination
 from ticketlake.llm.line_dedup import remove_duplicate_lines
 from ticketlake.llm.near_dedup import near_duplicate_groups
-from ticketlake.llm.packing import lanes_for, pack, token_pieces
+from ticketlake.llm.packing import pack, token_pieces
 from ticketlake.llm.quality import judge_quality
 from ticketlake.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
 from ticketlake.llm.vocabulary import tokenizer_file
@@ -60,7 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every piece, with its place in a sequence. A null or empty text is one end token."""
-    return pack(token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT), lanes_for(docs))
+    return pack(token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT), docs.count())
 
 
 STAGES = [

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import Writer, documents, untidy
 from tests.support import rows
-from ticketlake.llm import vocabulary
+from ticketlake.llm import packing, vocabulary
 from ticketlake.llm.packing import OpenBins, pack, sequences, token_pieces
 from ticketlake.llm.vocabulary import tokenizer_file
 
@@ -46,7 +46,7 @@ def test_sequences_give_back_the_ids_of_whole_untidy_documents(spark, monkeypatc
     jumbles = ["".join(writer.random.choices([*parts, "a", "b.", "<|endoftext|>"], k=40)) for _ in range(150)]
     texts = writer.numbered([*jumbles, *[writer.line(size) for size in range(1, 60)], writer.text(300)])
     file = tokenizer_file("byte_bpe_50k.json")
-    packed = pack(token_pieces(untidy(spark, texts), file, END, capacity=64), lanes=2, capacity=64, open_bins=8)
+    packed = pack(token_pieces(untidy(spark, texts), file, END, capacity=64), len(texts), capacity=64, open_bins=8)
     pieces = rows(packed, "doc_id", "piece", "start", "length", "sequence_id", "offset")
     content = {sequence_id: ids_of(ids) for sequence_id, ids in rows(sequences(packed), "sequence_id", "ids")}
 
@@ -63,11 +63,12 @@ def test_sequences_give_back_the_ids_of_whole_untidy_documents(spark, monkeypatc
     assert sum(map(len, content.values())) == sum(map(len, restored.values()))
 
 
-def test_packing_is_tight_and_independent_of_the_partitioning(spark):
+def test_packing_is_tight_and_independent_of_the_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_LANE", 4000)
     pieces = spark.range(6000).selectExpr("id doc_id", "0 piece", "pmod(hash(id), 1024) + 1 AS length", "1 offset")
-    found = rows(pack(pieces, lanes=2), "sequence_id", "offset", "length")
-    assert found == rows(pack(pieces.repartition(5), lanes=2), "sequence_id", "offset", "length")
-    assert len({row[0] for row in found}) < 1.03 * sum(row[2] for row in found) / 1024
+    found = rows(pack(pieces, 6000), "sequence_id", "offset", "length")
+    assert found == rows(pack(pieces.repartition(5), 6000), "sequence_id", "offset", "length")
+    assert len({row[0] for row in found}) < 1.02 * sum(row[2] for row in found) / 1024
 
 
 def test_a_tokenizer_that_cannot_be_run_word_by_word_is_refused(spark):

@@ -95,12 +95,14 @@ def token_pieces(docs: DataFrame, tokenizer: Path, end_id: int, capacity: int =
     return decodable(texts_of(docs)).mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, lanes: int, capacity: int = SEQUENCE_TOKENS, open_bins: int = 1024) -> DataFrame:
+def pack(pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_TOKENS, open_bins: int = 1024) -> DataFrame:
     """:func:`token_pieces`, or any columns with its first four, with a ``sequence_id`` and an ``offset`` in it.
 
-    Pieces are dealt to ``lanes`` by hash, and each lane streams through its own :class:`OpenBins` in the order of
-    that hash, so the result does not depend on the partitioning and a lost task repeats it exactly. Of bins that
-    tie, the one filled last takes the piece. Columns called ``sequence_id`` or ``offset`` are replaced.
+    Pieces are dealt by hash to lanes, as many as ``n_documents`` calls for, and each lane streams through its own
+    :class:`OpenBins`. They arrive in waves of about ``open_bins`` documents, the longest piece of a wave first, so
+    that short pieces meet the gaps of long ones while those are open. The result does not depend on the
+    partitioning, and a lost task repeats it exactly. Of bins that tie, the one filled last takes the piece. Columns
+    called ``sequence_id`` or ``offset`` are replaced.
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,18 +117,14 @@ def pack(pieces: DataFrame, lanes: int, capacity: int = SEQUENCE_TOKENS, open_bi
             yield pa.record_batch({"item": batch["item"], "sequence_id": sequence_ids, "offset": places[1]})
 
     kept = [quote(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    items = pieces.selectExpr(f"struct({', '.join(kept)}) AS item", "length AS size", "xxhash64(doc_id, piece) AS turn")
-    queued = items.withColumn("lane", F.pmod("turn", F.lit(lanes))).repartition("lane")
-    queued = queued.sortWithinPartitions("lane", "turn", "item.doc_id", "item.piece")
+    wave = f"pmod(xxhash64(doc_id, piece), {n_documents // open_bins + 1}) AS wave"
+    items = pieces.selectExpr(f"struct({', '.join(kept)}) AS item", "length AS size", wave)
+    queued = items.withColumn("lane", F.col("wave") % (n_documents // DOCUMENTS_PER_LANE + 1)).repartition("lane")
+    queued = queued.sortWithinPartitions("lane", "wave", F.desc("size"), "item.doc_id", "item.piece")
     placed = queued.mapInArrow(fill, items.selectExpr("item", "0L AS sequence_id", "0L AS offset").schema)
     return placed.select("item.*", "sequence_id", "offset")
 
 
-def lanes_for(docs: DataFrame) -> int:
-    """As many lanes as keep the work of one task bounded."""
-    return docs.count() // DOCUMENTS_PER_LANE + 1
-
-
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per packed sequence: its ``ids``, its ``length``, and the ``offsets`` at which its pieces start."""
     parts = packed.groupBy("sequence_id").agg(F.expr("array_sort(collect_list(struct(offset, ids))) AS parts"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketlake.llm.decontamination import find_contamination
 from ticketlake.llm.line_dedup import remove_duplicate_lines
 from ticketlake.llm.near_dedup import MinHash, near_duplicate_groups
-from ticketlake.llm.packing import lanes_for, pack, token_pieces
+from ticketlake.llm.packing import pack, token_pieces
 from ticketlake.llm.ppm import ppm_scores, train_ppm
 from ticketlake.llm.quality import judge_quality
 from ticketlake.llm.sharding import assign_shards, rendezvous_shard
@@ -68,7 +68,7 @@ def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every tokenized document, with its place in a sequence of at most 1,024 tokens."""
     docs = read_table(spark, data_dir)
     pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), lanes_for(docs))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), docs.count())
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
