@@ -38,12 +38,12 @@ def total_bytes(texts: DataFrame) -> int:
     return texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
 
 
-def gathered(parts: DataFrame, column: str) -> DataFrame:
-    """One row per ``doc_id``, with its arrays in ``column`` concatenated in no particular order.
+def gathered(parts: DataFrame, column: str, name: str) -> DataFrame:
+    """One row per ``doc_id``, with its values of ``column`` as the array ``name``, in no particular order.
 
     The parts of a document come from different tasks, so there is nothing to combine before the shuffle.
     """
-    return parts.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list(column)).alias(column))
+    return parts.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(column).alias(name))
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -47,15 +47,11 @@ def probably_repeated(texts: DataFrame, items_of: Callable[[Texts], Items], expe
     def merge(sketches: pa.Table) -> pa.Table:
         fields = (from_arrow(sketches[name]).data.view(kind) for name, kind in _SPARSE_FIELDS.items())
         keys, counts, doc_ids, numbers = fields
-        repeated = np.flatnonzero((estimates(keys, counts) > 1) | (counts == 0))
-        doc_ids = doc_ids[repeated]
-        borders = run_offsets(doc_ids)
-        listed = pa.ListArray.from_arrays(borders, numbers[repeated])
-        return pa.table({"doc_id": doc_ids[borders[:-1]], "numbers": listed})
+        return pa.table({"doc_id": doc_ids, "number": numbers}).filter((estimates(keys, counts) > 1) | (counts == 0))
 
     sketches = texts.mapInArrow(sketch, "shard long, " + ", ".join(f"{name} binary" for name in _SPARSE_FIELDS))
-    answers = sketches.groupBy("shard").applyInArrow(merge, "doc_id long, numbers array<int>")
-    return checkpoint(gathered(answers, "numbers"))
+    answers = sketches.groupBy("shard").applyInArrow(merge, "doc_id long, number int")
+    return checkpoint(gathered(answers, "number", "numbers"))
 
 
 def chosen_items(rows: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:

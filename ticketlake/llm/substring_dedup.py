@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import offsets_of, run_offsets, sums, uncovered, window_hashes
-from ticketlake.llm.corpus import checkpoint, texts_of, total_bytes
+from ticketlake.llm.corpus import checkpoint, gathered, texts_of, total_bytes
 from ticketlake.llm.count_min import Items, chosen_items, probably_repeated
 from ticketlake.llm.texts import Texts, portions, span_hashes, word_spans, word_values
 from ticketlake.scratch import discard
@@ -38,7 +38,7 @@ def remove_repeated_windows(docs: DataFrame, window_words: int = 13) -> DataFram
     # A window that its own portion has in an earlier document is decided, and stays out of its group.
     group = Window.partitionBy("high", "low", F.expr("IF(first_doc_id < doc_id, doc_id, NULL)"))
     repeats = windows.withColumn("first_doc_id", F.min("first_doc_id").over(group)).where("first_doc_id < doc_id")
-    repeats = checkpoint(repeats.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("number").alias("numbers")))
+    repeats = checkpoint(gathered(repeats, "number", "numbers"))
     discard(suspects)
     marked = texts.join(repeats, "doc_id", "left").withColumn("numbers", F.expr("coalesce(numbers, array())"))
     return _without_windows(marked, window_words)

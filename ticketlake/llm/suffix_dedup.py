@@ -67,8 +67,9 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200, bucket_bytes:
     repeats = checkpoint(_repeats_in_pieces(pieces, sorted_bytes, min_bytes))
     places = pieces.select("doc_id", "start", "bucket", "digest")
     found = lookup_join(places, repeats, ["bucket", "digest"], ["doc_id", "start"], "inner")
-    moved = "transform(spans, span -> struct(start + span.start AS start, start + span.end AS end)) AS spans"
-    spans = checkpoint(gathered(found.selectExpr("doc_id", moved), "spans"))
+    moved = "struct(start + span.start AS start, start + span.end AS end) AS span"
+    spans = found.withColumn("span", F.explode("spans")).selectExpr("doc_id", moved)
+    spans = checkpoint(gathered(spans, "span", "spans"))
     discard(repeats, *steps)
     return _without_spans(texts.join(spans, "doc_id", "left").withColumn("spans", F.expr("coalesce(spans, array())")))
 
