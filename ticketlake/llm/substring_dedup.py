@@ -34,10 +34,8 @@ def remove_repeated_windows(docs: DataFrame, window_words: int = 13) -> DataFram
     expected = total_bytes(texts) // _BYTES_PER_WORD
     suspects = probably_repeated(texts, lambda portion: _windows(portion, window_words), expected)
     windows = _fingerprinted(texts.join(suspects, "doc_id"), window_words)
-
-    # A window that its own portion has in an earlier document is decided, and stays out of its group.
-    group = Window.partitionBy("high", "low", F.expr("IF(first_doc_id < doc_id, doc_id, NULL)"))
-    repeats = windows.withColumn("first_doc_id", F.min("first_doc_id").over(group)).where("first_doc_id < doc_id")
+    first_doc_id = F.min("doc_id").over(Window.partitionBy("high", "low"))
+    repeats = windows.withColumn("is_later", first_doc_id < F.col("doc_id")).where("is_later OR low IS NULL")
     repeats = checkpoint(gathered(repeats, "number", "numbers"))
     discard(suspects)
     marked = texts.join(repeats, "doc_id", "left").withColumn("numbers", F.expr("coalesce(numbers, array())"))
@@ -51,7 +49,11 @@ def _windows(texts: Texts, width: int, seed: int = 0) -> Items:
 
 
 def _fingerprinted(suspects: DataFrame, width: int) -> DataFrame:
-    """A row for each suspected window, with the smallest id that has it within a portion of the partition."""
+    """A row for each suspected window, with the ``high`` and ``low`` halves of its fingerprint.
+
+    Windows are first grouped within each portion of a partition. One that an earlier document of the portion has
+    is decided: it gets its own id as ``high`` and no ``low``, so that a frequent window does not crowd its group.
+    """
 
     def suspected(rows: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, ...]:
         high, low = _windows(texts, width), _windows(texts, width, seed=1)
@@ -61,21 +63,21 @@ def _fingerprinted(suspects: DataFrame, width: int) -> DataFrame:
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in portions(batches, _COMPARED_BYTES):
-            columns = [np.concatenate(parts) for parts in zip(*(suspected(*some) for some in portions([rows])))]
-            order = np.argsort(columns[0])
-            high, low, doc_ids, numbers = (column[order] for column in columns)
-            borders = run_offsets(high, low)
+            high, low, doc_ids, numbers = map(np.concatenate, zip(*(suspected(*some) for some in portions([rows]))))
+            order, first_doc_ids = np.argsort(high), np.empty_like(doc_ids)
+            borders = run_offsets(high[order], low[order])
+            first_doc_ids[order] = np.repeat(np.minimum.reduceat(doc_ids[order], borders[:-1]), np.diff(borders))
+            is_decided = first_doc_ids < doc_ids
             yield pa.record_batch(
                 {
-                    "high": high.view(np.int64),
-                    "low": low.view(np.int64),
+                    "high": np.where(is_decided, doc_ids, high.view(np.int64)),
+                    "low": pa.array(low.view(np.int64), mask=is_decided),
                     "doc_id": doc_ids,
                     "number": numbers.astype(np.int32),
-                    "first_doc_id": np.repeat(np.minimum.reduceat(doc_ids, borders[:-1]), np.diff(borders)),
                 }
             )
 
-    return suspects.mapInArrow(fingerprint, "high long, low long, doc_id long, number int, first_doc_id long")
+    return suspects.mapInArrow(fingerprint, "high long, low long, doc_id long, number int")
 
 
 def _without_windows(marked: DataFrame, width: int) -> DataFrame:
