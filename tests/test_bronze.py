@@ -54,6 +54,16 @@ def test_syncs_apply_in_order_and_survive_a_stop(spark, warehouse, monkeypatch):
     assert bronze.sync_bronze(landed, warehouse).syncs == 0
 
 
+def test_syncs_that_supply_every_column_write_whole_rows(spark, warehouse):
+    stored = [{"id_chamado": 1, "titulo": "old", "situacao": 1}, {"id_chamado": 2, "tipo_origem": "HELPDESK"}]
+    warehouse.bronze().replace(frame(spark, schemas.BRONZE, stored))
+    whole = dict.fromkeys(schemas.TICKET.names)
+    pages = [page(1, 0, [whole | {"id": 1}, {"id": 2}, {"id": 3}]), page(2, 0, [whole | {"id": 1, "titulo": "new"}])]
+    report = bronze.sync_bronze(frame(spark, schemas.PAGES, pages), warehouse)
+    assert (report.inserted, report.updated) == (1, 1)
+    assert rows(warehouse.read("bronze"), "titulo", "situacao") == [(None, None), (None, None), ("new", None)]
+
+
 def test_unquoted_numbers_are_read_as_their_text(spark, warehouse):
     exact = """{"data": [{"id": 9007199254740993.0, "avaliacaoNota": 4.50, "titulo": "a 1.50, b",
                           "etiqueta": [{"id": 1.10}, 2e3], "solicitante": {"id": 9007199254740993.0, "nome": 1e2}},
