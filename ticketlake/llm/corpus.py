@@ -34,6 +34,14 @@ def decodable(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text", F.make_valid_utf8("text"))
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Each partition sorted by id, for a task whose output depends on which documents it sees together.
+
+    A lost task is run again for only some of its readers, so it must send every row where it did before.
+    """
+    return texts.sortWithinPartitions("doc_id")
+
+
 def total_bytes(texts: DataFrame) -> int:
     return texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
 

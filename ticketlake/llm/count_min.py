@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ticketlake.llm.arrays import mix, owners, run_offsets, stable_order
-from ticketlake.llm.corpus import checkpoint, gathered
+from ticketlake.llm.corpus import checkpoint, gathered, in_fixed_order
 from ticketlake.llm.texts import Texts, from_arrow, portions
 
 _DEPTH, _COUNTERS_PER_KEY = 4, 3
@@ -49,7 +49,8 @@ def probably_repeated(texts: DataFrame, items_of: Callable[[Texts], Items], expe
         keys, counts, doc_ids, numbers = fields
         return pa.table({"doc_id": doc_ids, "number": numbers}).filter((estimates(keys, counts) > 1) | (counts == 0))
 
-    sketches = texts.mapInArrow(sketch, "shard long, " + ", ".join(f"{name} binary" for name in _SPARSE_FIELDS))
+    schema = "shard long, " + ", ".join(f"{name} binary" for name in _SPARSE_FIELDS)
+    sketches = in_fixed_order(texts).mapInArrow(sketch, schema)
     answers = sketches.groupBy("shard").applyInArrow(merge, "doc_id long, number int")
     return checkpoint(gathered(answers, "number", "numbers"))
 

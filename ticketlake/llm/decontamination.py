@@ -19,6 +19,7 @@ from ticketlake.llm.alignment import banded_edits
 from ticketlake.llm.arrays import bounded_groups, offsets_of, owners, ranges, run_offsets, window_hashes
 from ticketlake.llm.corpus import checkpoint, decodable, texts_of
 from ticketlake.llm.texts import Normaliser, Texts, from_arrow, portions, to_strings
+from ticketlake.operators.joins import lookup_join
 
 # The bound on what is collected and broadcast: a larger benchmark is searched in several passes.
 _CHARS_PER_PASS = 2 << 20
@@ -91,8 +92,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     shares = (passages.where(f"pmod(xxhash64(text), {passes}) = {number}") for number in range(passes))
     matches = functools.reduce(DataFrame.union, (_search(texts, share, overlap) for share in shares))
 
-    found = matches.join(passages.drop("text"), "passage_id").groupBy("doc_id")
-    found = found.agg(
+    named = lookup_join(matches, passages.drop("text"), ["passage_id"], ["doc_id"], "inner")
+    found = named.groupBy("doc_id").agg(
         F.expr("array_sort(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
         F.expr("BIGINT(size(collect_set(passage_id))) AS n_passages"),
         F.min("edits").alias("min_edits"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import offsets_of, run_offsets, sums, uncovered, window_hashes
-from ticketlake.llm.corpus import checkpoint, gathered, texts_of, total_bytes
+from ticketlake.llm.corpus import checkpoint, gathered, in_fixed_order, texts_of, total_bytes
 from ticketlake.llm.count_min import Items, chosen_items, probably_repeated
 from ticketlake.llm.texts import Texts, portions, span_hashes, word_spans, word_values
 from ticketlake.scratch import discard
@@ -77,7 +77,7 @@ def _fingerprinted(suspects: DataFrame, width: int) -> DataFrame:
                 }
             )
 
-    return suspects.mapInArrow(fingerprint, "high long, low long, doc_id long, number int")
+    return in_fixed_order(suspects).mapInArrow(fingerprint, "high long, low long, doc_id long, number int")
 
 
 def _without_windows(marked: DataFrame, width: int) -> DataFrame:
