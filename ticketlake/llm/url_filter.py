@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import Sql, quote, sql_string
 from ticketlake.llm.corpus import checkpoint
-from ticketlake.operators.joins import lookup_join
+from ticketlake.operators.joins import lookup_join, salted_join
+from ticketlake.operators.skew import find_hot_keys
 
 # Patterns for pages that are no prose: advertising and tracking hosts, account and shop pages, feeds, binaries.
 UNWANTED_PATTERNS = (
@@ -37,6 +38,7 @@ UNWANTED_PATTERNS = (
     "*.css",
     "*.js",
 )
+_TARGET = ["host", "path"]
 _SEPARATOR = "[^A-Za-z0-9]"
 # Every target has this token. Rules without a whole token of their own are filed under it.
 _ANY_TOKEN = "''"
@@ -105,12 +107,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", default
     host, path = (f"coalesce(regexp_extract(url, '://([^/?#]*)([^?#]*)', {group}), '')" for group in (1, 2))
     parsed = checkpoint(pages.selectExpr(f"{quote(key)} AS key", f"{_lower_ascii(host)} AS host", f"{path} AS path"))
     own_tokens = f"explode(array_union(split(host || path, '{_SEPARATOR}+'), array({_ANY_TOKEN}))) AS token"
-    tokens = checkpoint(parsed.select("host", "path").distinct()).selectExpr("host", "path", own_tokens)
+    tokens = checkpoint(parsed.select(*_TARGET).distinct()).selectExpr(*_TARGET, own_tokens)
 
-    candidates = lookup_join(tokens, rule_index(rules, tokens), ["token"], ["host", "path"], "inner")
+    candidates = lookup_join(tokens, rule_index(rules, tokens), ["token"], _TARGET, "inner")
     best = F.expr("max(struct(is_site, length(rule), verdict, rule)) AS best")
-    decided = checkpoint(candidates.where("regexp_like(host || path, regex)").groupBy("host", "path").agg(best))
-    return lookup_join(parsed, decided, ["host", "path"], ["key"]).selectExpr(
+    decided = candidates.where("regexp_like(host || path, regex)").groupBy(*_TARGET).agg(best)
+    # Both sides grow with the pages, so neither is ever broadcast.
+    return salted_join(parsed, decided.hint("merge"), _TARGET, ["key"], find_hot_keys(parsed, _TARGET)).selectExpr(
         f"key AS {quote(key)}",
         "host",
         "path",
