@@ -21,6 +21,7 @@ _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _ESCAPED_SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 # The numbers that Spark's parser respells: those with a fraction or an exponent, and negative zero.
 _INEXACT_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,\]}])"
+_INEXACT_ENDING = r"[.eE+-]\d++\s*+[,\]}]"
 # Unicode reserves these noncharacters for a program's own use.
 _NUMBER_MARK = "\ufdd0\ufdef\ufdd1"
 # No text can know the envelope's keys, so none can close the envelope early or open a second one.
@@ -46,11 +47,12 @@ def protect_numbers(text: Sql) -> Sql:
     """JSON or legacy text with its inexact numbers as marked strings, for :func:`restore_numbers` to undo.
 
     Spark reads such numbers through a double, which turns ``4.50`` into ``4.5`` and can change an id.
-    Text that is not valid stays so.
+    Text that is not valid stays so, and text that cannot hold such a number is not tokenized.
     """
     other = rf"""[^'"\d-]++|{_DOUBLE_QUOTED}|{_SINGLE_QUOTED}|(?!{_INEXACT_NUMBER})[\d-][\d.eE+-]*+"""
     pattern = rf"\G((?:{other})*+)({_INEXACT_NUMBER})"
-    return f"""regexp_replace({text}, {sql_string(pattern)}, '$1"{_NUMBER_MARK}$2"')"""
+    protected = f"""regexp_replace({text}, {sql_string(pattern)}, '$1"{_NUMBER_MARK}$2"')"""
+    return f"IF({text} RLIKE r'{_INEXACT_ENDING}', {protected}, {text})"
 
 
 def restore_numbers(value: Sql) -> Sql:

@@ -37,9 +37,10 @@ def most_similar(queries: DataFrame, corpus: DataFrame, k: int, threshold: Fract
     known = _first_per(corpus.selectExpr("id AS match", "words AS match_words"), ["match_words"], ["match"], k)
     known, found = materialize(known).where("size(match_words) > 0"), []
     for level in [*[level for level in _LEVELS if level > threshold], threshold]:
-        matches = functools.reduce(DataFrame.union, found, _banded_matches(asked, known, level, threshold))
+        probes, members = _in_buckets(asked, "words", level), _in_buckets(known, "match_words", level)
+        matches = functools.reduce(DataFrame.union, found, _scored(probes, members, threshold))
         best = materialize(_first_per(matches.distinct(), ["set_id"], [F.desc("similarity"), "match"], k))
-        discard(*found)
+        discard(probes, members, *found)
         served = best.where(f"similarity >= {float(level)}D").groupBy("set_id").count().where(f"count = {k}")
         asked, found = queries.select("set_id", "words").distinct().join(served, "set_id", "left_anti"), [best]
     return lookup_join(queries, best, ["set_id"], ["id"], "inner").select("id", "match", "similarity")
@@ -78,23 +79,21 @@ def near_duplicate_links(
     return links.where("a != b")
 
 
-def _banded_matches(asked: DataFrame, known: DataFrame, level: Fraction, threshold: Fraction) -> DataFrame:
-    """The scored pairs that share a MinHash band of the length that suits a similarity of ``level``."""
+def _in_buckets(sets: DataFrame, words: str, level: Fraction) -> DataFrame:
+    """Each set once per ``bucket`` of its MinHash bands, which are as long as suits a similarity of ``level``."""
     rows = max(round(math.log(_BAND_CHANCE) / math.log(min(level, _LEVELS[0]))), 1)
+    minima = [f"array_min(transform({words}, word -> xxhash64(word, band, {row})))" for row in range(rows)]
+    banded = use_all_cores(sets).selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
+    return materialize(banded.selectExpr("* EXCEPT (band)", f"xxhash64({', '.join(minima)}) AS bucket"))
 
-    def in_buckets(sets: DataFrame, words: str) -> DataFrame:
-        minima = [f"array_min(transform({words}, word -> xxhash64(word, band, {row})))" for row in range(rows)]
-        banded = use_all_cores(sets).selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
-        return banded.selectExpr("* EXCEPT (band)", f"xxhash64({', '.join(minima)}) AS bucket")
 
-    probes, members = materialize(in_buckets(asked, "words")), materialize(in_buckets(known, "match_words"))
-    pairs = _shuffle_join(bloom_semi_join(members, probes, "bucket"), probes, ["bucket"], ["match"])
+def _scored(probes: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that share a bucket and reach the threshold, with their exact similarity."""
     common = "size(array_intersect(words, match_words))"
     combined = f"size(words) + size(match_words) - {common}"
+    pairs = _shuffle_join(bloom_semi_join(members, probes, "bucket"), probes, ["bucket"], ["match"])
     similar = pairs.where(_reaches(common, combined, threshold))
-    matches = materialize(similar.selectExpr("set_id", "match", f"{common} / ({combined}) AS similarity").distinct())
-    discard(probes, members)
-    return matches
+    return similar.selectExpr("set_id", "match", f"{common} / ({combined}) AS similarity")
 
 
 def _anchor_links(filed: DataFrame, block: Sequence[str], reach: int, threshold: Fraction) -> DataFrame:
