@@ -40,7 +40,8 @@ def test_an_oversized_piece_is_refused():
 
 
 def test_sequences_give_back_the_ids_of_whole_untidy_documents(spark, monkeypatch):
-    monkeypatch.setattr(vocabulary, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(vocabulary, "_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(packing, "PORTION_BYTES", 600)
     writer = Writer(1)
     parts = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\u2009", "\x1c", "\x85", "'s", "'", "é", "→", "7"]
     jumbles = ["".join(writer.random.choices([*parts, "a", "b.", "<|endoftext|>"], k=40)) for _ in range(150)]

@@ -7,6 +7,7 @@ from ticketlake.operators.skew import use_all_cores
 from ticketlake.scratch import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
@@ -26,7 +27,18 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the :func:`distinct_documents`. A null text is empty."""
     documents = distinct_documents(docs.selectExpr("BIGINT(doc_id) AS doc_id", "STRING(text) AS text"))
-    return use_all_cores(documents.selectExpr("doc_id", "coalesce(text, '') AS text"))
+    return for_python(documents.selectExpr("doc_id", "coalesce(text, '') AS text"))
+
+
+def for_python(texts: DataFrame) -> DataFrame:
+    """``texts`` spread over all cores, in a session whose Arrow batches are small unless it has sized them itself.
+
+    A batch is held several times over on its way to a Python worker, and all of that outside the heap.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return use_all_cores(texts)
 
 
 def decodable(texts: DataFrame) -> DataFrame:

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import mix, owners, run_offsets, sums, window_hashes
-from ticketlake.llm.corpus import checkpoint, decodable
+from ticketlake.llm.corpus import checkpoint, decodable, for_python
 from ticketlake.llm.texts import NEWLINE, Texts, line_spans, portions, span_hashes, word_spans, word_values
 from ticketlake.llm.vocabulary import PORTION_BYTES, Encoder, WordEncoder, tokenizer_file
 from ticketlake.operators.joins import lookup_join
-from ticketlake.operators.skew import use_all_cores
 
 PIECE_MODEL, BYTE_RANKS = "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"
 # How the byte-level vocabulary splits text before merging.
@@ -139,7 +138,7 @@ def measure_fertility(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     rows = docs.selectExpr("BIGINT(doc_id) AS doc_id", f"{lang} AS lang", "coalesce(STRING(text), '') AS text")
     schema = """doc_id long, lang string, n_words long, n_symbols long, n_dup_lines long, n_repeat_words long,
         word_chars long, n_tokens long, n_fallback long, n_byte_tokens long, token_entropy double, script string"""
-    return decodable(use_all_cores(rows)).mapInArrow(measure, schema).selectExpr(
+    return decodable(for_python(rows)).mapInArrow(measure, schema).selectExpr(
         "doc_id",
         *_COUNTS,
         "coalesce(lang, script) AS population",

@@ -65,6 +65,7 @@ def portions(
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """The rows in groups of at most ``limit`` bytes of text, with these texts. A longer one comes alone, whole."""
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         data, offsets = from_arrow(batch[column])
         for first, last in bounded_groups(offsets, limit):
             own = offsets[first : last + 1]

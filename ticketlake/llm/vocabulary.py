@@ -4,13 +4,17 @@ import os
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-# Text is looked up in portions of this size, which repay hashing the remembered words again.
-PORTION_BYTES = 6 << 20
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 10_000
+from ticketlake.llm.texts import from_arrow, span_hashes
+
+# Text is looked up in portions of this size, in which a word occurs about four times.
+PORTION_BYTES = 2 << 20
+_REMEMBERED_WORDS = 700_000
+_WORDS_PER_CALL = 5_000
 
 # Gives one value for each word, such as its token ids.
 Encoder = Callable[[list[str]], pa.Array]
@@ -39,13 +43,35 @@ class WordEncoder:
         """The encoder's value for each word, given as valid UTF-8 bytes."""
         state = self._shared.value
         if "memory" not in state:
-            state["encode"] = self._load(*state["files"])
-            state["memory"] = pa.array([], pa.binary()), state["encode"]([])
-        known, values = state["memory"]
-        coded = pa.concat_arrays([known, words]).dictionary_encode()
-        new = coded.dictionary[len(known) :].cast(pa.string())
-        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
-        fresh = [state["encode"](some.to_numpy(zero_copy_only=False).tolist()) for some in calls]
-        values = pa.concat_arrays([values, *fresh])
-        state["memory"] = coded.dictionary[:_REMEMBERED_WORDS], values[:_REMEMBERED_WORDS]
-        return values.take(coded.indices[len(known) :])
+            state["memory"] = _Memory(self._load(*state["files"]))
+        coded = words.dictionary_encode()
+        return state["memory"].values_of(coded.dictionary).take(coded.indices)
+
+
+class _Memory:
+    """The first words that a worker has encoded, among which are the frequent ones, indexed by their hashes."""
+
+    def __init__(self, encode: Encoder):
+        self._encode = encode
+        # One entry stands behind all hashes, so that every search ends on some word.
+        self._words, self._values = pa.array([b"a"]), encode(["a"])
+        self._hashes, self._places = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int32)
+
+    def values_of(self, words: pa.Array) -> pa.Array:
+        """The value of each of some distinct words."""
+        data, offsets = from_arrow(words)
+        hashes = span_hashes(data, offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        ranks = np.searchsorted(self._hashes, hashes)
+        is_new = pc.not_equal(self._words.take(self._places[ranks]), words).to_numpy(zero_copy_only=False)
+
+        new = words.filter(is_new)
+        calls = (new.slice(start, _WORDS_PER_CALL).cast(pa.string()) for start in range(0, len(new), _WORDS_PER_CALL))
+        fresh = [self._encode(some.to_numpy(zero_copy_only=False).tolist()) for some in calls]
+        values = pa.concat_arrays([self._values.take(self._places[ranks[~is_new]]), *fresh])
+        if len(self._words) + len(new) <= _REMEMBERED_WORDS:
+            self._hashes = np.insert(self._hashes, ranks[is_new], hashes[is_new])
+            self._places = np.insert(self._places, ranks[is_new], len(self._words) + np.arange(len(new)))
+            self._words, self._values = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._values, *fresh])
+        return values.take(np.argsort(np.concatenate([order[~is_new], order[is_new]])))
