@@ -1,5 +1,6 @@
 """Tokenizing documents and packing them into training sequences by bounded-space online best-fit."""
 
+import itertools
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -13,12 +14,13 @@ from tokenizers import Tokenizer
 from ticketlake.functions.columns import quote
 from ticketlake.llm.arrays import offsets_of, owners, ranges
 from ticketlake.llm.corpus import decodable, texts_of
-from ticketlake.llm.texts import SPACE, Spans, Texts, cut_at, is_blank, portions
+from ticketlake.llm.texts import SPACE, Spans, Texts, cut_at, from_arrow, is_blank, portions
 from ticketlake.llm.vocabulary import PORTION_BYTES, Encoder, WordEncoder
 
 SEQUENCE_TOKENS = 1024
 # A lane leaves a few sequences part-filled when it ends; over this many documents that waste is slight.
 DOCUMENTS_PER_LANE = 20_000
+_RUN_CHARS = 400
 
 
 class OpenBins:
@@ -140,14 +142,32 @@ def _byte_level_encoder(definition: bytes) -> Encoder:
     splitter = tokenizer.pre_tokenizer
     if tokenizer.normalizer or not getattr(splitter, "use_regex", False) or splitter.add_prefix_space:
         raise ValueError("the tokenizer must be a byte-level BPE without a normalizer or a prefix space")
+    # A byte-level token has one character per byte, but an added one is plain text.
+    added = tokenizer.get_added_tokens_decoder()
+    token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        token_bytes[number] = len(token.encode() if number in added else token)
 
     def encode(words: list[str]) -> pa.Array:
-        encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        encodings = tokenizer.encode_batch_fast(_run_together(words), add_special_tokens=False)
+        ids = np.fromiter(itertools.chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        word_offsets = from_arrow(pa.array(words, pa.string())).offsets
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(token_bytes[ids]), word_offsets), ids)
 
     return encode
 
 
+def _run_together(words: list[str]) -> list[str]:
+    """The words joined wherever no token can span the joint, because each text costs the tokenizer a call."""
+    runs: list[str] = []
+    for word in words:
+        if runs and word[0] == " " and len(runs[-1]) < _RUN_CHARS and not runs[-1][-1].isspace():
+            runs[-1] += word
+        else:
+            runs.append(word)
+    return runs
+
+
 def _spaced_words(texts: Texts) -> Spans:
     """Words with the white space before them. A byte-level BPE encodes each as it would in the whole text.
 
