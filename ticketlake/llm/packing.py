@@ -19,7 +19,7 @@ from ticketlake.llm.vocabulary import PORTION_BYTES, Encoder, WordEncoder
 
 SEQUENCE_TOKENS = 1024
 # A lane leaves a few sequences part-filled when it ends; over this many documents that waste is slight.
-DOCUMENTS_PER_LANE = 20_000
+DOCUMENTS_PER_LANE = 4096
 _RUN_CHARS = 400
 
 
@@ -119,9 +119,10 @@ def pack(pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_TOKENS, o
             yield pa.record_batch({"item": batch["item"], "sequence_id": sequence_ids, "offset": places[1]})
 
     kept = [quote(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    wave = f"pmod(xxhash64(doc_id, piece), {n_documents // open_bins + 1}) AS wave"
+    lanes = n_documents // DOCUMENTS_PER_LANE + 1
+    wave = f"pmod(xxhash64(doc_id, piece), {lanes * (n_documents // lanes // open_bins + 1)}) AS wave"
     items = pieces.selectExpr(f"struct({', '.join(kept)}) AS item", "length AS size", wave)
-    queued = items.withColumn("lane", F.col("wave") % (n_documents // DOCUMENTS_PER_LANE + 1)).repartition("lane")
+    queued = items.withColumn("lane", F.col("wave") % lanes).repartitionById(lanes, F.col("lane").cast("int"))
     queued = queued.sortWithinPartitions("lane", "wave", F.desc("size"), "item.doc_id", "item.piece")
     placed = queued.mapInArrow(fill, items.selectExpr("item", "0L AS sequence_id", "0L AS offset").schema)
     return placed.select("item.*", "sequence_id", "offset")
