@@ -17,7 +17,7 @@ from ticketlake.llm.corpus import checkpoint, gathered, in_fixed_order
 from ticketlake.llm.texts import Texts, from_arrow, portions
 
 _DEPTH, _COUNTERS_PER_KEY = 4, 3
-_ITEMS_PER_SHARD = 1 << 20
+_ITEMS_PER_SHARD = 1 << 19
 _SKETCHED_BYTES = 4 << 20
 _SPARSE_FIELDS = {"keys": np.uint32, "counts": np.uint8, "doc_ids": np.int64, "numbers": np.int32}
 
