@@ -32,11 +32,14 @@ STATEMENTS = {name: name for name in ("near_dedup", "url_filtering", "substring_
 STATEMENTS |= {"quality_rules": "word_counts", "lm_scoring": "unigram_scores"}
 
 
-def run_all(spark, folder: str) -> dict[str, tuple[str, pa.Table]]:
+def run_all(spark, folder: str, settings: dict | None = None) -> dict[str, tuple[str, pa.Table]]:
     """The columns and rows of every query. They run together, as each mostly waits for its plans."""
 
     def run(name: str) -> tuple[str, pa.Table]:
-        result = getattr(queries, name)(spark.newSession(), folder)
+        session = spark.newSession()
+        for setting in (settings or {}).items():
+            session.conf.set(*setting)
+        result = getattr(queries, name)(session, folder)
         return ", ".join(map(" ".join, result.dtypes)), result.toArrow()
 
     with ThreadPoolExecutor(4) as pool:
@@ -85,6 +88,12 @@ def test_held_out_prose_is_cheaper_to_code_than_held_out_junk(results, data_dir)
     assert cost[1] < min(cost[0], 3)
 
 
+def test_results_do_not_depend_on_batches_or_partitions(spark, data_dir, results):
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": "30k", "spark.sql.shuffle.partitions": "3"}
+    for name, (_, found) in run_all(spark, data_dir, settings).items():
+        assert sorted(map(str, found.to_pylist())) == sorted(map(str, results[name][1].to_pylist())), name
+
+
 def test_a_null_text_is_sharded_as_an_empty_one(spark, tmp_path):
     pq.write_table(pa.table({"doc_id": [1, 2], "text": [None, "é"]}), table_path(str(tmp_path), "documents"))
     sharded = queries.sharding(spark, str(tmp_path))

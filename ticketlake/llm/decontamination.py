@@ -122,6 +122,7 @@ def _passages(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = decodable(benchmark.selectExpr("item_id", "coalesce(STRING(text), '') AS text"))
     cut_items = items.mapInArrow(cut, items.selectExpr("item_id", "array(STRING(NULL)) AS passages").schema)
     passages = cut_items.selectExpr("item_id", "explode(passages) AS text")
+    passages = passages.withColumn("text", F.trim("text")).where(F.length("text") >= overlap.q)
     distinct = passages.groupBy("text").agg(F.collect_set("item_id").alias("item_ids"))
     return distinct.withColumn("passage_id", F.monotonically_increasing_id())
 
