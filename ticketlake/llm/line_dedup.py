@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from ticketlake.llm.alignment import within_edits
 from ticketlake.llm.arrays import mix, offsets_of, owners, ranges, run_offsets, window_hashes
 from ticketlake.llm.components import connected_components, extended, with_component
 from ticketlake.llm.corpus import checkpoint, decodable, texts_of
-from ticketlake.llm.texts import Normaliser, Texts, from_arrow, line_spans, portions, span_hashes, to_strings
+from ticketlake.llm.texts import Normaliser, Texts, from_arrow, line_spans, portions, to_strings
 from ticketlake.llm.tiles import closing_tiles, first_tiles
 from ticketlake.scratch import discard
 
@@ -82,12 +83,12 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
         for rows, portion in portions(batches):
             spans = line_spans(portion)
             lines = normalise(Texts(portion.data, np.append(spans.starts, len(portion.data))))
-            encoded = from_arrow(pa.array(to_strings(lines), pa.string()))
+            digests = map(xxhash.xxh3_64_intdigest, lines.to_arrow().to_numpy(zero_copy_only=False))
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(owners(spans.offsets)),
                     "line_no": ranges(0, spans.counts).astype(np.int32),
-                    "digest": span_hashes(encoded.data, encoded.offsets[:-1], encoded.offsets[1:]).view(np.int64),
+                    "digest": np.fromiter(digests, np.uint64).view(np.int64),
                     "simhash": simhashes(lines),
                     "length": lines.lengths,
                 }

@@ -13,6 +13,7 @@ from ticketlake.llm.arrays import bounded_groups, mix, offsets_of, ranges, sums
 
 # The arrays made from this much text stay in the processor's cache.
 CACHE_BYTES = 256 << 10
+_REUSED_BYTES = 12 << 20
 SPACE, NEWLINE = 0x20, 0x0A
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -64,6 +65,8 @@ def portions(
     batches: Iterable[pa.RecordBatch], limit: int = CACHE_BYTES, column: str = "text"
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """The rows in groups of at most ``limit`` bytes of text, with these texts. A longer one comes alone, whole."""
+    # Once it has freed a block this large, glibc reuses memory for smaller arrays and stops mapping each anew.
+    np.empty(_REUSED_BYTES, np.uint8)
     for batch in batches:
         pa.default_memory_pool().release_unused()
         data, offsets = from_arrow(batch[column])
