@@ -1,4 +1,4 @@
-"""Running public tokenizers inside tasks, on each distinct word once."""
+"""Running public tokenizers inside tasks, on only those words that a worker does not remember."""
 
 import os
 from collections.abc import Callable, Sequence
