@@ -2,7 +2,7 @@ import pytest
 
 from tests.support import frame, plan_of, rows
 from ticketlake.operators.constraints import ConstraintError
-from ticketlake.scratch import discard, materialize, scratch_folder, temporary_steps
+from ticketlake.scratch import discard, materialize, retained, scratch_folder, temporary_steps
 from ticketlake.sinks import table as table_module
 from ticketlake.sinks.files import Files
 from ticketlake.sinks.table import Table
@@ -103,3 +103,12 @@ def test_derived_table_follows_its_query_but_never_replaces_another(spark, wareh
     assert rows(warehouse.derive("mine", "SELECT 'n' AS label, count(*) AS n FROM numbers", ["numbers"])) == [("n", 2)]
     with pytest.raises(ValueError, match="kept by a job"):
         warehouse.derive("numbers", "SELECT * FROM mine", ["mine"])
+
+
+def test_a_retained_step_outlives_its_block(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    with temporary_steps(session):
+        result = retained(materialize(materialize(session.range(3)).where("id > 0")))
+    assert result.count() == 2 and len(list(tmp_path.iterdir())) == 1

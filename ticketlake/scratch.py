@@ -69,6 +69,13 @@ def discard(*steps: DataFrame) -> None:
             Files(step.sparkSession, folder).remove(folder)
 
 
+def retained(step: DataFrame) -> DataFrame:
+    """Let a :func:`materialize` result outlive the :func:`temporary_steps` block that made it."""
+    created = _temporary_folders.get([])
+    created[:] = [folder for folder in created if folder != _step_folders[step]]
+    return step
+
+
 @contextlib.contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """On exit, remove the folders that :func:`materialize` created inside the block, and only those."""
