@@ -72,6 +72,15 @@ def test_packing_is_tight_and_independent_of_the_partitioning(spark, monkeypatch
     assert len({row[0] for row in found}) < 1.02 * sum(row[2] for row in found) / 1024
 
 
+def test_lanes_share_tasks_once_they_outnumber_them(spark, monkeypatch):
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_LANE", 50)
+    pieces = spark.range(500).selectExpr("id doc_id", "0 piece", "pmod(hash(id), 1024) + 1 AS length")
+    assert pack(pieces, 10**10).rdd.getNumPartitions() <= 16 * spark.sparkContext.defaultParallelism
+    one_lane_each = rows(pack(pieces, 500))
+    monkeypatch.setattr(packing, "_most_tasks", lambda _: 2)
+    assert rows(pack(pieces, 500)) == one_lane_each
+
+
 def test_a_tokenizer_that_cannot_be_run_word_by_word_is_refused(spark):
     with pytest.raises(Exception, match="byte-level BPE"):
         token_pieces(documents(spark, {1: "text"}), tokenizer_file("word_bpe_49k.json"), END).collect()

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -21,6 +21,7 @@ SEQUENCE_TOKENS = 1024
 # A lane leaves a few sequences part-filled when it ends; over this many documents that waste is slight.
 DOCUMENTS_PER_LANE = 4096
 _RUN_CHARS = 400
+_TASKS_PER_CORE = 16
 
 
 class OpenBins:
@@ -103,8 +104,9 @@ def pack(pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_TOKENS, o
     Pieces are dealt by hash to lanes, as many as ``n_documents`` calls for, and each lane streams through its own
     :class:`OpenBins`. They arrive in waves of about ``open_bins`` documents, the longest piece of a wave first, so
     that short pieces meet the gaps of long ones while those are open. The result does not depend on the
-    partitioning, and a lost task repeats it exactly. Of bins that tie, the one filled last takes the piece. Columns
-    called ``sequence_id`` or ``offset`` are replaced.
+    partitioning, and a lost task repeats it exactly. Lanes grow in number with the corpus, but tasks only with the
+    cluster: a task fills its lanes one after the other. Of bins that tie, the one filled last takes the piece.
+    Columns called ``sequence_id`` or ``offset`` are replaced.
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +124,8 @@ def pack(pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_TOKENS, o
     lanes = n_documents // DOCUMENTS_PER_LANE + 1
     wave = f"pmod(xxhash64(doc_id, piece), {lanes * (n_documents // lanes // open_bins + 1)}) AS wave"
     items = pieces.selectExpr(f"struct({', '.join(kept)}) AS item", "length AS size", wave)
-    queued = items.withColumn("lane", F.col("wave") % lanes).repartitionById(lanes, F.col("lane").cast("int"))
+    tasks = min(lanes, _most_tasks(pieces.sparkSession))
+    queued = items.withColumn("lane", F.col("wave") % lanes).repartitionById(tasks, F.col("lane").cast("int"))
     queued = queued.sortWithinPartitions("lane", "wave", F.desc("size"), "item.doc_id", "item.piece")
     placed = queued.mapInArrow(fill, items.selectExpr("item", "0L AS sequence_id", "0L AS offset").schema)
     return placed.select("item.*", "sequence_id", "offset")
@@ -136,6 +139,11 @@ def sequences(packed: DataFrame) -> DataFrame:
     return whole.withColumn("length", F.expr("octet_length(ids) DIV 4"))
 
 
+def _most_tasks(spark: SparkSession) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def _byte_level_encoder(definition: bytes) -> Encoder:
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
