@@ -1,6 +1,7 @@
 """The queries on a data folder: their columns, their DuckDB statements, and empty tables."""
 
 import zlib
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -8,8 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.llm.outages import Outage
 from tests.support import in_order, rows
-from ticketlake.llm import queries
+from ticketlake.llm import corpus, queries
+from ticketlake.scratch import materialize
 from ticketlake.sources.tables import table_path
 
 TABLES = ("documents", "benchmark", "pages")
@@ -32,7 +35,9 @@ STATEMENTS = {name: name for name in ("near_dedup", "url_filtering", "substring_
 STATEMENTS |= {"quality_rules": "word_counts", "lm_scoring": "unigram_scores"}
 
 
-def run_all(spark, folder: str, settings: dict | None = None) -> dict[str, tuple[str, pa.Table]]:
+def run_all(
+    spark, folder: str, settings: dict | None = None, before_reading: Callable = lambda result: result
+) -> dict[str, tuple[str, pa.Table]]:
     """The columns and rows of every query. They run together, as each mostly waits for its plans."""
 
     def run(name: str) -> tuple[str, pa.Table]:
@@ -40,7 +45,7 @@ def run_all(spark, folder: str, settings: dict | None = None) -> dict[str, tuple
         for setting in (settings or {}).items():
             session.conf.set(*setting)
         result = getattr(queries, name)(session, folder)
-        return ", ".join(map(" ".join, result.dtypes)), result.toArrow()
+        return ", ".join(map(" ".join, result.dtypes)), before_reading(result).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
         return dict(zip(COLUMNS, pool.map(run, COLUMNS)))
@@ -94,6 +99,15 @@ def test_results_do_not_depend_on_batches_or_partitions(spark, data_dir, results
         assert sorted(map(str, found.to_pylist())) == sorted(map(str, results[name][1].to_pylist())), name
 
 
+def test_results_survive_the_loss_of_shuffle_output(spark, data_dir, results, monkeypatch):
+    outage = Outage()
+    monkeypatch.setattr(corpus, "materialize", lambda step: materialize(outage(step)))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "2"}
+    for name, (_, found) in run_all(spark, data_dir, settings, outage).items():
+        assert sorted(map(str, found.to_pylist())) == sorted(map(str, results[name][1].to_pylist())), name
+    assert outage.lost > len(COLUMNS)
+
+
 def test_a_null_text_is_sharded_as_an_empty_one(spark, tmp_path):
     pq.write_table(pa.table({"doc_id": [1, 2], "text": [None, "é"]}), table_path(str(tmp_path), "documents"))
     sharded = queries.sharding(spark, str(tmp_path))
