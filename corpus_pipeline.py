@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, pack.
 
-    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR [--work-dir WORK_DIR]
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but the last
 return the columns that they were given, extra ones and nulls included. In every stage, rows without a ``doc_id``
@@ -9,6 +9,7 @@ smallest ``doc_id``, and an empty table gives an empty one.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,11 @@ from ticketlake.llm.packing import pack, token_pieces
 from ticketlake.llm.quality import judge_quality
 from ticketlake.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
 from ticketlake.llm.vocabulary import tokenizer_file
-from ticketlake.scratch import discard
+from ticketlake.scratch import discard, retained, temporary_steps
 from ticketlake.session import build_session
+from ticketlake.sinks.table import Table
+
+log = logging.getLogger(__name__)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -73,14 +77,38 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages on the folder's ``documents``. Each is written to the shared folder and read back by the next."""
+    """All stages on the folder's ``documents``. Each is written to the shared folder and read back by the next.
+
+    Only the result of the last stays there.
+    """
     docs = read_table(spark, data_dir)
     for _, stage in STAGES:
-        docs, earlier = checkpoint(stage(spark, docs, data_dir)), docs
+        with temporary_steps(spark):
+            docs, earlier = retained(checkpoint(stage(spark, docs, data_dir))), docs
         discard(earlier)
     return docs
 
 
+def run_resumable(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but every stage stays as a table under ``work_dir``, published only once it is whole.
+
+    A run that was stopped goes on after its last finished stage. The input must not change in between, and the
+    stages of another ``data_dir`` are refused.
+    """
+    docs = read_table(spark, data_dir)
+    for name, stage in STAGES:
+        table = Table(spark, f"{work_dir}/{name}")
+        if not table.exists() or table.is_new():
+            with temporary_steps(spark):
+                result = stage(spark, docs, data_dir)
+                written = table.create_if_absent(result.schema).replace(result, data_dir=data_dir)
+            log.info("%s wrote %d rows", name, written)
+        elif (source := table.version().notes["data_dir"]) != data_dir:
+            raise ValueError(f"{work_dir} holds the stages of {source}")
+        docs = table.read()
+    return docs
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The ids are written first, so that Spark knows their size and spares the texts a shuffle if they are few."""
     return docs.join(checkpoint(rejected.select("doc_id")), "doc_id", "left_anti").select(*map(quote, docs.columns))
@@ -90,8 +118,14 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="shared folder that keeps every stage, so that a stopped run can go on")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
+    spark, data_dir = build_session(), arguments.data_dir
+    packed = run_resumable(spark, data_dir, arguments.work_dir) if arguments.work_dir else run(spark, data_dir)
+    packed.write.parquet(arguments.output_dir)
+    discard(packed)
 
 
 if __name__ == "__main__":

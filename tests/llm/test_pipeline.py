@@ -3,7 +3,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import Writer, untidy
 from tests.support import frame, rows
-from ticketlake.scratch import materialize
+from ticketlake.scratch import materialize, scratch_root
+from ticketlake.sinks.files import Files
 from ticketlake.sources.tables import table_path
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -40,7 +41,35 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
         docs = materialize(stage(spark, docs, folder))
         assert docs.dtypes == given.dtypes
         assert rows(docs) == [(doc_id, text, "xx", None, len(text)) for doc_id, text in expected.items()]
-    assert {doc_id for doc_id, in rows(corpus_pipeline.run(spark, folder), "doc_id")} == set(expected)
+
+
+def test_a_run_packs_the_survivors_and_leaves_only_its_result(spark, folder):
+    def steps() -> set[str]:
+        return set(Files(spark, scratch_root(spark)).names(f"{scratch_root(spark)}/*"))
+
+    before = steps()
+    assert {doc_id for doc_id, in rows(corpus_pipeline.run(spark, folder), "doc_id")} == {*CLEAN, 42, 43}
+    assert len(steps() - before) == 1
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def broken(spark, docs, data_dir):
+        return corpus_pipeline.pack_tokens(spark, docs, data_dir).where("assert_true(doc_id != 7, 'stopped') IS NULL")
+
+    def run_with(first, second, data_dir=folder):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("decontamination", first), ("packing", second)])
+        return corpus_pipeline.run_resumable(spark, data_dir, str(tmp_path))
+
+    def finished(*_):
+        pytest.fail("a finished stage was run again")
+
+    with pytest.raises(Exception, match="stopped"):
+        run_with(corpus_pipeline.drop_contaminated, broken)
+    packed = run_with(finished, corpus_pipeline.pack_tokens)
+    assert {doc_id for doc_id, in rows(packed, "doc_id")} == {*CLEAN, *PLANTED} - {46}
+    assert rows(run_with(finished, finished), "doc_id", "piece") == rows(packed, "doc_id", "piece")
+    with pytest.raises(ValueError, match="holds the stages of"):
+        run_with(finished, finished, f"{folder}/.")
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
