@@ -16,6 +16,7 @@ from ticketlake.llm.components import connected_components, extended, with_compo
 from ticketlake.llm.corpus import checkpoint, decodable, texts_of
 from ticketlake.llm.texts import Normaliser, Texts, from_arrow, line_spans, portions, to_strings
 from ticketlake.llm.tiles import closing_tiles, first_tiles
+from ticketlake.operators.joins import narrow_to_keys
 from ticketlake.scratch import discard
 
 _FEATURE_CHARS = 5
@@ -129,15 +130,15 @@ def _similar_groups(texts: DataFrame, lines: DataFrame, min_percent: int, max_ha
     tiles = first_tiles(in_buckets(editable.withColumn("component", F.col("id"))), _LINES_PER_TILE)
     nearest = _nearest_partners(tiles, n_lines * len(masks), max_hamming)
     nearest = checkpoint(nearest.selectExpr("least(id, partner) AS a", "greatest(id, partner) AS b").distinct())
-    involved = lines.join(nearest.selectExpr("explode(array(a, b)) AS id").distinct(), "id")
-    candidates = checkpoint(_with_line_text(involved, texts))
+    involved = checkpoint(lines.join(nearest.selectExpr("explode(array(a, b)) AS id").distinct(), "id"))
+    candidates = checkpoint(_with_line_text(involved, narrow_to_keys(texts, involved, ["doc_id"])))
     groups = connected_components(_verified(nearest.where("a != b"), candidates, min_percent))
 
     tiles = checkpoint(closing_tiles(in_buckets(with_component(candidates.drop("text"), groups)), _LINES_PER_TILE))
     unsettled = _nearest_partners(tiles.withColumn("crowded", F.lit(False)), tiles.count(), max_hamming)
     unsettled = unsettled.join(candidates.select("id", "simhash", "text").hint("merge"), "id")
     groups = extended(groups, _closing_links(unsettled, min_percent, max_hamming))
-    discard(nearest, candidates, tiles)
+    discard(nearest, involved, candidates, tiles)
     return groups
 
 
