@@ -14,7 +14,7 @@ from ticketlake.llm.components import connected_components, extended, with_compo
 from ticketlake.llm.corpus import checkpoint, texts_of
 from ticketlake.llm.texts import Texts, from_arrow, lower_ascii, portions, span_hashes, word_spans
 from ticketlake.llm.tiles import closing_tiles, first_tiles
-from ticketlake.operators.joins import lookup_join
+from ticketlake.operators.joins import lookup_join, narrow_to_keys
 from ticketlake.scratch import discard
 
 # A document weighs its shingles and a fixed amount, which bounds both the text and the members of a tile.
@@ -140,7 +140,8 @@ def _linked_sets(texts: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFra
     united = lookup_join(banded, shared, ["band"], ["id"], "inner").select("bucket", "id").distinct()
     members = checkpoint(united.join(sets.selectExpr("id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight"), "id"))
     involved = sets.select("id", "signature").join(members, "id", "left_semi")
-    candidates = checkpoint(texts.withColumnRenamed("doc_id", "id").join(involved, "id"))
+    needed = narrow_to_keys(texts.withColumnRenamed("doc_id", "id"), members, ["id"])
+    candidates = checkpoint(needed.join(involved, "id"))
 
     tiles = first_tiles(members.withColumn("component", F.col("id")), _TILE_WEIGHT)
     groups = connected_components(_links(tiles, candidates, minhash))
