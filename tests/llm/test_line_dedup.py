@@ -8,7 +8,7 @@ import regex
 
 from tests.llm.corpora import Writer, documents, smallest_reachable, untidy
 from tests.support import rows
-from ticketlake.llm import line_dedup
+from ticketlake.llm import line_dedup, similar_lines
 from ticketlake.llm.alignment import levenshtein
 from ticketlake.llm.arrays import mix, window_hashes
 from ticketlake.llm.line_dedup import pigeonhole_masks, remove_duplicate_lines, simhashes
@@ -25,7 +25,7 @@ def simhash(line: str) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
-def brute_force(texts: dict, percent: int = 90, max_hamming: int = 3) -> list[tuple]:
+def brute_force(texts: dict, percent: int = 90, max_hamming: int = 64) -> list[tuple]:
     lines = {doc_id: (texts[doc_id] or "").split("\n") for doc_id in sorted(texts)}
     hashes = {line: simhash(line) for line in map(normalised, itertools.chain(*lines.values())) if line}
     links = [
@@ -71,6 +71,56 @@ def test_crowded_buckets_and_refuted_neighbours_lose_no_link(large_spark, monkey
     assert rows(remove_duplicate_lines(documents(large_spark, texts), 99, 7)) == expected != brute_force(texts, 0, 7)
 
 
+def borderline(seed: int) -> dict:
+    """Made-up lines, with copies damaged on purpose by about as many edits as 90% allows."""
+    writer, lines = Writer(seed), []
+    for length in (9, 10, 19, 20, 31, 50, 79, 100, 160, 250, 400):
+        for extra in (0, 1):
+            line = normalised(writer.line(length)).replace(" ", "c")[:length]
+            lines += [line, writer.misspelled(line, length // 10 + extra)]
+        for inserted, removed in (("x", 0), ("y", 1), ("", 1)):
+            lines.append(line := normalised(writer.line(length)).replace(" ", "c")[:length])
+            for place in reversed(range(3, 8 * (length // 10), 8)):
+                line = line[:place] + inserted + line[place + removed :]
+            lines.append(line)
+    return writer.numbered(lines)
+
+
+def test_every_link_at_the_threshold_is_found_whatever_the_simhashes(spark):
+    texts = borderline(5)
+    expected = brute_force(texts)
+    assert rows(remove_duplicate_lines(documents(spark, texts))) == expected
+    assert sum(row[3] for row in expected) > sum(row[3] for row in brute_force(texts, max_hamming=12)) + 20
+
+
+@pytest.mark.parametrize("percent", [0, 70, 90, 100])
+def test_lines_of_one_length_meet_across_tiles_and_waves(large_spark, monkeypatch, percent):
+    monkeypatch.setattr(similar_lines, "_BLOCK_WEIGHT", 900)
+    monkeypatch.setattr(similar_lines, "_BLOCKS_PER_TILE", 2)
+    writer = Writer(6)
+    lines = [writer.line(30)[:length] for length in (40, 60, 90) for _ in range(12)]
+    texts = dict(enumerate(lines + [writer.misspelled(line, writer.random.randint(1, 15)) for line in lines]))
+    assert rows(remove_duplicate_lines(documents(large_spark, texts), percent)) == brute_force(texts, percent)
+
+
+@pytest.mark.parametrize("percent", [40, 80, 90, 97])
+def test_small_steps_and_crowded_slots_lose_no_link(monkeypatch, percent):
+    for name, value in (("_CHARS_PER_STEP", 500), ("_HITS_PER_STEP", 50), ("_CROWDED_SLOT", 2)):
+        monkeypatch.setattr(similar_lines, name, value)
+    writer = Writer(percent)
+    originals = [writer.line(size) for size in (4, 8, 9, 25)] + ["ba keli " * 15, writer.line(3) + " mo" * 30]
+    lines = sorted({writer.misspelled(line, len(line) * edits // 150) for line in originals for edits in range(30)})
+    links = [
+        (a, b)
+        for (a, first), (b, second) in itertools.combinations(enumerate(lines), 2)
+        if 100 * levenshtein(first, second) <= (100 - percent) * max(len(first), len(second))
+    ]
+    ids, roles = range(len(lines)), dict.fromkeys(["is_held", "is_probe"], [True] * len(lines))
+    tile = pa.table({"id": ids, "text": lines, "length": list(map(len, lines)), **roles})
+    found = similar_lines._Tile(tile, percent).links().to_pydict()
+    assert links and smallest_reachable(ids, zip(found["a"], found["b"])) == smallest_reachable(ids, links)
+
+
 def test_simhash_distances_are_those_of_a_plain_vote():
     writer = Writer(3)
     lines = [normalised(writer.line(size)) for size in (1, 2, 30, 200)]

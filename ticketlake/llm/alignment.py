@@ -1,5 +1,7 @@
 """Edit distances, for verifying the candidates that a filter lets through."""
 
+import bisect
+
 import numpy as np
 
 _RESUME_CHARS = 12
@@ -10,9 +12,16 @@ def within_edits(first: str, second: str, budget: int) -> bool:
     """Whether the Levenshtein distance is at most ``budget``. Cheap bounds decide nearly every pair."""
     if abs(len(first) - len(second)) > budget:
         return False
+    head = _common_prefix(first, second)
+    tail = _common_prefix(first[head:][::-1], second[head:][::-1])
+    first, second = first[head : len(first) - tail], second[head : len(second) - tail]
     return _greedy_edits(first, second, budget) <= budget or levenshtein(first, second) <= budget
 
 
+def _common_prefix(first: str, second: str) -> int:
+    return bisect.bisect(range(len(first)), False, key=lambda last: not second.startswith(first[: last + 1]))
+
+
 def _greedy_edits(first: str, second: str, budget: int) -> int:
     """An upper bound: match pieces of ``first`` where they next occur in ``second``, and replace what is between."""
     edits = done_first = done_second = 0

@@ -1,4 +1,4 @@
-"""Fuzzy line deduplication: SimHash, pigeonhole blocks, edit similarity, one occurrence per connected group."""
+"""Fuzzy line deduplication: lines are linked by edit similarity, and one occurrence per connected group stays."""
 
 import itertools
 from collections.abc import Iterator
@@ -14,6 +14,7 @@ from ticketlake.llm.alignment import within_edits
 from ticketlake.llm.arrays import mix, offsets_of, owners, ranges, run_offsets, window_hashes
 from ticketlake.llm.components import connected_components, extended, with_component
 from ticketlake.llm.corpus import checkpoint, decodable, texts_of
+from ticketlake.llm.similar_lines import similar_components
 from ticketlake.llm.texts import Normaliser, Texts, from_arrow, line_spans, portions, to_strings
 from ticketlake.llm.tiles import closing_tiles, first_tiles
 from ticketlake.operators.joins import narrow_to_keys
@@ -27,14 +28,18 @@ _ROWS_PER_CALL = 1 << 15
 _SPLIT_LINES = r"split(text, '\n')"
 
 
-def remove_duplicate_lines(docs: DataFrame, min_similarity_percent: int = 90, max_hamming: int = 3) -> DataFrame:
+def remove_duplicate_lines(
+    docs: DataFrame, min_similarity_percent: int = 90, max_hamming: int | None = None
+) -> DataFrame:
     """Remove every line of which the corpus has an earlier equal or similar one.
 
     Lines end at a line feed, and are compared lower-cased with punctuation and white space reduced to single
-    spaces. Two are linked if the 64-bit SimHashes of their character 5-grams differ in at most ``max_hamming``
-    bits, and their Levenshtein distance leaves ``min_similarity_percent`` of the longer one unchanged. Of each
-    connected group, only the occurrence with the smallest ``doc_id`` and line number stays, so ties and
-    repeats within a document go to the earlier line. Lines without a letter or digit always stay.
+    spaces. Two are linked if their Levenshtein distance leaves ``min_similarity_percent`` of the longer one
+    unchanged. Of each connected group, only the occurrence with the smallest ``doc_id`` and line number stays, so
+    ties and repeats within a document go to the earlier line. Lines without a letter or digit always stay.
+
+    By default no link is missed. With ``max_hamming``, a link also needs the 64-bit SimHashes of the character
+    5-grams to differ in at most so many bits. That scales better, but a few bits miss most links at 90%.
 
     Returns ``doc_id``, the remaining lines as ``text``, ``n_lines`` and ``n_removed`` for every document, and
     no rows for an empty table. A null text is empty, which is one blank line; lines and texts of any length are
@@ -43,7 +48,10 @@ def remove_duplicate_lines(docs: DataFrame, min_similarity_percent: int = 90, ma
     """
     texts = texts_of(docs)
     lines = checkpoint(_distinct_lines(texts))
-    groups = _similar_groups(texts, lines, min_similarity_percent, max_hamming)
+    if max_hamming is None:
+        groups = _similar_groups(texts, lines, min_similarity_percent)
+    else:
+        groups = _simhash_groups(texts, lines, min_similarity_percent, max_hamming)
 
     members = groups.union(groups.select("component", "component").distinct())
     earliest = F.expr("min_by(id, struct(doc_id, line_no)) AS id")
@@ -116,8 +124,28 @@ def pigeonhole_masks(max_hamming: int, n_lines: int) -> list[int]:
     return [sum(chosen) for chosen in itertools.combinations(blocks, count - max_hamming)]
 
 
-def _similar_groups(texts: DataFrame, lines: DataFrame, min_percent: int, max_hamming: int) -> DataFrame:
+def _editable(lines: DataFrame, min_percent: int) -> DataFrame:
+    """The lines that are long enough to be similar to another."""
+    return lines.where(f"length > 0 AND (length + 1) * {100 - min_percent} >= 100")
+
+
+def _similar_groups(texts: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
     """The connected components of the links between distinct lines."""
+
+    def normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        normalise = Normaliser()
+        for rows, portion in portions(batches):
+            yield rows.select(["id", "length"]).append_column("text", pa.array(to_strings(normalise(portion))))
+
+    spelled = _with_line_text(_editable(lines, min_percent), texts).drop("simhash")
+    spelled = checkpoint(spelled.mapInArrow(normalised, "id long, length long, text string"))
+    groups = similar_components(spelled, min_percent)
+    discard(spelled)
+    return groups
+
+
+def _simhash_groups(texts: DataFrame, lines: DataFrame, min_percent: int, max_hamming: int) -> DataFrame:
+    """The connected components of the links between distinct lines with SimHashes within ``max_hamming`` bits."""
     n_lines = lines.count()
     masks = np.array(pigeonhole_masks(max_hamming, n_lines), np.uint64).view(np.int64).tolist()
     keys = F.array(*[F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks])
@@ -126,7 +154,7 @@ def _similar_groups(texts: DataFrame, lines: DataFrame, min_percent: int, max_ha
         weight = F.expr(f"1 + length DIV {_CHARS_PER_LINE} AS weight")
         return rows.select("id", "simhash", "component", F.explode(keys).alias("bucket"), weight)
 
-    editable = lines.where(f"length > 0 AND (length + 1) * {100 - min_percent} >= 100")
+    editable = _editable(lines, min_percent)
     tiles = first_tiles(in_buckets(editable.withColumn("component", F.col("id"))), _LINES_PER_TILE)
     nearest = _nearest_partners(tiles, n_lines * len(masks), max_hamming)
     nearest = checkpoint(nearest.selectExpr("least(id, partner) AS a", "greatest(id, partner) AS b").distinct())

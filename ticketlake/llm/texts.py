@@ -3,7 +3,7 @@
 import functools
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -171,3 +171,9 @@ def to_strings(points: Texts) -> list[str]:
     """Sequences of code points as Python strings."""
     joined, offsets = points.data.tobytes().decode("utf-32-le"), points.offsets.tolist()
     return [joined[start:end] for start, end in zip(offsets, offsets[1:])]
+
+
+def from_strings(strings: Collection[str]) -> Texts:
+    """Python strings as sequences of code points."""
+    lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+    return Texts(np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32), offsets_of(lengths))
