@@ -24,7 +24,7 @@ def brute_force(texts: dict, items: list[tuple], overlap: Overlap) -> list[tuple
     passages: dict[str, set] = {}
     for item_id, text in items:
         item = normalised(text or "")
-        for start in overlap.passage_starts(len(item)):
+        for start in range(max(len(item) - overlap.passage_chars, 0) + 1 if len(item) >= overlap.min_chars else 0):
             passages.setdefault(item[start : start + overlap.passage_chars].strip(), set()).add(item_id)
     result = []
     for doc_id in sorted(texts):
@@ -64,6 +64,16 @@ def test_several_passes_and_steps_give_the_same(large_spark, monkeypatch):
     assert rows(found) == brute_force(texts, items, overlap)
 
 
+def test_an_excerpt_is_found_wherever_it_starts_in_its_item(spark):
+    # The item is made up, and the second half of the excerpts is damaged on purpose.
+    item = normalised(Writer(3).line(60))
+    excerpts = [item[start : start + 100] for start in range(len(item) - 99)]
+    damaged = ["".join("x" if place % 11 == 5 else letter for place, letter in enumerate(text)) for text in excerpts]
+    texts = {doc_id: f"0000 {text} 0000" for doc_id, text in enumerate(excerpts + damaged)}
+    found = rows(find_contamination(documents(spark, texts), frame(spark, BENCHMARK, [(1, item)])))
+    assert [(row[2], row[4]) for row in found] == [([1], 0)] * len(excerpts) + [([1], 9)] * len(damaged)
+
+
 def test_an_empty_benchmark_marks_nothing(spark):
     found = find_contamination(documents(spark, {1: "any text"}), frame(spark, BENCHMARK, []))
     assert rows(found) == [(1, False, [], 0, None)]

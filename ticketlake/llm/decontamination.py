@@ -3,6 +3,9 @@
 By the q-gram lemma, a passage of ``m`` characters that occurs with at most ``k`` edits shares at least
 ``m + 1 - q * (k + 1)`` q-grams with that place, and they lie on ``k + 1`` adjacent diagonals. Counting shared
 q-grams in overlapping bands of diagonals thus loses no occurrence, and leaves few regions to align.
+
+A passage starts at every character of an item. Neighbouring passages are indexed and counted together, as one
+*stretch* of the item, and are told apart only in the bands that pass.
 """
 
 import dataclasses
@@ -12,19 +15,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.alignment import banded_edits
-from ticketlake.llm.arrays import bounded_groups, offsets_of, owners, ranges, run_offsets, window_hashes
+from ticketlake.llm.arrays import bounded_groups, offsets_of, owners, ranges, run_offsets, sliding, window_hashes
 from ticketlake.llm.corpus import checkpoint, decodable, texts_of
-from ticketlake.llm.texts import Normaliser, Texts, from_arrow, portions, to_strings
+from ticketlake.llm.texts import SPACE, Normaliser, Texts, from_strings, portions, to_strings
 from ticketlake.operators.joins import lookup_join
 
 # The bound on what is collected and broadcast: a larger benchmark is searched in several passes.
 _CHARS_PER_PASS = 2 << 20
 _SLOT_BITS = 22
-_HITS_PER_STEP, _REGIONS_PER_STEP = 1 << 20, 1 << 13
+_HITS_PER_STEP, _REGIONS_PER_STEP = 1 << 20, 1 << 10
 _PORTION_BYTES = 1 << 20
 
 
@@ -32,8 +36,8 @@ _PORTION_BYTES = 1 << 20
 class Overlap:
     """What counts as benchmark text. Lengths are in characters of the normalised text.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so that a part of it is found as well
-    as the whole; a shorter item is one passage. A passage may occur with ``edit_percent`` of its length in edits,
+    Any ``passage_chars`` consecutive characters of an item, less a space at either end, are a passage, wherever
+    they start; a shorter item is one passage. A passage may occur with ``edit_percent`` of its length in edits,
     or as many as leave it ``q`` shared q-grams if that is less. An item under ``min_chars`` is too common a
     string to be evidence, and matches nothing.
     """
@@ -53,9 +57,14 @@ class Overlap:
     def min_shared(self, length: np.ndarray) -> np.ndarray:
         return length + 1 - self.q * (self.edit_budget(length) + 1)
 
-    def passage_starts(self, length: int) -> list[int]:
-        last = max(length - self.passage_chars, 0)
-        return [*range(0, last, max(self.passage_chars // 2, 1)), last] if length >= self.min_chars else []
+    def stretch_starts(self, length: int) -> range:
+        n_passages = max(length - self.passage_chars, 0) + 1 if length >= self.min_chars else 0
+        return range(0, n_passages, self.passage_chars)
+
+    @property
+    def stretch_chars(self) -> int:
+        """A stretch holds the passages that start in its first ``passage_chars`` characters."""
+        return 2 * self.passage_chars - 1
 
     @property
     def band_bits(self) -> int:
@@ -64,13 +73,13 @@ class Overlap:
 
 
 class _Index(NamedTuple):
-    """Passages, and for each slot of a hash table the passages and positions of the q-grams in it."""
+    """Stretches, and for each slot of a hash table the stretches and positions of the q-grams in it."""
 
-    passage_ids: np.ndarray
+    stretch_ids: np.ndarray
     patterns: np.ndarray
     lengths: np.ndarray
     slot_offsets: np.ndarray
-    passages: np.ndarray
+    stretches: np.ndarray
     positions: np.ndarray
 
 
@@ -87,15 +96,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     columns are ignored.
     """
     texts = texts_of(docs)
-    passages = checkpoint(_passages(benchmark, overlap))
-    passes = passages.count() * overlap.passage_chars // _CHARS_PER_PASS + 1
-    shares = (passages.where(f"pmod(xxhash64(text), {passes}) = {number}") for number in range(passes))
+    stretches = checkpoint(_stretches(benchmark, overlap))
+    passes = stretches.count() * overlap.stretch_chars // _CHARS_PER_PASS + 1
+    shares = (stretches.where(f"pmod(xxhash64(text), {passes}) = {number}") for number in range(passes))
     matches = functools.reduce(DataFrame.union, (_search(texts, share, overlap) for share in shares))
 
-    named = lookup_join(matches, passages.drop("text"), ["passage_id"], ["doc_id"], "inner")
+    named = lookup_join(matches, stretches, ["stretch_id"], ["doc_id"], "inner")
+    passage = f"xxhash64(trim(substring(text, start + 1, {overlap.passage_chars})))"
     found = named.groupBy("doc_id").agg(
         F.expr("array_sort(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
-        F.expr("BIGINT(size(collect_set(passage_id))) AS n_passages"),
+        F.expr(f"BIGINT(size(collect_set({passage}))) AS n_passages"),
         F.min("edits").alias("min_edits"),
     )
     return texts.join(found, "doc_id", "left").selectExpr(
@@ -107,52 +117,52 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     )
 
 
-def _passages(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The distinct normalised passages: ``passage_id``, ``text`` and the ``item_ids`` that have it."""
+def _stretches(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The distinct normalised stretches: ``stretch_id``, ``text`` and the ``item_ids`` that have it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalise = Normaliser()
         for rows, portion in portions(batches):
-            passages = [
-                [item[start : start + overlap.passage_chars] for start in overlap.passage_starts(len(item))]
+            stretches = [
+                [item[start : start + overlap.stretch_chars] for start in overlap.stretch_starts(len(item))]
                 for item in to_strings(normalise(portion))
             ]
-            yield pa.record_batch({"item_id": rows["item_id"], "passages": pa.array(passages, pa.list_(pa.string()))})
+            yield pa.record_batch({"item_id": rows["item_id"], "stretches": pa.array(stretches, pa.list_(pa.string()))})
 
     items = decodable(benchmark.selectExpr("item_id", "coalesce(STRING(text), '') AS text"))
-    cut_items = items.mapInArrow(cut, items.selectExpr("item_id", "array(STRING(NULL)) AS passages").schema)
-    passages = cut_items.selectExpr("item_id", "explode(passages) AS text")
-    passages = passages.withColumn("text", F.trim("text")).where(F.length("text") >= overlap.q)
-    distinct = passages.groupBy("text").agg(F.collect_set("item_id").alias("item_ids"))
-    return distinct.withColumn("passage_id", F.monotonically_increasing_id())
+    cut_items = items.mapInArrow(cut, items.selectExpr("item_id", "array(STRING(NULL)) AS stretches").schema)
+    stretches = cut_items.selectExpr("item_id", "explode(stretches) AS text")
+    distinct = stretches.groupBy("text").agg(F.collect_set("item_id").alias("item_ids"))
+    return distinct.withColumn("stretch_id", F.monotonically_increasing_id())
 
 
-def _search(texts: DataFrame, passages: DataFrame, overlap: Overlap) -> DataFrame:
-    """One scan of the corpus, without a shuffle, for a bounded number of passages."""
-    index = _build_index(passages.select("passage_id", "text").toArrow(), overlap)
+def _search(texts: DataFrame, stretches: DataFrame, overlap: Overlap) -> DataFrame:
+    """One scan of the corpus, without a shuffle, for the passages of a bounded number of stretches."""
+    index = _build_index(stretches.select("stretch_id", "text").toArrow(), overlap)
     shared = texts.sparkSession.sparkContext.broadcast(tuple(index))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalise, index = Normaliser(), _Index(*shared.value)
         is_used = np.diff(index.slot_offsets) > 0
-        margin = overlap.passage_chars + (4 << overlap.band_bits)
+        margin = overlap.stretch_chars + (4 << overlap.band_bits)
+        width = overlap.stretch_chars + (2 << overlap.band_bits) - 1
         for rows, portion in portions(batches, _PORTION_BYTES):
             points, starts = _set_apart(normalise(portion), margin)
-            for passages, diagonals in _promising_bands(points, index, is_used, overlap):
-                width = overlap.passage_chars + (2 << overlap.band_bits) - 1
-                regions = np.lib.stride_tricks.sliding_window_view(points, width)[diagonals]
-                edits = banded_edits(index.patterns[passages], index.lengths[passages], regions)
+            for stretches, diagonals in _promising_bands(points, index, is_used, overlap):
+                regions = sliding_window_view(points, width)[diagonals]
+                patterns, lengths = index.patterns[stretches], index.lengths[stretches]
+                bands, passage_starts, edits = _passages_in_bands(patterns, lengths, regions, overlap)
                 documents = np.searchsorted(starts, diagonals + width, "right") - 1
-                found = edits <= overlap.edit_budget(index.lengths[passages])
                 yield pa.record_batch(
                     {
-                        "doc_id": rows["doc_id"].take(documents[found]),
-                        "passage_id": index.passage_ids[passages[found]],
-                        "edits": edits[found],
+                        "doc_id": rows["doc_id"].take(documents[bands]),
+                        "stretch_id": index.stretch_ids[stretches[bands]],
+                        "start": passage_starts,
+                        "edits": edits,
                     }
                 )
 
-    matches = checkpoint(decodable(texts).mapInArrow(search, "doc_id long, passage_id long, edits int"))
+    matches = checkpoint(decodable(texts).mapInArrow(search, "doc_id long, stretch_id long, start long, edits int"))
     shared.unpersist()
     return matches
 
@@ -162,15 +172,15 @@ def _slots(points: np.ndarray, q: int) -> np.ndarray:
     return window_hashes(points, q) * 0x85EBCA6B >> (32 - _SLOT_BITS)
 
 
-def _build_index(passages: pa.Table, overlap: Overlap) -> _Index:
-    points = Normaliser()(from_arrow(passages["text"]))
-    patterns = np.zeros((len(passages), overlap.passage_chars), np.uint32)
+def _build_index(stretches: pa.Table, overlap: Overlap) -> _Index:
+    points = from_strings(stretches["text"].to_pylist())
+    patterns = np.zeros((len(stretches), overlap.stretch_chars), np.uint32)
     patterns[owners(points.offsets), ranges(0, points.lengths)] = points.data
     n_grams = points.lengths - overlap.q + 1
     slots = _slots(points.data, overlap.q)[ranges(points.offsets[:-1], n_grams)]
     by_slot = np.argsort(slots)
     return _Index(
-        passages["passage_id"].to_numpy(),
+        stretches["stretch_id"].to_numpy(),
         patterns,
         points.lengths,
         offsets_of(np.bincount(slots, minlength=1 << _SLOT_BITS)).astype(np.int32),
@@ -191,18 +201,20 @@ def _set_apart(texts: Texts, margin: int) -> tuple[np.ndarray, np.ndarray]:
 def _promising_bands(
     points: np.ndarray, index: _Index, is_used: np.ndarray, overlap: Overlap
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In bounded steps, the passage and first diagonal of each band that has enough shared q-grams."""
+    """In bounded steps, the stretch and first diagonal of each band that has enough shared q-grams."""
     slots = _slots(points, overlap.q)
     places = np.flatnonzero(is_used.take(slots) & (points != 0))
     firsts = index.slot_offsets[slots[places]]
     n_hits = index.slot_offsets[slots[places] + 1] - firsts
-    needed = overlap.min_shared(index.lengths)
+    # A passage may have lost a space at either end.
+    sizes = np.minimum(index.lengths, overlap.passage_chars) - np.arange(3)[:, None]
+    needed = overlap.min_shared(sizes).min(axis=0)
     for first, last in bounded_groups(offsets_of(n_hits), _HITS_PER_STEP):
         # Steps overlap by the length of an occurrence, so that one of them counts all its hits.
         step = slice(first, last + 2 * overlap.passage_chars)
         hits = ranges(firsts[step], n_hits[step])
         diagonals = np.repeat(places[step], n_hits[step]) - index.positions[hits]
-        halves = np.sort(index.passages[hits].astype(np.int64) << 32 | diagonals >> overlap.band_bits)
+        halves = np.sort(index.stretches[hits].astype(np.int64) << 32 | diagonals >> overlap.band_bits)
         borders = run_offsets(halves)
         halves, counts = halves[borders[:-1]], np.diff(borders)
         counts[:-1] += counts[1:] * (np.diff(halves) == 1)
@@ -212,3 +224,33 @@ def _promising_bands(
         for start in range(0, len(bands), _REGIONS_PER_STEP):
             some = bands[start : start + _REGIONS_PER_STEP]
             yield some >> 32, (some & 0xFFFFFFFF) << overlap.band_bits
+
+
+def _passages_in_bands(
+    patterns: np.ndarray, lengths: np.ndarray, regions: np.ndarray, overlap: Overlap
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the start and the edits of each passage of a row's stretch that occurs in the row's region."""
+    size, diagonals = overlap.passage_chars, 2 << overlap.band_bits
+    equal = sliding_window_view(regions.T.copy(), diagonals, axis=0).transpose(0, 2, 1) == patterns.T.copy()[:, None]
+    # The lemma holds for shorter grams too, and rules out more with them.
+    q = (overlap.q + 1) // 2
+    shared = np.pad(sliding(equal, q, np.logical_and).any(axis=1), ((1, 0), (0, 0))).cumsum(axis=0)
+
+    rows, starts = np.nonzero(np.arange(size) <= np.maximum(lengths - size, 0)[:, None])
+    ends = np.minimum(starts + size, lengths[rows])
+    firsts = starts + (patterns[rows, starts] == SPACE)
+    sizes = ends - (patterns[rows, ends - 1] == SPACE) - firsts
+    budgets = overlap.edit_budget(sizes)
+    spoiled = sizes + 1 - q - (shared[firsts + sizes + 1 - q, rows] - shared[firsts, rows])
+    is_possible = (sizes >= overlap.q) & (spoiled <= q * budgets)
+
+    edits = np.zeros(len(rows), np.int32)
+    is_verbatim = sliding(equal, size, np.logical_and).any(axis=1)[starts, rows]
+    unsettled = np.flatnonzero(is_possible & ~is_verbatim)
+    passages = sliding_window_view(np.pad(patterns, ((0, 0), (0, 1))), size, axis=1)
+    places = sliding_window_view(np.pad(regions, ((0, 0), (0, 1))), size + diagonals - 1, axis=1)
+    for start in range(0, len(unsettled), _REGIONS_PER_STEP):
+        some = unsettled[start : start + _REGIONS_PER_STEP]
+        edits[some] = banded_edits(passages[rows[some], firsts[some]], sizes[some], places[rows[some], firsts[some]])
+    found = is_possible & (edits <= budgets)
+    return rows[found], starts[found], edits[found]
