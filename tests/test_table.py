@@ -1,4 +1,5 @@
 import pytest
+from pyspark import SparkContext
 
 from tests.support import frame, plan_of, rows
 from ticketlake.operators.constraints import ConstraintError
@@ -64,6 +65,23 @@ def test_merge_rewrites_only_the_touched_key_ranges_and_reads_stay_plain(large_s
     assert "Exchange" not in plan_of(table.read()) and "Join" not in plan_of(table.read())
 
 
+def test_merge_of_little_more_than_one_range_is_shared_by_all_cores(large_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    stored, initial = large_spark.range(12_000).selectExpr("id", "md5(STRING(id)) AS name"), str(tmp_path / "initial")
+    stored.coalesce(1).write.parquet(initial)
+    monkeypatch.setattr(table_module, "_RANGE_BYTES", Files(large_spark, initial).size(initial) - 1)
+    table = Table(large_spark, str(tmp_path / "table")).create_if_absent(stored.schema, ["id"], initial)
+
+    table.merge(frame(large_spark, SCHEMA, [(5, "x")]))
+    shares = [count for _, count in rows(table.read().groupBy("_metadata.file_path").count())]
+    assert len(shares) == 6 and sum(shares) == 12_000 and max(shares) < 3_000
+
+    before = set(table.read().inputFiles())
+    table.merge(frame(large_spark, SCHEMA, [(6, "y")]))
+    assert len(before - set(table.read().inputFiles())) == 1
+    assert rows(table.read().where("length(name) = 1")) == [(5, "x"), (6, "y")]
+
+
 def test_appends_share_one_pointer_entry_and_skip_what_a_stop_left(spark, table):
     for number in (3, 4, 5):
         table.append(frame(spark, SCHEMA, [(number, "x")]))

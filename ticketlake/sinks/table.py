@@ -25,8 +25,10 @@ from ticketlake.operators.merge import without_keys
 from ticketlake.scratch import observed
 from ticketlake.sinks.files import Files
 
-# A merged table is kept in files of about this size, each holding one range of its keys.
+# A merged table is kept in files of up to about this size, each holding one range of its keys.
 _RANGE_BYTES = 128 << 20
+# While cores would stand idle, a range is cut into up to so many.
+_RANGE_SPLITS = 8
 _ACCEPTED = "accepted"
 
 
@@ -138,7 +140,7 @@ class Table:
         if count or deleted is not None and not self.is_new():
             touched, touched_bytes, untouched = self._files_holding(changed)
             merged = without_keys(self._scan(touched, self.schema), changed, keys).union(batch)
-            if (ranges := math.ceil((touched_bytes + staged_bytes) / _RANGE_BYTES)) > 1:
+            if (ranges := self._range_count(touched_bytes + staged_bytes)) > 1:
                 merged = merged.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
             if count or touched:
                 self.publish([*untouched, self._write(merged)[0]])
@@ -175,6 +177,16 @@ class Table:
             found += [f"{folder}/{part}" for part in parts] or [folder]
         return [path for path in found if path not in used]
 
+    def _range_count(self, size: int) -> int:
+        """How many key ranges, each the work of one task, to make of ``size`` bytes of Parquet.
+
+        Rows take several times their stored size in a shuffle, so all cores share a rewrite that needs one.
+        """
+        if size <= _RANGE_BYTES:
+            return 1
+        shares = min(self.spark.sparkContext.defaultParallelism, size * _RANGE_SPLITS // _RANGE_BYTES)
+        return max(math.ceil(size / _RANGE_BYTES), shares)
+
     def _files_holding(self, changed: DataFrame) -> tuple[list[str], int, list[str]]:
         """The files to rewrite for some keys, their bytes, and the other files. Only key columns are read."""
         version = self.version()
@@ -184,7 +196,7 @@ class Table:
         stored = self.read().select(key, "_metadata.file_path", "_metadata.file_size")
         holding = narrow_to_keys(stored, changed.select(key), ["key"]).join(changed.select(key), "key", "left_semi")
         marked = stored.withColumn("is_hit", F.lit(False)).union(holding.withColumn("is_hit", F.lit(True)))
-        is_touched = F.expr(f"any(is_hit) OR file_size < {_RANGE_BYTES // 4}")
+        is_touched = F.expr(f"any(is_hit) OR file_size < {_RANGE_BYTES // _RANGE_SPLITS // 2}")
         # Bounded: one row per file, as in the pointer.
         files = marked.groupBy("file_path", "file_size").agg(is_touched).collect()
         touched = {urllib.parse.unquote(path): size for path, size, rewrite in files if rewrite}
