@@ -5,11 +5,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import Writer, documents, smallest_reachable, untidy
 from tests.support import rows
 from ticketlake.llm import line_dedup, similar_lines
-from ticketlake.llm.alignment import levenshtein
+from ticketlake.llm.alignment import levenshtein, within_edits
 from ticketlake.llm.arrays import mix, window_hashes
 from ticketlake.llm.line_dedup import pigeonhole_masks, remove_duplicate_lines, simhashes
 from ticketlake.llm.texts import Normaliser, from_arrow
@@ -121,6 +123,54 @@ def test_small_steps_and_crowded_slots_lose_no_link(monkeypatch, percent):
     assert links and smallest_reachable(ids, zip(found["a"], found["b"])) == smallest_reachable(ids, links)
 
 
+def tile_of(lines: list[str], n_visitors: int = 0) -> pa.Table:
+    """The lines under their numbers. The last ``n_visitors`` are not held."""
+    ids = np.arange(len(lines))
+    roles = {"is_held": ids < len(lines) - n_visitors, "is_probe": [True] * len(lines)}
+    return pa.table({"id": ids, "text": lines, "length": list(map(len, lines)), **roles})
+
+
+def test_long_lines_that_only_share_a_passage_are_not_aligned(monkeypatch):
+    aligned = []
+    monkeypatch.setattr(similar_lines, "within_edits", lambda *pair: aligned.append(pair) or within_edits(*pair))
+    # The letters are made up, and the last line is damaged on purpose.
+    writer = Writer(7)
+    passage, *rests = ("".join(writer.random.choices("abcdefghijkl", k=size)) for size in [600] + [2400] * 12)
+    lines = [passage + rest for rest in rests]
+    found = similar_lines._Tile(tile_of([*lines, writer.misspelled(lines[0], 250)]), 90).links()
+    assert [{*link.values()} for link in found.to_pylist()] == [{0, 12}] and len(aligned) == 1
+
+
+@pytest.mark.parametrize("percent", [60, 90])
+@pytest.mark.parametrize("length", [10, 29, 70, 279, 640])
+def test_a_visitor_is_found_however_far_its_edits_move_the_rest(percent, length):
+    # The letters are made up, and the visitors are damaged on purpose.
+    line, budget = "".join(random.Random(length).choices("abcdé漢😀", k=length)), length * (100 - percent) // 100
+    visitors = []
+    for edits in (budget, budget + 1):
+        half, middle = (edits + 1) // 2, length // 2
+        visitors += [line[edits:], line[:-edits], line[:middle] + line[middle + edits :]]
+        visitors += ["x" * (edits - half) + line[:-half], line[half:] + "x" * (edits - half)]
+        for filler in ("", "x"):
+            spoiled = range(0, length, length // edits)[:edits]
+            visitors.append("".join(filler if place in spoiled else kept for place, kept in enumerate(line)))
+    batches = tile_of([line, *visitors], len(visitors)).to_batches(3)
+    found = pa.Table.from_batches(similar_lines._tile_links(batches, percent))["a"].to_pylist()
+    assert sorted(found) == [n for n, visitor in enumerate(visitors, 1) if levenshtein(line, visitor) <= budget]
+
+
+def test_each_task_holds_one_block_and_no_wave_outweighs_the_lines(large_spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    lines = large_spark.range(6000).selectExpr("id", "100 + id % 60 AS length", "'' AS text")
+    tiles = [
+        rows(wave.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("is_held")))
+        for wave in similar_lines._waves(lines, 90)
+    ]
+    held = [n_held for wave in tiles for _, _, n_held in wave]
+    assert len(held) == 6 and sum(held) == 6000 and max(held) < 1250
+    assert max(sum(n_rows for _, n_rows, _ in wave) for wave in tiles) <= 6000
+
+
 def test_simhash_distances_are_those_of_a_plain_vote():
     writer = Writer(3)
     lines = [normalised(writer.line(size)) for size in (1, 2, 30, 200)]

@@ -1,10 +1,13 @@
 """Edit distances, for verifying the candidates that a filter lets through."""
 
 import bisect
+import collections
+import math
 
 import numpy as np
 
 _RESUME_CHARS = 12
+_COLUMNS_PER_LOOK = 16
 _UNREACHABLE = 1 << 20
 
 
@@ -15,7 +18,7 @@ def within_edits(first: str, second: str, budget: int) -> bool:
     head = _common_prefix(first, second)
     tail = _common_prefix(first[head:][::-1], second[head:][::-1])
     first, second = first[head : len(first) - tail], second[head : len(second) - tail]
-    return _greedy_edits(first, second, budget) <= budget or levenshtein(first, second) <= budget
+    return _greedy_edits(first, second, budget) <= budget or levenshtein(first, second, budget) <= budget
 
 
 def _common_prefix(first: str, second: str) -> int:
@@ -48,18 +51,25 @@ def _differing_length(first: str, second: str) -> int:
     return max(len(first), len(second)) - head - tail
 
 
-def levenshtein(first: str, second: str) -> int:
-    """The exact distance, with a column of the table as bit vectors of its differences (Myers, 1999)."""
-    places: dict[str, int] = {}
+def levenshtein(first: str, second: str, limit: float = math.inf) -> int:
+    """The exact distance, with a column of the table as bit vectors of its differences (Myers, 1999).
+
+    The diagonal that ends in the distance never falls. If it passes ``limit`` early, its value there is returned.
+    """
+    places: dict[str, int] = collections.defaultdict(int)
     for place, character in enumerate(first):
-        places[character] = places.get(character, 0) | 1 << place
+        places[character] |= 1 << place
     column = rises = (1 << len(first)) - 1
     falls = 0
-    for character in second:
-        matches = places.get(character, 0)
-        level = (((matches & rises) + rises) ^ rises) | matches | falls
-        gains, losses = (falls | column ^ (level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (losses | column ^ (level | gains)) & column, gains & level & column
+    for done in range(0, len(second), _COLUMNS_PER_LOOK):
+        if (row := done + len(first) - len(second)) >= 0:
+            above = (1 << row) - 1
+            if (least := done + (rises & above).bit_count() - (falls & above).bit_count()) > limit:
+                return least
+        for matches in map(places.__getitem__, second[done : done + _COLUMNS_PER_LOOK]):
+            level = (((matches & rises) + rises) ^ rises) | matches | falls
+            gains, losses = (falls | column ^ (level | rises)) << 1 | 1, (rises & level) << 1
+            rises, falls = (losses | column ^ (level | gains)) & column, gains & level & column
     return len(second) + rises.bit_count() - falls.bit_count()
 
 

@@ -1,7 +1,7 @@
 """Fuzzy line deduplication: lines are linked by edit similarity, and one occurrence per connected group stays."""
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,10 +47,11 @@ def remove_duplicate_lines(
     columns are ignored.
     """
     texts = texts_of(docs)
-    lines = checkpoint(_distinct_lines(texts))
     if max_hamming is None:
-        groups = _similar_groups(texts, lines, min_similarity_percent)
+        lines = checkpoint(_distinct_lines(texts, _spelled, "text string"))
+        groups = similar_components(_editable(lines, min_similarity_percent), min_similarity_percent)
     else:
+        lines = checkpoint(_distinct_lines(texts, _hashed, "digest long, simhash long").drop("digest"))
         groups = _simhash_groups(texts, lines, min_similarity_percent, max_hamming)
 
     members = groups.union(groups.select("component", "component").distinct())
@@ -84,31 +85,39 @@ def simhashes(lines: Texts) -> np.ndarray:
     return np.packbits(2 * votes > counts[:, None], axis=1).view(np.int64).ravel()
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """One row per normalised line: an ``id``, its ``simhash`` and ``length``, and where it first occurs."""
+def _spelled(lines: Texts) -> dict[str, pa.Array]:
+    return {"text": pa.array(to_strings(lines), pa.string())}
+
+
+def _hashed(lines: Texts) -> dict[str, np.ndarray]:
+    digests = map(xxhash.xxh3_64_intdigest, lines.to_arrow().to_numpy(zero_copy_only=False))
+    return {"digest": np.fromiter(digests, np.uint64).view(np.int64), "simhash": simhashes(lines)}
+
+
+def _distinct_lines(texts: DataFrame, identify: Callable[[Texts], dict], schema: str) -> DataFrame:
+    """One row per normalised line: an ``id``, its ``length``, the columns that ``identify`` it, and its first place."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalise = Normaliser()
         for rows, portion in portions(batches):
             spans = line_spans(portion)
             lines = normalise(Texts(portion.data, np.append(spans.starts, len(portion.data))))
-            digests = map(xxhash.xxh3_64_intdigest, lines.to_arrow().to_numpy(zero_copy_only=False))
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(owners(spans.offsets)),
                     "line_no": ranges(0, spans.counts).astype(np.int32),
-                    "digest": np.fromiter(digests, np.uint64).view(np.int64),
-                    "simhash": simhashes(lines),
                     "length": lines.lengths,
+                    **identify(lines),
                 }
             )
 
     terminated = decodable(texts).withColumn("text", F.concat("text", F.lit("\n")))
-    found = terminated.mapInArrow(describe, "doc_id long, line_no int, digest long, simhash long, length long")
+    found = terminated.mapInArrow(describe, f"doc_id long, line_no int, length long, {schema}")
+    keys = found.drop("doc_id", "line_no").columns
     # A blank line is equal to no other.
-    keys = [F.expr("IF(length = 0, doc_id, digest) AS digest"), F.expr("IF(length = 0, line_no, simhash) AS simhash")]
-    firsts = found.groupBy(*keys, "length").agg(F.expr("min(struct(doc_id, line_no)) AS place"))
-    return firsts.selectExpr("monotonically_increasing_id() AS id", "simhash", "length", "place.*")
+    blank = [F.expr(f"IF(length = 0, {name}, 0) AS blank_{name}") for name in ("doc_id", "line_no")]
+    firsts = found.groupBy(*keys, *blank).agg(F.expr("min(struct(doc_id, line_no)) AS place"))
+    return firsts.selectExpr("monotonically_increasing_id() AS id", *keys, "place.*")
 
 
 def pigeonhole_masks(max_hamming: int, n_lines: int) -> list[int]:
@@ -129,21 +138,6 @@ def _editable(lines: DataFrame, min_percent: int) -> DataFrame:
     return lines.where(f"length > 0 AND (length + 1) * {100 - min_percent} >= 100")
 
 
-def _similar_groups(texts: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
-    """The connected components of the links between distinct lines."""
-
-    def normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        normalise = Normaliser()
-        for rows, portion in portions(batches):
-            yield rows.select(["id", "length"]).append_column("text", pa.array(to_strings(normalise(portion))))
-
-    spelled = _with_line_text(_editable(lines, min_percent), texts).drop("simhash")
-    spelled = checkpoint(spelled.mapInArrow(normalised, "id long, length long, text string"))
-    groups = similar_components(spelled, min_percent)
-    discard(spelled)
-    return groups
-
-
 def _simhash_groups(texts: DataFrame, lines: DataFrame, min_percent: int, max_hamming: int) -> DataFrame:
     """The connected components of the links between distinct lines with SimHashes within ``max_hamming`` bits."""
     n_lines = lines.count()

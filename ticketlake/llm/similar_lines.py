@@ -1,14 +1,17 @@
 """Linking all lines that are within an edit similarity of each other, by the pigeonhole principle on segments.
 
 An edit spoils at most one of a line's disjoint segments. Of any ``k + n`` segments, ``n`` thus occur unchanged
-in every line within ``k`` edits, and nearly at the same place (Li et al., 2011). Looking up the rarest segments
-of the longer line loses no link, and leaves few pairs to align.
+in every line within ``k`` edits, each with no more edits on either side than it has segments there, which bounds
+how far it has moved (Li et al., 2011). Looking up the rarest segments of the longer line loses no link, and leaves
+few pairs to align.
 
-Lines of about the same length all meet, in tiles of bounded size. Once they are too many for one tile, the
-number of tiles grows with their square.
+Lines of about the same length all meet, in tiles of bounded size: a task indexes one block of lines, and the others
+stream past it. Once they are too many for one block, the number of these visits grows with their square.
 """
 
-from collections.abc import Iterator
+import itertools
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,40 +19,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.alignment import within_edits
-from ticketlake.llm.arrays import bounded_groups, offsets_of, owners, ranges, run_offsets, stable_order, window_hashes
+from ticketlake.llm.arrays import bounded_groups, mix, offsets_of, owners, ranges, run_offsets, stable_order, sums
 from ticketlake.llm.components import connected_components
 from ticketlake.llm.corpus import checkpoint
-from ticketlake.llm.texts import from_strings
+from ticketlake.llm.texts import from_arrow, portions
 from ticketlake.scratch import discard
 
 # A line weighs its length and this overhead, which bounds the lines of a tile as well as its text.
-_LINE_OVERHEAD = 32
-_BLOCK_WEIGHT, _BLOCKS_PER_TILE = 16 << 20, 4
+_LINE_OVERHEAD = 96
+_BLOCK_WEIGHT, _BLOCKS_PER_TILE = 48 << 20, 8
 _CHARS_PER_STEP, _HITS_PER_STEP, _PAIRS_PER_STEP = 1 << 17, 1 << 18, 1 << 10
+# Lines share an index if their lengths differ by less than this factor.
+_BAND_RATIO = 1.4
 _CROWDED_SLOT = 64
-# The position of a gram that a line repeats within a zone. It is handled once, lest all repeats meet each other.
-_ANYWHERE = -1
-_SCRAMBLE = 0x85EBCA6B
+_SCRAMBLE = 0xBF58476D1CE4E5B9
 
 
 def similar_components(lines: DataFrame, min_percent: int) -> DataFrame:
     """The :func:`connected_components` of ``lines``, which have an ``id``, a ``text`` and its positive ``length``.
 
-    Two are linked if their Levenshtein distance leaves ``min_percent`` of the longer one unchanged. The tiles
-    are worked off in waves, each of which reads ``lines`` and shuffles about as much text as they hold.
+    Two are linked if their Levenshtein distance leaves ``min_percent`` of the longer one unchanged. The tiles are
+    worked off in waves, each of which reads a range of lengths and shuffles about as much as ``lines`` hold at most.
     """
     if min_percent <= 0:
         return connected_components(lines.selectExpr("id AS a").crossJoin(lines.selectExpr("min(id) AS b")))
 
-    def link(tile: pa.Table) -> pa.Table:
-        return _Tile(tile, min_percent).links()
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _tile_links(batches, min_percent)
 
-    tiles, n_tiles, n_waves = _tiles(lines, min_percent)
     links, waves = lines.selectExpr("id AS a", "id AS b").limit(0), []
-    for wave in range(n_waves):
-        own = tiles.where(f"(block + part) % {n_waves} = {wave}")
-        own = own.repartition(4 * n_tiles // n_waves + 1, "block", "part")
-        waves.append(checkpoint(own.groupBy("block", "part").applyInArrow(link, "a long, b long")))
+    for tiles in _waves(lines, min_percent):
+        waves.append(checkpoint(tiles.mapInArrow(link, "a long, b long")))
         links = links.union(waves[-1])
     components = connected_components(links)
     discard(*waves)
@@ -60,20 +60,23 @@ def _edit_budgets(lengths: np.ndarray, min_percent: int) -> np.ndarray:
     return lengths * (100 - min_percent) // 100
 
 
-def _tiles(lines: DataFrame, min_percent: int) -> tuple[DataFrame, int, int]:
-    """``lines`` once per tile (``block``, ``part``), about how many tiles that makes, and the waves that they need.
+def _waves(lines: DataFrame, min_percent: int) -> Iterator[DataFrame]:
+    """For each wave, its tiles: one per partition, with the held lines first.
 
     The lines are ranked by length and cut into blocks. A line ``is_held`` by every tile of its own block, and it
     ``is_probe`` in one tile of each block that may have a similar line of at least its length.
     """
     counted = lines.groupBy("length").count().toArrow().sort_by("length")
+    if not len(counted):
+        return
     lengths = counted["length"].to_numpy()
     weights = (lengths + _LINE_OVERHEAD) * counted["count"].to_numpy()
-    ranks = offsets_of(weights)
-    size = min(_BLOCK_WEIGHT, int(ranks[-1]) // (2 * lines.sparkSession.sparkContext.defaultParallelism) + 1)
+    ranks, cores = offsets_of(weights), lines.sparkSession.sparkContext.defaultParallelism
+    total = int(ranks[-1])
+    size = total // (cores * max(math.ceil(total / (cores * _BLOCK_WEIGHT)), 2)) + 1
     shortest = lengths - _edit_budgets(lengths, min_percent)
-    lowest = ranks[np.searchsorted(lengths, shortest)] // size
-    highest = (ranks[np.searchsorted(shortest, lengths, "right")] - 1) // size
+    reach = ranks[np.searchsorted(lengths, shortest)]
+    lowest, highest = reach // size, (ranks[np.searchsorted(shortest, lengths, "right")] - 1) // size
     plan = pa.table({"length": lengths, "rank": ranks[:-1], "weight": weights, "lowest": lowest, "highest": highest})
 
     ranked = lines.join(F.broadcast(lines.sparkSession.createDataFrame(plan)), "length")
@@ -82,188 +85,321 @@ def _tiles(lines: DataFrame, min_percent: int) -> tuple[DataFrame, int, int]:
     away = f"transform(sequence(home, highest), n -> struct(n AS block, (n - home) DIV {_BLOCKS_PER_TILE} AS part))"
     dealt = ranked.selectExpr("id", "length", "text", "home", f"inline(array_union({at_home}, {away}))")
     tiles = dealt.selectExpr("* EXCEPT (home)", "block = home AS is_held", "block != home OR part = 0 AS is_probe")
-    copies = weights @ (highest - (ranks[:-1] + weights // 2) // size + 1.0) / max(ranks[-1], 1)
-    return tiles, int((ranks[-1] // size + 1) * (copies // _BLOCKS_PER_TILE + 1)), max(int(copies), 1)
+
+    starts = np.arange(0, total, size)
+    ends = np.minimum(starts + size, total)
+    least, most = np.searchsorted(ranks, starts, "right") - 1, np.searchsorted(ranks, ends) - 1
+    parts = (starts // size - lowest[least]) // _BLOCKS_PER_TILE + 1
+    for first, last in bounded_groups(offsets_of(ends - reach[least] + (parts - 1) * size), total):
+        own = tiles.where(f"length BETWEEN {shortest[least[first]]} AND {lengths[most[last - 1]]}")
+        own = own.where(f"block BETWEEN {first} AND {last - 1}")
+        tile = F.expr(f"INT(part * {last - first} + block - {first})")
+        own = own.repartitionById((last - first) * int(parts[first:last].max()), tile)
+        yield own.drop("block", "part").sortWithinPartitions(F.desc("is_held"), "length")
+
+
+def _tile_links(batches: Iterable[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
+    """The links of a tile whose held lines come first. Only those stay in memory."""
+    batches, held = iter(batches), []
+    for batch in batches:
+        if n_held := batch["is_held"].true_count:
+            held.append(batch.slice(0, n_held))
+        if n_held < len(batch):
+            batches = itertools.chain([batch.slice(n_held)], batches)
+            break
+    if held:
+        held = pa.Table.from_batches(held).combine_chunks()
+        yield from _Tile(held, min_percent).links(batches).to_batches()
 
 
 def _segment_widths(lengths: np.ndarray, budgets: np.ndarray) -> np.ndarray:
-    """Widths that give each line more segments than edits: from 6 to 8 if possible, with a few to spare."""
-    return np.minimum(np.clip(lengths // (budgets + 4), 6, 8), lengths // (budgets + 1))
+    """Widths that give each line more segments than edits: from 6 to 9 if possible, with a few to spare."""
+    return np.minimum(np.clip(lengths // (budgets + 3), 6, 9), lengths // (budgets + 1))
+
+
+def _symbols(texts: pa.Array) -> np.ndarray:
+    """One byte per character, the last of its UTF-8. Taking some characters for equal only shortens distances."""
+    data = from_arrow(texts).data
+    return data[np.roll(data & 0xC0 != 0x80, -1)]
+
 
+def _grams(symbols: np.ndarray, width: int, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Hashes, good in their high bits, of the up to nine symbols from each of ``starts`` on."""
+    padded = np.concatenate([symbols, np.zeros(8, np.uint8)])
+    grams = np.ndarray(len(symbols), "<u8", padded, strides=1)[starts] & (1 << 8 * min(width, 8)) - 1
+    grams *= _SCRAMBLE
+    grams ^= grams >> 32
+    if width > 8:
+        grams += padded[8:][starts]
+    grams *= _SCRAMBLE
+    return grams
 
-def _grams(texts: np.ndarray, width: int) -> np.ndarray:
-    grams = window_hashes(from_strings(texts).data, width) * _SCRAMBLE
-    return grams ^ grams >> 15
 
+class _Lines:
+    """Some lines in order of length."""
 
-def _letter_pairs(texts: np.ndarray) -> np.ndarray:
-    """For each text, its pairs of neighbouring characters counted in 256 bins. An edit removes two at most."""
-    points = from_strings(texts)
-    bins = owners(points.offsets) << 8 | window_hashes(points.data, 2) * _SCRAMBLE >> 24
-    return np.bincount(np.delete(bins, points.offsets[1:] - 1), minlength=len(texts) << 8).reshape(-1, 256)
+    def __init__(self, rows: pa.RecordBatch):
+        if (np.diff(rows["length"]) < 0).any():
+            rows = rows.sort_by("length")
+        self.rows, self.texts = rows, rows["text"]
+        self.ids, self.lengths = rows["id"].to_numpy(), rows["length"].to_numpy()
+        self._letter_pairs, self._is_counted = np.zeros((len(rows), 256), np.uint8), np.zeros(len(rows), bool)
+
+    def letter_pairs(self, lines: np.ndarray) -> np.ndarray:
+        """For some lines, their pairs of neighbouring characters in 256 bins. An edit removes two at most.
+
+        They are counted on first use. Counts stop at 255, which only shrinks differences.
+        """
+        new = np.unique(lines[~self._is_counted[lines]])
+        for first, last in bounded_groups(offsets_of(self.lengths[new]), _CHARS_PER_STEP):
+            some = new[first:last]
+            bins = (_grams(_symbols(self.texts.take(some)), 2) >> 56).view(np.int64)
+            bins |= np.repeat(np.arange(len(some)) << 8, self.lengths[some])
+            counts = np.bincount(bins, minlength=len(some) << 8)
+            counts[bins[np.cumsum(self.lengths[some]) - 1]] -= 1
+            self._letter_pairs[some] = np.minimum(counts, 255).reshape(-1, 256)
+        self._is_counted[new] = True
+        return self._letter_pairs.take(lines, axis=0)
+
+    def placed_grams(self, lines: np.ndarray, width: int, shifts: np.ndarray | int, place_bits: int) -> np.ndarray:
+        """Sorted keys of all grams of some lines: from the high bits down the line's number, a hash and the place."""
+        number_bits, lengths = len(lines).bit_length(), self.lengths[lines]
+        hashes = _grams(_symbols(self.texts.take(lines)), width) >> (1 + number_bits + place_bits) << place_bits
+        return np.sort(hashes.view(np.int64) + ranges((np.arange(len(lines)) << 63 - number_bits) + shifts, lengths))
 
 
 class _Segments:
-    """A hash table of the rarest segments of some lines, under each zone of positions where they may recur."""
+    """A hash table of the rarest segments of a band of lines, under each zone of positions where they may recur.
 
-    def __init__(self, tile: "_Tile", held: np.ndarray, width: int):
-        lengths, budgets = tile.lengths[held], tile.budgets[held]
-        counts = lengths // width
-        self.width, self.needed = width, np.zeros(len(tile.lengths), np.int64)
-        self.needed[held] = np.minimum((counts - budgets + 1) // 2, 2 + budgets // 32)
-        self.zone_bits = int(np.average(budgets, weights=lengths)).bit_length()
-        self.slot_bits = min(int(counts.sum()).bit_length() + 2, 23)
+    The entries of a slot are a run of ``lines``. One word of the table marks which of 32 slots have any, and counts
+    the runs before them.
+    """
 
+    def __init__(self, tile: "_Tile", band: slice):
+        lengths, budgets = tile.held.lengths[band], tile.budgets[band]
+        self.band, self.reach = band, [lengths[0] - budgets[0], lengths[-1] + 1]
+        self.width = int(_segment_widths(lengths, budgets).min())
+        self.needed = np.minimum((lengths // self.width - budgets + 1) // 2, 2 + budgets // 32)
+        self.needs_several = bool(self.needed.min() > 1)
+        self.zone = int(0.75 * np.average(budgets, weights=lengths)) + 1
+        self.slot_bits = min(int(lengths.sum()).bit_length() + 1, 31)
+
+        entries = self._entries(tile.held.texts[band], lengths, budgets)
+        entries.sort()
+        self.lines, self.offsets = np.empty(len(entries), np.uint32), np.empty(len(entries) + 1, np.int32)
+        self.table = np.zeros((1 << self.slot_bits) // 32 + 1, np.int64)
+        n_entries = n_runs = 0
+        cuts = np.searchsorted(entries, entries[::_HITS_PER_STEP] >> 32 << 32)
+        for some in np.split(entries, np.unique(cuts)[1:]):
+            some = some[run_offsets(some)[:-1]]
+            starts = run_offsets(some >> 32)[:-1]
+            slots = some[starts] >> 32
+            np.add.at(self.table, slots >> 5, 1 << (slots & 31))
+            self.lines[n_entries:][: len(some)] = some & 0xFFFFFFFF
+            self.offsets[n_runs:][: len(starts)] = n_entries + starts
+            n_entries, n_runs = n_entries + len(some), n_runs + len(starts)
+        del entries, some
+        self.offsets[n_runs] = n_entries
+        self.table |= offsets_of(np.bitwise_count(self.table))[:-1] << 32
+
+        self.crowded = np.flatnonzero(np.diff(self.offsets[: n_runs + 1]) >= _CROWDED_SLOT)
+        self.crowds = self.offsets[self.crowded + 1] - self.offsets[self.crowded]
+        self.leaders, self.outsiders = np.zeros(len(self.crowded), np.int64), self.crowds.copy()
+        self.reads_left = 16 * int(self.crowds.sum())
+
+    def _entries(self, texts: pa.Array, lengths: np.ndarray, budgets: np.ndarray) -> np.ndarray:
+        """For each chosen segment and each of its zones, the slot in the high half and the line in the low one."""
+        counts, wanted = lengths // self.width, budgets + self.needed
         steps = [slice(*step) for step in bounded_groups(offsets_of(lengths), _CHARS_PER_STEP)]
-        hashes = []
+        unused_bits = 64 - max(self.slot_bits - 5, 1)
+        hashes, frequencies = [], np.zeros(1 << 64 - unused_bits, np.int32)
         for step in steps:
-            starts = np.repeat(offsets_of(lengths[step])[:-1], counts[step]) + width * ranges(0, counts[step])
-            hashes.append(_grams(tile.texts[held[step]], width)[starts])
-        frequencies = np.bincount(self._slots(np.concatenate(hashes))).astype(np.int32)
-
-        entries = []
-        for step, grams in zip(steps, hashes):
-            owner, offsets = owners(offsets_of(counts[step])), offsets_of(counts[step])
-            by_rarity = np.argsort(owner << 32 | frequencies[self._slots(grams)])
-            chosen = by_rarity[ranges(offsets[:-1], budgets[step] + self.needed[held[step]])]
-            lines, positions = held[step][owner[chosen]], width * (chosen - offsets[owner[chosen]])
-            # In a line that is no longer, each move to the right costs a second edit to undo.
-            first = np.maximum(positions - tile.budgets[lines], 0) >> self.zone_bits
-            n_zones = (positions + tile.budgets[lines] // 2 >> self.zone_bits) - first + 1
-            keys = self._keys(np.repeat(grams[chosen], n_zones), ranges(first, n_zones))
-            entries.append((keys, *(np.repeat(column.astype(np.int32), n_zones) for column in (lines, positions))))
-        keys, lines, positions = map(np.concatenate, zip(*entries))
-        del entries, hashes, frequencies
-        order = stable_order(keys)
-        borders = run_offsets(keys[order], lines[order])
-        order, self.repeats = order[borders[:-1]], np.diff(borders).astype(np.int32)
-        self.keys, self.lines = keys[order], lines[order]
-        self.positions = np.where(self.repeats > 1, _ANYWHERE, positions[order])
-        del keys, lines, positions, order, borders
-
-        self.offsets = run_offsets(self._slots(self.keys)).astype(np.int32)
-        self.runs = np.zeros(1 << self.slot_bits, np.int32)
-        self.runs[self._slots(self.keys[self.offsets[:-1]])] = np.arange(len(self.offsets) - 1, dtype=np.int32)
-        self.marks = np.zeros(1 << self.slot_bits, np.uint8)
-        np.bitwise_or.at(self.marks, self._slots(self.keys), self._marks(self.keys))
-
-    def find(self, texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The number of the text, the position, the key and the run of entries of each gram that may be a segment."""
-        offsets = offsets_of(lengths).astype(np.int32)
-        positions = np.arange(offsets[-1], dtype=np.int32) - np.repeat(offsets[:-1], lengths)
-        keys = self._keys(_grams(texts, self.width), positions >> self.zone_bits)
-        places = np.flatnonzero(self.marks.take(self._slots(keys)) & self._marks(keys) != 0)
-        numbers = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(places, offsets)))
-        return numbers, positions[places], keys[places], self.runs.take(self._slots(keys[places]))
-
-    def sole_components(self, components: np.ndarray) -> np.ndarray:
-        """For each run of entries, the component of its lines, or -1 if they are in several."""
-        own = components.take(self.lines)
-        least = np.minimum.reduceat(own, self.offsets[:-1])
-        return np.where(least == np.maximum.reduceat(own, self.offsets[:-1]), least, -1)
-
-    @staticmethod
-    def _keys(grams: np.ndarray, zones: np.ndarray) -> np.ndarray:
-        return (grams + zones.astype(np.uint32)) * _SCRAMBLE
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return keys >> (32 - self.slot_bits)
-
-    def _marks(self, keys: np.ndarray) -> np.ndarray:
-        return np.uint8(1) << ((keys >> (29 - self.slot_bits)).astype(np.uint8) & 7)
+            starts = np.repeat(offsets_of(lengths[step])[:-1], counts[step]) + self.width * ranges(0, counts[step])
+            hashes.append(_grams(_symbols(texts[step]), self.width, starts))
+            np.add.at(frequencies, (hashes[-1] >> unused_bits).view(np.int64), np.int32(1))
+
+        entries, filled = np.empty(wanted @ (3 * budgets // 2 // self.zone + 2), np.int64), 0
+        for step in reversed(steps):
+            grams, offsets = hashes.pop(), offsets_of(counts[step])
+            owner = owners(offsets)
+            rarity = np.minimum(frequencies.take((grams >> unused_bits).view(np.int64)), 0x3FFF)
+            chosen = np.sort(stable_order(owner << 14 | rarity)[ranges(offsets[:-1], wanted[step])])
+            owner, before = owner[chosen], ranges(0, wanted[step])
+            positions, edits = self.width * (chosen - offsets[owner]), budgets[step][owner]
+            # In a line that is no longer, each move to the right costs a second edit, behind the segment, to undo.
+            right = np.minimum(np.minimum(before, wanted[step][owner] - 1 - before), edits // 2)
+            first = np.maximum(positions - np.minimum(before, edits), 0) // self.zone
+            n_zones = (positions + right) // self.zone - first + 1
+            slots = self._slots(np.repeat(grams[chosen], n_zones), mix(ranges(first, n_zones)))
+            entries[filled:][: len(slots)] = slots << 32 | np.repeat(owner + step.start, n_zones)
+            filled += len(slots)
+        return entries[:filled]
+
+    def find(self, texts: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the text and the run of entries of each gram that may be a segment."""
+        n_zones = -(-lengths // self.zone)
+        zones = ranges(0, n_zones)
+        sizes = np.minimum(np.repeat(lengths, n_zones) - zones * self.zone, self.zone)
+        slots = self._slots(_grams(_symbols(texts), self.width), np.repeat(mix(zones), sizes))
+        words = self.table.take(slots >> 5)
+        marks = words.astype(np.int32) << (~slots.astype(np.int32) & 31)
+        places = np.flatnonzero(marks < 0)
+        runs = (words.take(places) >> 32) + np.bitwise_count(marks.take(places).view(np.uint32)) - 1
+        return owners(np.searchsorted(places, offsets_of(lengths))), runs
+
+    def regroup(self, components: np.ndarray) -> None:
+        """Give each crowded run a leader, of its majority's component if any, and put the outsiders to that first."""
+        for first, last in bounded_groups(offsets_of(self.crowds), _HITS_PER_STEP):
+            offsets = offsets_of(self.crowds[first:last])
+            entries, owner = ranges(self.offsets[self.crowded[first:last]], np.diff(offsets)), owners(offsets)
+            own = components[self.band][self.lines[entries]]
+            leaders = np.sort(owner << 32 | own)[(offsets[:-1] + offsets[1:]) // 2] & 0xFFFFFFFF
+            follows = own == leaders[owner]
+            self.lines[entries] = self.lines[entries[stable_order(2 * owner + follows)]]
+            self.leaders[first:last] = leaders
+            self.outsiders[first:last] = np.bincount(owner[~follows], minlength=last - first)
+        self.reads_left = 16 * int(self.crowds.sum())
+
+    def _slots(self, grams: np.ndarray, zone_hashes: np.ndarray) -> np.ndarray:
+        grams += zone_hashes
+        grams >>= 64 - self.slot_bits
+        return grams.view(np.int64)
 
 
 class _Tile:
-    """The lines of a tile in order of length, and the components that the links found so far have made of them."""
+    """The lines that a tile holds, and the components that the links found so far have made of them.
+
+    A probe is anchored to a held line of its component, or while it has none to the place after the last.
+    """
 
     def __init__(self, rows: pa.Table, min_percent: int):
-        order = np.lexsort([rows[name].to_numpy() for name in ("id", "is_held", "length")])
-        self.ids, self.texts, self.lengths, self.is_held, self.is_probe = (
-            rows[name].to_numpy()[order] for name in ("id", "text", "length", "is_held", "is_probe")
-        )
-        self.budgets = _edit_budgets(self.lengths, min_percent)
-        self.components = np.arange(len(order), dtype=np.int32)
+        self.held = _Lines(*rows.combine_chunks().to_batches())
+        pa.default_memory_pool().release_unused()
+        self.budgets = _edit_budgets(self.held.lengths, min_percent)
+        self.adrift = len(rows)
+        self.components = np.arange(len(rows) + 1, dtype=np.int32)
         self.members: dict[int, list[int]] = {}
-        self.letter_pairs, self.is_counted = np.zeros((len(order), 256), np.uint8), np.zeros(len(order), bool)
-
-    def links(self) -> pa.Table:
-        """Links ``(a, b)``, just enough to connect each probe with all similar held lines of at least its length."""
-        widths = _segment_widths(self.lengths, self.budgets)
-        for width in np.unique(widths[self.is_held]).tolist():
-            held = np.flatnonzero(self.is_held & (widths == width))
-            in_reach = self.is_probe & (self.lengths >= self.lengths[held[0]] - self.budgets[held[0]])
-            for shorter, longer in self._candidates(np.flatnonzero(in_reach[: held[-1]]), _Segments(self, held, width)):
-                self._join_similar(shorter, longer)
-        return pa.table({"a": self.ids, "b": self.ids[self.components]}).filter(self.ids != self.ids[self.components])
-
-    def _candidates(self, probes: np.ndarray, segments: _Segments) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In bounded steps, the pairs of different components that share enough segments.
-
-        A probe first meets one line of each crowded slot. That usually joins it to its group of copies, and the
-        slots that hold only lines of its own component need no reading.
+        borders = run_offsets(np.log(self.held.lengths[-1] / self.held.lengths) // math.log(_BAND_RATIO))
+        self.bands = [_Segments(self, slice(*band)) for band in itertools.pairwise(borders.tolist())]
+
+    def links(self, visitors: Iterable[pa.RecordBatch] = ()) -> pa.Table:
+        """Links ``(a, b)``, just enough to connect each probe with all similar held lines of at least its length.
+
+        The probes are the held lines that are marked ``is_probe``, and all ``visitors``.
+        """
+        held = self.held
+        own = np.flatnonzero(held.rows["is_probe"])
+        for first, last in bounded_groups(offsets_of(held.lengths[own]), _CHARS_PER_STEP):
+            some = own[first:last]
+            self._probe(_Lines(held.rows.take(some)), some, some + 1)
+        ids, places = [held.ids], [np.arange(self.adrift)]
+        for rows, _ in portions(visitors, _CHARS_PER_STEP):
+            probes, anchors = _Lines(rows), np.full(len(rows), self.adrift)
+            self._probe(probes, anchors, np.searchsorted(held.lengths, probes.lengths))
+            ids.append(probes.ids[anchors != self.adrift])
+            places.append(anchors[anchors != self.adrift])
+        a, b = np.concatenate(ids), held.ids[self.components[np.concatenate(places)]]
+        return pa.table({"a": a, "b": b}).filter(a != b)
+
+    def _probe(self, probes: _Lines, anchors: np.ndarray, firsts: np.ndarray) -> None:
+        """Join each probe to the similar held lines from its place in ``firsts`` on."""
+        for segments in self.bands:
+            for shorter, longer in self._candidates(probes, anchors, segments):
+                missing = self.held.lengths[longer] - probes.lengths[shorter]
+                in_reach = (longer >= firsts[shorter]) & (missing <= self.budgets[longer])
+                self._join_similar(probes, anchors, shorter[in_reach], longer[in_reach])
+
+    def _candidates(self, probes: _Lines, anchors: np.ndarray, segments: _Segments) -> Iterator[tuple[np.ndarray, ...]]:
+        """In bounded steps, the probes and held lines that share enough segments.
+
+        A probe with much to read in crowded slots first meets one line of each. That usually joins it to its
+        group of copies, and of the slots that this group leads only the outsiders need reading.
         """
-        sole, n_read = np.full(len(segments.offsets) - 1, -1, np.int32), 0
-        for first, last in bounded_groups(offsets_of(self.lengths[probes]), _CHARS_PER_STEP):
-            some = probes[first:last]
-            numbers, positions, keys, runs = segments.find(self.texts[some], self.lengths[some])
-            lines, starts = some[numbers], segments.offsets.take(runs)
-            counts = segments.offsets.take(runs + 1) - starts
-            crowded = np.flatnonzero(counts >= _CROWDED_SLOT)
-            crowded = crowded[stable_order(keys[crowded])]
-            borders = run_offsets(keys[crowded], lines[crowded])
-            positions[crowded[borders[:-1][np.diff(borders) > 1]]] = _ANYWHERE
-            counts[np.delete(crowded, borders[:-1])] = 0
-            crowded = np.sort(crowded[borders[:-1]])
-            yield self._pairs(segments, lines[crowded], positions[crowded], keys[crowded], starts[crowded])
-
-            borders = run_offsets(lines)
-            for low, high in bounded_groups(offsets_of(counts)[borders], _HITS_PER_STEP):
-                if n_read > 2 * len(segments.lines):
-                    sole, n_read = segments.sole_components(self.components), 0
-                step = slice(borders[low], borders[high])
-                own = crowded[slice(*np.searchsorted(crowded, [step.start, step.stop]))]
-                counts[own[sole[runs[own]] == self.components[lines[own]]]] = 0
-                n_read += counts[own].sum()
-                hits = (np.repeat(column[step], counts[step]) for column in (lines, positions, keys))
-                yield self._pairs(segments, *hits, ranges(starts[step], counts[step]))
+        first, last = np.searchsorted(probes.lengths, segments.reach).tolist()
+        if first == last:
+            return
+        lines, runs = segments.find(probes.texts[first:last], probes.lengths[first:last])
+        lines += first
+        starts = segments.offsets.take(runs)
+        counts = segments.offsets[1:].take(runs) - starts
+
+        # A probe reads a crowded slot twice at most. Further repeats are taken for hits with every line that it meets.
+        crowded = np.flatnonzero(counts >= _CROWDED_SLOT)
+        ranked = crowded[stable_order(runs[crowded])]
+        repeats = ranked[2:][(runs[ranked[2:]] == runs[ranked[:-2]]) & (lines[ranked[2:]] == lines[ranked[:-2]])]
+        counts[repeats] = 0
+        credits = np.bincount(lines[repeats], minlength=last)
+        crowded = crowded[counts[crowded] > 0]
+        crowds = np.searchsorted(segments.crowded, runs[crowded])
+        loads = np.bincount(lines[crowded], counts[crowded], minlength=last)
+        heavy = crowded[(loads > _CROWDED_SLOT * probes.lengths[:last] // segments.width)[lines[crowded]]]
+        if len(heavy):
+            ends = starts[heavy] + counts[heavy]
+            yield self._pairs(segments, credits, lines[heavy], ends - 1, np.ones(len(heavy), np.int64))
+
+        borders = np.searchsorted(lines, np.arange(first, last + 1))
+        for low, high in bounded_groups(offsets_of(counts)[borders], _HITS_PER_STEP):
+            if segments.reads_left < 0:
+                segments.regroup(self.components)
+            step = slice(borders[low], borders[high])
+            within = slice(*np.searchsorted(crowded, [step.start, step.stop]))
+            own, met = crowded[within], crowds[within]
+            follows = self.components[segments.leaders[met]] == self.components[anchors[lines[own]]]
+            counts[own[follows]] = segments.outsiders[met[follows]]
+            segments.reads_left -= int(counts[own].sum())
+            yield self._pairs(segments, credits, lines[step], starts[step], counts[step])
 
     def _pairs(
-        self, segments: _Segments, lines: np.ndarray, positions: np.ndarray, keys: np.ndarray, entries: np.ndarray
+        self, segments: _Segments, credits: np.ndarray, lines: np.ndarray, starts: np.ndarray, counts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The shorter and the longer line of the pairs with enough hits in place, those with the most first."""
-        equal = np.flatnonzero(segments.keys.take(entries) == keys)
-        shorter, positions, entries = lines[equal], positions[equal], entries[equal]
-        longer, origins = segments.lines.take(entries).astype(np.int64), segments.positions.take(entries)
-        shifts = (positions - origins) * (np.minimum(positions, origins) != _ANYWHERE)
-        edits = np.abs(shifts) + np.abs(shifts + self.lengths[longer] - self.lengths[shorter])
-        in_place = np.flatnonzero((shorter < longer) & (edits <= self.budgets[longer]))
-        pairs, repeats = shorter[in_place] << 32 | longer[in_place], segments.repeats.take(entries[in_place])
-        repeated, pairs = pairs[repeats > 1], np.sort(pairs)
+        """The probe and the held line of the pairs with enough hits in some entries, those with the most first."""
+        n_held = len(segments.needed)
+        pairs = np.repeat((lines * n_held).astype(np.uint32 if len(credits) * n_held < 1 << 32 else np.int64), counts)
+        pairs += segments.lines.take(ranges(starts, counts))
+        pairs.sort()
+        if segments.needs_several:
+            pairs = pairs[1:][pairs[1:] == pairs[:-1]]
         borders = run_offsets(pairs)
-        pairs, counts = pairs[borders[:-1]], np.diff(borders)
-        np.add.at(counts, np.searchsorted(pairs, repeated), repeats[repeats > 1].astype(np.int64) - 1)
-        enough = counts >= segments.needed[pairs & 0xFFFFFFFF]
-        pairs = pairs[enough][np.argsort(-counts[enough])]
-        return pairs >> 32, pairs & 0xFFFFFFFF
-
-    def _counted(self, lines: np.ndarray) -> np.ndarray:
-        """The letter pairs of some lines, counted on first use. Counts stop at 255, which only shrinks differences."""
-        new = np.unique(lines[~self.is_counted[lines]])
-        for first, last in bounded_groups(offsets_of(self.lengths[new]), _CHARS_PER_STEP):
-            self.letter_pairs[new[first:last]] = np.minimum(_letter_pairs(self.texts[new[first:last]]), 255)
-        self.is_counted[new] = True
-        return self.letter_pairs[lines].astype(np.int16)
-
-    def _join_similar(self, shorter: np.ndarray, longer: np.ndarray) -> None:
-        texts, components = self.texts, self.components
+        shorter, longer = np.divmod(pairs[borders[:-1]].astype(np.int64), n_held)
+        hits = np.diff(borders) + segments.needs_several
+        enough = np.flatnonzero(hits + credits[shorter] >= segments.needed[longer])
+        enough = enough[np.argsort(-hits[enough])]
+        return shorter[enough], longer[enough] + segments.band.start
+
+    def _keep_enough_grams(self, probes: _Lines, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
+        """Which probes have enough of the held line's grams nearly in place. An edit spoils only those around it."""
+        is_kept = np.zeros(len(longer), bool)
+        for first, last in bounded_groups(offsets_of(self.held.lengths[longer]), _CHARS_PER_STEP):
+            a, b = shorter[first:last], longer[first:last]
+            lengths, budgets = self.held.lengths[b], self.budgets[b]
+            # The further a gram may move, the wider it has to be not to recur by chance.
+            width = min(max(int(budgets.max()).bit_length() // 2 + 1, 3), 8)
+            place_bits = int(2 * lengths.max()).bit_length()
+            wanted = self.held.placed_grams(b, width, 0, place_bits)
+            present = probes.placed_grams(a, width, (budgets + lengths - probes.lengths[a]) // 2, place_bits)
+            moves = present.take(np.searchsorted(present, wanted), mode="clip") - wanted
+            is_lost = (moves < 0) | (moves > np.repeat(budgets, lengths))
+            is_kept[first:last] = sums(is_lost, offsets_of(lengths)) < width * (budgets + 1)
+        return is_kept
+
+    def _join_similar(self, probes: _Lines, anchors: np.ndarray, shorter: np.ndarray, longer: np.ndarray) -> None:
+        held, components = self.held, self.components
         for first in range(0, len(shorter), _PAIRS_PER_STEP):
             step = slice(first, first + _PAIRS_PER_STEP)
-            apart = first + np.flatnonzero(components[shorter[step]] != components[longer[step]])
-            lost = np.maximum(self._counted(longer[apart]) - self._counted(shorter[apart]), 0)
-            close = apart[lost.sum(axis=1) <= 2 * self.budgets[longer[apart]]]
+            apart = first + np.flatnonzero(components[anchors[shorter[step]]] != components[longer[step]])
+            lost = held.letter_pairs(longer[apart])
+            lost -= np.minimum(lost, probes.letter_pairs(shorter[apart]))
+            close = apart[lost.sum(axis=1, dtype=np.uint16) <= 2 * self.budgets[longer[apart]]]
+            close = close[self._keep_enough_grams(probes, shorter[close], longer[close])]
             for a, b in zip(shorter[close].tolist(), longer[close].tolist()):
-                if components[a] != components[b] and within_edits(texts[a], texts[b], int(self.budgets[b])):
-                    groups = [self.members.pop(root, [root]) for root in components[[a, b]].tolist()]
+                if components[anchors[a]] == components[b]:
+                    continue
+                if not within_edits(probes.texts[a].as_py(), held.texts[b].as_py(), int(self.budgets[b])):
+                    continue
+                if anchors[a] == self.adrift:
+                    anchors[a] = b
+                else:
+                    groups = [self.members.pop(root, [root]) for root in components[[anchors[a], b]].tolist()]
                     small, large = sorted(groups, key=len)
                     components[small] = large[0]
                     large += small
