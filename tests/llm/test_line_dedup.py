@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import Writer, documents, smallest_reachable, untidy
 from tests.support import rows
 from ticketlake.llm import line_dedup, similar_lines
-from ticketlake.llm.alignment import levenshtein, within_edits
+from ticketlake.llm.alignment import each_within_edits, levenshtein, within_edits
 from ticketlake.llm.arrays import mix, window_hashes
 from ticketlake.llm.line_dedup import pigeonhole_masks, remove_duplicate_lines, simhashes
 from ticketlake.llm.texts import Normaliser, from_arrow
@@ -141,6 +141,49 @@ def test_long_lines_that_only_share_a_passage_are_not_aligned(monkeypatch):
     assert [{*link.values()} for link in found.to_pylist()] == [{0, 12}] and len(aligned) == 1
 
 
+def edited(chance: random.Random, line: str, edits: int, letters: str) -> str:
+    """``line`` damaged on purpose: letters are removed, added or replaced, singly or in runs."""
+    while edits:
+        run, place = chance.choice([1, 1, chance.randint(1, edits)]), chance.randint(0, len(line))
+        removed, added = chance.choice([(run, 0), (0, run), (run, run)])
+        line, edits = line[:place] + "".join(chance.choices(letters, k=added)) + line[place + removed :], edits - run
+    return line
+
+
+@pytest.mark.parametrize("length", [3, 63, 64, 65, 128, 200, 900])
+@pytest.mark.parametrize("n_pairs", [1, 40])
+def test_pairs_aligned_together_are_judged_at_their_exact_distance(length, n_pairs):
+    # The letters are made up.
+    chance = random.Random(length)
+    for letters in ("ab", "\0abc", "abcdefghijkl"):
+        lines = ["".join(chance.choices(letters, k=length + extra)) for extra in range(n_pairs)]
+        copies = [edited(chance, line, chance.randint(0, length // 3), letters + "x") for line in lines]
+        shorter, longer = zip(*(sorted(pair, key=len) for pair in zip(lines, copies)))
+        distances = np.array(list(map(levenshtein, shorter, longer)))
+        pairs = from_arrow(pa.array(longer[::-1])), np.arange(n_pairs)[::-1], from_arrow(pa.array(shorter))
+        assert each_within_edits(*pairs, distances).all()
+        assert each_within_edits(*pairs, np.maximum(distances - 1, 0)).tolist() == (distances == 0).tolist()
+
+
+@pytest.mark.parametrize("letters", ["abcdefghijkl", "abcdefghéĩũ漢"])
+def test_near_misses_among_many_variants_of_a_line_are_not_aligned_one_by_one(monkeypatch, letters):
+    aligned = []
+    monkeypatch.setattr(similar_lines, "within_edits", lambda *pair: aligned.append(pair) or within_edits(*pair))
+    # The letters are made up. Three of them end in the same byte.
+    chance = random.Random(8)
+    original = "".join(chance.choices(letters, k=200))
+    lines = sorted({edited(chance, original, 15, letters) for _ in range(120)})
+    ids = range(len(lines))
+    links = [
+        (a, b)
+        for a, b in itertools.combinations(ids, 2)
+        if 10 * levenshtein(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+    ]
+    found = similar_lines._Tile(tile_of(lines), 90).links().to_pydict()
+    assert links and smallest_reachable(ids, zip(found["a"], found["b"])) == smallest_reachable(ids, links)
+    assert len(aligned) < 2 * len(lines)
+
+
 @pytest.mark.parametrize("percent", [60, 90])
 @pytest.mark.parametrize("length", [10, 29, 70, 279, 640])
 def test_a_visitor_is_found_however_far_its_edits_move_the_rest(percent, length):
@@ -159,6 +202,40 @@ def test_a_visitor_is_found_however_far_its_edits_move_the_rest(percent, length)
     assert sorted(found) == [n for n, visitor in enumerate(visitors, 1) if levenshtein(line, visitor) <= budget]
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 96])
+def test_a_lone_visitor_is_found_at_every_difference_in_length(percent):
+    # The letters are made up. Each edit spoils another stretch, and those of one kind add up to a long move.
+    chance = random.Random(percent)
+    for _ in range(150):
+        length = chance.choice([chance.randint(25, 120), chance.randint(120, 900)])
+        line, budget = "".join(chance.choices("abcdefghijklmnop", k=length)), length * (100 - percent) // 100
+        width = int(similar_lines._segment_widths(length, budget))
+        removed = chance.randint(0, budget)
+        added = chance.choice([0, min(removed, budget - removed)])
+        kinds = chance.sample([[""] * removed, ["x{}"] * added, ["x"] * (budget - removed - added)], 3)
+        stretches = range(width // 2, length, width)
+        places = chance.choice([stretches[:budget], stretches[-budget:], sorted(chance.sample(stretches, budget))])
+        edits = dict(zip(places, itertools.chain(*kinds)))
+        visitor = "".join(edits.get(place, "{}").format(letter) for place, letter in enumerate(line))
+        found = similar_lines._tile_links(tile_of([line, visitor], 1).to_batches(), percent)
+        assert [link for batch in found for link in batch.to_pylist()] == [{"a": 1, "b": 0}]
+
+
+def test_a_segment_is_indexed_once_however_far_it_may_move():
+    # The letters are made up.
+    chance = random.Random(9)
+    tile = similar_lines._Tile(tile_of(["".join(chance.choices("abcdefgh", k=400)) for _ in range(50)]), 90)
+    (segments,) = tile.bands
+    assert len(segments.lines) == (tile.budgets + segments.needed).sum()
+
+
+def test_waves_give_every_core_as_many_tiles(large_spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    lines = large_spark.range(6000).selectExpr("id", "100 + id % 300 AS length", "'' AS text")
+    waves = similar_lines._waves(lines, 90)
+    assert [wave.select(F.spark_partition_id()).distinct().count() for wave in waves] == [3, 3]
+
+
 def test_each_task_holds_one_block_and_no_wave_outweighs_the_lines(large_spark, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
     lines = large_spark.range(6000).selectExpr("id", "100 + id % 60 AS length", "'' AS text")

@@ -6,6 +6,8 @@ import math
 
 import numpy as np
 
+from ticketlake.llm.texts import Texts
+
 _RESUME_CHARS = 12
 _COLUMNS_PER_LOOK = 16
 _UNREACHABLE = 1 << 20
@@ -73,6 +75,61 @@ def levenshtein(first: str, second: str, limit: float = math.inf) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
+def each_within_edits(texts: Texts, chosen: np.ndarray, others: Texts, budgets: np.ndarray) -> np.ndarray:
+    """For each byte string of ``others``, whether its ``chosen`` text, which is no shorter, is within its budget.
+
+    All pairs are aligned together as in :func:`levenshtein`, in words of 64 rows. A word passes only the columns that
+    an alignment within the budget can reach, one column behind the word above it, whose carries it takes over.
+    Equal padding behind both strings of a pair leaves their distance as it is.
+    """
+    missing = texts.lengths[chosen] - others.lengths
+    n_columns = int(others.lengths.max())
+    n_words = -(-(n_columns + int(missing.max())) // 64)
+    rows, columns = _padded(texts, 64 * n_words), _padded(others, n_columns)
+    is_used = np.bincount(rows.ravel(), minlength=256) > 0
+    n_codes = int(is_used.sum()) + 1
+    codes = np.where(is_used, np.cumsum(is_used) - 1, n_codes - 1).astype(np.uint8)
+    rows, columns = codes[rows].reshape(-1, n_words, 64), np.ascontiguousarray(codes[columns].T[::-1])
+    tables = np.arange(n_words * len(rows)).reshape(n_words, -1) * n_codes
+    places = np.zeros(tables.size * n_codes, np.uint64)
+    bits = np.tile(1 << np.arange(64, dtype=np.uint64), len(rows))
+    for word, table in enumerate(tables):
+        np.add.at(places, (table[:, None] + rows[:, word]).ravel(), bits)
+    tables = tables.take(chosen, axis=1)
+
+    words, detours = np.arange(n_words), np.maximum(budgets - missing, 0) // 2
+    starts = words + np.maximum(64 * words - (missing + detours).max(), 0)
+    ends = words + np.minimum(64 * (words + 1) + detours.max() + 1, n_columns)
+    steps = np.arange(ends[-1])
+    tops, bottoms = (np.searchsorted(borders, steps, "right").tolist() for borders in (ends, starts))
+    all_falls = np.zeros(tables.shape, np.uint64)
+    all_rises, carries = ~all_falls, np.zeros((2, n_words + 1, len(chosen)), np.uint64)
+    carries[0] = 1
+    for step, (top, bottom) in enumerate(zip(tops, bottoms)):
+        rises, falls, (gained, lost) = all_rises[top:bottom], all_falls[top:bottom], carries[:, top:bottom]
+        column = n_columns - 1 - step
+        matches = places.take(tables[top:bottom] + columns[column + top : column + bottom]) | lost
+        level = (((matches & rises) + rises) ^ rises) | matches | falls
+        gains, losses = falls | ~(level | rises), rises & level
+        moved_gains, moved_losses = gains << 1 | gained, losses << 1 | lost
+        gained[0], lost[0] = 1, 0
+        np.right_shift(gains, 63, out=carries[0, top + 1 : bottom + 1])
+        np.right_shift(losses, 63, out=carries[1, top + 1 : bottom + 1])
+        np.bitwise_or(moved_losses, ~(level | moved_gains), out=rises)
+        np.bitwise_and(moved_gains, level, out=falls)
+
+    own_rows = (1 << np.clip(n_columns + missing - 64 * words[:, None], 0, 64).astype(np.uint64)) - 1
+    n_rises, n_falls = (np.bitwise_count(own_rows & found).sum(0, np.int64) for found in (all_rises, all_falls))
+    return n_columns + n_rises - n_falls <= budgets
+
+
+def _padded(texts: Texts, width: int) -> np.ndarray:
+    """One row per byte string, filled up with zeros."""
+    data = np.concatenate([texts.data, np.zeros(width, np.uint8)])
+    rows = np.lib.stride_tricks.sliding_window_view(data, width)[texts.offsets[:-1]]
+    return rows * (np.arange(width) < texts.lengths[:, None])
+
+
 def banded_edits(patterns: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> np.ndarray:
     """For each row, the fewest edits that turn its pattern into some part of its region, staying in a band.
 

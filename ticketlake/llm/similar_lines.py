@@ -18,17 +18,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.llm.alignment import within_edits
+from ticketlake.llm.alignment import each_within_edits, within_edits
 from ticketlake.llm.arrays import bounded_groups, mix, offsets_of, owners, ranges, run_offsets, stable_order, sums
 from ticketlake.llm.components import connected_components
 from ticketlake.llm.corpus import checkpoint
-from ticketlake.llm.texts import from_arrow, portions
+from ticketlake.llm.texts import Texts, from_arrow, portions
 from ticketlake.scratch import discard
 
 # A line weighs its length and this overhead, which bounds the lines of a tile as well as its text.
 _LINE_OVERHEAD = 96
-_BLOCK_WEIGHT, _BLOCKS_PER_TILE = 48 << 20, 8
+_BLOCK_WEIGHT, _BLOCKS_PER_TILE = 96 << 20, 8
 _CHARS_PER_STEP, _HITS_PER_STEP, _PAIRS_PER_STEP = 1 << 17, 1 << 18, 1 << 10
+# Alignments wait for each other within a portion of probes, since they cost far less together.
+_CHARS_PER_PORTION, _CHARS_PER_ALIGNMENT = 1 << 23, 1 << 21
+# Few pairs are aligned faster one by one, and many are aligned faster than their grams are compared.
+_FEW_PAIRS, _MANY_PAIRS = 12, 128
 # Lines share an index if their lengths differ by less than this factor.
 _BAND_RATIO = 1.4
 _CROWDED_SLOT = 64
@@ -90,7 +94,7 @@ def _waves(lines: DataFrame, min_percent: int) -> Iterator[DataFrame]:
     ends = np.minimum(starts + size, total)
     least, most = np.searchsorted(ranks, starts, "right") - 1, np.searchsorted(ranks, ends) - 1
     parts = (starts // size - lowest[least]) // _BLOCKS_PER_TILE + 1
-    for first, last in bounded_groups(offsets_of(ends - reach[least] + (parts - 1) * size), total):
+    for first, last in _full_waves(ends - reach[least] + (parts - 1) * size, parts, total, cores):
         own = tiles.where(f"length BETWEEN {shortest[least[first]]} AND {lengths[most[last - 1]]}")
         own = own.where(f"block BETWEEN {first} AND {last - 1}")
         tile = F.expr(f"INT(part * {last - first} + block - {first})")
@@ -98,6 +102,18 @@ def _waves(lines: DataFrame, min_percent: int) -> Iterator[DataFrame]:
         yield own.drop("block", "part").sortWithinPartitions(F.desc("is_held"), "length")
 
 
+def _full_waves(loads: np.ndarray, n_tiles: np.ndarray, limit: int, cores: int) -> Iterator[tuple[int, int]]:
+    """Ranges of blocks with a load within ``limit``, cut back so that no few tiles keep the other cores waiting."""
+    first, loads, n_tiles = 0, offsets_of(loads), offsets_of(n_tiles)
+    while first < len(loads) - 1:
+        last = first + next(bounded_groups(loads[first:], limit))[1]
+        filled = int(np.searchsorted(n_tiles, n_tiles[last] - (n_tiles[last] - n_tiles[first]) % cores, "right")) - 1
+        if first < filled and last < len(loads) - 1:
+            last = filled
+        yield first, last
+        first = last
+
+
 def _tile_links(batches: Iterable[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
     """The links of a tile whose held lines come first. Only those stay in memory."""
     batches, held = iter(batches), []
@@ -126,12 +142,12 @@ def _symbols(texts: pa.Array) -> np.ndarray:
 def _grams(symbols: np.ndarray, width: int, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
     """Hashes, good in their high bits, of the up to nine symbols from each of ``starts`` on."""
     padded = np.concatenate([symbols, np.zeros(8, np.uint8)])
-    grams = np.ndarray(len(symbols), "<u8", padded, strides=1)[starts] & (1 << 8 * min(width, 8)) - 1
-    grams *= _SCRAMBLE
-    grams ^= grams >> 32
+    # The shifted factor pushes the symbols beyond the width out of the product.
+    factor = (_SCRAMBLE << 8 * max(8 - width, 0)) % (1 << 64)
+    grams = np.ndarray(len(symbols), "<u8", padded, strides=1)[starts] * factor
     if width > 8:
-        grams += padded[8:][starts]
-    grams *= _SCRAMBLE
+        grams ^= padded[8:][starts]
+        grams *= _SCRAMBLE
     return grams
 
 
@@ -145,6 +161,9 @@ class _Lines:
         self.ids, self.lengths = rows["id"].to_numpy(), rows["length"].to_numpy()
         self._letter_pairs, self._is_counted = np.zeros((len(rows), 256), np.uint8), np.zeros(len(rows), bool)
 
+    def symbols(self, lines: np.ndarray) -> Texts:
+        return Texts(_symbols(self.texts.take(lines)), offsets_of(self.lengths[lines]))
+
     def letter_pairs(self, lines: np.ndarray) -> np.ndarray:
         """For some lines, their pairs of neighbouring characters in 256 bins. An edit removes two at most.
 
@@ -169,25 +188,27 @@ class _Lines:
 
 
 class _Segments:
-    """A hash table of the rarest segments of a band of lines, under each zone of positions where they may recur.
+    """A hash table of the rarest segments of a band of lines.
 
-    The entries of a slot are a run of ``lines``. One word of the table marks which of 32 slots have any, and counts
-    the runs before them.
+    A segment's hash picks a word of the table, and its position one of the word's 32 slots, so that one look finds
+    it in any range of positions. The entries of a slot are a run of ``lines``. A word marks which of its slots have
+    any, and counts the runs before them.
     """
 
     def __init__(self, tile: "_Tile", band: slice):
-        lengths, budgets = tile.held.lengths[band], tile.budgets[band]
-        self.band, self.reach = band, [lengths[0] - budgets[0], lengths[-1] + 1]
+        self.lengths, self.budgets = lengths, budgets = tile.held.lengths[band], tile.budgets[band]
+        self.band, self.shortest = band, lengths - budgets
+        self.reach = [self.shortest[0], lengths[-1] + 1]
         self.width = int(_segment_widths(lengths, budgets).min())
         self.needed = np.minimum((lengths // self.width - budgets + 1) // 2, 2 + budgets // 32)
         self.needs_several = bool(self.needed.min() > 1)
-        self.zone = int(0.75 * np.average(budgets, weights=lengths)) + 1
-        self.slot_bits = min(int(lengths.sum()).bit_length() + 1, 31)
+        self.zones = np.arange(n_segments := lengths[-1] // self.width) * 32 // n_segments
+        self.word_bits = min(max(int(lengths.sum()).bit_length() - 4, 1), 26)
 
         entries = self._entries(tile.held.texts[band], lengths, budgets)
         entries.sort()
         self.lines, self.offsets = np.empty(len(entries), np.uint32), np.empty(len(entries) + 1, np.int32)
-        self.table = np.zeros((1 << self.slot_bits) // 32 + 1, np.int64)
+        self.table = np.zeros(1 << self.word_bits, np.int64)
         n_entries = n_runs = 0
         cuts = np.searchsorted(entries, entries[::_HITS_PER_STEP] >> 32 << 32)
         for some in np.split(entries, np.unique(cuts)[1:]):
@@ -200,7 +221,7 @@ class _Segments:
             n_entries, n_runs = n_entries + len(some), n_runs + len(starts)
         del entries, some
         self.offsets[n_runs] = n_entries
-        self.table |= offsets_of(np.bitwise_count(self.table))[:-1] << 32
+        self.table.view("<i4")[3::2] = np.bitwise_count(self.table[:-1]).cumsum(dtype=np.int32)
 
         self.crowded = np.flatnonzero(np.diff(self.offsets[: n_runs + 1]) >= _CROWDED_SLOT)
         self.crowds = self.offsets[self.crowded + 1] - self.offsets[self.crowded]
@@ -208,44 +229,60 @@ class _Segments:
         self.reads_left = 16 * int(self.crowds.sum())
 
     def _entries(self, texts: pa.Array, lengths: np.ndarray, budgets: np.ndarray) -> np.ndarray:
-        """For each chosen segment and each of its zones, the slot in the high half and the line in the low one."""
+        """For each chosen segment, the slot in the high half and the line in the low one."""
         counts, wanted = lengths // self.width, budgets + self.needed
         steps = [slice(*step) for step in bounded_groups(offsets_of(lengths), _CHARS_PER_STEP)]
-        unused_bits = 64 - max(self.slot_bits - 5, 1)
-        hashes, frequencies = [], np.zeros(1 << 64 - unused_bits, np.int32)
+        borders, frequencies = offsets_of(counts), np.zeros(1 << self.word_bits, np.int32)
+        words = np.empty(borders[-1], np.int32)
         for step in steps:
             starts = np.repeat(offsets_of(lengths[step])[:-1], counts[step]) + self.width * ranges(0, counts[step])
-            hashes.append(_grams(_symbols(texts[step]), self.width, starts))
-            np.add.at(frequencies, (hashes[-1] >> unused_bits).view(np.int64), np.int32(1))
+            words[borders[step.start] : borders[step.stop]] = own = self._words(texts[step], starts)
+            np.add.at(frequencies, own, np.int32(1))
 
-        entries, filled = np.empty(wanted @ (3 * budgets // 2 // self.zone + 2), np.int64), 0
-        for step in reversed(steps):
-            grams, offsets = hashes.pop(), offsets_of(counts[step])
+        entries, filled = np.empty(wanted.sum(), np.int64), 0
+        for step in steps:
+            own, offsets = words[borders[step.start] : borders[step.stop]].astype(np.int64), offsets_of(counts[step])
             owner = owners(offsets)
-            rarity = np.minimum(frequencies.take((grams >> unused_bits).view(np.int64)), 0x3FFF)
-            chosen = np.sort(stable_order(owner << 14 | rarity)[ranges(offsets[:-1], wanted[step])])
-            owner, before = owner[chosen], ranges(0, wanted[step])
-            positions, edits = self.width * (chosen - offsets[owner]), budgets[step][owner]
-            # In a line that is no longer, each move to the right costs a second edit, behind the segment, to undo.
-            right = np.minimum(np.minimum(before, wanted[step][owner] - 1 - before), edits // 2)
-            first = np.maximum(positions - np.minimum(before, edits), 0) // self.zone
-            n_zones = (positions + right) // self.zone - first + 1
-            slots = self._slots(np.repeat(grams[chosen], n_zones), mix(ranges(first, n_zones)))
-            entries[filled:][: len(slots)] = slots << 32 | np.repeat(owner + step.start, n_zones)
+            rarest = stable_order(owner << 14 | np.minimum(frequencies.take(own), 0x3FFF))
+            chosen = rarest[ranges(offsets[:-1], wanted[step])]
+            owner = owner[chosen]
+            slots = own[chosen] << 5 | self.zones[chosen - offsets[owner]]
+            entries[filled:][: len(slots)] = slots << 32 | owner + step.start
             filled += len(slots)
-        return entries[:filled]
-
-    def find(self, texts: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of the text and the run of entries of each gram that may be a segment."""
-        n_zones = -(-lengths // self.zone)
-        zones = ranges(0, n_zones)
-        sizes = np.minimum(np.repeat(lengths, n_zones) - zones * self.zone, self.zone)
-        slots = self._slots(_grams(_symbols(texts), self.width), np.repeat(mix(zones), sizes))
-        words = self.table.take(slots >> 5)
-        marks = words.astype(np.int32) << (~slots.astype(np.int32) & 31)
-        places = np.flatnonzero(marks < 0)
-        runs = (words.take(places) >> 32) + np.bitwise_count(marks.take(places).view(np.uint32)) - 1
-        return owners(np.searchsorted(places, offsets_of(lengths))), runs
+        return entries
+
+    def find(self, texts: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each gram that may be a segment: the number of its text, its first run of entries, and their number."""
+        by_position, borders = self._zone_masks(lengths[0], lengths[-1]), run_offsets(lengths)
+        alike = zip(lengths[borders[:-1]].tolist(), np.diff(borders).tolist())
+        masks = np.frombuffer(b"".join(by_position[:length].tobytes() * count for length, count in alike), np.uint32)
+        words = self.table.take(self._words(texts))
+        places = np.flatnonzero(words.astype(np.uint32) & masks != 0)
+        words, masks = words.take(places), masks.take(places)
+        marks = words.astype(np.uint32)
+        runs = (words >> 32) + np.bitwise_count(marks & ~masks & masks - 1)
+        return owners(np.searchsorted(places, offsets_of(lengths))), runs, np.bitwise_count(marks & masks)
+
+    def reads(self, lines: np.ndarray, runs: np.ndarray, n_runs: np.ndarray | int) -> np.ndarray:
+        """What some probes have to read, in three rows: the probe, its first entry, and the number of entries."""
+        starts, ends = self.offsets.take(np.column_stack([runs, runs + n_runs])).T
+        return np.stack([lines, starts, ends - starts])
+
+    def _zone_masks(self, shortest: int, longest: int) -> np.ndarray:
+        """For each position in probes of these lengths, the bits of the slots whose segments may have moved there.
+
+        A move takes as many edits before the segment, and those behind it must make up the difference in length.
+        """
+        last = np.searchsorted(self.shortest, longest, "right") - 1
+        length, budget = self.lengths[last], self.budgets[last]
+        least, most = max(self.lengths[0] - longest, 0), min(length - shortest, budget)
+        before = np.arange(length // self.width)
+        left = np.minimum(np.minimum(before, before[::-1] + most), (budget + most) // 2)
+        right = np.minimum(np.minimum(before, before[::-1] - least), (budget - least) // 2)
+        passed = np.searchsorted(self.width * before + right, np.arange(longest))
+        reached = np.searchsorted(self.width * before - left, np.arange(longest), "right")
+        bits = 1 << self.zones[before]
+        return (np.append(-bits, 0)[passed] & np.append(0, 2 * bits - 1)[reached]).astype(np.uint32)
 
     def regroup(self, components: np.ndarray) -> None:
         """Give each crowded run a leader, of its majority's component if any, and put the outsiders to that first."""
@@ -260,9 +297,9 @@ class _Segments:
             self.outsiders[first:last] = np.bincount(owner[~follows], minlength=last - first)
         self.reads_left = 16 * int(self.crowds.sum())
 
-    def _slots(self, grams: np.ndarray, zone_hashes: np.ndarray) -> np.ndarray:
-        grams += zone_hashes
-        grams >>= 64 - self.slot_bits
+    def _words(self, texts: pa.Array, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
+        grams = _grams(_symbols(texts), self.width, starts)
+        grams >>= 64 - self.word_bits
         return grams.view(np.int64)
 
 
@@ -289,11 +326,11 @@ class _Tile:
         """
         held = self.held
         own = np.flatnonzero(held.rows["is_probe"])
-        for first, last in bounded_groups(offsets_of(held.lengths[own]), _CHARS_PER_STEP):
+        for first, last in bounded_groups(offsets_of(held.lengths[own] + _LINE_OVERHEAD), _CHARS_PER_PORTION):
             some = own[first:last]
             self._probe(_Lines(held.rows.take(some)), some, some + 1)
         ids, places = [held.ids], [np.arange(self.adrift)]
-        for rows, _ in portions(visitors, _CHARS_PER_STEP):
+        for rows, _ in portions(visitors, _CHARS_PER_PORTION):
             probes, anchors = _Lines(rows), np.full(len(rows), self.adrift)
             self._probe(probes, anchors, np.searchsorted(held.lengths, probes.lengths))
             ids.append(probes.ids[anchors != self.adrift])
@@ -304,57 +341,66 @@ class _Tile:
     def _probe(self, probes: _Lines, anchors: np.ndarray, firsts: np.ndarray) -> None:
         """Join each probe to the similar held lines from its place in ``firsts`` on."""
         for segments in self.bands:
-            for shorter, longer in self._candidates(probes, anchors, segments):
-                missing = self.held.lengths[longer] - probes.lengths[shorter]
-                in_reach = (longer >= firsts[shorter]) & (missing <= self.budgets[longer])
-                self._join_similar(probes, anchors, shorter[in_reach], longer[in_reach])
-
-    def _candidates(self, probes: _Lines, anchors: np.ndarray, segments: _Segments) -> Iterator[tuple[np.ndarray, ...]]:
-        """In bounded steps, the probes and held lines that share enough segments.
-
-        A probe with much to read in crowded slots first meets one line of each. That usually joins it to its
-        group of copies, and of the slots that this group leads only the outsiders need reading.
+            some, heavy = np.arange(*np.searchsorted(probes.lengths, segments.reach)), []
+            self._verify(probes, anchors, firsts, self._candidates(probes, some, anchors, segments, heavy))
+            self._verify(probes, anchors, firsts, self._candidates(probes, np.array(heavy, int), anchors, segments))
+
+    def _candidates(
+        self, probes: _Lines, chosen: np.ndarray, anchors: np.ndarray, segments: _Segments, heavy: list | None = None
+    ) -> Iterator[np.ndarray]:
+        """In bounded steps, the pairs that share enough segments: a row of ``chosen`` probes, and one of held lines.
+
+        Given a list, a probe with much to read in crowded slots is put off to it, and only meets one line of each.
+        That usually joins it to its group of copies, and of the slots that this group leads only the outsiders will
+        need reading.
         """
-        first, last = np.searchsorted(probes.lengths, segments.reach).tolist()
-        if first == last:
-            return
-        lines, runs = segments.find(probes.texts[first:last], probes.lengths[first:last])
-        lines += first
-        starts = segments.offsets.take(runs)
-        counts = segments.offsets[1:].take(runs) - starts
-
-        # A probe reads a crowded slot twice at most. Further repeats are taken for hits with every line that it meets.
-        crowded = np.flatnonzero(counts >= _CROWDED_SLOT)
-        ranked = crowded[stable_order(runs[crowded])]
-        repeats = ranked[2:][(runs[ranked[2:]] == runs[ranked[:-2]]) & (lines[ranked[2:]] == lines[ranked[:-2]])]
-        counts[repeats] = 0
-        credits = np.bincount(lines[repeats], minlength=last)
-        crowded = crowded[counts[crowded] > 0]
-        crowds = np.searchsorted(segments.crowded, runs[crowded])
-        loads = np.bincount(lines[crowded], counts[crowded], minlength=last)
-        heavy = crowded[(loads > _CROWDED_SLOT * probes.lengths[:last] // segments.width)[lines[crowded]]]
-        if len(heavy):
-            ends = starts[heavy] + counts[heavy]
-            yield self._pairs(segments, credits, lines[heavy], ends - 1, np.ones(len(heavy), np.int64))
-
-        borders = np.searchsorted(lines, np.arange(first, last + 1))
-        for low, high in bounded_groups(offsets_of(counts)[borders], _HITS_PER_STEP):
-            if segments.reads_left < 0:
-                segments.regroup(self.components)
-            step = slice(borders[low], borders[high])
-            within = slice(*np.searchsorted(crowded, [step.start, step.stop]))
-            own, met = crowded[within], crowds[within]
-            follows = self.components[segments.leaders[met]] == self.components[anchors[lines[own]]]
-            counts[own[follows]] = segments.outsiders[met[follows]]
-            segments.reads_left -= int(counts[own].sum())
-            yield self._pairs(segments, credits, lines[step], starts[step], counts[step])
+        for first, last in bounded_groups(offsets_of(probes.lengths[chosen]), _CHARS_PER_STEP):
+            some = chosen[first:last]
+            lines, runs, n_runs = segments.find(probes.texts.take(some), probes.lengths[some])
+            short = segments.reads(lines, runs, n_runs)
+            long = np.flatnonzero(short[2] >= _CROWDED_SLOT)
+            short[2, long] = 0
+            runs = ranges(runs[long], n_runs[long])
+            lines, starts, counts = by_slot = segments.reads(np.repeat(lines[long], n_runs[long]), runs, 1)
+
+            # A probe reads a crowded slot twice at most. Further repeats count as hits with every line that it meets.
+            crowded = np.flatnonzero(counts >= _CROWDED_SLOT)
+            ranked = crowded[stable_order(runs[crowded])]
+            repeats = ranked[2:][(runs[ranked[2:]] == runs[ranked[:-2]]) & (lines[ranked[2:]] == lines[ranked[:-2]])]
+            counts[repeats] = 0
+            credits = np.bincount(lines[repeats], minlength=len(some))
+            crowded = crowded[counts[crowded] > 0]
+            loads = np.bincount(lines[crowded], counts[crowded], minlength=len(some))
+            is_heavy = loads > _CROWDED_SLOT * probes.lengths[some] // segments.width
+            if heavy is not None and is_heavy.any():
+                heavy += some[is_heavy].tolist()
+                put_off, crowded = crowded[is_heavy[lines[crowded]]], crowded[~is_heavy[lines[crowded]]]
+                starts[put_off] += counts[put_off] - 1
+                short[2, is_heavy[short[0]]] = counts[is_heavy[lines]] = 0
+                counts[put_off] = 1
+
+            crowds = np.searchsorted(segments.crowded, runs[crowded])
+            short_borders, borders = (np.searchsorted(own, np.arange(len(some) + 1)) for own in (short[0], lines))
+            totals = sums(short[2], short_borders) + sums(counts, borders)
+            for low, high in bounded_groups(offsets_of(totals), _HITS_PER_STEP):
+                if segments.reads_left < 0:
+                    segments.regroup(self.components)
+                within = slice(*np.searchsorted(crowded, borders[[low, high]]))
+                own, met = crowded[within], crowds[within]
+                follows = self.components[segments.leaders[met]] == self.components[anchors[some[lines[own]]]]
+                counts[own[follows]] = segments.outsiders[met[follows]]
+                segments.reads_left -= int(counts[own].sum())
+                reads = [short[:, short_borders[low] : short_borders[high]], by_slot[:, borders[low] : borders[high]]]
+                shorter, longer = self._pairs(segments, credits, *np.hstack(reads))
+                yield np.stack([some[shorter], longer])
 
     def _pairs(
         self, segments: _Segments, credits: np.ndarray, lines: np.ndarray, starts: np.ndarray, counts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The probe and the held line of the pairs with enough hits in some entries, those with the most first."""
-        n_held = len(segments.needed)
-        pairs = np.repeat((lines * n_held).astype(np.uint32 if len(credits) * n_held < 1 << 32 else np.int64), counts)
+        n_held, borders = len(segments.needed), run_offsets(lines)
+        pairs = (lines[borders[:-1]] * n_held).astype(np.uint32 if len(credits) * n_held < 1 << 32 else np.int64)
+        pairs = np.repeat(pairs, sums(counts, borders))
         pairs += segments.lines.take(ranges(starts, counts))
         pairs.sort()
         if segments.needs_several:
@@ -366,6 +412,32 @@ class _Tile:
         enough = enough[np.argsort(-hits[enough])]
         return shorter[enough], longer[enough] + segments.band.start
 
+    def _verify(self, probes: _Lines, anchors: np.ndarray, firsts: np.ndarray, steps: Iterable[np.ndarray]) -> None:
+        """Join the similar ones of all candidates. They wait until there are enough to align together."""
+        waiting, n_chars = [], 0
+        for pairs in steps:
+            waiting.append(self._close(probes, self._apart(anchors, pairs[:, pairs[1] >= firsts[pairs[0]]])))
+            n_chars += self.held.lengths[waiting[-1][1]].sum()
+            if n_chars >= _CHARS_PER_ALIGNMENT // 2:
+                self._settle(probes, anchors, np.hstack(waiting))
+                waiting, n_chars = [], 0
+        if n_chars:
+            self._settle(probes, anchors, np.hstack(waiting))
+
+    def _apart(self, anchors: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        return pairs[:, self.components[anchors[pairs[0]]] != self.components[pairs[1]]]
+
+    def _close(self, probes: _Lines, pairs: np.ndarray) -> np.ndarray:
+        """The pairs whose lengths and letter pairs allow a link."""
+        pairs = pairs[:, self.held.lengths[pairs[1]] - probes.lengths[pairs[0]] <= self.budgets[pairs[1]]]
+        is_close = np.zeros(pairs.shape[1], bool)
+        for first in range(0, len(is_close), _PAIRS_PER_STEP):
+            shorter, longer = pairs[:, first : first + _PAIRS_PER_STEP]
+            lost = self.held.letter_pairs(longer)
+            lost -= np.minimum(lost, probes.letter_pairs(shorter))
+            is_close[first:][: len(lost)] = lost.sum(axis=1, dtype=np.uint16) <= 2 * self.budgets[longer]
+        return pairs[:, is_close]
+
     def _keep_enough_grams(self, probes: _Lines, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
         """Which probes have enough of the held line's grams nearly in place. An edit spoils only those around it."""
         is_kept = np.zeros(len(longer), bool)
@@ -382,25 +454,35 @@ class _Tile:
             is_kept[first:last] = sums(is_lost, offsets_of(lengths)) < width * (budgets + 1)
         return is_kept
 
-    def _join_similar(self, probes: _Lines, anchors: np.ndarray, shorter: np.ndarray, longer: np.ndarray) -> None:
+    def _settle(self, probes: _Lines, anchors: np.ndarray, pairs: np.ndarray) -> None:
+        """Join the similar ones of some pairs. Probes with many try their first alone, which may spare the others."""
+        leading = np.unique(pairs[0], return_index=True)[1]
+        rounds = [pairs[:, leading], np.delete(pairs, leading, 1)] if pairs.shape[1] > 8 * len(leading) else [pairs]
+        for some in rounds:
+            some = self._apart(anchors, some)
+            for first, last in bounded_groups(offsets_of(self.held.lengths[some[1]]), _CHARS_PER_ALIGNMENT):
+                self._join_similar(probes, anchors, self._apart(anchors, some[:, first:last]))
+
+    def _join_similar(self, probes: _Lines, anchors: np.ndarray, pairs: np.ndarray) -> None:
+        """Align some pairs. Together they go by their symbols, so a link beyond ASCII is confirmed on its own."""
         held, components = self.held, self.components
-        for first in range(0, len(shorter), _PAIRS_PER_STEP):
-            step = slice(first, first + _PAIRS_PER_STEP)
-            apart = first + np.flatnonzero(components[anchors[shorter[step]]] != components[longer[step]])
-            lost = held.letter_pairs(longer[apart])
-            lost -= np.minimum(lost, probes.letter_pairs(shorter[apart]))
-            close = apart[lost.sum(axis=1, dtype=np.uint16) <= 2 * self.budgets[longer[apart]]]
-            close = close[self._keep_enough_grams(probes, shorter[close], longer[close])]
-            for a, b in zip(shorter[close].tolist(), longer[close].tolist()):
-                if components[anchors[a]] == components[b]:
-                    continue
-                if not within_edits(probes.texts[a].as_py(), held.texts[b].as_py(), int(self.budgets[b])):
-                    continue
-                if anchors[a] == self.adrift:
-                    anchors[a] = b
-                else:
-                    groups = [self.members.pop(root, [root]) for root in components[[anchors[a], b]].tolist()]
-                    small, large = sorted(groups, key=len)
-                    components[small] = large[0]
-                    large += small
-                    self.members[large[0]] = large
+        if pairs.shape[1] < _MANY_PAIRS:
+            pairs = pairs[:, self._keep_enough_grams(probes, *pairs)]
+        if together := pairs.shape[1] > _FEW_PAIRS:
+            longer, chosen = np.unique(pairs[1], return_inverse=True)
+            budgets = self.budgets[pairs[1]]
+            pairs = pairs[:, each_within_edits(held.symbols(longer), chosen, probes.symbols(pairs[0]), budgets)]
+        for a, b in zip(*pairs.tolist()):
+            if components[anchors[a]] == components[b]:
+                continue
+            texts = probes.texts[a].as_py(), held.texts[b].as_py()
+            if not (together and all(map(str.isascii, texts)) or within_edits(*texts, int(self.budgets[b]))):
+                continue
+            if anchors[a] == self.adrift:
+                anchors[a] = b
+            else:
+                groups = [self.members.pop(root, [root]) for root in components[[anchors[a], b]].tolist()]
+                small, large = sorted(groups, key=len)
+                components[small] = large[0]
+                large += small
+                self.members[large[0]] = large
