@@ -82,6 +82,24 @@ def test_merge_of_little_more_than_one_range_is_shared_by_all_cores(large_spark,
     assert rows(table.read().where("length(name) = 1")) == [(5, "x"), (6, "y")]
 
 
+def test_rows_that_compress_well_get_ranges_by_their_unpacked_size(large_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    stored, initial = large_spark.range(20_000).selectExpr("id", "repeat('x', 984) AS name"), str(tmp_path / "initial")
+    stored.coalesce(1).write.parquet(initial)
+    monkeypatch.setattr(table_module, "_RANGE_BYTES", Files(large_spark, initial).size(initial) - 1)
+    monkeypatch.setattr(table_module, "_UNPACKED_RANGE_BYTES", 500_000, raising=False)
+    table = Table(large_spark, str(tmp_path / "table")).create_if_absent(stored.schema, ["id"], initial)
+
+    table.merge(frame(large_spark, SCHEMA, [(5, None)]))
+    shares = [count for _, count in rows(table.read().groupBy("_metadata.file_path").count())]
+    assert sum(shares) == 20_000 and max(shares) < 750
+
+    before = set(table.read().inputFiles())
+    Table(large_spark, table.path).merge(frame(large_spark, SCHEMA, [(6, None)]))
+    assert len(before - set(table.read().inputFiles())) == 1
+    assert rows(table.read().where("name IS NULL")) == [(5, None), (6, None)]
+
+
 def test_appends_share_one_pointer_entry_and_skip_what_a_stop_left(spark, table):
     for number in (3, 4, 5):
         table.append(frame(spark, SCHEMA, [(number, "x")]))

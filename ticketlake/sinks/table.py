@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlake import schemas
+from ticketlake.functions.columns import quote
 from ticketlake.operators.constraints import ConstraintError, key_violations
 from ticketlake.operators.joins import narrow_to_keys
 from ticketlake.operators.merge import without_keys
@@ -27,6 +28,8 @@ from ticketlake.sinks.files import Files
 
 # A merged table is kept in files of up to about this size, each holding one range of its keys.
 _RANGE_BYTES = 128 << 20
+# One task sorts a range, so its rows may unpack to no more than about this, however well they compress.
+_UNPACKED_RANGE_BYTES = 128 << 20
 # While cores would stand idle, a range is cut into up to so many.
 _RANGE_SPLITS = 8
 _ACCEPTED = "accepted"
@@ -140,10 +143,13 @@ class Table:
         if count or deleted is not None and not self.is_new():
             touched, touched_bytes, untouched = self._files_holding(changed)
             merged = without_keys(self._scan(touched, self.schema), changed, keys).union(batch)
-            if (ranges := self._range_count(touched_bytes + staged_bytes)) > 1:
+            notes = {}
+            if (size := touched_bytes + staged_bytes) > _RANGE_BYTES:
+                notes["range_bytes"] = self._range_bytes([*touched, staged], size)
+                ranges = self._range_count(size, notes["range_bytes"])
                 merged = merged.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
             if count or touched:
-                self.publish([*untouched, self._write(merged)[0]])
+                self.publish([*untouched, self._write(merged)[0]], **notes)
         self._files.remove(staged)
         return count
 
@@ -177,15 +183,18 @@ class Table:
             found += [f"{folder}/{part}" for part in parts] or [folder]
         return [path for path in found if path not in used]
 
-    def _range_count(self, size: int) -> int:
-        """How many key ranges, each the work of one task, to make of ``size`` bytes of Parquet.
+    def _range_bytes(self, paths: Sequence[str], size: int) -> int:
+        """How many of the ``size`` bytes of Parquet under ``paths`` fill a range, given what their rows unpack to."""
+        fixed = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+        varying = [quote(field.name) for field in self.schema if not isinstance(field.dataType, fixed)]
+        cells = [f"{8 * len(self.schema)}L", *[f"coalesce(octet_length(STRING({name})), 0)" for name in varying]]
+        unpacked = self._scan(paths, self.schema).selectExpr(f"sum({' + '.join(cells)})").first()[0] or 1
+        return min(math.ceil(size * _UNPACKED_RANGE_BYTES / unpacked), _RANGE_BYTES)
 
-        Rows take several times their stored size in a shuffle, so all cores share a rewrite that needs one.
-        """
-        if size <= _RANGE_BYTES:
-            return 1
+    def _range_count(self, size: int, range_bytes: int) -> int:
+        """How many key ranges, each the work of one task, to make of ``size`` bytes of Parquet. All cores get some."""
         shares = min(self.spark.sparkContext.defaultParallelism, size * _RANGE_SPLITS // _RANGE_BYTES)
-        return max(math.ceil(size / _RANGE_BYTES), shares)
+        return max(math.ceil(size / range_bytes), shares)
 
     def _files_holding(self, changed: DataFrame) -> tuple[list[str], int, list[str]]:
         """The files to rewrite for some keys, their bytes, and the other files. Only key columns are read."""
@@ -196,7 +205,8 @@ class Table:
         stored = self.read().select(key, "_metadata.file_path", "_metadata.file_size")
         holding = narrow_to_keys(stored, changed.select(key), ["key"]).join(changed.select(key), "key", "left_semi")
         marked = stored.withColumn("is_hit", F.lit(False)).union(holding.withColumn("is_hit", F.lit(True)))
-        is_touched = F.expr(f"any(is_hit) OR file_size < {_RANGE_BYTES // _RANGE_SPLITS // 2}")
+        smallest_range = min(version.notes.get("range_bytes", _RANGE_BYTES), _RANGE_BYTES // _RANGE_SPLITS)
+        is_touched = F.expr(f"any(is_hit) OR file_size < {smallest_range // 2}")
         # Bounded: one row per file, as in the pointer.
         files = marked.groupBy("file_path", "file_size").agg(is_touched).collect()
         touched = {urllib.parse.unquote(path): size for path, size, rewrite in files if rewrite}
