@@ -100,6 +100,34 @@ def test_rows_that_compress_well_get_ranges_by_their_unpacked_size(large_spark,
     assert rows(table.read().where("name IS NULL")) == [(5, None), (6, None)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["few keys", "many keys"])
+@pytest.mark.parametrize("range_bytes", [1 << 20, 1000], ids=["one range", "several ranges"])
+def test_merge_of_any_size_is_one_shuffle_and_no_join(spark, table, monkeypatch, range_bytes, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    monkeypatch.setattr(table_module, "_RANGE_BYTES", range_bytes)
+    plans, write = [], Table._write
+    monkeypatch.setattr(Table, "_write", lambda self, df: plans.append(plan_of(df)) or write(self, df))
+
+    Table(session, table.path).merge(frame(session, SCHEMA, [(2, "x"), (2, "x"), (None, "m"), (3, None)]))
+    assert plans[-1].count("Exchange") == 1 and "Join" not in plans[-1]
+    assert rows(table.read()) == [(None, "m"), (1, "a"), (2, "x"), (2, "x"), (3, None)]
+
+
+def test_deleted_keys_may_be_null_repeated_absent_or_of_a_wider_type(large_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    stored = large_spark.range(6_000).selectExpr("INT(nullif(id, 0)) AS id", "md5(STRING(id)) AS name")
+    initial = str(tmp_path / "initial")
+    stored.coalesce(1).write.parquet(initial)
+    monkeypatch.setattr(table_module, "_RANGE_BYTES", Files(large_spark, initial).size(initial) - 1)
+    table = Table(large_spark, str(tmp_path / "table")).create_if_absent(stored.schema, ["id"], initial)
+
+    deleted = frame(large_spark, "id long", [(None,), (1,), (1,)]).union(large_spark.range(1 << 40, (1 << 40) + 60_000))
+    assert table.merge(stored.limit(0), deleted) == 0
+    shares = [count for _, count in rows(table.read().groupBy("_metadata.file_path").count())]
+    assert rows(table.read()) == rows(stored.where("id > 1")) and max(shares) < 1_500
+
+
 def test_appends_share_one_pointer_entry_and_skip_what_a_stop_left(spark, table):
     for number in (3, 4, 5):
         table.append(frame(spark, SCHEMA, [(number, "x")]))

@@ -7,13 +7,16 @@ floods the batch costs no more than any other.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlake.functions.columns import Sql, quote, sql_string
 from ticketlake.operators.joins import narrow_to_keys
 
+# Where a row comes from. Under one key, the greatest of these prevails.
+_STORED, _DELETED, _DELIVERED = range(3)
+
 
 def _packed(columns: Sequence[str]) -> Sql:
     return f"struct({', '.join(map(quote, columns))})"
@@ -41,6 +44,29 @@ def overlay(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return without_keys(target, rows, keys).unionByName(rows.select(*target.columns))
 
 
+def sorted_overlay(
+    target: DataFrame, rows: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None, ranges: int | None = None
+) -> DataFrame:
+    """:func:`overlay` on a ``target`` that also loses the keys of ``deleted``, with each partition in key order.
+
+    Old and new rows meet in the one shuffle that sorts them: into so many key ``ranges``, or else by hash.
+    A join would broadcast every key of ``rows``, or shuffle the target's whole rows once more.
+    """
+    tagged = target.withColumn("_origin", F.lit(_STORED)).unionByName(rows.withColumn("_origin", F.lit(_DELIVERED)))
+    if deleted is not None:
+        stored_keys = target.select(*keys)
+        # Ranges are cut by row counts, which keys that delete nothing would distort.
+        dropped = stored_keys.intersect(deleted.select(*keys)).to(stored_keys.schema)
+        tagged = tagged.unionByName(dropped.withColumn("_origin", F.lit(_DELETED)), allowMissingColumns=True)
+    if ranges:
+        tagged = tagged.repartitionByRange(ranges, *keys)
+    return (
+        tagged.withColumn("_prevailing", F.max("_origin").over(Window.partitionBy(*keys)))
+        .where(f"_origin = _prevailing AND _prevailing != {_DELETED}")
+        .drop("_origin", "_prevailing")
+    )
+
+
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """``target`` after ``batch``: new keys are inserted, known ones overwritten, none deleted."""
     return overlay(target, last_arrivals(target, batch, keys, order_by), keys)

@@ -22,7 +22,7 @@ from ticketlake import schemas
 from ticketlake.functions.columns import quote
 from ticketlake.operators.constraints import ConstraintError, key_violations
 from ticketlake.operators.joins import narrow_to_keys
-from ticketlake.operators.merge import without_keys
+from ticketlake.operators.merge import sorted_overlay
 from ticketlake.scratch import observed
 from ticketlake.sinks.files import Files
 
@@ -142,13 +142,12 @@ class Table:
         changed = batch.select(*keys) if deleted is None else batch.select(*keys).union(deleted.select(*keys))
         if count or deleted is not None and not self.is_new():
             touched, touched_bytes, untouched = self._files_holding(changed)
-            merged = without_keys(self._scan(touched, self.schema), changed, keys).union(batch)
-            notes = {}
+            notes, ranges = {}, None
             if (size := touched_bytes + staged_bytes) > _RANGE_BYTES:
                 notes["range_bytes"] = self._range_bytes([*touched, staged], size)
                 ranges = self._range_count(size, notes["range_bytes"])
-                merged = merged.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
             if count or touched:
+                merged = sorted_overlay(self._scan(touched, self.schema), batch, keys, deleted, ranges)
                 self.publish([*untouched, self._write(merged)[0]], **notes)
         self._files.remove(staged)
         return count
