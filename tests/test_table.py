@@ -100,6 +100,22 @@ def test_rows_that_compress_well_get_ranges_by_their_unpacked_size(large_spark,
     assert rows(table.read().where("name IS NULL")) == [(5, None), (6, None)]
 
 
+@pytest.mark.parametrize("count", [2_000, 20_000])
+def test_ranges_stay_at_the_advised_task_size_as_a_table_grows(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "500k")
+    stored, initial = session.range(count).selectExpr("id", "repeat('x', 984) AS name"), str(tmp_path / "initial")
+    stored.coalesce(1).write.parquet(initial)
+    monkeypatch.setattr(table_module, "_RANGE_BYTES", Files(session, initial).size(initial) - 1)
+    table = Table(session, str(tmp_path / "table")).create_if_absent(stored.schema, ["id"], initial)
+
+    table.merge(frame(session, SCHEMA, [(5, None)]), deleted=frame(session, "id long", [(5,), (6,)]))
+    shares = [share for _, share in rows(table.read().groupBy("_metadata.file_path").count())]
+    assert sum(shares) == count - 1 and max(shares) < 750
+    assert rows(table.read().where("id IN (5, 6)")) == [(5, None)]
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["few keys", "many keys"])
 @pytest.mark.parametrize("range_bytes", [1 << 20, 1000], ids=["one range", "several ranges"])
 def test_merge_of_any_size_is_one_shuffle_and_no_join(spark, table, monkeypatch, range_bytes, broadcast_limit):

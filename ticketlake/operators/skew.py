@@ -34,6 +34,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def advised_task_bytes(spark: SparkSession) -> int:
+    """How much of a shuffle the session wants one task to read."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the broadcast limit. Not for exploded rows, which the estimate ignores."""
     return _INFLATION * estimated_bytes(df) <= broadcast_limit(df.sparkSession)

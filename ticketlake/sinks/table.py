@@ -23,6 +23,7 @@ from ticketlake.functions.columns import quote
 from ticketlake.operators.constraints import ConstraintError, key_violations
 from ticketlake.operators.joins import narrow_to_keys
 from ticketlake.operators.merge import sorted_overlay
+from ticketlake.operators.skew import advised_task_bytes
 from ticketlake.scratch import observed
 from ticketlake.sinks.files import Files
 
@@ -188,7 +189,9 @@ class Table:
         varying = [quote(field.name) for field in self.schema if not isinstance(field.dataType, fixed)]
         cells = [f"{8 * len(self.schema)}L", *[f"coalesce(octet_length(STRING({name})), 0)" for name in varying]]
         unpacked = self._scan(paths, self.schema).selectExpr(f"sum({' + '.join(cells)})").first()[0] or 1
-        return min(math.ceil(size * _UNPACKED_RANGE_BYTES / unpacked), _RANGE_BYTES)
+        # Spark does not resize a shuffle whose number of parts is given, so its advice is applied here.
+        limit = min(advised_task_bytes(self.spark), _UNPACKED_RANGE_BYTES)
+        return min(math.ceil(size * limit / unpacked), _RANGE_BYTES)
 
     def _range_count(self, size: int, range_bytes: int) -> int:
         """How many key ranges, each the work of one task, to make of ``size`` bytes of Parquet. All cores get some."""
