@@ -6,7 +6,10 @@ from tests.support import NOON, delivery, frame, page, rows
 from ticketlake import schemas
 from ticketlake.operators.constraints import ConstraintError
 from ticketlake.plans import bronze, upserts
+from ticketlake.sinks import table as table_module
+from ticketlake.sinks.files import Files
 from ticketlake.sinks.table import Table
+from ticketlake.warehouse import Warehouse
 
 
 def stop_before_writing(monkeypatch, method: str, table_name: str) -> None:
@@ -121,3 +124,20 @@ def test_cursor_catches_up_after_a_stop_and_logs_no_run_twice(spark, warehouse,
         (date(2025, 1, 11), january(9), january(9), 0, 0, 1),
     ]
     assert rows(warehouse.read("bronze"), "titulo") == [("new",), ("within the overlap",)]
+
+
+@pytest.mark.parametrize("newest_wins, overwritten", [(False, 1_000), (True, 500)])
+def test_large_upsert_is_merged_in_tasks_of_the_advised_size(spark, tmp_path, monkeypatch, newest_wins, overwritten):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    warehouse, title = Warehouse(session, str(tmp_path)), "x" * 800
+    stored = [{"id_chamado": ticket, "titulo": title, "ultimaalteracao": NOON} for ticket in range(5_000)]
+    warehouse.bronze().replace(frame(session, schemas.BRONZE, stored))
+    (folder,) = warehouse.bronze().version().paths
+    monkeypatch.setattr(table_module, "_RANGE_BYTES", Files(session, folder).size(folder))
+
+    batch = [delivery(n, 5 * n, titulo=title, situacao=4, ultimaalteracao=[None, NOON][n % 2]) for n in range(1_000)]
+    upserts.upsert_deliveries(frame(session, schemas.TICKET_UPDATES, batch), warehouse, newest_wins)
+    merged = warehouse.bronze().read()
+    assert rows(merged, "count(*)", "count(DISTINCT id_chamado)", "count(situacao)") == [(5_000, 5_000, overwritten)]
+    assert max(share for _, share in rows(merged.groupBy("_metadata.file_path").count())) < 350
