@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, Phase, settings
 
 from ticketlake.operators.skew import MIN_ROWS_SETTING
 from ticketlake.session import build_session
+from ticketlake.sinks.table import Table
 from ticketlake.warehouse import Warehouse
 
 # An example is a whole table and costs Spark jobs, so there are few of them and none is shrunk.
@@ -62,3 +63,29 @@ def data_dir(data_root) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def cramped_spark(spark):
+    """A session whose shuffle partitions are too few for a batch of some thousand rows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
+@pytest.fixture
+def bronze_shares(monkeypatch) -> list[list[int]]:
+    """For each write to bronze, how many rows each task wrote."""
+    shares, write = [], Table._write
+
+    def counting(table, *arguments):
+        folder, count = write(table, *arguments)
+        if table.path.endswith("bronze"):
+            files = table.spark.read.parquet(folder).groupBy("_metadata.file_path").count()
+            shares.append([share for _, share in files.collect()])
+        return folder, count
+
+    monkeypatch.setattr(Table, "_write", counting)
+    return shares

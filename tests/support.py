@@ -5,10 +5,12 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -28,6 +30,13 @@ def frame(spark: SparkSession, schema: T.StructType | str, records: Iterable[Map
     return spark.createDataFrame(arrow_table(schema, records), schema)
 
 
+def numbered(spark: SparkSession, folder: Path, schema: T.StructType, count: int, **columns: str) -> DataFrame:
+    """So many rows stored as Parquet. The ``columns`` are SQL over a row's number ``n``, and the others null."""
+    cells = [F.expr(columns.get(field.name, "NULL")).cast(field.dataType).alias(field.name) for field in schema]
+    spark.range(count, numPartitions=1).toDF("n").select(*cells).write.parquet(str(folder))
+    return spark.read.parquet(str(folder))
+
+
 def rows(df: DataFrame, *expressions: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     found = (df.selectExpr(*expressions) if expressions else df).collect()

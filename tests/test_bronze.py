@@ -2,7 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import NOON, delivery, frame, page, rows
+from tests.support import NOON, delivery, frame, numbered, page, rows
 from ticketlake import schemas
 from ticketlake.operators.constraints import ConstraintError
 from ticketlake.plans import bronze, upserts
@@ -141,3 +141,24 @@ def test_large_upsert_is_merged_in_tasks_of_the_advised_size(spark, tmp_path, mo
     merged = warehouse.bronze().read()
     assert rows(merged, "count(*)", "count(DISTINCT id_chamado)", "count(situacao)") == [(5_000, 5_000, overwritten)]
     assert max(share for _, share in rows(merged.groupBy("_metadata.file_path").count())) < 350
+
+
+@pytest.mark.parametrize("tickets", [2_000, 10_000])
+@pytest.mark.parametrize(
+    "load, schema",
+    [
+        (upserts.upsert_deliveries, schemas.TICKET_UPDATES),
+        (upserts.sync_by_cursor, schemas.TICKET_UPDATES),
+        (bronze.load_records, schemas.RAW_TICKETS),
+    ],
+    ids=["upsert", "cursor", "first load"],
+)
+def test_larger_batch_is_reduced_in_more_tasks(cramped_spark, bronze_shares, tmp_path, load, schema, tickets):
+    ticket, noon = f"1 + n % {tickets}", f"'{NOON.isoformat()}'"
+    columns = dict(id=ticket, id_chamado=ticket, titulo="sha(STRING(n))", ultimaalteracao=noon)
+    batch = numbered(cramped_spark, tmp_path / "in", schema, 2 * tickets, arrival_id="n", received_at=noon, **columns)
+    warehouse = Warehouse(cramped_spark, str(tmp_path / "warehouse"))
+
+    load(batch, warehouse)
+    assert sum(bronze_shares[0]) == tickets and max(bronze_shares[0]) < 700
+    assert rows(warehouse.read("bronze"), "titulo") == rows(batch.where(f"arrival_id >= {tickets}"), "titulo")

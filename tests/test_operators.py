@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 from tests.support import frame, in_order, plan_of, rows
 from ticketlake.operators import constraints, filters, merge, normalize, ordered, pairs
 from ticketlake.operators.joins import lookup_join, narrow_to_keys
+from ticketlake.operators.skew import tasks_sized_for
 
 TARGET = "id long, title string, status long"
 
@@ -84,6 +86,37 @@ def test_batch_is_reduced_before_its_shuffle(spark):
     assert plan.index("Exchange") < plan.index("partial_max_by")
 
 
+def shuffle_partitions(spark) -> int:
+    plan = plan_of(spark.range(9, numPartitions=2).groupBy(F.expr("id % 2")).count())
+    return int(re.search(r"hashpartitioning\(\S+, (\d+)\)", plan)[1])
+
+
+@pytest.mark.parametrize(
+    "setting, value, expected",
+    [
+        ("spark.sql.adaptive.enabled", "true", 40),
+        ("spark.sql.adaptive.enabled", "false", 40),
+        ("spark.sql.adaptive.coalescePartitions.enabled", "false", 40),
+        ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "3", 40),
+        ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "90", 90),
+        ("spark.sql.shuffle.partitions", "90", 90),
+    ],
+)
+def test_partitions_are_only_raised_and_put_back_even_after_a_failure(cramped_spark, setting, value, expected):
+    cramped_spark.conf.set(setting, value)
+    before = cramped_spark.conf.getAll
+    with pytest.raises(InterruptedError), tasks_sized_for(cramped_spark.range(64_000)):
+        assert shuffle_partitions(cramped_spark) == expected
+        raise InterruptedError
+    assert cramped_spark.conf.getAll == before
+
+
+def test_joins_and_rows_of_unknown_size_do_not_inflate_the_partitions(cramped_spark):
+    unknown = cramped_spark.createDataFrame(cramped_spark.sparkContext.parallelize([(1,)]), "id long")
+    with tasks_sized_for(unknown, cramped_spark.range(1_000).join(cramped_spark.range(1_000), "id")):
+        assert shuffle_partitions(cramped_spark) == 2
+
+
 def test_conform_refuses_unknown_columns_and_adds_none(spark):
     target = T.StructType.fromDDL("id long, code string, title string")
     assert rows(constraints.conform(frame(spark, "code long, id long", [(5, 1)]), target)) == [(1, "5")]
