@@ -162,3 +162,23 @@ def test_larger_batch_is_reduced_in_more_tasks(cramped_spark, bronze_shares, tmp
     load(batch, warehouse)
     assert sum(bronze_shares[0]) == tickets and max(bronze_shares[0]) < 700
     assert rows(warehouse.read("bronze"), "titulo") == rows(batch.where(f"arrival_id >= {tickets}"), "titulo")
+
+
+@pytest.mark.parametrize(
+    "newest_wins, lacking, written, titled", [(True, [], 300, 59_700), (False, ["titulo"], 600, 60_000)]
+)
+def test_large_table_is_joined_to_a_batch_in_more_tasks(
+    cramped_spark, bronze_shares, tmp_path, newest_wins, lacking, written, titled
+):
+    cramped_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = dict(id_chamado="n", titulo="sha(STRING(n))", ultimaalteracao=f"'{NOON}'")
+    numbered(cramped_spark, tmp_path / "stored", schemas.BRONZE, 60_000, **stored)
+    warehouse = Warehouse(cramped_spark, str(tmp_path / "warehouse"))
+    warehouse.bronze(initial=str(tmp_path / "stored"))
+    delivered = dict(arrival_id="n", id_chamado="100 * n", situacao="4", ultimaalteracao=f"IF(n < 300, '{NOON}', NULL)")
+    batch = numbered(cramped_spark, tmp_path / "batch", schemas.TICKET_UPDATES, 600, **delivered)
+
+    upserts.upsert_deliveries(batch.drop(*lacking), warehouse, newest_wins)
+    # Tickets are dealt by hash, so a task's share of the winners is also its share of the stored rows.
+    assert sum(bronze_shares[0]) == written and max(bronze_shares[0]) < written / 4
+    assert rows(warehouse.read("bronze"), "count(*)", "count(titulo)", "count(situacao)") == [(60_000, titled, written)]

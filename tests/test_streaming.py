@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import OddTables, write_tables
-from tests.support import NOON, arrow_table, delivery, differences, frame, rows
+from tests.support import NOON, arrow_table, delivery, differences, frame, numbered, rows
 from ticketlake import schemas
 from ticketlake.functions.clock import HOUR
 from ticketlake.plans.silver import refresh_silver
+from ticketlake.scratch import materialize
 from ticketlake.sources.tables import INPUT_SCHEMAS, load_all, table_path
 from ticketlake.statements import expand, statement
 from ticketlake.streaming import activity, layers
@@ -122,3 +123,19 @@ def test_replay_gives_every_row_once_in_several_batches(spark, warehouse, tmp_pa
     stream = replay(spark, path, table.schema)
     start(stream, lambda batch, _: batches.append(rows(batch)), warehouse, "test").awaitTermination()
     assert len(batches) == 3 and sorted(sum(batches, [])) == [(number,) for number in range(10)]
+
+
+def test_large_batch_is_reduced_in_more_tasks_than_the_stream_began_with(cramped_spark, tmp_path, monkeypatch):
+    shares = []
+
+    def counting(df):
+        winners = materialize(df)
+        shares.extend(share for _, share in rows(winners.groupBy("_metadata.file_path").count()))
+        return winners
+
+    monkeypatch.setattr(layers, "materialize", counting)
+    landing, warehouse = tmp_path / "landing", Warehouse(cramped_spark, str(tmp_path / "warehouse"))
+    raw = numbered(cramped_spark, landing, schemas.RAW_TICKETS, 10_000, arrival_id="n", id="n", titulo="sha(STRING(n))")
+    layers.upsert_bronze(watch(cramped_spark, str(landing), schemas.RAW_TICKETS), warehouse).awaitTermination()
+    assert sum(shares) == 10_000 and max(shares) < 700
+    assert rows(warehouse.read("bronze"), "titulo") == rows(raw, "titulo")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketlake import schemas
 from ticketlake.functions.clock import slot
 from ticketlake.operators.joins import lookup_join, narrow_to_keys
-from ticketlake.operators.merge import latest_per_key, newest_versions
+from ticketlake.operators.merge import latest_per_key, newest_versions, tasks_sized_for_upsert
 from ticketlake.operators.ordered import OrderedGroups, last_before, next_value
 from ticketlake.plans.fact import BRONZE_COLUMNS_USED, SilverRules, mentions
 from ticketlake.plans.lists import supporter_entries
@@ -41,8 +41,10 @@ def sync_people(
     """
     set_aside = warehouse.set_aside("unusable_people_changes", changes.where(f"NOT ({_IS_USABLE})"), ["arrival_id"])
     applied = warehouse.table("applied_people_changes", changes.select(*_PERSON, *_PRECEDENCE).schema, _PERSON)
-    winners = newest_versions(applied.read(), changes.where(_IS_USABLE), _PERSON, _PRECEDENCE)
-    winners, changed = materialize_with(winners, "count(*) AS persons")
+    stored, usable = applied.read(), changes.where(_IS_USABLE)
+    winners = newest_versions(stored, usable, _PERSON, _PRECEDENCE)
+    with tasks_sized_for_upsert(stored, usable, _PERSON, _PRECEDENCE):
+        winners, changed = materialize_with(winners, "count(*) AS persons")
     people = warehouse.people()
     people.merge(winners.where("removed IS NOT TRUE").select(*schemas.PEOPLE.names), deleted=winners)
 

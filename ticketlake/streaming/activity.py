@@ -10,7 +10,7 @@ from ticketlake import schemas
 from ticketlake.functions.clock import DAY, HOUR, floor_time, interval, moment, slot
 from ticketlake.helpdesk import is_done, is_open
 from ticketlake.operators.joins import lookup_join, narrow_to_keys
-from ticketlake.operators.merge import newest_versions, overlay
+from ticketlake.operators.merge import newest_versions, overlay, tasks_sized_for_upsert
 from ticketlake.operators.ordered import OrderedGroups, last_before
 from ticketlake.plans.upserts import keyed
 from ticketlake.schemas import TICKET_KEY
@@ -81,7 +81,8 @@ def maintain_board(
     def handle(batch: DataFrame, _: int) -> None:
         stored, group = states.read(), F.struct(*_BOARD_KEYS).alias("group")
         winners = newest_versions(stored, batch, [TICKET_KEY], ["ultimaalteracao", "arrival_id"])
-        winners = materialize(winners, warehouse.spark)
+        with tasks_sized_for_upsert(stored, batch, [TICKET_KEY], ["ultimaalteracao", "arrival_id"]):
+            winners = materialize(winners, warehouse.spark)
         replaced = narrow_to_keys(stored, winners, [TICKET_KEY]).join(winners, TICKET_KEY, "left_semi")
         touched = materialize(replaced.unionByName(winners).where(is_open()).select(group).distinct())
         still_open = stored.where(is_open()).select("*", group)

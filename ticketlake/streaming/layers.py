@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketlake import schemas
 from ticketlake.concurrency import side_by_side
 from ticketlake.operators.joins import lookup_join
-from ticketlake.operators.merge import latest_per_key, newest_versions
+from ticketlake.operators.merge import latest_per_key, newest_versions, tasks_sized_for_upsert
 from ticketlake.operators.ordered import max_before
 from ticketlake.operators.skew import use_all_cores
 from ticketlake.plans import staging
@@ -68,7 +68,9 @@ def upsert_bronze(
     applied = warehouse.table("applied_arrivals", _APPLIED_ARRIVALS, [TICKET_KEY])
 
     def load(batch: DataFrame) -> None:
-        winners = materialize(newest_versions(applied.read(), staging.conforming(batch), [TICKET_KEY], ["arrival_id"]))
+        stored = applied.read()
+        with tasks_sized_for_upsert(stored, batch, [TICKET_KEY], ["arrival_id"]):
+            winners = materialize(newest_versions(stored, staging.conforming(batch), [TICKET_KEY], ["arrival_id"]))
         bronze.merge(winners.drop(*schemas.DELIVERY.names))
         applied.merge(winners.select(TICKET_KEY, "arrival_id"))
 
@@ -92,7 +94,9 @@ def maintain_silver(
     applied = warehouse.table("silver_arrivals", _APPLIED_ARRIVALS, [TICKET_KEY])
 
     def handle(batch: DataFrame, _: int) -> None:
-        winners = materialize(newest_versions(applied.read(), batch, [TICKET_KEY], ["arrival_id"]), warehouse.spark)
+        stored = applied.read()
+        with tasks_sized_for_upsert(stored, batch, [TICKET_KEY], ["arrival_id"]):
+            winners = materialize(newest_versions(stored, batch, [TICKET_KEY], ["arrival_id"]), warehouse.spark)
         replace_tickets(winners, people, warehouse, rules)
         applied.merge(winners.select(TICKET_KEY, "arrival_id"))
 
